@@ -86,12 +86,12 @@ def quest_claim_gaps(flat: DataFrame) -> DataFrame:
         slices=[time_slice("ts", TIME_SLICE)],
         order=["ts", "claims"],
         sums=["claims"],
-        maxes=["ts"],
+        maxes=["claimed_at", "ts"],
     )
     first, last = F.expr("claims_before + 1"), F.expr("claims_before + claims")
-    return expand_ranges(counted, first, last, "quest").selectExpr(
-        "user_id", "quest", "if(quest = claims_before + 1, zeroifnull(ts - ts_before), 0) AS gap"
-    )
+    previous = "if(quest > claims_before + 1, ts, coalesce(claimed_at_before, ts_before, ts))"
+    claims = expand_ranges(counted, first, last, "quest")
+    return claims.selectExpr("user_id", "quest", f"ts - {previous} AS gap")
 
 
 def quest_claim_pacing(flat: DataFrame) -> DataFrame:

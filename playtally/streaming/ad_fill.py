@@ -23,20 +23,11 @@ def is_timely() -> Column:
     return F.coalesce(delay.between(0, MAX_DELAY_DAYS), F.lit(False))
 
 
-def stream_hourly_ad_fill(
-    events: DataFrame, output: str, every: str | None = None, in_shard_order: bool = False
-) -> StreamingQuery:
-    """Keep the table ``HOURLY`` current: the funnel of timely events per UTC hour and ad type.
-
-    Unfinished hours are included and revised. If shards are known to arrive ``in_shard_order``, a
-    watermark retires the state of hours that no timely event can reach any more. Wrong clocks are
-    removed before it, so they cannot push it ahead.
-    """
-    timely = funnel_events(events).where(is_timely())
+def _hourly_fill(timely: DataFrame, in_shard_order: bool) -> DataFrame:
     timely = timely.withColumn("time", F.timestamp_micros("event_timestamp"))
     if in_shard_order:
         timely = timely.withWatermark("time", f"{MAX_DELAY_DAYS + 1} days")
-    hours = (
+    return (
         timely.groupBy(F.window("time", "1 hour"), "ad_type")
         .agg(*funnel_counts())
         .select(F.unix_micros("window.start").alias("hour_ts"), "ad_type", *FUNNEL_STEPS)
@@ -44,22 +35,33 @@ def stream_hourly_ad_fill(
         .withColumn("low_fill", F.coalesce(F.col("fill_pct") < LOW_FILL_PCT, F.lit(False)))
     )
 
-    def upsert(revised: DataFrame, store: TableStore) -> None:
-        with held(revised) as table:
-            if HOURLY in store:
-                unchanged = store.read(HOURLY).join(revised, ["hour_ts", "ad_type"], "left_anti")
-                table = unchanged.unionByName(revised)
-            store.write({HOURLY: table})
 
-    return keep_current(hours, "update", upsert, output, every)
+def _upsert_hours(revised: DataFrame, store: TableStore) -> None:
+    with held(revised) as table:
+        if HOURLY in store:
+            unchanged = store.read(HOURLY).join(revised, ["hour_ts", "ad_type"], "left_anti")
+            table = unchanged.unionByName(revised)
+        store.write({HOURLY: table})
 
 
-def stream_untimely_ad_events(
-    events: DataFrame, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the funnel events that ``stream_hourly_ad_fill`` leaves out to ``SET_ASIDE``."""
+def _set_aside(untimely: DataFrame, store: TableStore) -> None:
+    store.append(SET_ASIDE, untimely)
 
-    def append(batch: DataFrame, store: TableStore) -> None:
-        store.append(SET_ASIDE, batch)
 
-    return keep_current(funnel_events(events).where(~is_timely()), "append", append, output, every)
+def stream_hourly_ad_fill(
+    events: DataFrame, output: str, every: str | None = None, in_shard_order: bool = False
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep the table ``HOURLY`` current: the funnel of timely events per UTC hour and ad type.
+
+    Unfinished hours are included and revised. If shards are known to arrive ``in_shard_order``, a
+    watermark retires the state of hours that no timely event can reach any more. Wrong clocks are
+    removed before it, so they cannot push it ahead. A second query appends those untimely events,
+    whole, to the table ``SET_ASIDE`` in the subfolder of that name.
+    """
+    funnel = funnel_events(events)
+    hours = _hourly_fill(funnel.where(is_timely()), in_shard_order)
+    untimely = funnel.where(~is_timely()).select(events.columns)
+    return (
+        keep_current(hours, "update", _upsert_hours, output, every),
+        keep_current(untimely, "append", _set_aside, f"{output}/{SET_ASIDE}", every),
+    )

@@ -67,6 +67,17 @@ def keep_current(
     return _triggered(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch cached while several plans read it, so that it is computed only once."""
