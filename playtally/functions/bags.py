@@ -12,12 +12,15 @@ Non-finite numbers read as null, and of a repeated key the first entry counts.
 
 Entries are found with ``array_position`` on the list of keys. Unlike ``filter`` with a lambda,
 that stays inside whole-stage code generation and lets Parquet skip the slots that a reading does
-not use, so summing revenue never reads the crash traces in the text slot.
+not use, so summing revenue never reads the crash traces in the text slot. The expressions repeat
+as little as they can, because the JVM does not compile a generated method above 8,000 bytes and a
+few careless lookups are enough to get there.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import finite_sql
 from playtally.functions.text import sql_literal
 
 PARAMS = "event_params"
@@ -26,16 +29,11 @@ SLOTS = ("string_value", "int_value", "float_value", "double_value")
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-
-def _finite(number: str) -> str:
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
-
-
 _READINGS = {
     "as_text": "{string_value}",
     "as_integer": "{int_value}",
-    "as_number": _finite("coalesce({double_value}, {float_value}, double({int_value}))"),
-    "as_loose": _finite(
+    "as_number": finite_sql("coalesce({double_value}, {float_value}, double({int_value}))"),
+    "as_loose": finite_sql(
         "coalesce(double({int_value}), {double_value}, "
         f"CASE WHEN {{string_value}} RLIKE r'{_DECIMAL_NUMBER}' "
         "THEN try_cast({string_value} AS DOUBLE) END)"
@@ -43,9 +41,12 @@ _READINGS = {
 }
 
 
-def _lookup(reading: str, key: str, bag: str) -> Column:
+def _lookup(reading: str, key: str, bag: str, prune_slots: bool = True) -> Column:
     index = f"int(array_position({bag}.key, {sql_literal(key)})) - 1"
-    slots = {slot: f"get({bag}.value.{slot}, {index})" for slot in SLOTS}
+    if prune_slots:
+        slots = {slot: f"get({bag}.value.{slot}, {index})" for slot in SLOTS}
+    else:
+        slots = {slot: f"get({bag}, {index}).value.{slot}" for slot in SLOTS}
     return F.expr(_READINGS[reading].format(**slots))
 
 
@@ -66,7 +67,8 @@ def as_number(key: str, bag: str = PARAMS) -> Column:
 
 def as_loose(key: str, bag: str = PARAMS) -> Column:
     """The integer, double or numeric text under ``key``, in that order. Floats are ignored."""
-    return _lookup("as_loose", key, bag)
+    # This reading needs nearly every slot anyway, and taking the whole entry is half the code.
+    return _lookup("as_loose", key, bag, prune_slots=False)
 
 
 def all_readings(value: str) -> list[Column]:

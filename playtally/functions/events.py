@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtally.functions import bags
+from playtally.functions.numbers import finite_sql
 from playtally.functions.text import sql_literal
 
 FIRST_OPEN = "first_open"
@@ -87,7 +88,7 @@ def build_number(version: str = "app_info.version") -> Column:
 
 def purchase_amount() -> Column:
     """The event's amount in USD; null if it is missing or not finite."""
-    return F.expr("CASE WHEN abs(event_value_in_usd) < double('inf') THEN event_value_in_usd END")
+    return F.expr(finite_sql("event_value_in_usd"))
 
 
 def iap_revenue() -> Column:

@@ -10,6 +10,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def finite_sql(number: str) -> str:
+    """SQL for a double with NaN and the infinities turned into null, naming ``number`` only once.
+
+    The remainder by infinity leaves a finite number as it is and makes every other one NaN.
+    """
+    return f"nanvl({number} % double('inf'), NULL)"
+
+
 def exact(amount: Column | str) -> Column:
     """``amount`` as a 12-place decimal, so that its sum does not depend on the order of rows.
 

@@ -39,12 +39,12 @@ def fit_power_curve(rows: DataFrame, value: str, weight: str, *keys: str) -> Dat
     )
 
 
-def retention_curve_fit(timelines: DataFrame, window: ExportWindow) -> DataFrame:
+def retention_curve_fit(install_days: DataFrame, window: ExportWindow) -> DataFrame:
     """Per campaign: fitted retention on days 1 and 30, and the expected active days up to day 30.
 
     Each observed day weighs as much as the installs retained on it. Fitted shares stop at 100%.
     """
-    observed = campaign_report(timelines, window, range(1, LTV_HORIZON + 1))
+    observed = campaign_report(install_days, window, range(1, LTV_HORIZON + 1))
     fit = fit_power_curve(observed, "retention_pct / 100", "retained", "campaign", "installs")
     shares = "if(b IS NULL, NULL, transform(sequence(1, 30), t -> least(1D, exp(a + b * ln(t)))))"
     return fit.withColumn("shares", F.expr(shares)).selectExpr(
@@ -76,14 +76,14 @@ class _Decay:
         )
 
 
-def _fit_decay(installs: DataFrame) -> _Decay:
+def _fit_decay(earnings: DataFrame) -> _Decay:
     """One curve for all campaigns, since the daily revenue of a single one is mostly noise."""
-    revenue = installs.select(F.inline("earnings")).where("dd > 0")
+    revenue = earnings.where("age > 0").selectExpr("age AS dd", "revenue")
     eligible = (
-        installs.where("seen > 0")
+        earnings.where("seen > 0")
         .groupBy("seen")
-        .count()
-        .selectExpr("explode(sequence(1, seen)) AS dd", "count AS eligible")
+        .agg(F.sum("installs").alias("eligible"))
+        .selectExpr("explode(sequence(1, seen)) AS dd", "eligible")
     )
     daily = (
         revenue.unionByName(eligible, allowMissingColumns=True)
@@ -98,7 +98,7 @@ def _fit_decay(installs: DataFrame) -> _Decay:
 
 
 def long_range_ltv_forecast(
-    timelines: DataFrame, window: ExportWindow, horizon: int = 180, prior_installs: int = 100
+    install_days: DataFrame, window: ExportWindow, horizon: int = 180, prior_installs: int = 100
 ) -> DataFrame:
     """Per campaign: revenue per install so far, and a forecast for ``horizon`` days with a range.
 
@@ -108,22 +108,16 @@ def long_range_ltv_forecast(
     ``ltv_hi`` is an approximate 95% range for the sampling error of level and exponent; it cannot
     cover a game whose revenue stops following such a curve.
     """
-    earnings = (
-        "filter(transform(days, day -> struct(datediff(day.d, install_date) AS dd, "
-        "day.iap_revenue + day.ad_revenue AS revenue)), day -> day.dd BETWEEN 0 AND seen)"
-    )
-    installs = checkpointed(
-        timelines.where(window.has_observed("install_date", 0))
+    revenue = "if(age BETWEEN 0 AND seen, iap_revenue + ad_revenue, 0) AS revenue"
+    earnings = checkpointed(
+        install_days.where(window.has_observed("install_date", 0))
         .withColumn("seen", F.least(window.age("install_date") - 1, F.lit(horizon)))
-        .selectExpr("campaign", "seen", f"{earnings} AS earnings")
+        .selectExpr("af_id", "campaign", "installs", "seen", "age", revenue)
     )
-    decay = _fit_decay(installs)
-
-    def earned(condition: str) -> str:
-        return f"aggregate(earnings, 0D, (total, day) -> total + if({condition}, day.revenue, 0))"
-
-    cohorts = (
-        installs.selectExpr("*", f"{earned('true')} AS earned", f"{earned('day.dd > 0')} AS later")
+    decay = _fit_decay(earnings)
+    cohorts = checkpointed(
+        earnings.groupBy("af_id", "campaign", "seen")
+        .agg(F.expr("sum(revenue) AS earned"), F.expr("sum(if(age > 0, revenue, 0)) AS later"))
         .groupBy("campaign", "seen")
         .agg(
             F.expr("count(*) AS installs"),

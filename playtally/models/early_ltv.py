@@ -27,23 +27,22 @@ TRAIN_AGE = 21
 
 
 def _total(measure: str, first_age: int = 0, last_age: int = LAST_EARLY_AGE) -> str:
-    in_range = f"datediff(day.d, install_date) BETWEEN {first_age} AND {last_age}"
-    return f"aggregate(days, 0D, (total, day) -> total + if({in_range}, {measure}, 0))"
+    return f"sum(if(age BETWEEN {first_age} AND {last_age}, {measure}, 0))"
 
 
-_REVENUE = "day.iap_revenue + day.ad_revenue"
+_REVENUE = "iap_revenue + ad_revenue"
 _FEATURES = {
-    **{f"events_at_{age}": _total("day.events", age, age) for age in range(LAST_EARLY_AGE + 1)},
-    "sessions": _total("day.sessions"),
-    "impressions": _total("day.impressions"),
-    "purchases": _total("day.purchases"),
+    **{f"events_at_{age}": _total("events", age, age) for age in range(LAST_EARLY_AGE + 1)},
+    "sessions": _total("sessions"),
+    "impressions": _total("impressions"),
+    "purchases": _total("purchases"),
     "revenue_mills": f"1000 * {_total(_REVENUE)}",
     "is_paid": f"int(campaign != '{ORGANIC_LABEL}')",
 }
 FEATURES = tuple(_FEATURES)
 
 
-def ltv_examples(timelines: DataFrame, window: ExportWindow) -> DataFrame:
+def ltv_examples(install_days: DataFrame, window: ExportWindow) -> DataFrame:
     """One row per install whose first three days are over, with the ``FEATURES`` of those days.
 
     Installs whose day 14 is over have a ``revenue_14``; the latest week of them is ``test`` and
@@ -51,10 +50,8 @@ def ltv_examples(timelines: DataFrame, window: ExportWindow) -> DataFrame:
     """
     decided = window.has_observed("install_date", TARGET_AGE)
     split = F.when(window.has_observed("install_date", TRAIN_AGE), "train").when(decided, "test")
-    return timelines.where(window.has_observed("install_date", LAST_EARLY_AGE)).select(
-        "af_id",
-        "campaign",
-        split.otherwise("new").alias("split"),
+    old_enough = install_days.where(window.has_observed("install_date", LAST_EARLY_AGE))
+    return old_enough.groupBy("af_id", "campaign", split.otherwise("new").alias("split")).agg(
         F.expr(_total(_REVENUE)).alias("early_revenue"),
         F.when(decided, F.expr(_total(_REVENUE, 0, TARGET_AGE))).alias("revenue_14"),
         *(log_scale(F.expr(value)).alias(name) for name, value in _FEATURES.items()),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.functions.days import compact_day
 from playtally.functions.numbers import exact
-from playtally.operators.shapes import parse_groups
+from playtally.functions.once import with_computed
 
 MEASURES = (
     "events",
@@ -50,7 +50,7 @@ def user_days(events: DataFrame, by: Sequence[str] = (), **extra: Column) -> Dat
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     build = {"v": ev.build_number("version")} if "v" in by else {}
-    return parse_groups(groups, d=compact_day("event_date"), **build).selectExpr(
+    return with_computed(groups, d=compact_day("event_date"), **build).selectExpr(
         "d", "user_pseudo_id AS user_id", *by, *MEASURES, *extra
     )
 

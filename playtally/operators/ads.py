@@ -9,7 +9,8 @@ from playtally.functions import bags
 from playtally.functions import events as ev
 from playtally.functions.days import SECOND, time_slice, utc_day
 from playtally.functions.numbers import exact, percent, rounded
-from playtally.operators.shapes import dated_groups, densify, top_ranked
+from playtally.functions.once import with_computed
+from playtally.operators.shapes import by_day, densify, top_ranked
 from playtally.operators.skew import TIME_SLICE
 from playtally.operators.window import ExportWindow
 
@@ -51,27 +52,24 @@ def top_placements(placements: DataFrame, k: int = 10) -> DataFrame:
 
 
 def funnel_events(events: DataFrame) -> DataFrame:
-    """The ad requests, responses and shows that name an ``ad_type``, which is added."""
-    return (
-        events.where(ev.named(ev.AD_REQUEST, ev.AD_RESPONSE, ev.AD_SHOW))
-        .withColumn("ad_type", bags.as_text("ad_type"))
-        .where("ad_type IS NOT NULL")
-    )
+    """The ad requests, responses and shows that name an ad type, with ``status`` and ``ad_type``."""
+    steps = events.where(ev.named(ev.AD_REQUEST, ev.AD_RESPONSE, ev.AD_SHOW))
+    steps = steps.withColumn("status", F.when(ev.named(ev.AD_RESPONSE), bags.as_text("status")))
+    return with_computed(steps, ad_type=bags.as_text("ad_type")).where("ad_type IS NOT NULL")
 
 
 def funnel_counts() -> list[Column]:
     """Aggregates over ``funnel_events``. The steps are not paired, so fills can exceed requests."""
-    filled = ev.named(ev.AD_RESPONSE) & (bags.as_text("status") == FILLED)
     return [
         ev.count_named(ev.AD_REQUEST).alias("requests"),
-        F.count_if(filled).alias("fills"),
+        F.count_if(F.col("status") == FILLED).alias("fills"),
         ev.count_named(ev.AD_SHOW).alias("shows"),
     ]
 
 
 def ad_funnel(events: DataFrame) -> DataFrame:
     """Requests, fills and shows per day and ad type."""
-    return dated_groups(funnel_events(events).groupBy("event_date", "ad_type").agg(*funnel_counts()))
+    return by_day(funnel_events(events).groupBy("event_date", "ad_type").agg(*funnel_counts()))
 
 
 def ad_fill_rate(funnel: DataFrame, ad_types: Sequence[str] = CHARTED_AD_TYPES) -> DataFrame:
@@ -92,7 +90,6 @@ def ad_response_latency(
     """
     max_wait = max_wait_seconds * SECOND
     width = max(TIME_SLICE, max_wait)
-    is_request = ev.named(ev.AD_REQUEST)
     moments = (
         funnel_events(events.where(window.trusts_time()))
         .where(ev.named(ev.AD_REQUEST, ev.AD_RESPONSE) & F.isnotnull("user_pseudo_id"))
@@ -100,8 +97,8 @@ def ad_response_latency(
             "user_pseudo_id",
             "ad_type",
             F.col("event_timestamp").alias("ts"),
-            is_request.alias("is_request"),
-            F.when(~is_request, bags.as_text("status")).alias("status"),
+            ev.named(ev.AD_REQUEST).alias("is_request"),
+            "status",
         )
         .agg(F.count("*").alias("copies"))
     )

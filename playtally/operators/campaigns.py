@@ -1,7 +1,7 @@
 """Lifetime value and retention of attributed installs, by campaign, country and install date.
 
-Day 0 is the install date, and a day counts for a cohort only once it is over. ``timelines``
-stands for ``matching.install_timelines``.
+Day 0 is the install date, and a day counts for a cohort only once it is over. ``install_days``
+stands for ``matching.install_days``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -24,7 +24,7 @@ def per_filter(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def cohort_cells(
-    timelines: DataFrame, window: ExportWindow, keys: Sequence[str], days: Iterable[int]
+    install_days: DataFrame, window: ExportWindow, keys: Sequence[str], days: Iterable[int]
 ) -> DataFrame:
     """One row per cohort (``keys`` and install date) and day offset ``dd`` in ``days``.
 
@@ -36,16 +36,12 @@ def cohort_cells(
     if not days or days[0] < 0:
         raise ValueError("Give at least one day offset, and none below 0.")
     cohort = [*keys, "install_date"]
-    age = "datediff(day.d, install_date)"
-    by_age = (
-        timelines.select(*cohort, F.posexplode_outer("days").alias("position", "day"))
-        .groupBy(*cohort, F.expr(f"if({age} BETWEEN 0 AND {days[-1]}, {age}, NULL) AS age"))
-        .agg(
-            F.expr("count_if(zeroifnull(position) = 0) AS installs"),
-            F.expr("count(*) AS active"),
-            F.expr("sum(day.iap_revenue) AS iap_revenue"),
-            F.expr("sum(day.ad_revenue) AS ad_revenue"),
-        )
+    age = F.expr(f"if(age BETWEEN 0 AND {days[-1]}, age, NULL) AS age")
+    by_age = install_days.groupBy(*cohort, age).agg(
+        F.expr("sum(installs) AS installs"),
+        F.expr("count(*) AS active"),
+        F.expr("sum(iap_revenue) AS iap_revenue"),
+        F.expr("sum(ad_revenue) AS ad_revenue"),
     )
     return (
         by_age.withColumn("dd", F.explode(F.lit(days)))
@@ -61,14 +57,14 @@ def cohort_cells(
 
 
 def campaign_report(
-    timelines: DataFrame, window: ExportWindow, days: Iterable[int] = CAMPAIGN_DAYS
+    install_days: DataFrame, window: ExportWindow, days: Iterable[int] = CAMPAIGN_DAYS
 ) -> DataFrame:
     """Retention and cumulative revenue per install for each campaign and day offset.
 
     Only the ``eligible`` installs, those old enough for the offset, take part in either.
     """
     return (
-        cohort_cells(timelines, window, ["campaign"], days)
+        cohort_cells(install_days, window, ["campaign"], days)
         .groupBy("campaign", "dd")
         .agg(
             F.expr("sum(installs) AS installs"),
@@ -90,10 +86,10 @@ def campaign_report(
 
 
 def campaign_cohort_ltv(
-    timelines: DataFrame, window: ExportWindow, horizon: int = LTV_HORIZON
+    install_days: DataFrame, window: ExportWindow, horizon: int = LTV_HORIZON
 ) -> DataFrame:
     """Cumulative revenue per install for each campaign and install date, on every mature day."""
-    cells = cohort_cells(timelines, window, ["campaign"], range(horizon + 1))
+    cells = cohort_cells(install_days, window, ["campaign"], range(horizon + 1))
     return cells.where("mature").selectExpr(
         "campaign",
         "install_date",
@@ -106,13 +102,13 @@ def campaign_cohort_ltv(
 
 
 def retention_grid(
-    timelines: DataFrame, window: ExportWindow, days: Iterable[int] = RETENTION_DAYS
+    install_days: DataFrame, window: ExportWindow, days: Iterable[int] = RETENTION_DAYS
 ) -> DataFrame:
     """Install dates by day offsets with a Wilson interval per cell, for every filter.
 
     Cells that are not mature have a size and nothing else.
     """
-    cells = cohort_cells(timelines, window, ["campaign", "country"], days)
+    cells = cohort_cells(install_days, window, ["campaign", "country"], days)
     return (
         per_filter(cells, "install_date", "dd")
         .agg(F.expr("sum(installs) AS size"), F.expr("sum(if(mature, retained, NULL)) AS retained"))

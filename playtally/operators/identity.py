@@ -36,12 +36,22 @@ def _star_pass(edges: DataFrame, salts: int) -> DataFrame:
     return small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
+def _stars(edges: DataFrame, rows_per_salt: int) -> DataFrame:
+    """Repeat passes until no edge moves; then each links a device to its cluster's least one."""
+    edges = checkpointed(edges.withColumn("moved", F.lit(True)))
+    while True:
+        count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        if not moved:
+            return edges
+        edges = checkpointed(_star_pass(edges, 1 + count // rows_per_salt))
+
+
 def identity_clusters(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Each device with its ``cluster_id``, and the devices and attribution IDs in that cluster.
 
     The cluster is named after its least device ID. Only IDs that several devices share become
-    edges, so the passes run on a small part of all devices. The links are counted once, and every
-    key is spread over one task per ``rows_per_salt`` of them.
+    edges, so the passes run on a small part of all devices. Links and edges are counted, and a key
+    is spread over one task per ``rows_per_salt`` of them.
     """
     links = checkpointed(
         events.where("user_pseudo_id IS NOT NULL")
@@ -52,11 +62,8 @@ def identity_clusters(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) ->
     salts = 1 + links.count() // rows_per_salt
     sharing = _with_least(links.where("af_id IS NOT NULL"), "af_id", "user_id", salts)
 
-    edges = sharing.where("user_id != least").selectExpr("user_id AS high", "least AS low")
-    while True:
-        edges = checkpointed(_star_pass(edges, salts))
-        if not edges.where("moved").count():
-            break
+    shared = sharing.where("user_id != least").selectExpr("user_id AS high", "least AS low")
+    edges = _stars(shared, rows_per_salt)
 
     # Each attribution ID is counted once, by the least device that reported it.
     owned = sharing.where("user_id = least").select("user_id", "af_id")

@@ -9,7 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.days import day_literal, leading_day
+from playtally.functions.days import leading_day
+from playtally.functions.once import with_computed
 from playtally.functions.text import stripped
 from playtally.operators.skew import with_group_values
 
@@ -46,17 +47,20 @@ def normalize_installs(records: DataFrame, period: InstallPeriod) -> DataFrame:
     ``claim`` holds the precedence, install date and campaign, so the ``max`` of any set of claims
     is the one that wins.
     """
-    af_id, install_date = stripped("af_id"), leading_day("install_time")
-    in_period = install_date.between(day_literal(period.start), day_literal(period.end))
-    flaw = (
-        F.when(af_id.isNull(), "no_id")
-        .when(install_date.isNull(), "bad_date")
-        .when(~in_period, "out_of_range")
+    cleaned = with_computed(
+        records,
+        af_id=stripped("af_id"),
+        install_date=leading_day("install_time"),
+        campaign=campaign_label(),
     )
-    claim = F.struct(
-        "precedence", install_date.alias("install_date"), campaign_label().alias("campaign")
+    in_period = f"install_date BETWEEN DATE'{period.start}' AND DATE'{period.end}'"
+    return cleaned.selectExpr(
+        "report",
+        "af_id",
+        "struct(precedence, install_date, campaign) AS claim",
+        "CASE WHEN af_id IS NULL THEN 'no_id' WHEN install_date IS NULL THEN 'bad_date' "
+        f"WHEN NOT {in_period} THEN 'out_of_range' END AS flaw",
     )
-    return records.select("report", af_id.alias("af_id"), claim.alias("claim"), flaw.alias("flaw"))
 
 
 def install_claims(records: DataFrame, period: InstallPeriod) -> DataFrame:

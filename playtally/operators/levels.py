@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions import bags
 from playtally.functions import events as ev
 from playtally.functions.numbers import exact, percent, rounded
+from playtally.functions.once import with_computed
 
 FIRST_LEVEL, LAST_LEVEL = 1, 60
 
@@ -17,16 +18,14 @@ def level_events(
 
     Only a level in the integer slot counts.
     """
-    return (
-        events.where(ev.named(*names))
-        .select(
-            "event_name",
-            F.col("user_pseudo_id").alias("user_id"),
-            bags.as_integer("level").alias("lvl"),
-            bags.as_number("time_play").alias("time_play"),
-        )
-        .where(f"lvl BETWEEN {first} AND {last}")
+    plays = events.where(ev.named(*names)).select(
+        "event_name",
+        F.col("user_pseudo_id").alias("user_id"),
+        bags.as_number("time_play").alias("time_play"),
+        bags.PARAMS,
     )
+    levelled = with_computed(plays, lvl=bags.as_integer("level")).drop(bags.PARAMS)
+    return levelled.where(f"lvl BETWEEN {first} AND {last}")
 
 
 def level_stats(events: DataFrame, first: int = FIRST_LEVEL, last: int = LAST_LEVEL) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
+from playtally.functions.days import compact_day
+from playtally.functions.once import with_computed
 from playtally.functions.text import stripped
-from playtally.operators.activity import user_days
 from playtally.operators.window import ExportWindow
 
 UNKNOWN_COUNTRY = "(unknown)"
@@ -25,23 +26,39 @@ def attributed_days(events: DataFrame, window: ExportWindow) -> DataFrame:
     device. Undated events may tell the ID but count for nothing else, so their measures are null.
     """
     place = F.expr(
-        "if(geo.country IS NULL, NULL, struct(event_date, event_timestamp IS NULL AS untimed, "
-        "event_timestamp, geo.country AS country))"
+        "if(geo.country IS NULL, NULL, "
+        "struct(event_timestamp IS NULL AS untimed, event_timestamp, geo.country AS country))"
     )
-    days = user_days(
-        events.where("user_pseudo_id IS NOT NULL"),
-        latest_id=F.max(F.when(window.trusts_time(), ev.timed(ev.attribution_id()))),
-        place=F.min(place),
-        iap_revenue=F.zeroifnull(F.sum(ev.iap_revenue())),
-        ad_revenue=F.zeroifnull(F.sum(ev.ad_revenue())),
+    # Maxima of structs make this a sort-based aggregate, so the bags are left behind before it.
+    facts = events.where("user_pseudo_id IS NOT NULL").select(
+        F.expr("user_pseudo_id AS user_id"),
+        "event_date",
+        "event_name",
+        F.when(window.trusts_time(), ev.attribution_id()).alias("af_id"),
+        "event_timestamp",
+        place.alias("place"),
+        ev.iap_revenue().alias("iap_revenue"),
+        ev.ad_revenue().alias("ad_revenue"),
     )
+    groups = facts.groupBy("user_id", "event_date").agg(
+        F.max(ev.timed("af_id")).alias("latest_id"),
+        F.expr("min(place) AS place"),
+        F.expr("count(*) AS events"),
+        ev.count_named(ev.SESSION_START).alias("sessions"),
+        ev.count_named(ev.IMPRESSION).alias("impressions"),
+        ev.count_named(ev.PURCHASE).alias("purchases"),
+        F.expr("sum(iap_revenue) AS iap_revenue"),
+        F.expr("sum(ad_revenue) AS ad_revenue"),
+    )
+    days = with_computed(groups, d=compact_day("event_date"))
     device = Window.partitionBy("user_id")
     return days.select(
         "user_id",
         stripped(F.max("latest_id").over(device)["value"]).alias("af_id"),
         "d",
         (F.row_number().over(device.orderBy("d")) == 1).cast("long").alias("devices"),
-        *(F.expr(f"if(d IS NULL, NULL, {name}) AS {name}") for name in ("place", *_DAY_MEASURES)),
+        F.expr("if(d IS NULL OR place IS NULL, NULL, struct(d, place.*)) AS place"),
+        *(F.expr(f"if(d IS NULL, NULL, {name}) AS {name}") for name in _DAY_MEASURES),
     ).where("af_id IS NOT NULL")
 
 
@@ -50,33 +67,37 @@ def _totals() -> list[Column]:
     return [F.expr("min(place) AS place"), *sums]
 
 
-def _match(per_id: DataFrame, installs: DataFrame, *extra: str) -> DataFrame:
-    return per_id.join(installs, "af_id").select(
-        "af_id",
-        "install_date",
-        "campaign",
-        F.coalesce("place.country", F.lit(UNKNOWN_COUNTRY)).alias("country"),
-        "devices",
-        *_DAY_MEASURES,
-        *extra,
-    )
+def _country(place: Column) -> Column:
+    return F.coalesce(place["country"], F.lit(UNKNOWN_COUNTRY)).alias("country")
 
 
 def matched_installs(attributed: DataFrame, installs: DataFrame) -> DataFrame:
     """One row per install with a device: its first country and its lifetime counts and revenue."""
-    return _match(attributed.groupBy("af_id").agg(*_totals()), installs)
+    return (
+        attributed.groupBy("af_id")
+        .agg(*_totals())
+        .join(installs, "af_id")
+        .select(*installs.columns, _country(F.col("place")), "devices", *_DAY_MEASURES)
+    )
 
 
-def install_timelines(attributed: DataFrame, installs: DataFrame) -> DataFrame:
-    """``matched_installs`` plus ``days``, the same measures for each active day ``d``.
+def install_days(attributed: DataFrame, installs: DataFrame) -> DataFrame:
+    """The measures of ``matched_installs`` at each ``age``, in days since the install date.
 
-    Devices are added up per day first, so the calendar bounds the length of the list.
+    ``installs`` is 1 on one row of each install, so that its sum counts them. Undated events give
+    a row with a null age and no measures. Devices are added up per day before anything else, so
+    the calendar bounds the rows of an install.
     """
-    day = F.when(F.isnotnull("d"), F.struct("d", *_DAY_MEASURES))
-    per_id = (
+    install = Window.partitionBy("af_id")
+    return (
         attributed.groupBy("af_id", "d")
         .agg(*_totals())
-        .groupBy("af_id")
-        .agg(*_totals(), F.collect_list(day).alias("days"))
+        .join(installs, "af_id")
+        .select(
+            *installs.columns,
+            _country(F.min("place").over(install)),
+            (F.row_number().over(install.orderBy("d")) == 1).cast("long").alias("installs"),
+            F.expr("datediff(d, install_date) AS age"),
+            *_DAY_MEASURES,
+        )
     )
-    return _match(per_id, installs, "days")

@@ -7,6 +7,7 @@ read would hide: an unexpected key, a key with a null value, or ``"3"`` in place
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.once import with_computed
 from playtally.operators.devices import INACTIVITY_HOURS
 from playtally.scratch import checkpointed
 from playtally.session import temporary_setting
@@ -101,7 +102,7 @@ def validate_payloads(payloads: DataFrame, hours: int = INACTIVITY_HOURS) -> Dat
         meta = F.try_variant_get("document", "$.meta", _OBJECT)
         documents = (
             payloads.repartition(spark.sparkContext.defaultParallelism, "payload_id")
-            .select("payload_id", F.explode(F.array(_parse_whole("body"))).alias("document"))
+            .transform(with_computed, document=_parse_whole("body"))
             .select(
                 "payload_id",
                 meta.isNotNull().alias("has_meta"),
@@ -140,7 +141,7 @@ def validate_report(
     )
     fields = F.col("document").try_cast(_OBJECT)
     return (
-        lines.select("is_meta", F.explode(F.array(F.parse_json("value"))).alias("document"))
+        with_computed(lines, document=F.parse_json("value"))
         .withColumn("player", F.when(~F.col("is_meta"), fields))
         .withColumns(_player_facts())
         .agg(

@@ -11,7 +11,7 @@ from playtally.functions.days import time_slice
 from playtally.functions.numbers import exact, magnitude_slice, percent, rounded
 from playtally.functions.text import remove_first
 from playtally.operators.campaigns import per_filter
-from playtally.operators.shapes import dated_groups
+from playtally.operators.shapes import by_day
 from playtally.operators.skew import TIME_SLICE, expand_ranges, salted_join, with_running
 
 PRODUCT_PREFIX = "com.example."
@@ -78,7 +78,7 @@ def purchase_extract(events: DataFrame, attributed: DataFrame, matched: DataFram
         ev.purchase_amount().alias("amount"),
     )
     distinct = (
-        dated_groups(bought)
+        by_day(bought)
         .join(owners, ["user_id", "d"])
         .groupBy(*install, "d", "event_timestamp", "amount")
         .agg(F.count("*").alias("copies"))

@@ -11,7 +11,7 @@ from playtally.operators.activity import merge_user_days
 from playtally.operators.engagement import DAILY_MEASURES, daily_kpis
 from playtally.operators.installs import ORGANIC_LABEL
 from playtally.operators.retention import with_cohorts
-from playtally.operators.shapes import add_up, dated_groups
+from playtally.operators.shapes import add_up, by_day
 from playtally.operators.window import ExportWindow
 
 
@@ -117,7 +117,7 @@ def impression_log_reconciliation(events: DataFrame) -> DataFrame:
     )
     per_day = per_viewer.groupBy("event_date").agg(F.array(*map(F.expr, rows)).alias("logs"))
     return (
-        dated_groups(per_day)
+        by_day(per_day)
         .selectExpr("d", "inline(logs)", "logs[0] AS counted")
         .withColumn("imps_ratio", F.try_divide("imps", "counted.imps"))
         .withColumn("rev_ratio", F.try_divide("rev", "counted.rev"))

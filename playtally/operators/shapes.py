@@ -7,23 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.days import compact_day
+from playtally.functions.once import with_computed
 
 
-def parse_groups(groups: DataFrame, **parsed: Column) -> DataFrame:
-    """Add columns that are parsed from the keys of an aggregate, once per group.
+def by_day(rows: DataFrame) -> DataFrame:
+    """Replace the text ``event_date`` by the day ``d``, dropping rows without a valid one.
 
-    Parsing a date for every event costs more than the rest of a daily count, so the operators
-    group by the raw text. With ``withColumn`` Catalyst would push any later filter, and the
-    parsing with it, back below the aggregate; it does not push filters through a generator.
+    Parsing a date for every event costs more than the rest of a daily count. Each day has only one
+    valid spelling, so operators group by the text first and call this on the groups.
     """
-    fields = (column.alias(name) for name, column in parsed.items())
-    return groups.select("*", F.inline(F.array(F.struct(*fields))))
-
-
-def dated_groups(groups: DataFrame) -> DataFrame:
-    """Replace the grouping key ``event_date`` by the day ``d``, dropping invalid dates."""
-    dated = parse_groups(groups, d=compact_day("event_date")).where("d IS NOT NULL")
-    return dated.select("d", *(name for name in groups.columns if name != "event_date"))
+    others = (name for name in rows.columns if name != "event_date")
+    dated = with_computed(rows, d=compact_day("event_date")).where("d IS NOT NULL")
+    return dated.select("d", *others)
 
 
 def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

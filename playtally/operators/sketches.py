@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.operators.engagement import WEEK
 from playtally.operators.levels import level_events
-from playtally.operators.shapes import dated_groups
+from playtally.operators.shapes import by_day
 
 WIN_TIME_PERCENTILES = (50, 90, 99)
 
@@ -18,7 +18,7 @@ def daily_user_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
     """
     # The sketch would skip an empty ID, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("user_pseudo_id"), precision)
-    return dated_groups(
+    return by_day(
         events.where("user_pseudo_id IS NOT NULL")
         .groupBy("event_date", "geo.country")
         .agg(F.count("*").alias("events"), sketch.alias("sketch"))
@@ -45,12 +45,12 @@ def approx_win_time_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFr
     fractions = [percentile / 100 for percentile in WIN_TIME_PERCENTILES]
     return (
         level_events(events, ev.LEVEL_WIN)
-        .where("time_play IS NOT NULL")
         .groupBy("lvl")
         .agg(
-            F.count("*").alias("wins"),
+            F.count("time_play").alias("wins"),
             F.percentile_approx("time_play", fractions, accuracy).alias("times"),
         )
+        .where("wins > 0")
         .selectExpr(
             "lvl", "wins", *(f"times[{i}] AS p{p}" for i, p in enumerate(WIN_TIME_PERCENTILES))
         )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.days import DAY, compact_day, day_literal, midnight, shard_name
-from playtally.operators.shapes import dated_groups
+from playtally.operators.shapes import by_day
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class ExportWindow:
 
 def logged_days(events: DataFrame) -> DataFrame:
     """One row per day ``d`` on which the log has an event."""
-    return dated_groups(events.select("event_date").distinct())
+    return by_day(events.select("event_date").distinct())
 
 
 def detect_window(events: DataFrame) -> ExportWindow:

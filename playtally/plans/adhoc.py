@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.errors import Refused
@@ -21,15 +21,15 @@ _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,127}")
 def sql_query(spark: SparkSession, statement: str, views: Mapping[str, DataFrame]) -> DataFrame:
     """The whole result of a query over ``views``, which become temporary views of the session.
 
-    Statements that would change anything are refused before they run: Spark is first asked to
-    describe the statement as a query, which it does only for queries.
+    Statements that would change anything are refused before they run: Spark's own parser has to
+    accept the text as a single query first.
     """
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     try:
-        spark.sql(f"DESCRIBE QUERY {statement}")
-    except AnalysisException as error:
-        raise Refused(f"Only a single valid query can be run. {error}") from error
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
+    except ParseException as error:
+        raise Refused(f"Only a single query can be run. {error}") from error
     return spark.sql(statement)
 
 

@@ -54,7 +54,7 @@ def refresh_reports(data: GameData, output: str, require_claims: bool = True) ->
         if finished.get(report) == TableStore(data.spark, location).version:
             continue
         if report in _ON_MATCHED_INSTALLS:
-            data.keep("installs", "attributed", "timelines")
+            data.keep("installs", "attributed", "install_days")
         finished[report] = jobs[report](data, location).version
         progress.commit(run=run, finished=finished)
         yield report

@@ -22,10 +22,10 @@ def refresh_campaigns(
     data: GameData, output: str, days: Sequence[int] = campaigns.CAMPAIGN_DAYS
 ) -> TableStore:
     """Publish lifetime value and retention per campaign, and lifetime value per cohort."""
-    data.keep("timelines")
+    data.keep("install_days")
     tables = {
-        "campaign_report": campaigns.campaign_report(data.timelines, data.window, days),
-        "campaign_cohort_ltv": campaigns.campaign_cohort_ltv(data.timelines, data.window),
+        "campaign_report": campaigns.campaign_report(data.install_days, data.window, days),
+        "campaign_cohort_ltv": campaigns.campaign_cohort_ltv(data.install_days, data.window),
     }
     return publish(data.spark, output, tables, event_window=data.window.label)
 
@@ -34,7 +34,7 @@ def refresh_retention(
     data: GameData, output: str, days: Sequence[int] = RETENTION_DAYS
 ) -> TableStore:
     """Publish the retention grid and its pooled rows for every country and campaign filter."""
-    grid = checkpointed(campaigns.retention_grid(data.timelines, data.window, days))
+    grid = checkpointed(campaigns.retention_grid(data.install_days, data.window, days))
     tables = {"retention_report": grid, "retention_pooled": campaigns.retention_pooled(grid)}
     return publish(data.spark, output, tables, event_window=data.window.label)
 

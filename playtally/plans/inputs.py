@@ -123,6 +123,6 @@ class GameData:
         return matching.matched_installs(self.attributed, self.installs)
 
     @cached_property
-    def timelines(self) -> DataFrame:
-        """Each matched install with its active days."""
-        return matching.install_timelines(self.attributed, self.installs)
+    def install_days(self) -> DataFrame:
+        """The active days of each matched install."""
+        return matching.install_days(self.attributed, self.installs)

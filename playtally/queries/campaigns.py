@@ -17,7 +17,7 @@ def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per install for each campaign and install date."""
     data = open_folder(spark, data_dir)
-    return campaigns.campaign_cohort_ltv(data.timelines, data.window)
+    return campaigns.campaign_cohort_ltv(data.install_days, data.window)
 
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention over all mature install dates, for every country and campaign filter."""
     data = open_folder(spark, data_dir)
-    return campaigns.retention_pooled(campaigns.retention_grid(data.timelines, data.window))
+    return campaigns.retention_pooled(campaigns.retention_grid(data.install_days, data.window))
 
 
 def iap_report(spark: SparkSession, data_dir: str) -> DataFrame:

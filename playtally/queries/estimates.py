@@ -61,7 +61,7 @@ def early_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_ltv_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the early revenue model, and score every install that is old enough."""
     data, location = open_folder(spark, data_dir), new_folder(spark, "ltv-model")
-    examples = checkpointed(early_ltv.ltv_examples(data.timelines, data.window))
+    examples = checkpointed(early_ltv.ltv_examples(data.install_days, data.window))
     early_ltv.train_ltv_model(examples, location)
     return early_ltv.score_ltv(examples, location)
 
@@ -74,10 +74,10 @@ def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's projected day-30 retention and active days."""
     data = open_folder(spark, data_dir)
-    return curves.retention_curve_fit(data.timelines, data.window)
+    return curves.retention_curve_fit(data.install_days, data.window)
 
 
 def long_range_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's forecast day-180 lifetime value, with a range."""
     data = open_folder(spark, data_dir)
-    return curves.long_range_ltv_forecast(data.timelines, data.window)
+    return curves.long_range_ltv_forecast(data.install_days, data.window)

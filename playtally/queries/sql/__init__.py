@@ -6,6 +6,7 @@ reads; the input tables are expected as views under their own names.
 """
 
 import re
+from collections.abc import Iterable
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -24,18 +25,23 @@ def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _used_by(statement: str) -> dict[str, str]:
-    """The definitions that a statement needs, each after those that it needs itself."""
-    used = {}
-    for line in _USES.findall(statement):
-        for name in line.split(", "):
-            used |= _used_by(_text(name)) | {name: _text(name)}
-    return used
+def _uses(statement: str) -> list[str]:
+    return [name for line in _USES.findall(statement) for name in line.split(", ")]
+
+
+def in_dependency_order(wanted: Iterable[str]) -> dict[str, str]:
+    """The text of the ``wanted`` definitions, each after all those that it uses."""
+    ordered = {}
+    for name in wanted:
+        text = _text(name)
+        ordered |= in_dependency_order(_uses(text)) | {name: text}
+    return ordered
 
 
 def standalone(statement: str) -> str:
     """``statement`` with everything that it uses put in front as common table expressions."""
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())
+    used = in_dependency_order(_uses(statement))
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
 
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.errors import PlaytallyError
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            raise PlaytallyError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="playtally-"))
     return context.getCheckpointDir()
 

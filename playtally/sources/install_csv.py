@@ -8,7 +8,8 @@ texts are split with regular expressions, in the JVM, and every text resolves it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.text import first_filled
+from playtally.functions.once import with_computed
+from playtally.functions.text import first_filled, sql_literal
 
 # The headers under which the attribution service delivers each field, in order of priority.
 HEADERS = {
@@ -24,18 +25,28 @@ _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
 def _cells(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    """The values in one record, without their quoting."""
 
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(F.startswith(cell, F.lit('"')), inner).otherwise(cell)
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(cell, F.lit('"')), inner).otherwise(cell)
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.transform(cells, unquoted)
 
 
-def _value_under(header: str) -> Column:
-    """The cell below the last column called ``header``, or null."""
-    from_end = F.nullif(F.array_position("_header_reversed", header), F.lit(0))
-    return _unquoted(F.get("_cells", (F.size("_header_reversed") - from_end).cast("int")))
+def _places(headers: tuple[str, ...]) -> Column:
+    """The index of the last column with each name; -1, where there is no cell, if it is absent."""
+    names = ", ".join(map(sql_literal, headers))
+    from_end = "int(array_position(reverse(_header), name))"
+    return F.expr(
+        f"transform(array({names}), name -> if({from_end} > 0, size(_header) - {from_end}, -1))"
+    )
+
+
+def _first_value(field: str) -> Column:
+    indexes = range(len(HEADERS[field]))
+    return first_filled(*(F.expr(f"get(_cells, _places.{field}[{i}])") for i in indexes))
 
 
 def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
@@ -49,15 +60,14 @@ def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
     kept = [name for name in texts.columns if name != column]
     body = F.regexp_replace(column, "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    header = F.transform(_cells(F.get("_records", 0)), _unquoted)
-    fields = [
-        first_filled(*map(_value_under, headers)).alias(field) for field, headers in HEADERS.items()
-    ]
-    return (
-        texts.select(*kept, F.explode(F.array(records)).alias("_records"))
-        .withColumn("_header_reversed", F.reverse(header))
-        .select(*kept, "_header_reversed", F.posexplode("_records").alias("record_no", "_record"))
+    places = F.struct(*(_places(headers).alias(field) for field, headers in HEADERS.items()))
+    cells = (
+        with_computed(texts, _records=records)
+        .withColumn("_header", _cells(F.get("_records", 0)))
+        .withColumn("_places", places)
+        .select(*kept, "_places", F.posexplode("_records").alias("record_no", "_record"))
         .where("record_no > 0")
         .withColumn("_cells", _cells("_record"))
-        .select(*kept, F.col("record_no").cast("long"), *fields)
     )
+    fields = with_computed(cells, **{field: _first_value(field) for field in HEADERS})
+    return fields.select(*kept, F.col("record_no").cast("long"), *HEADERS)

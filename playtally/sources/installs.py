@@ -8,6 +8,7 @@ records of one attribution ID so that the greatest wins.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.once import with_computed
 from playtally.functions.text import first_filled
 from playtally.sources import schemas
 from playtally.sources.install_csv import HEADERS, parse_install_csv
@@ -44,8 +45,8 @@ def _read_parquet_report(spark: SparkSession, location: str, report: str) -> Dat
     absent = (f"'' AS {name}" for name in schemas.PAID_INSTALLS.names if name not in schema.names)
     stored = spark.read.schema(schema).parquet(location)
     rows = stored.selectExpr("*", f"'{report}' AS report", *absent)
-    fields = (first_filled(*names).alias(field) for field, names in _STORED_COLUMNS.items())
-    return rows.select("report", *fields, _precedence("row_seq"))
+    fields = {field: first_filled(*names) for field, names in _STORED_COLUMNS.items()}
+    return with_computed(rows, **fields).select("report", *fields, _precedence("row_seq"))
 
 
 def read_csv_folder(spark: SparkSession, location: str) -> DataFrame:

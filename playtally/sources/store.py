@@ -22,7 +22,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.errors import UnreadableManifest
+from playtally.errors import PlaytallyError, UnreadableManifest
 from playtally.session import run_together
 from playtally.sources import files
 
@@ -72,6 +72,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """A table, with the schema that it was written with."""
+        if name not in self:
+            raise PlaytallyError(f"There is no table {name!r} under {self.root}")
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:

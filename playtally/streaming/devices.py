@@ -86,10 +86,12 @@ def stream_late_attribution(
         .where("user_id IS NOT NULL")
         .select("user_id", ev.timed("af_id").alias("latest_id"))
     )
+    # With two plain keys, Spark 4.1 fails to cache a batch in which one stream brings nothing.
     latest = (
         sightings.unionByName(install_claims(pulled_records(pulls), period), True)
-        .groupBy("user_id", "af_id")
+        .groupBy(F.struct("user_id", "af_id").alias("device_or_install"))
         .agg(F.max("latest_id").alias("latest_id"), F.max("claim").alias("claim"))
+        .select("device_or_install.*", "latest_id", "claim")
     )
     stored_claims = install_claims(stored_records, period)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import events as ev
 from playtally.functions.text import stripped
-from playtally.operators.shapes import add_up, dated_groups
+from playtally.operators.shapes import add_up, by_day
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import keep_current
 
@@ -33,7 +33,7 @@ def stream_campaign_revenue(
     measures = earnings.columns[2:]
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        per_id = dated_groups(add_up([batch], ["event_date", "af_id"], measures))
+        per_id = by_day(add_up([batch], ["event_date", "af_id"], measures))
         parts = [per_id.join(installs, "af_id", "left")]
         if REVENUE in store:
             parts.append(store.read(REVENUE))

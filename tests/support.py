@@ -1,13 +1,17 @@
-"""Comparing Spark results with DuckDB and with rows written out by hand."""
+"""Comparing Spark results with DuckDB and with rows written out by hand, and stopping jobs."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from playtally.queries.folder import TABLES, table_location
+from playtally.sources.store import TableStore
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -53,3 +57,11 @@ def assert_matches_sql(
     columns = list(zip(result.columns, types))
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, result.fetchall())
+
+
+@contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """Let the job in the block die after writing its files, and expect it to fail."""
+    with patch.object(TableStore, "commit", side_effect=OSError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            yield
