@@ -50,11 +50,22 @@ def ltv_examples(install_days: DataFrame, window: ExportWindow) -> DataFrame:
     """
     decided = window.has_observed("install_date", TARGET_AGE)
     split = F.when(window.has_observed("install_date", TRAIN_AGE), "train").when(decided, "test")
-    old_enough = install_days.where(window.has_observed("install_date", LAST_EARLY_AGE))
-    return old_enough.groupBy("af_id", "campaign", split.otherwise("new").alias("split")).agg(
-        F.expr(_total(_REVENUE)).alias("early_revenue"),
-        F.when(decided, F.expr(_total(_REVENUE, 0, TARGET_AGE))).alias("revenue_14"),
-        *(log_scale(F.expr(value)).alias(name) for name, value in _FEATURES.items()),
+    totals = (
+        install_days.where(window.has_observed("install_date", LAST_EARLY_AGE))
+        .groupBy("af_id", "campaign", "install_date")
+        .agg(
+            F.expr(f"{_total(_REVENUE)} AS early_revenue"),
+            F.expr(f"{_total(_REVENUE, 0, TARGET_AGE)} AS revenue_14"),
+            *(F.expr(f"{value} AS {name}") for name, value in _FEATURES.items()),
+        )
+    )
+    return totals.select(
+        "af_id",
+        "campaign",
+        split.otherwise("new").alias("split"),
+        "early_revenue",
+        F.when(decided, F.col("revenue_14")).alias("revenue_14"),
+        *(log_scale(name).alias(name) for name in FEATURES),
     )
 
 

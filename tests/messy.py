@@ -16,7 +16,7 @@ _NAMES = [
     *["ad_request_status", "ad_show", "level_lose", "in_app_purchase", "tutorial_step", "spend"],
     *IMPRESSION_LOGS,
 ]
-_ODD_NAMES = [None, "", "first_open", "firebase_x", "Screen_View", ' say "hi",\n', "😀", "￮"]
+_ODD_NAMES = [None, "", "first_open", "firebase_x", "Screen_View", ' say "hi",\n', "😀", "\uffee"]
 _ODD_DATES = [None, "", "2026-07-01", "20260732", "00000101", "20260701\n", "２０２６０７０１", "+2026071"]
 _ODD_NUMBERS = [
     *[None, {}, NAN, INF, -0.0, 0, -3, 2.5, -2.5, 0.00005],
@@ -25,8 +25,8 @@ _ODD_NUMBERS = [
     {"int_value": 3, "double_value": 2.5},
     {"double_value": NAN, "float_value": 4.0, "string_value": "6"},
 ]
-_CAMPAIGNS = ["spring", "Spring", "All", 'say "hi", twice', "two\nlines", "夏", "😀", "￮"]
-_PADDING = [" ", "\t", "\xa0", "　", "\n"]
+_CAMPAIGNS = ["spring", "Spring", "All", 'say "hi", twice', "two\nlines", "夏", "😀", "\uffee"]
+_PADDING = [" ", "\t", "\xa0", "\u3000", "\n"]
 
 
 class _Dirt(Random):
@@ -142,13 +142,13 @@ def messy_csv(seed: int, devices: int = 190) -> str:
         cells = [_install_cell(dirt, field, devices) for _, field in columns]
         writer.writerow(dirt.mostly(cells, [[], [""], cells[:3], [*cells, "extra\\", "a\r\nb"]], 0.2))
     body = dirt.choice([text.getvalue(), text.getvalue().removesuffix(line_end)])
-    return dirt.choice(["", "﻿"]) + dirt.mostly("", [line_end]) + body
+    return dirt.choice(["", "\ufeff"]) + dirt.mostly("", [line_end]) + body
 
 
 def messy_tables(seed: int = 1, devices: int = 190) -> dict[str, list[dict]]:
     """All input tables but the archived payloads, for ``builders.write_folder``."""
     dirt = _Dirt(seed)
-    texts = [None, "", "﻿", "Limit reached", *(messy_csv(seed + n, devices) for n in range(24))]
+    texts = [None, "", "\ufeff", "Limit reached", *(messy_csv(seed + n, devices) for n in range(24))]
     campaigns = enumerate(["All", "all", "Organic", *_CAMPAIGNS], 10)
     return {
         "app_events": messy_events(seed, devices),

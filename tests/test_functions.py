@@ -80,8 +80,8 @@ def test_custom_events_are_those_that_the_sdk_does_not_send(spark):
 
 
 def test_stripping_knows_unicode_white_space(spark):
-    found = values(texts(spark, ["\t a b\xa0　", " \n", "​a"]), text.stripped("x"))
-    assert found == ["a b", None, "​a"]
+    found = values(texts(spark, ["\t a b\xa0\u3000", " \n", "\u200ba"]), text.stripped("x"))
+    assert found == ["a b", None, "\u200ba"]
 
 
 def test_exact_halves_of_a_percentage_go_up(spark):

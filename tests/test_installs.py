@@ -26,7 +26,7 @@ def installs_from(spark, tmp_path):
 
 
 def parsed_by_python(text):
-    records = [r for r in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if r]
+    records = [r for r in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if r]
     for number, record in enumerate(records[1:], 1):
         cells = dict(zip(records[0], record + [""] * len(records[0])))
         yield number, *(next(filter(None, map(cells.get, h)), None) for h in HEADERS.values())
@@ -92,7 +92,7 @@ def test_reports_can_be_csv_files_and_a_rerun_replaces_the_table(spark, tmp_path
     paid, organic, state = (tmp_path / name for name in ("paid", "organic.csv", "state"))
     paid.mkdir()
     (paid / "1.csv").write_text(
-        "﻿AppsFlyer ID,Install Time,Media Source,campaign,Campaign\n"
+        "\ufeffAppsFlyer ID,Install Time,Media Source,campaign,Campaign\n"
         "a,2026-07-01,net,wrong,right\nb,2026-07-01,net,,old\nc,2026-07-01,net,,paid\n"
     )
     (paid / "2.csv").write_text("media_source,appsflyer_id,install_date\nnew,b,2026-07-02\n")
