@@ -47,7 +47,7 @@ _OPTIONS = {
     "last-day": {**_DATE, "help": "the last day of the whole log"},
     "install-format": {"choices": REPORT_FORMATS, "default": "parquet"},
     "inactivity-hours": {"type": int, "default": INACTIVITY_HOURS},
-    "allow-no-claims": {"action": "store_true", "help": "publish even if nobody has claimed a quest"},
+    "allow-no-claims": {"action": "store_true", "help": "publish even without any quest claim"},
     "days": {"type": int, "nargs": "+", "help": "the day offsets to report"},
     "first-shard": {"metavar": "YYYYMMDD", "help": "read no shard before this one"},
     "last-shard": {"metavar": "YYYYMMDD", "help": "read no shard after this one"},
@@ -58,7 +58,7 @@ _OPTIONS = {
     "name": {"required": True},
     "persist": {"action": "store_true", "help": "save a newly computed result"},
     "force": {"action": "store_true", "help": "compute even if a saved result matches"},
-    "save-to": {"metavar": "LOCATION", "help": "write the result as Parquet instead of printing it"},
+    "save-to": {"metavar": "LOCATION", "help": "store the result instead of printing it"},
 }
 
 _INSTALLS = ("paid", "organic", "install-format", "start", "run-date")
@@ -262,8 +262,8 @@ def _stream_ad_fill(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-inactivity", *_STREAM, *_WINDOW, "inactivity-hours")
 def _stream_inactivity(spark: SparkSession, args: Namespace) -> None:
     """Keep each device's inactivity and comebacks live."""
-    events, hours = _arriving(spark, args), args.inactivity_hours
-    await_all(devices.stream_device_inactivity(events, _window(args), args.state, args.every, hours))
+    events, window, hours = _arriving(spark, args), _window(args), args.inactivity_hours
+    await_all(devices.stream_device_inactivity(events, window, args.state, args.every, hours))
 
 
 @_command("stream-revenue", *_STREAM, *_INSTALLS)

@@ -29,11 +29,6 @@ def leading_day(column: str) -> Column:
     )
 
 
-def floor_time(column: str, width: int) -> Column:
-    """Epoch microseconds floored to a multiple of ``width``."""
-    return F.expr(f"try_subtract({column}, pmod({column}, {width}L))")
-
-
 def time_slice(micros: str, width: int) -> Column:
     """The number of the ``width``-long slice of time that holds ``micros``."""
     return F.expr(f"({micros}) DIV {width}L - int(({micros}) % {width}L < 0)")

@@ -126,4 +126,5 @@ def fingerprint(columns: list[str]) -> Column:
     text = F.to_json(F.struct(*columns))
     # The two zeros are equal numbers with different spellings.
     unsigned = F.regexp_replace(text, r'":-0\.0(?<!\\":-0\.0)(?=[,}])', '":0.0')
-    return F.unhex(F.sha2(unsigned, 256))
+    canonical = F.when(text.contains(":-0.0"), unsigned).otherwise(text)
+    return F.unhex(F.sha2(canonical, 256))

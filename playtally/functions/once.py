@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace ``columns``, at the end, each evaluated once per row at this point of the plan.
+    """Add or replace ``columns``, last, each evaluated once per row at this point of the plan.
 
     Catalyst copies a plain column's expression into every later filter on it and pushes those
     towards the scan. That parses a date for every event when once per group was meant, and nested

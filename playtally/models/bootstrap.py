@@ -2,7 +2,9 @@
 
 This is a Poisson bootstrap (Chamandy et al., "Estimating uncertainty for massive data streams",
 2012): instead of drawing n installs, each resample gives every install a Poisson(1) weight, which
-needs no coordination between tasks. The weights come from hashes, so results are repeatable.
+needs no coordination between tasks. It is also balanced: over all resamples, an install meets every
+quantile of that distribution exactly once, so chance cannot over- or underweight one big payer.
+The order in which it meets them comes from a hash, so results are repeatable.
 """
 
 from itertools import accumulate
@@ -14,25 +16,26 @@ from pyspark.sql import functions as F
 from playtally.functions.numbers import hash_uniform
 from playtally.scratch import checkpointed
 
-RESAMPLES = 2000
+# A prime, so that any stride leads through all quantiles.
+RESAMPLES = 2003
 
 # From this many installs with equal revenue on, their summed weight is drawn as one normal value.
 _POOLED_FROM = 50
 
-_POISSON_CDF = tuple(accumulate(exp(-1) / factorial(k) for k in range(12)))
+_POISSON_CDF = tuple(accumulate(exp(-1) / factorial(k) for k in range(8)))
 
 
 def _weight() -> Column:
-    """The weight of ``installs`` equal installs, from the uniform columns ``u1`` and ``u2``."""
-    single = " ".join(f"WHEN u1 < {bound!r}D THEN {k}" for k, bound in enumerate(_POISSON_CDF))
-    normal = f"sqrt(-2 * ln(u1)) * cos({2 * pi!r}D * u2)"
-    return F.expr(
-        f"CASE WHEN installs > 1 THEN greatest(0, rint(installs + sqrt(installs) * {normal})) "
-        f"{single} ELSE {len(_POISSON_CDF)} END"
-    )
+    """The weight of a block of ``installs`` in one ``resample``."""
+    bounds = (round(share * RESAMPLES) for share in _POISSON_CDF)
+    steps = " ".join(f"WHEN quantile < {bound} THEN {k}" for k, bound in enumerate(bounds))
+    radius, angle = (hash_uniform(F.lit(draw), "seed", "resample") for draw in (1, 2))
+    normal = F.sqrt(-2 * F.log(radius)) * F.cos(2 * pi * angle)
+    pooled = F.greatest(F.rint(F.col("installs") + F.sqrt("installs") * normal), F.lit(0))
+    return F.when(F.col("installs") > 1, pooled).otherwise(F.expr(f"CASE {steps} END"))
 
 
-def campaign_arpu_bootstrap(matched: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
+def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
     """Per campaign of ``matched_installs``: ``arpu``, its standard error and its 95% interval.
 
     Installs with equal revenue, above all those with none, are resampled as one block. The work
@@ -56,11 +59,12 @@ def campaign_arpu_bootstrap(matched: DataFrame, resamples: int = RESAMPLES) -> D
         .withColumn("installs", F.expr(f"if(equal >= {_POOLED_FROM}, equal, 1)"))
         .withColumn("member", F.expr("explode(sequence(1L, equal DIV installs))"))
         .withColumn("seed", F.xxhash64("campaign", "amount", "member"))
+        .withColumn("stride", F.expr(f"1 + pmod(xxhash64(seed), {RESAMPLES - 1})"))
         .repartition(matched.sparkSession.sparkContext.defaultParallelism, "seed")
     )
     means = (
-        blocks.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
-        .withColumns({name: hash_uniform(F.lit(name), "seed", "resample") for name in ("u1", "u2")})
+        blocks.withColumn("resample", F.expr(f"explode(sequence(1, {RESAMPLES}))"))
+        .withColumn("quantile", F.expr(f"pmod(seed DIV 2 + stride * resample, {RESAMPLES})"))
         .withColumn("weight", _weight())
         .groupBy("campaign", "resample")
         .agg(F.expr("try_divide(sum(weight * amount), sum(weight)) AS mean"))

@@ -23,7 +23,7 @@ def fit_power_curve(rows: DataFrame, value: str, weight: str, *keys: str) -> Dat
         *keys, "ln(dd) AS x", f"ln({value}) AS y", f"if({value} > 0, {weight}, NULL) AS w"
     )
     terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    means = (F.expr(f"try_divide(sum(w * {term}), sum(w)) AS {name}") for name, term in terms.items())
+    means = (F.expr(f"sum(w * {term}) / sum(w) AS {name}") for name, term in terms.items())
     return (
         logs.groupBy(*keys)
         .agg(F.expr("int(count(w)) AS points"), *means)

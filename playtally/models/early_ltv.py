@@ -83,7 +83,8 @@ def train_ltv_model(examples: DataFrame, location: str) -> None:
     later = F.expr("revenue_14 - early_revenue")
     earned = (later > 0) & (later < float("inf"))
     chance = fit_logistic(train, FEATURES, earned)
-    size = fit_least_squares(train.where(earned), FEATURES, F.log(later))
+    # Sizes range from a fraction of a cent to a big purchase, so a few earners teach very little.
+    size = fit_least_squares(train.where(earned), FEATURES, F.log(later), penalty=300.0)
     actual, predicted = train.agg(F.sum(later), F.sum(_expected(chance, size))).first()
     if actual is not None and actual > 0 and isfinite(actual):
         size = replace(size, intercept=round(size.intercept + log(actual) - log(predicted), 6))

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from playtally.errors import PlaytallyError
 from playtally.sources.store import TableStore
 
-# The ridge penalty weighs as much as this many rows, so it fades as the data grows.
-_PRIOR_ROWS = 10.0
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -50,21 +47,28 @@ def _fit(estimator, rows: DataFrame, features: Sequence[str], label: Column) ->
     return LinearModel(round(model.intercept, 6), dict(zip(features, weights)))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Ridge logistic regression. With one class or no rows, it predicts the smoothed base rate."""
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 30.0
+) -> LinearModel:
+    """Ridge logistic regression. With one class or no rows, it predicts the smoothed base rate.
+
+    ``penalty`` is set against the summed loss, not the mean, so it fades as the data grows.
+    """
     total, positives = rows.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
         return LinearModel(log((positives + 1) / (total - positives + 1)))
-    estimator = LogisticRegression(family="binomial", regParam=_PRIOR_ROWS / total)
+    estimator = LogisticRegression(family="binomial", regParam=penalty / total)
     return _fit(estimator, rows, features, label)
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Ridge regression. If the label does not vary, it predicts that label."""
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[str], label: Column, penalty: float
+) -> LinearModel:
+    """Ridge regression with a fading ``penalty``. A label that does not vary is predicted as is."""
     total, lowest, highest = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
     if lowest == highest:
         return LinearModel(lowest or 0.0)
-    estimator = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / total)
+    estimator = LinearRegression(solver="normal", regParam=penalty / total)
     return _fit(estimator, rows, features, label)
 
 

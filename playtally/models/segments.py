@@ -129,6 +129,8 @@ def player_segments(behaviour: DataFrame, k: int = 5, coreset_size: int = 4000)
     count, axes = _standardised(users)
     if not count:
         return users.withColumn("segment", F.lit(1))
-    points = checkpointed(users.groupBy(*FEATURES).agg(F.count("*").alias("users")).withColumns(axes))
+    alike = users.groupBy(*FEATURES).agg(F.count("*").alias("users"))
+    points = checkpointed(alike.withColumns(axes))
     centres = _refine(points, _starting_centres(*_coreset(points, count, coreset_size), k))
-    return _assign(users.withColumns(axes), centres).selectExpr(*users.columns, "nearest AS segment")
+    assigned = _assign(users.withColumns(axes), centres)
+    return assigned.selectExpr(*users.columns, "nearest AS segment")

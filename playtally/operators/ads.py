@@ -32,7 +32,8 @@ def ad_slots(events: DataFrame) -> DataFrame:
 
 
 def _revenue_by(slots: DataFrame, key: str) -> DataFrame:
-    return slots.groupBy(key).agg(F.sum("imps").alias("imps"), rounded(F.sum("rev"), 4).alias("rev"))
+    revenue = rounded(F.sum("rev"), 4)
+    return slots.groupBy(key).agg(F.sum("imps").alias("imps"), revenue.alias("rev"))
 
 
 def ad_revenue_by_format(slots: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def top_placements(placements: DataFrame, k: int = 10) -> DataFrame:
 
 
 def funnel_events(events: DataFrame) -> DataFrame:
-    """The ad requests, responses and shows that name an ad type, with ``status`` and ``ad_type``."""
+    """Ad requests, responses and shows that name an ad type, with ``status`` and ``ad_type``."""
     steps = events.where(ev.named(ev.AD_REQUEST, ev.AD_RESPONSE, ev.AD_SHOW))
     steps = steps.withColumn("status", F.when(ev.named(ev.AD_RESPONSE), bags.as_text("status")))
     return with_computed(steps, ad_type=bags.as_text("ad_type")).where("ad_type IS NOT NULL")

@@ -100,7 +100,7 @@ def kpi_totals() -> list[Column]:
 
     Installs add up each day's new users, so a reinstall on another day counts again.
     """
-    amounts = {"iap_rev": exact("iap_rev"), "iaa_rev": exact("iaa_rev"), "total_rev": _day_revenue()}
+    amounts = {name: exact(name) for name in ("iap_rev", "iaa_rev")} | {"total_rev": _day_revenue()}
     return [
         F.expr("zeroifnull(sum(new_users)) AS installs"),
         *(F.zeroifnull(F.sum(value)).cast("double").alias(name) for name, value in amounts.items()),

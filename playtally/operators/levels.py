@@ -57,7 +57,9 @@ def level_difficulty(levels: DataFrame, min_level: int = 2) -> DataFrame:
     )
 
 
-def level_exit_walls(difficulty: DataFrame, players: DataFrame, last: int = LAST_LEVEL) -> DataFrame:
+def level_exit_walls(
+    difficulty: DataFrame, players: DataFrame, last: int = LAST_LEVEL
+) -> DataFrame:
     """Each level's loss rate beside the players who reached it and those who stopped on it.
 
     A player has stopped on a level if it is their highest and they are inactive. ``last`` is the

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.once import with_computed
 from playtally.operators.devices import INACTIVITY_HOURS
+from playtally.operators.skew import spread_out
 from playtally.scratch import checkpointed
 from playtally.session import temporary_setting
 from playtally.sources.reports import ID_FIELDS
@@ -101,7 +102,7 @@ def validate_payloads(payloads: DataFrame, hours: int = INACTIVITY_HOURS) -> Dat
     with temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
         meta = F.try_variant_get("document", "$.meta", _OBJECT)
         documents = (
-            payloads.repartition(spark.sparkContext.defaultParallelism, "payload_id")
+            spread_out(payloads, "payload_id")
             .transform(with_computed, document=_parse_whole("body"))
             .select(
                 "payload_id",

@@ -36,7 +36,7 @@ def with_cohorts(activity: DataFrame) -> DataFrame:
 
 
 def cohort_activity(activity: DataFrame) -> DataFrame:
-    """One row per user ``u`` and active day ``ad``, with the user's ``cohort`` and offset ``dd``."""
+    """One row per user ``u`` and active day ``ad``, with their ``cohort`` and offset ``dd``."""
     return with_cohorts(activity).selectExpr("user_id AS u", "cohort", "d AS ad", "dd")
 
 
@@ -113,7 +113,8 @@ def retention_by_build(
 
     With several first opens on the cohort day, the smallest build counts.
     """
-    activity = user_days(events, opened_on=F.min(F.when(ev.named(ev.FIRST_OPEN), ev.build_number())))
+    opening_build = F.when(ev.named(ev.FIRST_OPEN), ev.build_number())
+    activity = user_days(events, opened_on=F.min(opening_build))
     first_build = F.expr("min(if(dd = 0, opened_on, NULL))").over(Window.partitionBy("user_id"))
     counts = (
         with_cohorts(activity)

@@ -21,6 +21,12 @@ TIME_SLICE = 10 * MINUTE
 _RANGE_CHUNK = 100_000
 
 
+def spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to process to all cores, unless there are files enough for that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 

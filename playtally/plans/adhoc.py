@@ -65,8 +65,8 @@ class ResultCache:
         """The folder of the result called ``name``. An unsafe name is refused before any access."""
         if not _SAFE_NAME.fullmatch(name):
             raise Refused(
-                f"{name!r} cannot name a result. Start with a letter or digit, continue with those, "
-                "'.', '_' or '-', and use at most 128 characters."
+                f"{name!r} cannot name a result. Start with a letter or digit, continue with "
+                "those, '.', '_' or '-', and use at most 128 characters."
             )
         return TableStore(self.spark, f"{self.root}/{name}", disposable=True)
 

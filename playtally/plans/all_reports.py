@@ -19,7 +19,7 @@ _ON_MATCHED_INSTALLS = ("campaigns", "retention", "iap")
 
 
 def _run_key(data: GameData) -> str:
-    """What makes a run the same run: its settings, and the name, size and age of each input file."""
+    """What identifies a run: its settings, and the name, size and age of each input file."""
     where = data.locations
     listing = data.spark.read.load(
         [where.events, where.paid_installs, where.organic_installs],

@@ -15,7 +15,8 @@ META_TABLE = "churn_meta"
 
 def validate_published(report: TableStore, inactivity_hours: int) -> DataFrame:
     """The outcome of the payload rules and the sanity counts for a written churn report."""
-    meta, players = (report.spark.read.text(report.locations(t)) for t in (META_TABLE, PLAYERS_TABLE))
+    meta = report.spark.read.text(report.locations(META_TABLE))
+    players = report.spark.read.text(report.locations(PLAYERS_TABLE))
     return payloads.validate_report(meta, players, inactivity_hours)
 
 

@@ -44,5 +44,6 @@ def merge_pulls(pulls: DataFrame, period: InstallPeriod, state: str) -> DataFram
         "install_date",
         "campaign",
         "CASE WHEN loaded IS NULL THEN 'inserted' "
-        "WHEN loaded = struct(install_date, campaign) THEN 'unchanged' ELSE 'updated' END AS change",
+        "WHEN loaded = struct(install_date, campaign) THEN 'unchanged' "
+        "ELSE 'updated' END AS change",
     )

@@ -36,12 +36,20 @@ _CONTROL_COLUMNS = {
 def kpi_tables(events: DataFrame, window: ExportWindow) -> dict[str, DataFrame]:
     """The ten tables, from the shards inside the window, each in the order it is shown in.
 
-    Five of them share one summary of all events and two share one of impressions. The others
-    read only their own event names, a filter that reaches the Parquet scan.
+    They come from five passes that run side by side. Only the first reads all events; the others
+    read their own event names, a filter that reaches the Parquet scan.
     """
     events = events.where(window.holds_shard())
-    summaries = (user_days(events, by=["country", "v"]), ads.ad_slots(events))
-    split, slots = run_together(events.sparkSession, [partial(checkpointed, s) for s in summaries])
+    passes = (
+        user_days(events, by=["country", "v"]),
+        ads.ad_slots(events),
+        ads.ad_funnel(events),
+        iap_by_product(events),
+        level_stats(events),
+    )
+    split, slots, funnel, products, levels = run_together(
+        events.sparkSession, [partial(checkpointed, summary) for summary in passes]
+    )
     activity = merge_user_days(split)
     cohort_days = retention.cohort_activity(activity)
     by_revenue = F.desc("rev")
@@ -52,9 +60,9 @@ def kpi_tables(events: DataFrame, window: ExportWindow) -> dict[str, DataFrame]:
         "ret_curve": retention.retention_curve(cohort_days, window).orderBy("dd"),
         "iaa_by_format": ads.ad_revenue_by_format(slots).orderBy(by_revenue, "fmt"),
         "iaa_by_placement": ads.ad_revenue_by_placement(slots).orderBy(by_revenue, "pl"),
-        "iap_by_product": iap_by_product(events).orderBy(by_revenue, "product"),
-        "ad_funnel": ads.ad_funnel(events).orderBy("d", "ad_type"),
-        "levels": level_stats(events).orderBy("lvl"),
+        "iap_by_product": products.orderBy(by_revenue, "product"),
+        "ad_funnel": funnel.orderBy("d", "ad_type"),
+        "levels": levels.orderBy("lvl"),
         "geo": engagement.top_countries(engagement.country_stats(split)),
     }
 

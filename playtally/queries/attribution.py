@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import identity, installs, quality
+from playtally.operators.skew import spread_out
 from playtally.operators.window import logged_days
 from playtally.plans.campaigns import refresh_matched_installs
 from playtally.plans.installs import load_installs, merge_pulls
@@ -20,7 +21,8 @@ def install_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def install_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in every downloaded report, under common field names."""
-    return parse_install_csv(read_table(spark, data_dir, "install_pulls").drop("pulled_at"))
+    pulls = read_table(spark, data_dir, "install_pulls").drop("pulled_at")
+    return parse_install_csv(spread_out(pulls, "pull_id"))
 
 
 def install_pull_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ WITH texts AS (
         if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell) AS content
     FROM (SELECT *, generate_subscripts(cells, 1) AS place, unnest(cells) AS cell FROM records)
 ), headers AS (
-    SELECT pull_id, content AS header, max(place) AS place FROM cells WHERE record_no = 0 GROUP BY ALL
+    SELECT pull_id, content AS header, max(place) AS place
+    FROM cells
+    WHERE record_no = 0
+    GROUP BY pull_id, header
 ), filled AS (
     SELECT pull_id, record_no, map(list(header), list(content)) AS under
     FROM cells JOIN headers USING (pull_id, place)

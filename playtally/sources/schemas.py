@@ -65,7 +65,9 @@ CHURN_PAYLOADS = _struct(payload_id=_LONG, published_at=TimestampType(), body=_T
 CHURN_FILTERS = _struct(filter_id=_LONG, campaign=_TEXT, date_from=DateType(), date_to=DateType())
 
 
-def flat_fields(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+def flat_fields(
+    kind: DataType, path: tuple[str, ...] = ()
+) -> Iterator[tuple[tuple[str, ...], str]]:
     """The path and type name of every field at any depth. A list's element is called ``[]``."""
     if path:
         yield path, kind.typeName()

@@ -1,24 +1,46 @@
 """Removing repeated deliveries from the event stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import events as ev
+from playtally.functions.days import compact_day
 from playtally.operators.quality import event_identity
 from playtally.operators.shapes import add_up
 from playtally.sources.store import TableStore
-from playtally.streaming.runner import keep_current
+from playtally.streaming.runner import held, keep_current
 
 KEPT = "kept"
 INFLATION = "inflation"
 
+_MEMORY = ("day_key", "identity")
 _KEYS = ("event_date", "event_name")
 _MEASURES = ("delivered", "kept", "delivered_revenue", "kept_revenue")
 
 
 def _tally(events: DataFrame, stage: str) -> DataFrame:
-    return events.select(*_KEYS, F.expr(f"1L AS {stage}"), ev.revenue().alias(f"{stage}_revenue"))
+    return events.groupBy(*_KEYS).agg(
+        F.count("*").alias(stage), F.sum(ev.revenue()).alias(f"{stage}_revenue")
+    )
+
+
+def _day_key() -> Column:
+    """The event's day as a number, with one value for all undated events."""
+    return F.coalesce(F.unix_date(compact_day("event_date")), F.lit(0)).alias("day_key")
+
+
+def _first_copies(batch: DataFrame) -> DataFrame:
+    """One row per set of copies, with the memory columns. Most copies go before the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy(*_MEMORY).orderBy("shard"))
+    keyed = batch.select("*", _day_key(), event_identity(batch).alias("identity"))
+    return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+
+
+def _unseen(fresh: DataFrame, kept: DataFrame) -> DataFrame:
+    # Catalyst would move an anti join ahead of the window, and shuffle every copy for it.
+    seen = kept.select(*_MEMORY, F.lit(True).alias("seen"))
+    return fresh.join(seen, list(_MEMORY), "left").where("seen IS NULL").select(fresh.columns)
 
 
 def stream_event_dedup(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -26,18 +48,21 @@ def stream_event_dedup(events: DataFrame, output: str, every: str | None = None)
 
     The table ``INFLATION`` sets delivered against kept rows and revenue, per date and event name.
 
-    Kept rows carry their ``identity`` digest, and that one Parquet column is the memory of what
-    was seen. ``dropDuplicates`` on the stream would instead hold a key for every event ever in the
+    Kept rows carry a ``day_key`` and an ``identity`` digest, and those two Parquet columns are the
+    memory of what was seen. Copies share their day, so a batch looks only at the days that it
+    holds. ``dropDuplicates`` on the stream would instead keep a key for every event ever in the
     state store, and would send all copies of a row to one task.
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        fresh = batch.withColumn("identity", event_identity(batch)).dropDuplicates(["identity"])
-        tallies = [_tally(batch, "delivered")]
-        if KEPT in store:
-            fresh = fresh.join(store.read(KEPT).select("identity"), "identity", "left_anti")
-            tallies.append(store.read(INFLATION))
-        written = store.append(KEPT, fresh.select(*batch.columns, "identity"))
-        store.write({INFLATION: add_up([*tallies, _tally(written, "kept")], _KEYS, _MEASURES)})
+        fresh = _first_copies(batch)
+        with held(_tally(batch, "delivered")) as delivered:
+            tallies = [delivered]
+            if KEPT in store:
+                days = [row.day_key for row in delivered.select(_day_key()).distinct().collect()]
+                fresh = _unseen(fresh, store.read(KEPT).where(F.col("day_key").isin(days)))
+                tallies.append(store.read(INFLATION))
+            written = store.append(KEPT, fresh)
+            store.write({INFLATION: add_up([*tallies, _tally(written, "kept")], _KEYS, _MEASURES)})
 
     return keep_current(events, "append", update, output, every)

@@ -51,6 +51,7 @@ def stream_cohort_retention(
 
     def update(state: DataFrame, store: TableStore) -> None:
         days = state.where("cohort IS NOT NULL").select("cohort", F.explode("days").alias("ad"))
-        store.write({RETENTION: cohort_retention(days.withColumn("dd", F.datediff("ad", "cohort")))})
+        offsets = days.withColumn("dd", F.datediff("ad", "cohort"))
+        store.write({RETENTION: cohort_retention(offsets)})
 
     return keep_current(users, "complete", update, output, every)

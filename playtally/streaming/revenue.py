@@ -1,7 +1,6 @@
 """Revenue per campaign as events arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import events as ev

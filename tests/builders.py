@@ -62,7 +62,7 @@ def event(
         "app_info": {"version": version},
         "geo": {"country": country},
         "event_params": [entry(key, value) for key, value in (params or {}).items()],
-        "user_properties": [entry(k, value) for k, value in properties.items() if value is not None],
+        "user_properties": [entry(*pair) for pair in properties.items() if pair[1] is not None],
         **columns,
     }
 

@@ -1,4 +1,4 @@
-"""Random input tables with every kind of dirt. All of it, junk included, is made up for the tests."""
+"""Random input tables with every kind of dirt. All of it is made up for the tests."""
 
 import csv
 import io
@@ -50,10 +50,12 @@ class _Dirt(Random):
 
 def _event(dirt: _Dirt, name: str, user: str, af_id: str, on: int) -> dict:
     seconds = dirt.choice([0, 540, 570, 600, 630, 660.000001, dirt.uniform(0, 2500)])
-    row = event(dirt.mostly(name, _ODD_NAMES), dirt.mostly(user, [None, "", af_id], 0.03), on, seconds)
+    logged_name = dirt.mostly(name, _ODD_NAMES)
+    row = event(logged_name, dirt.mostly(user, [None, "", af_id], 0.03), on, seconds)
+    value = dirt.randint(1, 50) if name in ("earn", "spend") else dirt.random() / 9
     clocks = [None, 0, -(2**63), 2**63 - 1, at(-1), at(-1) - 1, at(DAYS + 1), at(DAYS + 1) + 1]
     params = {
-        "value": dirt.number(dirt.randint(1, 50) if name in ("earn", "spend") else dirt.random() / 9),
+        "value": dirt.number(value),
         "ad_format": dirt.text(dirt.choice(["REWARDED", "REWARDED", "INTER"])),
         "ad_placement": dirt.text(dirt.choice(["(none)", "shop", "revive", "chest"])),
         "ad_type": dirt.text(dirt.choice(["inter", "rewarded"])),
@@ -140,7 +142,8 @@ def messy_csv(seed: int, devices: int = 190) -> str:
     writer.writerow(header for header, _ in columns)
     for _ in range(dirt.randint(0, 9)):
         cells = [_install_cell(dirt, field, devices) for _, field in columns]
-        writer.writerow(dirt.mostly(cells, [[], [""], cells[:3], [*cells, "extra\\", "a\r\nb"]], 0.2))
+        ragged = [[], [""], cells[:3], [*cells, "extra\\", "a\r\nb"]]
+        writer.writerow(dirt.mostly(cells, ragged, 0.2))
     body = dirt.choice([text.getvalue(), text.getvalue().removesuffix(line_end)])
     return dirt.choice(["", "\ufeff"]) + dirt.mostly("", [line_end]) + body
 
@@ -148,7 +151,8 @@ def messy_csv(seed: int, devices: int = 190) -> str:
 def messy_tables(seed: int = 1, devices: int = 190) -> dict[str, list[dict]]:
     """All input tables but the archived payloads, for ``builders.write_folder``."""
     dirt = _Dirt(seed)
-    texts = [None, "", "\ufeff", "Limit reached", *(messy_csv(seed + n, devices) for n in range(24))]
+    texts = [None, "", "\ufeff", "Limit reached"]
+    texts += [messy_csv(seed + number, devices) for number in range(24)]
     campaigns = enumerate(["All", "all", "Organic", *_CAMPAIGNS], 10)
     return {
         "app_events": messy_events(seed, devices),

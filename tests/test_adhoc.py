@@ -16,7 +16,8 @@ COUNT = "SELECT count(*) AS n FROM numbers"
 @pytest.fixture
 def cache_over(spark, tmp_path):
     def build(rows, **options):
-        return ResultCache(spark, str(tmp_path / "results"), {"numbers": spark.range(rows)}, **options)
+        views = {"numbers": spark.range(rows)}
+        return ResultCache(spark, str(tmp_path / "results"), views, **options)
 
     return build
 

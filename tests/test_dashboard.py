@@ -73,7 +73,7 @@ def test_a_build_needs_more_than_the_minimum_volume_to_stand_alone(spark):
 
 def test_users_lapse_after_three_days_and_can_return(spark):
     events = frame(spark, [event("x", on=on) for on in (0, 3, 7)])
-    flows = engagement.daily_user_flows(user_days(events), detect_window(events)).sort("d").collect()
+    flows = sorted(engagement.daily_user_flows(user_days(events), detect_window(events)).collect())
     assert [row.live for row in flows] == [1, 1, 1, 1, 1, 1, 0, 1]
     assert [row.lapsed for row in flows] == [0, 0, 0, 0, 0, 0, 1, 0]
     assert [row.returned for row in flows] == [0, 0, 0, 0, 0, 0, 0, 1]

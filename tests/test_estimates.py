@@ -111,7 +111,8 @@ def test_level_difficulties_are_the_joint_minimum(spark, data):
 def test_a_level_that_is_always_won_has_a_finite_difficulty(spark):
     events = [event("level_win", params={"level": 1})] * 3000
     events += [event("level_lose", params={"level": 2})] * 3000
-    easy, hard = (row.win_chance for row in sorted(level_skill.level_skill_model(frame(spark, events)).collect()))
+    levels = level_skill.level_skill_model(frame(spark, events))
+    easy, hard = (row.win_chance for row in sorted(levels.collect()))
     assert 3000 * (1 - easy) == pytest.approx(np.log(easy / (1 - easy)))
     assert hard == pytest.approx(1 - easy)
 
@@ -180,8 +181,10 @@ def test_the_churn_model_holds_up_on_later_cohorts(spark, medium_dir):
     assert (scored.split == np.where(scored.age > 14, "train", "test")).all()
     assert scored.score.between(0, 1, inclusive="neither").all()
 
-    test, base_rate = scored.query("split == 'test'"), scored.query("split == 'train'").churned.mean()
-    assert area_under_curve(test.score, test.churned) > area_under_curve(-test.events, test.churned) - 0.05
+    test = scored.query("split == 'test'")
+    baseline = area_under_curve(-test.events, test.churned)
+    assert area_under_curve(test.score, test.churned) > baseline - 0.05
+    base_rate = scored.query("split == 'train'").churned.mean()
     likelihood = np.log(np.where(test.churned, test.score, 1 - test.score)).mean()
     assert likelihood > np.log(np.where(test.churned, base_rate, 1 - base_rate)).mean()
 
@@ -214,7 +217,9 @@ def test_the_ltv_model_is_calibrated_and_ranks_later_installs(spark, medium_dir)
     assert area_under_curve(test.predicted_later, test.later > 0) > baseline - 0.05
 
 
-@pytest.mark.parametrize("name", ["early_churn_model", "early_ltv_model", "long_range_ltv_forecast"])
+@pytest.mark.parametrize(
+    "name", ["early_churn_model", "early_ltv_model", "long_range_ltv_forecast"]
+)
 def test_models_give_finite_numbers_on_messy_data(spark, messy_dir, name):
     estimate = getattr(estimates, name)(spark, messy_dir).toPandas().iloc[:, -1]
     assert len(estimate) and np.isfinite(estimate).all()
@@ -249,7 +254,8 @@ def test_segments_are_stable_and_as_tight_as_many_restarts(spark, medium_dir, co
 def test_fewer_distinct_users_than_segments(spark):
     events = [event("x", user) for user in "abc"] + [event("level_win", "d")]
     found = segments.player_segments(segments.user_behaviour(frame(spark, events)))
-    assert_rows(found.select("user_id", "wins", "segment"), [*((u, 0, 1) for u in "abc"), ("d", 1, 2)])
+    expected = [("a", 0, 1), ("b", 0, 1), ("c", 0, 1), ("d", 1, 2)]
+    assert_rows(found.select("user_id", "wins", "segment"), expected)
 
 
 def test_the_long_range_forecast_finds_revenue_that_was_held_out(spark):

@@ -18,16 +18,17 @@ def body(*players, meta='"inactivity_hours": 72'):
 
 
 GOOD = body(PLAYER)
-ODD_VALUES = ["3.0", "1e2", "-0.0", "2.5", "-1", '"3"', '"0"', '"true"', "null", "true", "[0]", "1e999"]
+ODD_VALUES = '3.0 1e2 -0.0 2.5 -1 "3" "0" "true" null true [0] 1e999'.split()
 BODIES = [
     *[GOOD, f"\n {GOOD}\t", body(), body("{}"), body(PLAYER, PLAYER)],
     *[None, "", "null", "[]", "{}", GOOD[:-1], GOOD[:40], f"[{GOOD}]", json.dumps(GOOD)],
     *[GOOD + tail for tail in (" x", GOOD, ",1", "]", ',"0"]', "}")],
     *[GOOD.replace('"', "'"), GOOD.replace("72", "072"), GOOD.replace(": 0", ": NaN")],
     *[body(PLAYER, other) for other in ("null", "1", '"{}"', "[]", "")],
-    *['{"meta": [], "players": []}', '{"meta": {}, "players": {}}', '{"meta": null, "players": []}'],
-    *['{"Meta": {}, "players": []}', '{"meta": "{}", "players": []}', '{"meta": {}, "players": "[]"}'],
-    *[body(PLAYER, meta=f'"inactivity_hours": {hours}') for hours in ('"72"', "72.0", "7.2e1", "48")],
+    *[f'{{"meta": {meta}, "players": []}}' for meta in ("[]", "null", '"{}"')],
+    *[f'{{"meta": {{}}, "players": {players}}}' for players in ("{}", "null", '"[]"')],
+    GOOD.replace("meta", "Meta"),
+    *[GOOD.replace("72", hours) for hours in ('"72"', "72.0", "7.2e1", "48")],
     body(PLAYER, meta='"inactivity_hours": 48, "inactivity_hours": 72'),
     body(PLAYER, meta='"inactivity_hours": 72, "inactivity_hours": null'),
     body(PLAYER, meta='"inactivity_hours": 72, "a": [[{"b": {"af\\u005fid" : null}}]]'),

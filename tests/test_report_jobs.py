@@ -110,7 +110,8 @@ def test_csv_exports_are_one_file_each_with_a_header(spark, messy, messy_dir, tm
         ]
         assert rest == "".join(f"{record}\n" for record in own)
         with file.open(newline="", encoding="utf-8") as text:
-            assert [len(row) for row in csv.reader(text)] == [header.count(",") + 1] * (len(own) + 1)
+            widths = [len(row) for row in csv.reader(text)]
+        assert widths == [header.count(",") + 1] * (len(own) + 1)
     (empty,) = Path(folder).glob("filter_id=2/export=churn_hist_2026-06-29_.csv/part-*")
     assert empty.read_text() == "time_bin,users,percent_of_inactive\n"
 

@@ -13,7 +13,9 @@ from tests.support import assert_rows
 @pytest.fixture
 def rows(spark):
     return spark.range(900).selectExpr(
-        "id", "if(id % 3 = 0, 'hot', nullif(string(id % 41), '7')) AS key", "id * 37 % 101 - 20 AS x"
+        "id",
+        "if(id % 3 = 0, 'hot', nullif(string(id % 41), '7')) AS key",
+        "id * 37 % 101 - 20 AS x",
     )
 
 

@@ -55,10 +55,10 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 
 def test_published_json_keeps_nulls_and_has_no_nan(spark, tmp_path):
-    table = spark.sql("SELECT string(NULL) AS a, double('nan') AS b, double('-inf') AS c, 1.5D AS d")
+    table = spark.sql("VALUES (string(NULL), double('nan'), double('-inf'), 1.5D) AS t(a, b, c, d)")
     (folder,) = publish(spark, str(tmp_path), {"t": table}).locations("t")
-    (line,) = [line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
-    assert json.loads(line) == {"a": None, "b": None, "c": None, "d": 1.5}
+    text = "".join(part.read_text() for part in Path(folder).glob("part-*"))
+    assert json.loads(text) == {"a": None, "b": None, "c": None, "d": 1.5}
 
 
 def test_identifiers_are_never_published_however_deep(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Each stream ends up where the batch computation does, in any arrival order and across failures."""
+"""Each stream ends up with the batch result, in any arrival order and across failures."""
 
 from unittest.mock import patch
 
