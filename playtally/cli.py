@@ -4,6 +4,7 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,10 @@ _PLACE = {"required": True, "metavar": "LOCATION"}
 
 _OPTIONS = {
     "events": {**_PLACE, "help": "the event log"},
-    "paid": {**_PLACE, "help": "the paid install report"},
-    "organic": {**_PLACE, "help": "the organic install report"},
+    "paid": {"metavar": "LOCATION", "dest": "paid_installs", "help": "the paid install report"},
+    "organic": {"metavar": "LOCATION", "dest": "organic_installs", "help": "the organic report"},
+    "install-table": {"metavar": "LOCATION", "help": "the install table, instead of both reports"},
+    "device-table": {"metavar": "LOCATION", "help": "the device table, instead of the event log"},
     "pulls": {**_PLACE, "help": "later downloads of the install reports"},
     "filters": {**_PLACE, "help": "the saved selections"},
     "payloads": {**_PLACE, "help": "the archived churn reports"},
@@ -62,7 +65,8 @@ _OPTIONS = {
 }
 
 _INSTALLS = ("paid", "organic", "install-format", "start", "run-date")
-_REPORT = ("events", *_INSTALLS, "output")
+_REPORT = ("events", *_INSTALLS, "install-table", "output")
+_CHURN = (*_REPORT, "device-table", "inactivity-hours")
 _SHARDS = ("events", "first-shard", "last-shard")
 _STREAM = ("events", "state", "every", "files-per-batch")
 _WINDOW = ("first-day", "last-day")
@@ -81,10 +85,8 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
 
 def _data(spark: SparkSession, args: Namespace) -> GameData:
     given = vars(args)
-    if "paid" not in given:
-        return GameData(spark, Locations(args.events))
-    locations = Locations(given.get("events"), args.paid, args.organic, args.install_format)
-    period = InstallPeriod(args.start, args.run_date)
+    locations = Locations(**{f.name: given[f.name] for f in fields(Locations) if f.name in given})
+    period = InstallPeriod(args.start, args.run_date) if "start" in given else None
     return GameData(spark, locations, period, given.get("inactivity_hours", INACTIVITY_HOURS))
 
 
@@ -117,13 +119,13 @@ def _kpi(spark: SparkSession, args: Namespace) -> None:
     _emit(kpi.control_totals(kpi.refresh_kpi(data, args.output), data.window))
 
 
-@_command("churn", *_REPORT, "inactivity-hours", "allow-no-claims")
+@_command("churn", *_CHURN, "allow-no-claims")
 def _churn(spark: SparkSession, args: Namespace) -> None:
     """Validate and publish the anonymous churn report."""
     refresh_churn(_data(spark, args), args.output, require_claims=not args.allow_no_claims)
 
 
-@_command("churn-csv", *_REPORT, "inactivity-hours", "filters")
+@_command("churn-csv", *_CHURN, "filters")
 def _churn_csv(spark: SparkSession, args: Namespace) -> None:
     """Export the churn tables of every saved selection as CSV."""
     filters = spark.read.schema(schemas.CHURN_FILTERS).parquet(args.filters)
@@ -181,7 +183,8 @@ def _land_shards(spark: SparkSession, args: Namespace) -> None:
 @_command("load-installs", *_INSTALLS, "state")
 def _load_installs(spark: SparkSession, args: Namespace) -> None:
     """Replace the install table from both reports."""
-    installs.load_installs(_data(spark, args), args.state)
+    data = _data(spark, args)
+    installs.load_installs(data.install_records, data.period, args.state)
 
 
 @_command("merge-pulls", "pulls", "start", "run-date", "state")
@@ -191,7 +194,7 @@ def _merge_pulls(spark: SparkSession, args: Namespace) -> None:
     installs.merge_pulls(pulls, InstallPeriod(args.start, args.run_date), args.state)
 
 
-@_command("match-installs", "events", *_INSTALLS, "state")
+@_command("match-installs", "events", *_INSTALLS, "install-table", "state")
 def _match_installs(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of installs with their devices, events and revenue."""
     campaigns.refresh_matched_installs(_data(spark, args), args.state)
@@ -266,7 +269,7 @@ def _stream_inactivity(spark: SparkSession, args: Namespace) -> None:
     await_all(devices.stream_device_inactivity(events, window, args.state, args.every, hours))
 
 
-@_command("stream-revenue", *_STREAM, *_INSTALLS)
+@_command("stream-revenue", *_STREAM, *_INSTALLS, "install-table")
 def _stream_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep revenue per campaign live."""
     data, events = _data(spark, args), _arriving(spark, args)
@@ -299,7 +302,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            argument = command.add_argument(f"--{option}", **_OPTIONS[option])
+            if option == "events" and "device-table" in options:
+                argument.required = False
     return parser
 
 

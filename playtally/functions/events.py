@@ -1,5 +1,7 @@
 """The vocabulary of the event log, and facts that are read off a single event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,10 +64,12 @@ def count_named(*names: str) -> Column:
     return F.count_if(named(*names))
 
 
-def is_custom() -> Column:
+def is_custom(
+    automatic: Sequence[str] = AUTOMATIC_EVENTS, prefix: str = AUTOMATIC_PREFIX
+) -> Column:
     """Whether the game itself defined the event. Purchases and impressions count as custom."""
-    automatic = named(*AUTOMATIC_EVENTS) | F.startswith("event_name", F.lit(AUTOMATIC_PREFIX))
-    return F.coalesce(~automatic, F.lit(False))
+    is_automatic = named(*automatic) | F.startswith("event_name", F.lit(prefix))
+    return F.coalesce(~is_automatic, F.lit(False))
 
 
 def attribution_id() -> Column:

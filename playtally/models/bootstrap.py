@@ -46,7 +46,7 @@ def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
     )
     campaigns = amounts.groupBy("campaign").agg(
         F.expr("sum(installs) AS installs"),
-        F.expr("sum(if(iap_revenue != 0, installs, 0)) AS payers"),
+        F.expr("sum(if(round(iap_revenue, 12) != 0, installs, 0)) AS payers"),
         F.expr("sum(installs * iap_revenue) / sum(installs) AS arpu"),
         F.expr("min(iap_revenue) AS lowest"),
         F.expr("max(iap_revenue) AS highest"),

@@ -68,9 +68,12 @@ def merge_device_states(states: DataFrame) -> DataFrame:
 
 
 def device_states(flat: DataFrame) -> DataFrame:
-    """What has to be remembered of each device, as sums and maxima that can be merged again."""
+    """What has to be remembered of each device, as sums and maxima that can be merged again.
+
+    Events without a device share one row with a null ``user_id``.
+    """
     return merge_device_states(
-        flat.where("user_id IS NOT NULL").select(
+        flat.select(
             "user_id",
             ev.timed("af_id").alias("af_id"),
             ev.timed(F.expr("if(is_custom, event_name, NULL)")).alias("custom_event"),
@@ -88,7 +91,7 @@ def device_states(flat: DataFrame) -> DataFrame:
 
 def device_rollup(states: DataFrame) -> DataFrame:
     """``device_states`` in readable form. The attribution ID is the latest one, as logged."""
-    return states.selectExpr(
+    return states.where("user_id IS NOT NULL").selectExpr(
         "user_id",
         "af_id.value AS af_id",
         "last_event_ts",
@@ -103,17 +106,13 @@ def device_rollup(states: DataFrame) -> DataFrame:
     )
 
 
-def latest_event_time(flat: DataFrame) -> Column:
-    """The latest timestamp of any flat event, with or without a device, as a scalar subquery."""
-    return flat.agg(F.max("event_timestamp")).scalar()
-
-
 def device_summaries(rollup: DataFrame, latest: Column, hours: int = INACTIVITY_HOURS) -> DataFrame:
     """The churn view of each device in ``device_rollup`` that has an attribution ID.
 
     The last activity is the last heartbeat, or the last event if there never was one. It is
-    measured against ``latest``, never against the wall clock. Playtime is the device's own
-    counter unless that is missing or 0, and then the summed engagement time.
+    measured against ``latest``, the last timestamp of the log, never against the wall clock.
+    Playtime is the device's own counter unless that is missing or 0, and then the summed
+    engagement time.
     """
     last_activity = F.coalesce("last_heartbeat_ts", "last_event_ts")
     playtime = F.expr("coalesce(nullif(max_online_time, 0), engagement_seconds)")

@@ -33,6 +33,10 @@ class InstallPeriod:
         """The last install date that counts."""
         return self.run_date - timedelta(days=self.lag_days)
 
+    def holds_install(self) -> Column:
+        """Whether ``install_date`` lies in the period."""
+        return F.expr(f"install_date >= DATE'{self.start}' AND install_date <= DATE'{self.end}'")
+
 
 def campaign_label() -> Column:
     """``Organic`` for a record without a paid network, else its campaign, else its network."""
@@ -53,14 +57,13 @@ def normalize_installs(records: DataFrame, period: InstallPeriod) -> DataFrame:
         install_date=leading_day("install_time"),
         campaign=campaign_label(),
     )
-    in_period = f"install_date BETWEEN DATE'{period.start}' AND DATE'{period.end}'"
-    return cleaned.selectExpr(
-        "report",
-        "af_id",
-        "struct(precedence, install_date, campaign) AS claim",
-        "CASE WHEN af_id IS NULL THEN 'no_id' WHEN install_date IS NULL THEN 'bad_date' "
-        f"WHEN NOT {in_period} THEN 'out_of_range' END AS flaw",
+    flaw = (
+        F.when(F.isnull("af_id"), "no_id")
+        .when(F.isnull("install_date"), "bad_date")
+        .when(~period.holds_install(), "out_of_range")
     )
+    claim = F.expr("struct(precedence, install_date, campaign) AS claim")
+    return cleaned.select("report", "af_id", claim, flaw.alias("flaw"))
 
 
 def install_claims(records: DataFrame, period: InstallPeriod) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ class ExportWindow:
     first_day: date | None
     last_day: date | None
 
+    @classmethod
+    def from_label(cls, label: str | None) -> Self:
+        """The window that has this ``label``."""
+        return cls(*map(date.fromisoformat, label.split(".."))) if label else cls(None, None)
+
     def __bool__(self) -> bool:
         return self.last_day is not None
 

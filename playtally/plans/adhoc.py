@@ -4,7 +4,6 @@ import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +88,5 @@ class ResultCache:
             return NamedResult(rows)
         store.write({_RESULT: rows})
         saved = store.read(_RESULT)
-        now = datetime.now(timezone.utc).isoformat()
-        store.commit(**origin, saved_at=now, row_count=saved.count())
+        store.commit(**origin, row_count=saved.count())
         return NamedResult(saved, written=True)

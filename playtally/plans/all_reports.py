@@ -20,12 +20,7 @@ _ON_MATCHED_INSTALLS = ("campaigns", "retention", "iap")
 
 def _run_key(data: GameData) -> str:
     """What identifies a run: its settings, and the name, size and age of each input file."""
-    where = data.locations
-    listing = data.spark.read.load(
-        [where.events, where.paid_installs, where.organic_installs],
-        "binaryFile",
-        recursiveFileLookup=True,
-    )
+    listing = data.spark.read.load(data.locations.given(), "binaryFile", recursiveFileLookup=True)
     count, digest = listing.selectExpr(
         "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
     ).first()

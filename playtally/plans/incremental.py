@@ -4,7 +4,9 @@ Each run commits its tables together with the record of what they contain, so a
 can simply be repeated. The state holds device IDs and must not be published.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.days import compact_day
@@ -68,5 +70,19 @@ def update_device_rollup(delivery: DataFrame, window: ExportWindow, state: str)
         if DEVICES in store:
             states = devices.merge_device_states(store.read(DEVICES).unionByName(states))
         store.write({DEVICES: states})
-        store.commit(shards=sorted([*merged, *new_shards]))
+        store.commit(shards=sorted([*merged, *new_shards]), event_window=window.label)
     return devices.device_rollup(store.read(DEVICES))
+
+
+@dataclass(frozen=True)
+class StoredDevices:
+    """The device states that ``update_device_rollup`` keeps, and the window it was last given."""
+
+    states: DataFrame
+    window: ExportWindow
+
+
+def stored_devices(spark: SparkSession, state: str) -> StoredDevices:
+    """What is stored under ``state`` now."""
+    store = TableStore(spark, state)
+    return StoredDevices(store.read(DEVICES), ExportWindow.from_label(store.notes["event_window"]))

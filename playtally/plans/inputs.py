@@ -3,14 +3,18 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.errors import PlaytallyError
 from playtally.functions.events import FIRST_OPEN, named
 from playtally.operators import devices, matching, retention
 from playtally.operators.activity import user_days
 from playtally.operators.installs import InstallPeriod, install_claims, install_table
 from playtally.operators.players import attribute_players
 from playtally.operators.window import ExportWindow, detect_window
+from playtally.plans.incremental import StoredDevices, stored_devices
+from playtally.plans.installs import stored_installs
 from playtally.scratch import checkpointed
 from playtally.sources.events import read_events
 from playtally.sources.installs import read_install_reports
@@ -18,12 +22,29 @@ from playtally.sources.installs import read_install_reports
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the inputs are. A job needs only those that it reads."""
+    """Where the inputs are. A job needs only those that it reads.
+
+    An ``install_table`` kept by ``plans.installs`` stands in for the two reports. A
+    ``device_table`` kept by ``plans.incremental`` lets the churn jobs run without reading the log.
+    """
 
     events: str | None = None
     paid_installs: str | None = None
     organic_installs: str | None = None
     install_format: str = "parquet"
+    install_table: str | None = None
+    device_table: str | None = None
+
+    def needed(self, name: str) -> str:
+        """The location called ``name``, which has to be given."""
+        if (location := getattr(self, name)) is None:
+            raise PlaytallyError(f"This job needs the location of the {name.replace('_', ' ')}.")
+        return location
+
+    def given(self) -> list[str]:
+        """All locations that are set."""
+        reports = (self.paid_installs, self.organic_installs)
+        return list(filter(None, (self.events, *reports, self.install_table, self.device_table)))
 
 
 class GameData:
@@ -56,11 +77,13 @@ class GameData:
     @cached_property
     def events(self) -> DataFrame:
         """The nested event log."""
-        return read_events(self.spark, self.locations.events)
+        return read_events(self.spark, self.locations.needed("events"))
 
     @cached_property
     def window(self) -> ExportWindow:
         """The days that the log covers."""
+        if self.locations.events is None and self.locations.device_table:
+            return self._stored_devices.window
         return detect_window(self.events)
 
     @cached_property
@@ -81,14 +104,14 @@ class GameData:
     @cached_property
     def install_records(self) -> DataFrame:
         """The uncleaned records of both install reports."""
-        where = self.locations
-        return read_install_reports(
-            self.spark, where.paid_installs, where.organic_installs, where.install_format
-        )
+        paid, organic = map(self.locations.needed, ("paid_installs", "organic_installs"))
+        return read_install_reports(self.spark, paid, organic, self.locations.install_format)
 
     @cached_property
     def installs(self) -> DataFrame:
         """One install date and campaign per attribution ID."""
+        if self.locations.install_table:
+            return stored_installs(self.spark, self.locations.install_table, self.period)
         return install_table(install_claims(self.install_records, self.period))
 
     @cached_property
@@ -96,16 +119,28 @@ class GameData:
         """The events with a plausible clock, as typed columns."""
         return devices.flatten_events(self.events, self.window)
 
+    @cached_property
+    def _stored_devices(self) -> StoredDevices:
+        return stored_devices(self.spark, self.locations.device_table)
+
+    @cached_property
+    def latest_event_time(self) -> Column:
+        """The latest plausible timestamp of any event, as a scalar subquery."""
+        if self.locations.device_table:
+            return self._stored_devices.states.agg(F.max("last_event_ts")).scalar()
+        return self.flat.agg(F.max("event_timestamp")).scalar()
+
     @cached_property
     def rollup(self) -> DataFrame:
         """One row per device."""
+        if self.locations.device_table:
+            return devices.device_rollup(self._stored_devices.states)
         return devices.device_rollup(devices.device_states(self.flat))
 
     @cached_property
     def summaries(self) -> DataFrame:
         """The churn view of each attributed device."""
-        latest = devices.latest_event_time(self.flat)
-        return devices.device_summaries(self.rollup, latest, self.inactivity_hours)
+        return devices.device_summaries(self.rollup, self.latest_event_time, self.inactivity_hours)
 
     @cached_property
     def players(self) -> DataFrame:

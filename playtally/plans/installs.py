@@ -5,24 +5,30 @@ it keeps the ``precedence`` of the winning record, which is what makes a merge i
 order of downloads, and the date and campaign that were ``loaded`` at first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.installs import InstallPeriod, install_claims, winning_claims
-from playtally.plans.inputs import GameData
 from playtally.sources.installs import pulled_records
 from playtally.sources.store import TableStore, replace_table
 
 INSTALLS = "installs"
 
+_COLUMNS = ("af_id", "install_date", "campaign")
 
-def load_installs(data: GameData, state: str) -> DataFrame:
-    """Replace the install table under ``state`` with the content of both reports."""
-    winners = winning_claims(install_claims(data.install_records, data.period))
+
+def stored_installs(spark: SparkSession, state: str, period: InstallPeriod) -> DataFrame:
+    """The installs of ``period`` in the table under ``state``."""
+    return TableStore(spark, state).read(INSTALLS).where(period.holds_install()).select(*_COLUMNS)
+
+
+def load_installs(records: DataFrame, period: InstallPeriod, state: str) -> DataFrame:
+    """Replace the install table under ``state`` from the records of both reports, and return it."""
+    winners = winning_claims(install_claims(records, period))
     table = winners.select("af_id", "claim.*").withColumn(
         "loaded", F.struct("install_date", "campaign")
     )
-    return replace_table(state, INSTALLS, table).select("af_id", "install_date", "campaign")
+    return replace_table(state, INSTALLS, table).select(*_COLUMNS)
 
 
 def merge_pulls(pulls: DataFrame, period: InstallPeriod, state: str) -> DataFrame:
@@ -40,9 +46,7 @@ def merge_pulls(pulls: DataFrame, period: InstallPeriod, state: str) -> DataFram
         .select("af_id", "claim.*", "loaded")
     )
     return replace_table(state, INSTALLS, merged).selectExpr(
-        "af_id",
-        "install_date",
-        "campaign",
+        *_COLUMNS,
         "CASE WHEN loaded IS NULL THEN 'inserted' "
         "WHEN loaded = struct(install_date, campaign) THEN 'unchanged' "
         "ELSE 'updated' END AS change",

@@ -16,7 +16,8 @@ from playtally.sources.installs import ORGANIC
 
 def install_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both reports into the install table, and return it."""
-    return load_installs(open_folder(spark, data_dir), new_folder(spark, "installs"))
+    data = open_folder(spark, data_dir)
+    return load_installs(data.install_records, data.period, new_folder(spark, "installs"))
 
 
 def install_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def install_pull_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, state = open_folder(spark, data_dir), new_folder(spark, "installs")
     pulls = read_table(spark, data_dir, "install_pulls")
     is_organic = F.col("report") == ORGANIC
-    load_installs(data, state)
+    load_installs(data.install_records, data.period, state)
     merge_pulls(pulls.where(is_organic), data.period, state)
     return merge_pulls(pulls.where(~is_organic), data.period, state)
 

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.errors import PlaytallyError
+from playtally.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise PlaytallyError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="playtally-"))
     return context.getCheckpointDir()

@@ -29,6 +29,11 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting a value for the length of a ``with`` block."""

@@ -16,6 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -126,8 +127,8 @@ class TableStore:
             self._register(name, rows, kept + added, partition_by=column)
 
     def commit(self, **notes: object) -> None:
-        """Make everything written through this object current, together with ``notes``."""
-        self.notes.update(notes)
+        """Make everything written through this object current, with ``notes`` and the time."""
+        self.notes.update(notes, committed_at=datetime.now(UTC).isoformat())
         manifest = {"notes": self.notes, "tables": self._tables}
         location = self.manifest_location(self.version + 1)
         files.create_text(self.spark, location, json.dumps(manifest))

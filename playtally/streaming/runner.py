@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from playtally.session import temporary_setting
 from playtally.sources import schemas
 from playtally.sources.store import TableStore
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def _arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None
@@ -39,6 +42,13 @@ def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """Spark never merges partitions of state, so its default of 200 would swamp one machine."""
+    if is_local(spark):
+        return spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return spark.conf.get(_PARTITIONS)
+
+
 def keep_current(
     stream: DataFrame,
     output_mode: str,
@@ -64,7 +74,9 @@ def keep_current(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return _triggered(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
+    spark = stream.sparkSession
+    with temporary_setting(spark, _PARTITIONS, _state_partitions(spark)):
+        return _triggered(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
 
 
 def await_all(*queries: StreamingQuery) -> None:

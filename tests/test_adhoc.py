@@ -56,7 +56,7 @@ def test_a_saved_result_outlives_its_inputs_until_it_is_forced(cache_over):
 
     notes = cache_over(0).store("n").notes
     assert notes["fingerprint"] == hashlib.sha256(COUNT.encode()).hexdigest()
-    assert notes["row_count"] == 1 and notes["saved_at"]
+    assert notes["row_count"] == 1 and notes["committed_at"]
 
 
 def test_a_stopped_write_is_not_reused(cache_over):

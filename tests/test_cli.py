@@ -84,6 +84,7 @@ def test_sql_prints_json_lines(run, capsys):
     ("line", "complaint"),
     [
         (f"all-reports {REPORT}", "some_claims"),
+        (f"churn {INSTALLS} --output {{out}}", "location of the events"),
         ("validate-payloads --payloads {churn_payloads}", "failed: 1"),
         ("query --name nonsense --data-dir {in}", "daily_kpis"),
     ],

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from playtally.errors import SchemaMismatch
 from playtally.plans import incremental, landing
+from playtally.plans.churn import refresh_churn
+from playtally.plans.inputs import GameData, Locations
+from playtally.plans.installs import load_installs
 from playtally.queries import dashboard
 from playtally.queries.folder import open_folder, table_location
 from playtally.sources.events import read_events
@@ -96,3 +99,15 @@ def test_the_device_table_counts_each_shard_once(spark, messy_dir, tmp_path):
     for delivery in (second.union(repeated), repeated):
         rollup = incremental.update_device_rollup(delivery, data.window, str(tmp_path))
     assert_rows(rollup, data.rollup)
+
+
+def test_the_churn_report_can_come_from_stored_tables_alone(spark, messy_dir, tmp_path):
+    data = open_folder(spark, messy_dir)
+    stored = Locations(install_table=str(tmp_path / "i"), device_table=str(tmp_path / "d"))
+    load_installs(data.install_records, data.period, stored.install_table)
+    for delivery in deliveries(data.events):
+        incremental.update_device_rollup(delivery, data.window, stored.device_table)
+    from_tables = refresh_churn(GameData(spark, stored, data.period), str(tmp_path / "a"))
+    from_log = refresh_churn(data, str(tmp_path / "b"))
+    for table in from_log.names:
+        assert_rows(from_tables.read(table), from_log.read(table))

@@ -5,12 +5,11 @@ import io
 
 import pytest
 
-from playtally.plans.inputs import GameData, Locations
 from playtally.plans.installs import load_installs, merge_pulls
 from playtally.queries import sql
 from playtally.queries.folder import PERIOD, open_folder
 from playtally.sources.install_csv import HEADERS, parse_install_csv
-from playtally.sources.installs import read_csv_folder
+from playtally.sources.installs import read_csv_folder, read_install_reports
 from tests.builders import day, frame, install, pull, write_folder
 from tests.messy import messy_csv
 from tests.support import assert_matches_sql, assert_rows, connect
@@ -97,19 +96,20 @@ def test_reports_can_be_csv_files_and_a_rerun_replaces_the_table(spark, tmp_path
     )
     (paid / "2.csv").write_text("media_source,appsflyer_id,install_date\nnew,b,2026-07-02\n")
     organic.write_text("appsflyer_id,install_time\nc,2026-06-30 01:00:00\n")
-    locations = Locations(None, str(paid), str(organic), "csv")
     kept = [("a", day(2), "right"), ("b", day(3), "new")]
 
-    loaded = load_installs(GameData(spark, locations, PERIOD), str(state))
-    assert_rows(loaded, [*kept, ("c", day(1), "Organic")])
+    def load():
+        records = read_install_reports(spark, str(paid), str(organic), "csv")
+        return load_installs(records, PERIOD, str(state))
+
+    assert_rows(load(), [*kept, ("c", day(1), "Organic")])
     organic.write_text("appsflyer_id,install_time\n")
-    loaded = load_installs(GameData(spark, locations, PERIOD), str(state))
-    assert_rows(loaded, [*kept, ("c", day(2), "paid")])
+    assert_rows(load(), [*kept, ("c", day(2), "paid")])
 
 
 def test_downloads_can_be_merged_backwards_and_twice(spark, messy, messy_dir, tmp_path):
     pulls = sorted(messy["install_pulls"], key=lambda row: row["pulled_at"], reverse=True)
-    load_installs(open_folder(spark, messy_dir), str(tmp_path))
+    load_installs(open_folder(spark, messy_dir).install_records, PERIOD, str(tmp_path))
     for batch in (pulls[:10], pulls[10:], pulls[5:15]):
         table = merge_pulls(frame(spark, batch, "install_pulls"), PERIOD, str(tmp_path))
     assert_matches_sql(table, connect(messy_dir), sql.definition("install_pull_upsert"))

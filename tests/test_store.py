@@ -38,7 +38,7 @@ def test_appended_folders_stay_in_use(spark, tmp_path):
         store.commit(batch=batch)
     reader = TableStore(spark, str(tmp_path))
     assert_rows(reader.read("log"), [(0,), (0,), (1,)])
-    assert (reader.notes, reader.superseded_folders()) == ({"batch": 2}, [])
+    assert (reader.notes["batch"], reader.superseded_folders()) == (2, [])
 
 
 def test_a_damaged_manifest_is_an_error_and_not_an_empty_store(spark, tmp_path):
