@@ -238,9 +238,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 @_command("superseded", "output")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of earlier runs that a location no longer uses."""
-    for folder in TableStore(spark, args.output).superseded_folders():
-        print(folder)
+    """List what earlier runs left at a location and is no longer in use."""
+    for location in TableStore(spark, args.output).superseded():
+        print(location)
 
 
 @_command("stream-daily", *_STREAM)

@@ -11,10 +11,9 @@ double. Clients fill whichever slot they like, so the reports use four readings:
 Non-finite numbers read as null, and of a repeated key the first entry counts.
 
 Entries are found with ``array_position`` on the list of keys. Unlike ``filter`` with a lambda,
-that stays inside whole-stage code generation and lets Parquet skip the slots that a reading does
-not use, so summing revenue never reads the crash traces in the text slot. The expressions repeat
-as little as they can, because the JVM does not compile a generated method above 8,000 bytes and a
-few careless lookups are enough to get there.
+that stays inside whole-stage code generation. The expressions repeat as little as they can,
+because the JVM does not compile a generated method above 8,000 bytes and a few careless lookups
+are enough to get there.
 """
 
 from pyspark.sql import Column
@@ -41,37 +40,39 @@ _READINGS = {
 }
 
 
-def _lookup(reading: str, key: str, bag: str, prune_slots: bool = True) -> Column:
-    index = f"int(array_position({bag}.key, {sql_literal(key)})) - 1"
-    if prune_slots:
-        slots = {slot: f"get({bag}.value.{slot}, {index})" for slot in SLOTS}
-    else:
-        slots = {slot: f"get({bag}, {index}).value.{slot}" for slot in SLOTS}
-    return F.expr(_READINGS[reading].format(**slots))
+def _index(bag: str, key: str) -> str:
+    return f"int(array_position({bag}.key, {sql_literal(key)})) - 1"
+
+
+def _one_slot(slot: str, key: str, bag: str) -> Column:
+    """Indexing the list of a single slot lets Parquet skip the other three."""
+    return F.expr(f"get({bag}.value.{slot}, {_index(bag, key)})")
+
+
+def _read(reading: str, value: str) -> Column:
+    return F.expr(_READINGS[reading].format(**{slot: f"{value}.{slot}" for slot in SLOTS}))
 
 
 def as_text(key: str, bag: str = PARAMS) -> Column:
     """The text stored under ``key``, unchanged; null if the key is absent."""
-    return _lookup("as_text", key, bag)
+    return _one_slot("string_value", key, bag)
 
 
 def as_integer(key: str, bag: str = PARAMS) -> Column:
     """The integer slot under ``key``. Numbers in other slots do not count."""
-    return _lookup("as_integer", key, bag)
+    return _one_slot("int_value", key, bag)
 
 
 def as_number(key: str, bag: str = PARAMS) -> Column:
     """The double, float or integer under ``key``, in that order. Text is ignored."""
-    return _lookup("as_number", key, bag)
+    return _read("as_number", f"get({bag}, {_index(bag, key)}).value")
 
 
 def as_loose(key: str, bag: str = PARAMS) -> Column:
     """The integer, double or numeric text under ``key``, in that order. Floats are ignored."""
-    # This reading needs nearly every slot anyway, and taking the whole entry is half the code.
-    return _lookup("as_loose", key, bag, prune_slots=False)
+    return _read("as_loose", f"get({bag}, {_index(bag, key)}).value")
 
 
 def all_readings(value: str) -> list[Column]:
     """The four readings of the slot struct in column ``value``, each under its own name."""
-    slots = {slot: f"{value}.{slot}" for slot in SLOTS}
-    return [F.expr(f"{reading.format(**slots)} AS {name}") for name, reading in _READINGS.items()]
+    return [_read(reading, value).alias(reading) for reading in _READINGS]

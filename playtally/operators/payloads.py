@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.once import with_computed
 from playtally.operators.devices import INACTIVITY_HOURS
+from playtally.operators.players import ID_FIELDS
 from playtally.operators.skew import spread_out
 from playtally.scratch import checkpointed
 from playtally.session import temporary_setting
-from playtally.sources.reports import ID_FIELDS
 
 # Player fields of an earlier report format, which defined churn by app removal.
 LEGACY_FIELDS = ("churned", "online_time")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import ads, engagement, levels, purchases, retention
+from playtally.operators import activity, ads, engagement, levels, purchases, retention
 from playtally.operators.activity import user_days
 from playtally.plans import drills, kpi
 from playtally.queries.folder import open_folder
@@ -72,6 +72,12 @@ def daily_user_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.daily_user_flows(data.activity, data.window)
 
 
+def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user with every day on which they have an event."""
+    days = activity.active_days(open_folder(spark, data_dir).activity)
+    return days.selectExpr("user_id AS u", "d AS ad")
+
+
 def install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each user's earliest first open."""
     return retention.install_cohorts(open_folder(spark, data_dir).first_opens)

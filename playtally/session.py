@@ -1,6 +1,6 @@
 """Starting a Spark session for the jobs, and keeping it busy."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -48,11 +48,13 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
             spark.conf.set(key, previous)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so small ones do not leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

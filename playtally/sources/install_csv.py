@@ -5,11 +5,15 @@ the downloads differ in names and order and may hold both ``Campaign`` and ``cam
 texts are split with regular expressions, in the JVM, and every text resolves its own header.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.once import with_computed
 from playtally.functions.text import first_filled, sql_literal
+from playtally.operators.skew import salted_join, with_running
+from playtally.scratch import checkpointed
+
+MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
 # The headers under which the attribution service delivers each field, in order of priority.
 HEADERS = {
@@ -44,9 +48,22 @@ def _places(headers: tuple[str, ...]) -> Column:
     )
 
 
-def _first_value(field: str) -> Column:
-    indexes = range(len(HEADERS[field]))
-    return first_filled(*(F.expr(f"get(_cells, _places.{field}[{i}])") for i in indexes))
+def _with_places(rows: DataFrame, header: Column | str) -> DataFrame:
+    """Add ``_places``: where a report with this header record keeps each field."""
+    places = F.struct(*(_places(headers).alias(field) for field, headers in HEADERS.items()))
+    return rows.withColumn("_header", _cells(header)).withColumn("_places", places)
+
+
+def _fields(records: DataFrame, kept: list[str]) -> DataFrame:
+    """The fields of each data ``_record``, found through its ``_places``."""
+
+    def first_value(field: str) -> Column:
+        indexes = range(len(HEADERS[field]))
+        return first_filled(*(F.expr(f"get(_cells, _places.{field}[{i}])") for i in indexes))
+
+    cells = records.where("record_no > 0").withColumn("_cells", _cells("_record"))
+    fields = with_computed(cells, **{field: first_value(field) for field in HEADERS})
+    return fields.select(*kept, F.col("record_no").cast("long"), *HEADERS)
 
 
 def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
@@ -58,16 +75,59 @@ def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
     rows.
     """
     kept = [name for name in texts.columns if name != column]
-    body = F.regexp_replace(column, "\\A\ufeff", "")
-    records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    places = F.struct(*(_places(headers).alias(field) for field, headers in HEADERS.items()))
-    cells = (
-        with_computed(texts, _records=records)
-        .withColumn("_header", _cells(F.get("_records", 0)))
-        .withColumn("_places", places)
-        .select(*kept, "_places", F.posexplode("_records").alias("record_no", "_record"))
-        .where("record_no > 0")
-        .withColumn("_cells", _cells("_record"))
+    body = F.regexp_replace(column, r"\A\x{FEFF}", "")
+    split = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
+    records = _with_places(with_computed(texts, _records=split), F.get("_records", 0)).select(
+        *kept, "_places", F.posexplode("_records").alias("record_no", "_record")
     )
-    fields = with_computed(cells, **{field: _first_value(field) for field in HEADERS})
-    return fields.select(*kept, F.col("record_no").cast("long"), *HEADERS)
+    return _fields(records, kept)
+
+
+def _parse_by_lines(text_lines: DataFrame) -> DataFrame:
+    """Parse files that are read in blocks of lines, although a record may span lines and blocks.
+
+    A line with an odd number of quotes opens or closes a quoted line break, so a running count of
+    such lines tells which lines continue a record. That needs quotes to occur in quoted cells only.
+    """
+    lines = checkpointed(
+        text_lines.selectExpr(
+            "_metadata.file_path AS file",
+            "struct(_metadata.file_block_start AS block, monotonically_increasing_id()) AS place",
+            "value AS line",
+            "regexp_count(value, '\"') % 2 AS turns",
+        ).withColumn("turn", F.expr("if(turns = 1, place, NULL)"))
+    )
+    along_file = {"keys": ["file"], "slices": [F.col("place.block")], "order": ["place"]}
+    stitched = checkpointed(
+        with_running(lines, **along_file, sums=["turns"], maxes=["turn"])
+        .groupBy("file", F.expr("if(turns_before % 2 = 1, turn_before, place) AS start"))
+        .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
+        .selectExpr(
+            "file",
+            "start AS place",
+            r"regexp_replace(array_join(lines, '\n'), r'\r\z', '') AS _record",
+            "1L AS records",
+        )
+        .where("_record != ''")
+    )
+    records = with_running(stitched, **along_file, sums=["records"]).selectExpr(
+        "file", "records_before AS record_no", "_record"
+    )
+    first_records = stitched.groupBy("file").agg(F.min_by("_record", "place").alias("first"))
+    headers = _with_places(first_records, "first").select("file", "_places")
+    return _fields(salted_join(records, headers, "file", ["record_no"]), ["file"])
+
+
+def read_csv_folder(
+    spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``parse_install_csv`` for the UTF-8 reports in a file or folder, each named by ``file``.
+
+    Files up to ``max_whole_bytes`` are parsed in one piece and need no shuffle. Larger ones are
+    shared among tasks.
+    """
+    is_small = F.col("_metadata.file_size") <= max_whole_bytes
+    small = spark.read.text(location, wholetext=True).where(is_small)
+    large = spark.read.text(location, lineSep="\n").where(~is_small)
+    records = parse_install_csv(small.selectExpr("_metadata.file_path AS file", "value"), "value")
+    return records if large.isEmpty() else records.unionByName(_parse_by_lines(large))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.once import with_computed
 from playtally.functions.text import first_filled
 from playtally.sources import schemas
-from playtally.sources.install_csv import HEADERS, parse_install_csv
+from playtally.sources.install_csv import HEADERS, parse_install_csv, read_csv_folder
 
 PAID, ORGANIC = "paid", "organic"
 
@@ -49,15 +49,6 @@ def _read_parquet_report(spark: SparkSession, location: str, report: str) -> Dat
     return with_computed(rows, **fields).select("report", *fields, _precedence("row_seq"))
 
 
-def read_csv_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The records of the UTF-8 install reports in a file or folder, each with its ``file``.
-
-    Quoted line breaks make a report unsplittable, so the unit of parallelism is the file.
-    """
-    texts = spark.read.text(location, wholetext=True)
-    return parse_install_csv(texts.selectExpr("_metadata.file_path AS file", "value AS csv_text"))
-
-
 def _read_csv_report(spark: SparkSession, location: str, report: str) -> DataFrame:
     records = read_csv_folder(spark, location).withColumn("report", F.lit(report))
     return records.select("report", *HEADERS, _precedence("record_no", file="file"))

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.errors import UnfitToPublish
+from playtally.operators.players import ID_FIELDS
 from playtally.sources.schemas import flat_fields
 from playtally.sources.store import TableStore
 
-# Field names that identify a device or an install. None may appear in published output.
-ID_FIELDS = ("af_id", "appsflyer_id", "user_id", "user_pseudo_id")
-
 
 def require_anonymous(tables: Mapping[str, DataFrame]) -> None:
     """Raise if any table has an identifier field, at any depth."""

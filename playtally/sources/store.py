@@ -8,7 +8,7 @@ ends by adding a numbered manifest that names the current folders::
     root/v00000002-5f1c9a7e/daily/part-00000-....json
 
 Readers follow the highest manifest. A run that stops early is never seen, and nothing is ever
-deleted here; ``superseded_folders`` tells a retention job what it may remove. A folder has one
+deleted here; ``superseded`` tells a retention job what it may remove. A folder has one
 writer at a time.
 """
 
@@ -44,8 +44,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.notes: dict = {}
         self._tables: dict[str, dict] = {}
-        matches = map(_MANIFEST_NAME.fullmatch, files.list_names(spark, f"{self.root}/_manifests"))
-        self._start_after(max((int(match[1]) for match in matches if match), default=0))
+        self._start_after(max(self._committed(), default=0))
         if self.version:
             location = self.manifest_location(self.version)
             try:
@@ -134,15 +133,20 @@ class TableStore:
         files.create_text(self.spark, location, json.dumps(manifest))
         self._start_after(self.version + 1)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier or stopped runs that the current tables do not use."""
+    def superseded(self) -> list[str]:
+        """The folders and manifests of earlier or stopped runs that are no longer in use."""
         used = {folder.partition("/")[0] for name in self._tables for folder in self._folders(name)}
         versions = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
-        return [
+        folders = [
             f"{self.root}/{match[0]}"
             for match in versions
             if match and int(match[1]) <= self.version and match[0] not in used
         ]
+        return folders + [self.manifest_location(n) for n in self._committed() if n < self.version]
+
+    def _committed(self) -> list[int]:
+        names = files.list_names(self.spark, f"{self.root}/_manifests")
+        return [int(match[1]) for match in map(_MANIFEST_NAME.fullmatch, names) if match]
 
     def _start_after(self, version: int) -> None:
         self.version = version

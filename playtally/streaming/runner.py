@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from playtally.session import temporary_setting
+from playtally.session import is_local, temporary_setting
 from playtally.sources import schemas
 from playtally.sources.store import TableStore
 
@@ -63,9 +63,10 @@ def keep_current(
     ``output``. The batch number is committed with the tables, so a batch that Spark repeats after
     a failure is not applied twice.
     """
+    spark = stream.sparkSession
+    store = TableStore(spark, output)
 
     def apply(batch: DataFrame, number: int) -> None:
-        store = TableStore(batch.sparkSession, output)
         if store.notes.get("batch", -1) < number:
             update(batch, store)
             store.commit(batch=number)
@@ -74,7 +75,6 @@ def keep_current(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    spark = stream.sparkSession
     with temporary_setting(spark, _PARTITIONS, _state_partitions(spark)):
         return _triggered(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
 

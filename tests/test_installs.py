@@ -8,8 +8,9 @@ import pytest
 from playtally.plans.installs import load_installs, merge_pulls
 from playtally.queries import sql
 from playtally.queries.folder import PERIOD, open_folder
-from playtally.sources.install_csv import HEADERS, parse_install_csv
-from playtally.sources.installs import read_csv_folder, read_install_reports
+from playtally.session import temporary_setting
+from playtally.sources.install_csv import HEADERS, parse_install_csv, read_csv_folder
+from playtally.sources.installs import read_install_reports
 from tests.builders import day, frame, install, pull, write_folder
 from tests.messy import messy_csv
 from tests.support import assert_matches_sql, assert_rows, connect
@@ -76,6 +77,16 @@ def test_texts_and_files_parse_like_pythons_csv_module(spark, tmp_path):
     assert_rows(read_csv_folder(spark, str(tmp_path)).drop("file"), [row[1:] for row in expected])
 
 
+def test_large_files_are_split_even_inside_a_record(spark, tmp_path):
+    texts = [messy_csv(seed) for seed in range(200, 212)]
+    texts.append('Campaign\r\nfirst\r\n"' + 'a ""long"" name\r\n\n' * 100 + '"\r\n\r\nlast')
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        records = read_csv_folder(spark, str(tmp_path), max_whole_bytes=400)
+        assert_rows(records.drop("file"), [row for text in texts for row in parsed_by_python(text)])
+
+
 def test_long_texts_are_whole_and_broken_ones_do_no_harm(spark):
     name = 'a""b,\n' * 50_000
     long_text = f'Campaign\n"{name}"\n' + "x\n" * 20_000

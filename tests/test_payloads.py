@@ -5,8 +5,8 @@ import json
 import pytest
 
 from playtally.operators.payloads import LEGACY_FIELDS, rule_outcomes, validate_payloads
+from playtally.operators.players import ID_FIELDS
 from playtally.queries.folder import read_table
-from playtally.sources.reports import ID_FIELDS
 from tests.builders import frame
 from tests.support import assert_rows
 

@@ -57,10 +57,10 @@ def test_no_cross_join_forced_broadcast_or_python(explain, name):
 @pytest.mark.parametrize(
     ("name", "unread"),
     [
-        ("daily_kpis", "string_value|user_properties|event_timestamp|geo|app_info"),
+        ("daily_kpis", "user_properties|event_timestamp|geo|app_info"),
         ("cohort_retention", "event_params|user_properties|event_value_in_usd"),
         ("ad_funnel", "int_value|user_properties|user_pseudo_id"),
-        ("level_stats", "string_value|user_properties"),
+        ("iap_by_product", "int_value|double_value|user_properties"),
         ("retention_pooled", "event_params|int_value"),
     ],
 )

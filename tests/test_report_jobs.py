@@ -8,13 +8,13 @@ import pytest
 
 from playtally.errors import UnfitToPublish
 from playtally.operators import campaigns
+from playtally.operators.players import ID_FIELDS
 from playtally.plans import kpi
 from playtally.plans.all_reports import REPORTS, published_row_counts, refresh_reports
 from playtally.plans.churn import META_TABLE, PLAYERS_TABLE, refresh_churn
 from playtally.plans.churn_export import EXPORTS, export_churn_csv
 from playtally.queries import dashboard, sql
 from playtally.queries.folder import open_folder, read_table
-from playtally.sources.reports import ID_FIELDS
 from playtally.sources.store import TableStore
 from tests.builders import day, event, install, shard, write_folder
 from tests.messy import DAYS

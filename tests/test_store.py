@@ -22,11 +22,12 @@ def test_readers_see_nothing_of_a_run_until_it_commits(spark, tmp_path):
     stopped = TableStore(spark, root)
     stopped.write({"a": spark.range(5), "b": spark.range(5)})
     reader = TableStore(spark, root)
-    assert (reader.names, reader.read("a").count(), reader.superseded_folders()) == (["a"], 1, [])
+    assert (reader.names, reader.read("a").count(), reader.superseded()) == (["a"], 1, [])
 
     assert replace_table(root, "a", spark.range(2)).count() == 2
     stopped_folder = stopped.locations("a")[0].removesuffix("/a")
-    assert TableStore(spark, root).superseded_folders() == [first_folder, stopped_folder]
+    unused = [first_folder, stopped_folder, stopped.manifest_location(1)]
+    assert TableStore(spark, root).superseded() == unused
     with pytest.raises(FileExistsError):
         stopped.commit()
 
@@ -38,7 +39,7 @@ def test_appended_folders_stay_in_use(spark, tmp_path):
         store.commit(batch=batch)
     reader = TableStore(spark, str(tmp_path))
     assert_rows(reader.read("log"), [(0,), (0,), (1,)])
-    assert (reader.notes["batch"], reader.superseded_folders()) == (2, [])
+    assert (reader.notes["batch"], reader.superseded()) == (2, [reader.manifest_location(1)])
 
 
 def test_a_damaged_manifest_is_an_error_and_not_an_empty_store(spark, tmp_path):
