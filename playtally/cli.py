@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.errors import PlaytallyError, UnfitToPublish
@@ -313,7 +314,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.job(start_session(f"playtally {args.command}"), args)
-    except PlaytallyError as error:
+    except (PlaytallyError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

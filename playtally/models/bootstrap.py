@@ -41,13 +41,11 @@ def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
     Installs with equal revenue, above all those with none, are resampled as one block. The work
     per resample thus grows with the distinct amounts, not with the installs.
     """
-    amounts = checkpointed(
-        matched.groupBy("campaign", "iap_revenue").agg(F.count("*").alias("installs"))
-    )
+    amounts = checkpointed(matched.select("campaign", "iap_revenue"))
     campaigns = amounts.groupBy("campaign").agg(
-        F.expr("sum(installs) AS installs"),
-        F.expr("sum(if(round(iap_revenue, 12) != 0, installs, 0)) AS payers"),
-        F.expr("sum(installs * iap_revenue) / sum(installs) AS arpu"),
+        F.expr("count(*) AS installs"),
+        F.expr("count_if(round(iap_revenue, 12) != 0) AS payers"),
+        F.expr("avg(iap_revenue) AS arpu"),
         F.expr("min(iap_revenue) AS lowest"),
         F.expr("max(iap_revenue) AS highest"),
     )
@@ -55,7 +53,7 @@ def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
     # Rounding merges amounts that differ only by the order in which purchases were added.
     blocks = (
         amounts.groupBy("campaign", F.round("iap_revenue", 9).alias("amount"))
-        .agg(F.sum("installs").alias("equal"))
+        .agg(F.count("*").alias("equal"))
         .withColumn("installs", F.expr(f"if(equal >= {_POOLED_FROM}, equal, 1)"))
         .withColumn("member", F.expr("explode(sequence(1L, equal DIV installs))"))
         .withColumn("seed", F.xxhash64("campaign", "amount", "member"))

@@ -1,14 +1,10 @@
-"""Projecting retention and lifetime value beyond the observed days with power curves."""
+"""Power curves, and projecting retention beyond the observed days with them."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import Z_95
 from playtally.operators.campaigns import LTV_HORIZON, campaign_report
 from playtally.operators.window import ExportWindow
-from playtally.scratch import checkpointed
 
 MIN_POINTS = 3
 
@@ -55,114 +51,3 @@ def retention_curve_fit(install_days: DataFrame, window: ExportWindow) -> DataFr
         "100 * element_at(shares, 30) AS d30_pct",
         "aggregate(shares, 1D, (days, share) -> days + share) AS active_days_30",
     )
-
-
-@dataclass(frozen=True)
-class _Decay:
-    """Daily revenue per install is proportional to ``age ** exponent``.
-
-    The defaults are a vague guess for a log that is too short or too poor to fit.
-    """
-
-    exponent: float = -1.0
-    error: float = 0.5
-
-    def exposure(self, first_age: str, last_age: str, shift: float = 0.0) -> Column:
-        """The sum of the curve over a range of ages, ``shift`` standard errors from the fit."""
-        power = self.exponent + shift * self.error
-        return F.expr(
-            f"if({first_age} > {last_age}, 0D, aggregate(sequence({first_age}, {last_age}), 0D, "
-            f"(total, age) -> total + pow(age, {power!r}D)))"
-        )
-
-
-def _fit_decay(earnings: DataFrame) -> _Decay:
-    """One curve for all campaigns, since the daily revenue of a single one is mostly noise."""
-    revenue = earnings.where("age > 0").selectExpr("age AS dd", "revenue")
-    eligible = (
-        earnings.where("seen > 0")
-        .groupBy("seen")
-        .agg(F.sum("installs").alias("eligible"))
-        .selectExpr("explode(sequence(1, seen)) AS dd", "eligible")
-    )
-    daily = (
-        revenue.unionByName(eligible, allowMissingColumns=True)
-        .groupBy("dd")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("eligible").alias("eligible"))
-    )
-    fit = fit_power_curve(daily, "try_divide(revenue, eligible)", "eligible").first()
-    if fit.b is None or not abs(fit.b) < 10:
-        return _Decay()
-    # Extrapolating growth over months would be reckless; the best case is that revenue holds.
-    return _Decay(min(fit.b, 0.0), min(fit.b_error, _Decay.error))
-
-
-def long_range_ltv_forecast(
-    install_days: DataFrame, window: ExportWindow, horizon: int = 180, prior_installs: int = 100
-) -> DataFrame:
-    """Per campaign: revenue per install so far, and a forecast for ``horizon`` days with a range.
-
-    The forecast is what the installs have earned on finished days, plus what is left of a power
-    curve. All campaigns share its exponent. Its level is the campaign's own, pulled towards the
-    overall level as if ``prior_installs`` average installs had been added. ``ltv_lo`` to
-    ``ltv_hi`` is an approximate 95% range for the sampling error of level and exponent; it cannot
-    cover a game whose revenue stops following such a curve.
-    """
-    revenue = "if(age BETWEEN 0 AND seen, iap_revenue + ad_revenue, 0) AS revenue"
-    earnings = checkpointed(
-        install_days.where(window.has_observed("install_date", 0))
-        .withColumn("seen", F.least(window.age("install_date") - 1, F.lit(horizon)))
-        .selectExpr("af_id", "campaign", "installs", "seen", "age", revenue)
-    )
-    decay = _fit_decay(earnings)
-    cohorts = checkpointed(
-        earnings.groupBy("af_id", "campaign", "seen")
-        .agg(F.expr("sum(revenue) AS earned"), F.expr("sum(if(age > 0, revenue, 0)) AS later"))
-        .groupBy("campaign", "seen")
-        .agg(
-            F.expr("count(*) AS installs"),
-            F.expr("sum(earned) AS earned"),
-            F.expr("sum(later) AS later"),
-            F.expr("sum(later * later) AS squares"),
-        )
-    )
-    exposures = {
-        "past": decay.exposure("1", "seen"),
-        "future": decay.exposure("seen + 1", str(horizon)),
-        "past_slower": decay.exposure("1", "seen", shift=1),
-        "future_slower": decay.exposure("seen + 1", str(horizon), shift=1),
-    }
-    cohorts = cohorts.withColumns({name: F.col("installs") * x for name, x in exposures.items()})
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in cohorts.columns[2:]]
-    overall = cohorts.agg(*sums).first()
-
-    def with_prior(name: str) -> Column:
-        return F.col(name) + overall[name] * prior_installs / max(overall.installs, 1)
-
-    later = F.greatest(with_prior("later"), F.lit(0.0))
-    to_come = F.zeroifnull(later * F.try_divide("future", with_prior("past")))
-    if_slower = later * F.try_divide("future_slower", with_prior("past_slower"))
-    # A small campaign may not have met its first big payer, so its own spread can be far too low.
-    overall_spread = F.try_divide(F.lit(overall.squares), F.pow(F.lit(overall.later), 2))
-    level_variance = F.greatest(
-        F.try_divide(with_prior("squares"), later * later),
-        overall_spread * overall.installs / with_prior("installs"),
-    )
-    exponent_error = F.log(F.try_divide(if_slower, to_come))
-    factor = F.exp(Z_95 * F.sqrt(F.zeroifnull(level_variance + exponent_error * exponent_error)))
-    return (
-        cohorts.groupBy("campaign")
-        .agg(F.max("seen").alias("observed_days"), *sums)
-        .withColumns({"to_come": to_come, "factor": factor})
-        .selectExpr(
-            "campaign",
-            "installs",
-            "observed_days",
-            "earned / installs AS observed_ltv",
-            f"{horizon} AS horizon_days",
-            f"{decay.exponent!r}D AS decay_exponent",
-            "(earned + to_come) / installs AS ltv_forecast",
-            "(earned + to_come / factor) / installs AS ltv_lo",
-            "(earned + to_come * factor) / installs AS ltv_hi",
-        )
-    )

@@ -13,6 +13,7 @@ from playtally.functions.text import remove_first
 from playtally.operators.campaigns import per_filter
 from playtally.operators.shapes import by_day
 from playtally.operators.skew import TIME_SLICE, expand_ranges, salted_join, with_running
+from playtally.scratch import checkpointed
 
 PRODUCT_PREFIX = "com.example."
 TOP_PERCENTAGES = (1, 5, 10, 25, 50, 100)
@@ -121,9 +122,9 @@ def revenue_concentration(
 
     Installs are ranked within narrow bands of revenue, so there is no global sort.
     """
-    totals = matched.groupBy(F.expr("iap_revenue + ad_revenue AS total")).agg(
-        F.count("*").alias("installs")
-    )
+    # A sum of doubles can differ in a retried task, so it is fixed before it is a key.
+    per_install = checkpointed(matched.selectExpr("iap_revenue + ad_revenue AS total"))
+    totals = per_install.groupBy("total").agg(F.count("*").alias("installs"))
     ranked = with_running(
         totals,
         keys=[],

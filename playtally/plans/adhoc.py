@@ -20,8 +20,8 @@ _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,127}")
 def sql_query(spark: SparkSession, statement: str, views: Mapping[str, DataFrame]) -> DataFrame:
     """The whole result of a query over ``views``, which become temporary views of the session.
 
-    Statements that would change anything are refused before they run: Spark's own parser has to
-    accept the text as a single query first.
+    Commands and writes are refused before they run: Spark's own parser has to accept the text as a
+    single query first. That guards against mistakes; it is no substitute for access control.
     """
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -8,6 +8,7 @@ from playtally.models import (
     early_churn,
     early_ltv,
     level_skill,
+    ltv_forecast,
     purchase_paths,
     segments,
 )
@@ -80,4 +81,4 @@ def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_range_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's forecast day-180 lifetime value, with a range."""
     data = open_folder(spark, data_dir)
-    return curves.long_range_ltv_forecast(data.install_days, data.window)
+    return ltv_forecast.long_range_ltv_forecast(data.install_days, data.window)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from playtally.errors import PlaytallyError
 from playtally.session import is_local, temporary_setting
 from playtally.sources import schemas
 from playtally.sources.store import TableStore
@@ -67,7 +68,10 @@ def keep_current(
     store = TableStore(spark, output)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if store.notes.get("batch", -1) < number:
+        applied = store.notes.get("batch", -1)
+        if number < applied:
+            raise PlaytallyError(f"The checkpoint in {output} is older than the tables beside it.")
+        if number > applied:
             update(batch, store)
             store.commit(batch=number)
         else:

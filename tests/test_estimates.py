@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.models import bootstrap, curves, early_churn, level_skill, purchase_paths, segments
+from playtally.models import bootstrap, early_churn, level_skill, purchase_paths, segments
+from playtally.models.ltv_forecast import long_range_ltv_forecast
 from playtally.operators.identity import identity_clusters
 from playtally.operators.window import ExportWindow
 from playtally.queries import estimates, sql
@@ -274,7 +275,7 @@ def test_the_long_range_forecast_finds_revenue_that_was_held_out(spark):
         "iap_revenue double, ad_revenue double"
     )
     install_days, window = spark.createDataFrame(rows, schema), ExportWindow(day(0), day(30))
-    forecasts = curves.long_range_ltv_forecast(install_days, window).collect()
+    forecasts = long_range_ltv_forecast(install_days, window).collect()
     assert len(forecasts) == 2
     for row in forecasts:
         assert row.observed_ltv < row.ltv_lo < truth[row.campaign] < row.ltv_hi < 1.6 * row.ltv_lo

@@ -83,8 +83,8 @@ def test_daily_distinct_counts_do_not_multiply_rows(explain):
 @pytest.mark.parametrize(
     "name", ["play_sessions", "quest_claim_pacing", "ad_response_latency", "revenue_concentration"]
 )
-def test_ordered_work_reads_the_log_once(explain, name):
-    assert len(re.findall("Location: .*app_events", explain(name))) == 1
+def test_ordered_work_reads_its_input_once(explain, name):
+    assert len(re.findall(r"^\(\d+\) Scan ", explain(name), re.MULTILINE)) == 1
 
 
 def test_the_widest_expressions_can_be_compiled_by_the_jvm(spark, small_dir, explain):
