@@ -24,7 +24,7 @@ from playtally.plans.inputs import GameData, Locations
 from playtally.queries import catalog
 from playtally.session import start_session
 from playtally.sources import schemas
-from playtally.sources.events import read_events
+from playtally.sources.events import check_event_files, read_events
 from playtally.sources.installs import REPORT_FORMATS
 from playtally.sources.store import TableStore, replace_table
 from playtally.streaming import ad_fill, dedup, devices, kpis, revenue
@@ -48,7 +48,7 @@ _OPTIONS = {
     "start": {**_DATE, "help": "the first install date"},
     "run-date": {**_DATE, "help": "installs count up to the day before this"},
     "first-day": {**_DATE, "help": "the first day of the whole log"},
-    "last-day": {**_DATE, "help": "the last day of the whole log"},
+    "last-day": {**_DATE, "help": "the last day of the whole log; later shards are ignored"},
     "install-format": {"choices": REPORT_FORMATS, "default": "parquet"},
     "inactivity-hours": {"type": int, "default": INACTIVITY_HOURS},
     "allow-no-claims": {"action": "store_true", "help": "publish even without any quest claim"},
@@ -86,12 +86,15 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
 
 def _data(spark: SparkSession, args: Namespace) -> GameData:
     given = vars(args)
+    if given.get("events") and "every" not in given:
+        check_event_files(spark, args.events, every_file=False)
     locations = Locations(**{f.name: given[f.name] for f in fields(Locations) if f.name in given})
     period = InstallPeriod(args.start, args.run_date) if "start" in given else None
     return GameData(spark, locations, period, given.get("inactivity_hours", INACTIVITY_HOURS))
 
 
 def _shards(spark: SparkSession, args: Namespace) -> DataFrame:
+    check_event_files(spark, args.events, every_file=False)
     return read_events(spark, args.events, args.first_shard, args.last_shard)
 
 

@@ -59,11 +59,12 @@ def update_device_rollup(delivery: DataFrame, window: ExportWindow, state: str)
     """Merge a delivery of whole shards into the stored device table, and return its rollup.
 
     Shards may come in any order. One that is already merged is skipped, so deliver a shard only
-    once it is complete. ``window`` bounds the plausible clocks and should span the whole log.
+    once it is complete. ``window`` bounds the plausible clocks and should span the whole log;
+    a shard outside it is left for a later run.
     """
     store = TableStore(delivery.sparkSession, state)
     merged = store.notes.get("shards", [])
-    fresh = delivery.where(~F.col("shard").isin(merged))
+    fresh = delivery.where(window.holds_shard() & ~F.col("shard").isin(merged))
     new_shards = [row.shard for row in fresh.select("shard").distinct().collect()]
     if new_shards or DEVICES not in store:
         states = devices.device_states(devices.flatten_events(fresh, window))

@@ -33,12 +33,15 @@ def read_events(
     return events
 
 
-def check_event_files(spark: SparkSession, location: str) -> None:
+def check_event_files(spark: SparkSession, location: str, every_file: bool = True) -> None:
     """Refuse Parquet files that lack a declared field or store it as another type.
 
     Reading with a declared schema alone would turn a missing field into nulls without a word.
+    Without ``every_file``, one file stands for all. Landed events were checked on the way in.
     """
-    found = spark.read.option("mergeSchema", True).parquet(location).schema
+    if LANDED_TABLE in TableStore(spark, location):
+        return
+    found = spark.read.option("mergeSchema", every_file).parquet(location).schema
     if "shard" in found.names:
         # A shard that is only a folder name has no stored type; Spark would guess a number.
         found["shard"].dataType = schemas.EVENTS["shard"].dataType

@@ -25,7 +25,9 @@ HEADERS = {
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a text.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_CELLS = rf"{_CELL}(?:,{_CELL})*+"
+_RECORD = rf"({_CELLS})(?:\r?\n|\z)"
+_MID_CELL_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
 
 
 def _cells(record: Column | str) -> Column:
@@ -86,28 +88,30 @@ def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
 def _parse_by_lines(text_lines: DataFrame) -> DataFrame:
     """Parse files that are read in blocks of lines, although a record may span lines and blocks.
 
-    A line with an odd number of quotes opens or closes a quoted line break, so a running count of
-    such lines tells which lines continue a record. That needs quotes to occur in quoted cells only.
+    A line with an odd number of quotes at the edges of cells opens or closes a quoted line break,
+    so a running count of such lines tells which lines continue a record. If a stray quote at such
+    an edge joins several records, the job fails rather than lose them.
     """
+    edges = F.regexp_replace("line", _MID_CELL_QUOTES, "")
+    record = F.regexp_replace(F.array_join("lines", "\n"), r"\r\z", "")
+    is_one_record = (F.size("lines") == 1) | record.rlike(rf"\A{_CELLS}\z")
+    broken = F.raise_error(F.concat(F.lit("Broken quoting in "), "file"))
     lines = checkpointed(
         text_lines.selectExpr(
             "_metadata.file_path AS file",
             "struct(_metadata.file_block_start AS block, monotonically_increasing_id()) AS place",
             "value AS line",
-            "regexp_count(value, '\"') % 2 AS turns",
-        ).withColumn("turn", F.expr("if(turns = 1, place, NULL)"))
+        )
+        .withColumn("turns", F.regexp_count(edges, F.lit('"')) % 2)
+        .withColumn("turn", F.expr("if(turns = 1, place, NULL)"))
     )
     along_file = {"keys": ["file"], "slices": [F.col("place.block")], "order": ["place"]}
     stitched = checkpointed(
         with_running(lines, **along_file, sums=["turns"], maxes=["turn"])
         .groupBy("file", F.expr("if(turns_before % 2 = 1, turn_before, place) AS start"))
         .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
-        .selectExpr(
-            "file",
-            "start AS place",
-            r"regexp_replace(array_join(lines, '\n'), r'\r\z', '') AS _record",
-            "1L AS records",
-        )
+        .withColumn("_record", F.when(is_one_record, record).otherwise(broken))
+        .selectExpr("file", "start AS place", "_record", "1L AS records")
         .where("_record != ''")
     )
     records = with_running(stitched, **along_file, sums=["records"]).selectExpr(

@@ -1,4 +1,8 @@
-"""Live status of every device: whether it has gone silent, and which install it belongs to."""
+"""Live status of every device: whether it has gone silent, and which install it belongs to.
+
+Like their batch counterparts, both jobs ignore events outside the window and installs outside the
+period. A file is read only once, so let both reach as far ahead as the stream is going to run.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +66,7 @@ def stream_device_inactivity(
             )
             store.write({STATUS: status})
 
-    return keep_current(periods, "complete", update, output, every)
+    return keep_current(periods, "complete", update, output, every, inactivity_hours=hours)
 
 
 def stream_late_attribution(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from playtally.errors import PlaytallyError
 from playtally.session import is_local, temporary_setting
-from playtally.sources import schemas
+from playtally.sources import files, schemas
 from playtally.sources.store import TableStore
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,6 +18,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 def _arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
+    if TableStore(spark, folder).version:
+        raise PlaytallyError(f"{folder} also holds replaced files. Stream the raw deliveries.")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -56,31 +58,33 @@ def keep_current(
     update: Callable[[DataFrame, TableStore], None],
     output: str,
     every: str | None = None,
+    **settings: int | str,
 ) -> StreamingQuery:
     """Start a query that lets ``update`` write each batch to the tables under ``output``.
 
     With ``every``, such as ``"5 minutes"``, it runs until it is stopped; without, it ends after
     the files that are there now. Either way the next start resumes from the checkpoint in
     ``output``. The batch number is committed with the tables, so a batch that Spark repeats after
-    a failure is not applied twice.
+    a failure is not applied twice. ``settings`` are those that the state depends on.
     """
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{output}/_checkpoint"
     store = TableStore(spark, output)
+    if store.version and not files.list_names(spark, checkpoint):
+        raise PlaytallyError(f"{output} holds tables but no checkpoint. Start in a new location.")
+    if (before := store.notes.get("settings", settings)) != settings:
+        raise PlaytallyError(f"The stream in {output} can only be resumed with {before}.")
 
     def apply(batch: DataFrame, number: int) -> None:
-        applied = store.notes.get("batch", -1)
-        if number < applied:
-            raise PlaytallyError(f"The checkpoint in {output} is older than the tables beside it.")
-        if number > applied:
+        if number > store.notes.get("batch", -1):
             update(batch, store)
-            store.commit(batch=number)
+            store.commit(batch=number, settings=settings)
         else:
             # The stateful operators above the sink still have to see the batch.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     with temporary_setting(spark, _PARTITIONS, _state_partitions(spark)):
-        return _triggered(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
+        return _triggered(writer, every).start(checkpointLocation=checkpoint)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -85,6 +85,7 @@ def test_sql_prints_json_lines(run, capsys):
     [
         (f"all-reports {REPORT}", "some_claims"),
         (f"churn {INSTALLS} --output {{out}}", "location of the events"),
+        ("kpi --events {paid_installs} --output {out}", "not an event log"),
         ("validate-payloads --payloads {churn_payloads}", "failed: 1"),
         ("query --name nonsense --data-dir {in}", "daily_kpis"),
     ],

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.errors import SchemaMismatch
+from playtally.operators.window import ExportWindow
 from playtally.plans import incremental, landing
 from playtally.plans.churn import refresh_churn
 from playtally.plans.inputs import GameData, Locations
@@ -101,6 +102,14 @@ def test_the_device_table_counts_each_shard_once(spark, messy_dir, tmp_path):
     assert_rows(rollup, data.rollup)
 
 
+def test_a_shard_beyond_the_window_waits_for_a_later_run(spark, tmp_path):
+    delivery = frame(spark, [event("x"), event("x", on=1)])
+    for last in (0, 1):
+        window = ExportWindow(day(0), day(last))
+        rollup = incremental.update_device_rollup(delivery, window, str(tmp_path))
+        assert rollup.first().events == last + 1
+
+
 def test_the_churn_report_can_come_from_stored_tables_alone(spark, messy_dir, tmp_path):
     data = open_folder(spark, messy_dir)
     stored = Locations(install_table=str(tmp_path / "i"), device_table=str(tmp_path / "d"))

@@ -87,6 +87,16 @@ def test_large_files_are_split_even_inside_a_record(spark, tmp_path):
         assert_rows(records.drop("file"), [row for text in texts for row in parsed_by_python(text)])
 
 
+def test_a_stray_quote_in_a_large_file_never_loses_records_silently(spark, tmp_path):
+    def campaigns(text):
+        (tmp_path / "report.csv").write_text(text)
+        return read_csv_folder(spark, str(tmp_path), max_whole_bytes=0).select("campaign")
+
+    assert_rows(campaigns('Campaign\n7" tablets\nnext\n'), [('7" tablets',), ("next",)])
+    with pytest.raises(Exception, match="Broken quoting"):
+        campaigns('Campaign\ntablets 7"\nnext\n').collect()
+
+
 def test_long_texts_are_whole_and_broken_ones_do_no_harm(spark):
     name = 'a""b,\n' * 50_000
     long_text = f'Campaign\n"{name}"\n' + "x\n" * 20_000

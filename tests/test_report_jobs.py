@@ -158,12 +158,15 @@ def test_a_restart_keeps_finished_reports_and_does_the_rest(spark, small_dir, tm
     assert published_records(churn, META_TABLE)[0]["matched_players"] == len(order)
 
 
-def test_changed_inputs_make_a_restart_begin_again(spark, tmp_path):
-    def first_report(*events):
-        folder = write_folder(tmp_path / "in", app_events=events)
-        return next(refresh_reports(open_folder(spark, folder), str(tmp_path / "out")))
-
-    assert first_report() == first_report(event("x", event_date=None)) == "kpi"
+def test_changed_inputs_or_settings_make_a_restart_begin_again(spark, tmp_path):
+    def first_report(**options):
+        return next(refresh_reports(open_folder(spark, folder), str(tmp_path / "out"), **options))
+
+    folder = write_folder(tmp_path / "in")
+    assert first_report() == "kpi"
+    write_folder(tmp_path / "in", app_events=[event("x", event_date=None)])
+    assert first_report() == "kpi"
+    assert first_report(require_claims=False) == "kpi"
 
 
 def test_the_restart_drill_lists_every_table_even_without_data(spark, empty_dir):

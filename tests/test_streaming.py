@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.errors import PlaytallyError
 from playtally.functions.events import IMPRESSION
 from playtally.operators.window import ExportWindow
 from playtally.queries import dashboard
@@ -157,3 +158,17 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, inbox, messy,
     assert kept.count() == kept.intersect(distinct).count() == distinct.count()
     totals = inbox.stored(dedup.INFLATION).groupBy().sum("delivered", "kept")
     assert_rows(totals, [(len(messy["app_events"]), distinct.count())])
+
+
+def test_a_stream_refuses_to_resume_from_state_that_does_not_fit(spark, inbox, tmp_path):
+    inbox.deliver(event("x"))
+    await_all(devices.stream_device_inactivity(inbox.events, WINDOW, inbox.output))
+    with pytest.raises(PlaytallyError, match="'inactivity_hours': 72"):
+        devices.stream_device_inactivity(inbox.events, WINDOW, inbox.output, hours=96)
+
+    without_checkpoint = TableStore(spark, str(tmp_path / "other"))
+    without_checkpoint.commit(batch=0)
+    with pytest.raises(PlaytallyError, match="no checkpoint"):
+        kpis.stream_daily_kpis(inbox.events, without_checkpoint.root)
+    with pytest.raises(PlaytallyError, match="raw deliveries"):
+        arriving_events(spark, without_checkpoint.root)
