@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import hash_uniform
 from playtally.scratch import checkpointed
+from playtally.session import fixed_partitions
 
 # A prime, so that any stride leads through all quantiles.
 RESAMPLES = 2003
@@ -58,7 +59,7 @@ def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
         .withColumn("member", F.expr("explode(sequence(1L, equal DIV installs))"))
         .withColumn("seed", F.xxhash64("campaign", "amount", "member"))
         .withColumn("stride", F.expr(f"1 + pmod(xxhash64(seed), {RESAMPLES - 1})"))
-        .repartition(matched.sparkSession.sparkContext.defaultParallelism, "seed")
+        .repartition(fixed_partitions(matched.sparkSession), "seed")
     )
     means = (
         blocks.withColumn("resample", F.expr(f"explode(sequence(1, {RESAMPLES}))"))

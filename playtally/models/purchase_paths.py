@@ -34,19 +34,33 @@ def _solve_directly(names: list[str], edges: DataFrame) -> DataFrame:
 
 
 def _solve_by_iteration(states: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    """Lengthen all walks by one move per pass, until almost none of them is still ``running``."""
-    chances = states.selectExpr("event_name", "0D AS p_purchase", "1D AS running")
+    """Lengthen all walks by one move per pass, until their outcome is known well enough.
+
+    Of the walks that end in some pass, a share ends by buying. Every later such share is an average
+    of the present ones, so their range bounds the fate of the walks that are still ``running``.
+    That range closes long before the walks have ended.
+    """
+    buying = edges.where(F.col("target") == PURCHASE).selectExpr("source", "share AS p_purchase")
+    inner = edges.where(F.col("target") != PURCHASE)
+    walks = (
+        states.withColumnRenamed("event_name", "source")
+        .join(buying, "source", "left")
+        .withColumn("bought", F.zeroifnull("p_purchase"))
+        .withColumn("ended", F.expr("exits / leaving + bought"))
+        .selectExpr("source", "bought", "ended", "bought AS p_purchase", "1 - ended AS running")
+    )
+    measures = walks.columns[1:]
     while True:
-        chances = checkpointed(
-            edges.join(chances.withColumnRenamed("event_name", "target"), "target", "left")
-            .groupBy(F.col("source").alias("event_name"))
-            .agg(
-                F.expr(f"sum(share * if(target = '{PURCHASE}', 1, p_purchase)) AS p_purchase"),
-                F.expr("sum(share * running) AS running"),
-            )
+        walks = checkpointed(walks)
+        rate = F.try_divide("bought", "ended")
+        running, lowest, highest = walks.agg(F.max("running"), F.min(rate), F.max(rate)).first()
+        if lowest is None or running * (highest - lowest) <= tolerance:
+            chance = F.col("p_purchase") + F.col("running") * (lowest or 0.0)
+            return walks.select(F.col("source").alias("event_name"), chance.alias("p_purchase"))
+        onward = inner.join(walks.withColumnRenamed("source", "target"), "target").selectExpr(
+            "source", *(f"share * {name} AS {name}" for name in measures)
         )
-        if chances.where(F.col("running") > tolerance).isEmpty():
-            return chances.drop("running")
+        walks = add_up([onward, buying], ["source"], measures)
 
 
 def purchase_path_probability(
@@ -61,18 +75,26 @@ def purchase_path_probability(
     onward = arrivals.where("source IS NOT NULL")
     # Every event that is reached makes one move; those that lead to no other event are exits.
     visits = arrivals.where(F.col("target") != PURCHASE).selectExpr("target AS event_name", "moves")
-    departures = onward.selectExpr("source AS event_name", "moves AS onward")
+    departures = onward.selectExpr(
+        "source AS event_name", "moves AS onward", "if(source = target, moves, 0) AS repeats"
+    )
+    totals = add_up([visits, departures], ["event_name"], ["moves", "onward", "repeats"])
     states = checkpointed(
-        add_up([visits, departures], ["event_name"], ["moves", "onward"]).selectExpr(
-            "event_name", "moves", "moves - onward AS exits"
+        totals.selectExpr(
+            "event_name", "moves", "moves - onward AS exits", "moves - repeats AS leaving"
         )
     )
-    edges = onward.join(states.selectExpr("event_name AS source", "moves AS total"), "source")
-    edges = edges.selectExpr("source", "target", "moves / total AS share")
+    # Repeating an event only delays a walk, so the chain is solved without those moves.
+    edges = (
+        onward.where("source != target")
+        .join(states.selectExpr("event_name AS source", "leaving"), "source")
+        .selectExpr("source", "target", "moves / leaving AS share")
+    )
 
     names = sorted(row.event_name for row in states.take(max_direct_states + 1))
     if len(names) <= max_direct_states:
         chances = _solve_directly(names, edges)
     else:
         chances = _solve_by_iteration(states, checkpointed(edges), tolerance)
-    return states.join(chances, "event_name", "left").fillna(0.0, subset="p_purchase")
+    solved = states.drop("leaving").join(chances, "event_name", "left")
+    return solved.fillna(0.0, subset="p_purchase")

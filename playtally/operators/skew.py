@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.days import MINUTE
+from playtally.session import fixed_partitions
 
 SALTS = 1024
 
@@ -134,7 +135,6 @@ def expand_ranges(rows: DataFrame, first: Column, last: Column, name: str) -> Da
 
     Long ranges are cut into chunks that go to different tasks. An empty range gives no rows.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     chunks = (
         rows.withColumns({"_first": first.cast("long"), "_last": last.cast("long")})
         .where("_first <= _last")
@@ -142,7 +142,7 @@ def expand_ranges(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     )
     chunk_end = f"_first + least(_last - _first, {_RANGE_CHUNK - 1})"
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(fixed_partitions(rows.sparkSession), *chunks.columns)
         .withColumn(name, F.expr(f"explode(sequence(_first, {chunk_end}))"))
         .drop("_first", "_last")
     )

@@ -11,6 +11,7 @@ from playtally.functions.text import csv_record
 from playtally.operators import churn
 from playtally.plans.inputs import GameData
 from playtally.scratch import checkpointed
+from playtally.session import fixed_partitions
 from playtally.sources.store import TableStore
 
 EXPORTS = "exports"
@@ -112,7 +113,7 @@ def export_churn_csv(data: GameData, filters: DataFrame, output: str) -> DataFra
     folders = ("filter_id", "export")
     exports = (
         lines.withColumn("export", F.expr("export_name || '.csv'"))
-        .repartition(data.spark.sparkContext.defaultParallelism, *folders)
+        .repartition(fixed_partitions(data.spark), *folders)
         .sortWithinPartitions(*folders, "record_no")
         .select(*folders, "record")
     )

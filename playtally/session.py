@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these; they make plans quicker to build and keep state off the heap.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 _DEFAULT_SETTINGS = {
@@ -34,6 +36,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution may not merge them afterwards.
+
+    That is the session's number of shuffle partitions, except that Spark's default of 200 would
+    swamp a single machine.
+    """
+    if is_local(spark):
+        return int(spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting a value for the length of a ``with`` block."""

@@ -8,12 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.errors import PlaytallyError
-from playtally.session import is_local, temporary_setting
+from playtally.session import SHUFFLE_PARTITIONS, fixed_partitions, temporary_setting
 from playtally.sources import files, schemas
 from playtally.sources.store import TableStore
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def _arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None
@@ -45,13 +43,6 @@ def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def _state_partitions(spark: SparkSession) -> str:
-    """Spark never merges partitions of state, so its default of 200 would swamp one machine."""
-    if is_local(spark):
-        return spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    return spark.conf.get(_PARTITIONS)
-
-
 def keep_current(
     stream: DataFrame,
     output_mode: str,
@@ -83,7 +74,7 @@ def keep_current(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    with temporary_setting(spark, _PARTITIONS, _state_partitions(spark)):
+    with temporary_setting(spark, SHUFFLE_PARTITIONS, str(fixed_partitions(spark))):
         return _triggered(writer, every).start(checkpointLocation=checkpoint)
 
 

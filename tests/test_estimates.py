@@ -152,6 +152,18 @@ def test_both_ways_of_solving_the_chain(spark, tmp_path, max_direct_states):
     assert chances.where("p_purchase = 0").count() == 1
 
 
+def test_passes_agree_with_the_direct_solution_when_walks_are_long(spark, tmp_path):
+    random = Random(6)
+    walks = [[*random.choices("abcdefgh", k=400), last] for last in ("in_app_purchase", "a", "b")]
+    events = [
+        event(name, f"u{user}", seconds=step)
+        for user, walk in enumerate(walks)
+        for step, name in enumerate(walk)
+    ]
+    flat = open_folder(spark, write_folder(tmp_path, app_events=events)).flat
+    assert_rows(*(purchase_paths.purchase_path_probability(flat, limit) for limit in (1, 100)))
+
+
 def test_the_bootstrap_agrees_with_plain_resampling(spark):
     random = np.random.default_rng(3)
     amounts = np.r_[np.zeros(900), np.full(60, 0.99), random.lognormal(1.5, 1, 40), -4.99]
