@@ -14,6 +14,7 @@ from playtally.functions.once import with_computed
 from playtally.functions.text import stripped
 from playtally.operators.skew import with_group_values
 
+PAID, ORGANIC = "paid", "organic"
 ORGANIC_LABEL = "Organic"
 
 
@@ -41,7 +42,7 @@ class InstallPeriod:
 def campaign_label() -> Column:
     """``Organic`` for a record without a paid network, else its campaign, else its network."""
     media = stripped("media")
-    paid = (F.col("report") != "organic") & ~media.rlike(r"(?i)\Aorganic\z")
+    paid = (F.col("report") != ORGANIC) & ~media.rlike(r"(?i)\Aorganic\z")
     return F.when(paid, F.coalesce(stripped("campaign"), media)).otherwise(ORGANIC_LABEL)
 
 

@@ -11,7 +11,6 @@ from playtally.plans.installs import load_installs, merge_pulls
 from playtally.queries.folder import open_folder, read_table
 from playtally.scratch import new_folder
 from playtally.sources.install_csv import parse_install_csv
-from playtally.sources.installs import ORGANIC
 
 
 def install_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def install_pull_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the install table, merge the organic and then the paid downloads, and return it."""
     data, state = open_folder(spark, data_dir), new_folder(spark, "installs")
     pulls = read_table(spark, data_dir, "install_pulls")
-    is_organic = F.col("report") == ORGANIC
+    is_organic = F.col("report") == installs.ORGANIC
     load_installs(data.install_records, data.period, state)
     merge_pulls(pulls.where(is_organic), data.period, state)
     return merge_pulls(pulls.where(~is_organic), data.period, state)

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.once import with_computed
 from playtally.functions.text import first_filled
+from playtally.operators.installs import ORGANIC, PAID
 from playtally.sources import schemas
 from playtally.sources.install_csv import HEADERS, parse_install_csv, read_csv_folder
 
-PAID, ORGANIC = "paid", "organic"
-
 _SCHEMAS = {PAID: schemas.PAID_INSTALLS, ORGANIC: schemas.ORGANIC_INSTALLS}
 
 # The columns that hold each field in the stored reports, in order of priority.
