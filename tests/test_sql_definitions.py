@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what DuckDB returns for that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.queries import sql
 from playtally.queries.catalog import named_queries
+from playtally.scratch import checkpointed
 from tests.support import assert_matches_sql, connect
 
 QUERIES = named_queries()
@@ -15,18 +18,27 @@ DEFINITIONS = {name: name for name in QUERIES if name in sql.names()} | {
 
 
 @pytest.fixture(scope="module", params=["small_dir", "messy_dir", "empty_dir"])
-def data(request):
+def results(request, spark):
+    """Both sides for one data folder. The Spark queries are small, so several run at once."""
     folder = request.getfixturevalue(request.param)
-    connection = connect(folder)
-    for name, statement in sql.in_dependency_order(DEFINITIONS.values()).items():
-        connection.execute(f"CREATE TABLE {name} AS {statement}")
-    return folder, connection
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compute(name):
+        return checkpointed(QUERIES[name](spark, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(compute, name) for name in names}
+        connection = connect(folder)
+        for table, statement in sql.in_dependency_order(map(DEFINITIONS.get, names)).items():
+            connection.execute(f"CREATE TABLE {table} AS {statement}")
+        yield running, connection
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data, name):
-    folder, connection = data
-    assert_matches_sql(QUERIES[name](spark, folder), connection, f"FROM {DEFINITIONS[name]}")
+def test_query_matches_its_definition(results, name):
+    running, connection = results
+    assert_matches_sql(running[name].result(), connection, f"FROM {DEFINITIONS[name]}")
 
 
 def test_a_definition_runs_on_the_input_tables_alone(spark, medium_dir):
