@@ -1,50 +1,14 @@
-"""Linking devices and attribution IDs through any chain of reinstalls.
-
-This is connected components by alternating large-star and small-star steps (Kiveris et al.,
-"Connected components in MapReduce and beyond", SoCC 2014). The number of passes grows with the
-logarithm of the longest chain, and the number of edges never grows.
-"""
+"""Linking devices and attribution IDs through any chain of reinstalls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.text import stripped
+from playtally.operators.graph import ROWS_PER_SALT, connected_components, with_least
 from playtally.operators.skew import with_group_values
 from playtally.scratch import checkpointed
 
-ROWS_PER_SALT = 250_000
-
-
-def _with_least(pairs: DataFrame, key: str, member: str, salts: int) -> DataFrame:
-    return with_group_values(pairs, key, [member], {"least": (F.min, member)}, salts)
-
-
-def _star_pass(edges: DataFrame, salts: int) -> DataFrame:
-    """Move every edge from a ``high`` to a ``low`` device closer to its cluster's least device."""
-    both_ways = edges.selectExpr(
-        "inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))"
-    )
-    large = (
-        _with_least(both_ways, "node", "other", salts)
-        .where("other > node")
-        .selectExpr("other AS high", "least(least, node) AS low", "least < node AS moved")
-    )
-    small = _with_least(large, "high", "low", salts).selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-    )
-    return small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-
-
-def _stars(edges: DataFrame, rows_per_salt: int) -> DataFrame:
-    """Repeat passes until no edge moves; then each links a device to its cluster's least one."""
-    edges = checkpointed(edges.withColumn("moved", F.lit(True)))
-    while True:
-        count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        if not moved:
-            return edges
-        edges = checkpointed(_star_pass(edges, 1 + count // rows_per_salt))
-
 
 def identity_clusters(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Each device with its ``cluster_id``, and the devices and attribution IDs in that cluster.
@@ -60,10 +24,10 @@ def identity_clusters(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) ->
         .withColumn("af_id", stripped("af_id"))
     )
     salts = 1 + links.count() // rows_per_salt
-    sharing = _with_least(links.where("af_id IS NOT NULL"), "af_id", "user_id", salts)
+    sharing = with_least(links.where("af_id IS NOT NULL"), "af_id", "user_id", salts)
 
     shared = sharing.where("user_id != least").selectExpr("user_id AS high", "least AS low")
-    edges = _stars(shared, rows_per_salt)
+    edges = connected_components(shared, rows_per_salt)
 
     # Each attribution ID is counted once, by the least device that reported it.
     owned = sharing.where("user_id = least").select("user_id", "af_id")

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.errors import PlaytallyError
-from playtally.session import is_local
+from playtally.session import in_session, is_local, isolated_session
+from playtally.sources import files
+
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +40,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for several readers or to cut a lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _written(rows: DataFrame, location: str, writer: SparkSession) -> DataFrame:
+    in_session(rows, writer).write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for results that grow with the input.
+
+    Readers can skip columns, and the shuffle files behind ``rows`` are freed at once.
+    """
+    spark = rows.sparkSession
+    return _written(rows, new_folder(spark, "table"), isolated_session(spark, _FREE_SHUFFLE_FILES))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``stored`` whose tables last only for the ``with`` block."""
+    writer = isolated_session(spark, _FREE_SHUFFLE_FILES)
+    with files.temporary_folder(spark, shared_folder(spark), "work") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}", writer)

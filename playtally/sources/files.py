@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,13 +40,30 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all. Never overwrites."""
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. Never overwrites."""
     draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, path = _resolve(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, location)
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, location, text.encode())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove that folder after the ``with`` block."""
+    location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
