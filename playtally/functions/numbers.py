@@ -1,5 +1,8 @@
 """Money, shares and intervals, safe against zero divisors and junk values in any SQL mode."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +24,19 @@ def finite_sql(number: str) -> str:
 def exact(amount: Column | str) -> Column:
     """``amount`` as a 12-place decimal, so that its sum does not depend on the order of rows.
 
-    Non-finite values and values of more than twenty digits are junk and become null.
+    It is null from sixteen digits on, which leaves room to add up billions of rows.
     """
-    return _column(amount).try_cast("decimal(32, 12)")
+    return _column(amount).try_cast("decimal(27, 12)")
+
+
+def excess(amount: Column | str) -> Column:
+    """A finite ``amount`` if it is too large for ``exact``, else null."""
+    return F.when(F.abs(amount) >= 1e15, _column(amount))
+
+
+def exact_sums(amount: Column, name: str) -> list[Column]:
+    """Aggregates ``name`` and ``<name>_excess``, which between them hold every finite amount."""
+    return [F.sum(exact(amount)).alias(name), F.sum(excess(amount)).alias(f"{name}_excess")]
 
 
 def rounded(amount: Column | str, places: int) -> Column:
@@ -31,6 +44,25 @@ def rounded(amount: Column | str, places: int) -> Column:
     return F.round(amount, places).cast("double")
 
 
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+def _total(decimals: Iterable, doubles: Iterable, places: int) -> Column:
+    within, beyond = (reduce(_plus, map(F.sum, parts)) for parts in (decimals, doubles))
+    return _plus(rounded(within, places), beyond)
+
+
+def total_of(*amounts: Column | str, places: int = 12) -> Column:
+    """Aggregate: the rounded sum of all finite ``amounts`` as a double; null if there are none."""
+    return _total(map(exact, amounts), map(excess, amounts), places)
+
+
+def total_of_sums(*names: str, places: int) -> Column:
+    """``total_of`` for amounts that ``exact_sums`` has added up in part."""
+    return _total(names, (f"{name}_excess" for name in names), places)
+
+
 def whole(number: Column) -> Column:
     """The nearest 64-bit integer, halves away from zero; 0 if there is none."""
     fits = (number >= -(2.0**63)) & (number < 2.0**63)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.days import compact_day
-from playtally.functions.numbers import exact
+from playtally.functions.numbers import exact_sums
 from playtally.functions.once import with_computed
 
 MEASURES = (
@@ -17,7 +17,9 @@ MEASURES = (
     "impressions",
     "purchases",
     "iaa_rev",
+    "iaa_rev_excess",
     "iap_rev",
+    "iap_rev_excess",
     "revenue",
 )
 
@@ -28,8 +30,8 @@ def user_days(events: DataFrame, by: Sequence[str] = (), **extra: Column) -> Dat
     """Reduce the log to what each ``user_id`` did on each day ``d``. ``events`` may be a stream.
 
     Every event is in exactly one row: those without a device have a null ``user_id``, those
-    without a valid date a null ``d``. ``iaa_rev`` and ``iap_rev`` are decimals, ``revenue`` is
-    both as a double, and ``extra`` adds further aggregates. Catalyst drops the measures that a
+    without a valid date a null ``d``. ``iaa_rev`` and ``iap_rev`` are ``exact_sums``, ``revenue``
+    is both as a double, and ``extra`` adds further aggregates. Catalyst drops the measures that a
     caller does not use, together with the columns that they read.
 
     There is one row per valid day and user unless ``by`` splits them by ``shard``, ``country`` or
@@ -44,8 +46,8 @@ def user_days(events: DataFrame, by: Sequence[str] = (), **extra: Column) -> Dat
         ev.count_named(ev.SESSION_START).alias("sessions"),
         ev.count_named(ev.IMPRESSION).alias("impressions"),
         ev.count_named(ev.PURCHASE).alias("purchases"),
-        F.sum(exact(ad_revenue)).alias("iaa_rev"),
-        F.sum(exact(iap_revenue)).alias("iap_rev"),
+        *exact_sums(ad_revenue, "iaa_rev"),
+        *exact_sums(iap_revenue, "iap_rev"),
         F.zeroifnull(F.sum(ad_revenue + iap_revenue)).alias("revenue"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import bags
 from playtally.functions import events as ev
 from playtally.functions.days import SECOND, time_slice, utc_day
-from playtally.functions.numbers import exact, percent, rounded
+from playtally.functions.numbers import exact_sums, percent, total_of_sums
 from playtally.functions.once import with_computed
 from playtally.operators.shapes import by_day, densify, top_ranked
 from playtally.operators.skew import TIME_SLICE
@@ -27,12 +27,12 @@ def ad_slots(events: DataFrame) -> DataFrame:
     return (
         events.where(ev.named(ev.IMPRESSION))
         .groupBy(bags.as_text("ad_format").alias("fmt"), placement.alias("pl"))
-        .agg(F.count("*").alias("imps"), F.sum(exact(bags.as_number("value"))).alias("rev"))
+        .agg(F.count("*").alias("imps"), *exact_sums(bags.as_number("value"), "rev"))
     )
 
 
 def _revenue_by(slots: DataFrame, key: str) -> DataFrame:
-    revenue = rounded(F.sum("rev"), 4)
+    revenue = total_of_sums("rev", places=4)
     return slots.groupBy(key).agg(F.sum("imps").alias("imps"), revenue.alias("rev"))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import exact, rounded
+from playtally.functions.numbers import exact, total_of, total_of_sums
 from playtally.operators.activity import active_days
 from playtally.operators.shapes import add_up, densify, top_ranked
 from playtally.operators.window import ExportWindow
@@ -42,8 +42,8 @@ def daily_kpis(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("count(user_id) AS dau"),
             F.expr("count(user_id) FILTER (WHERE first_opens > 0) AS new_users"),
             F.expr("sum(sessions) AS sessions"),
-            rounded(F.sum("iaa_rev"), 4).alias("iaa_rev"),
-            rounded(F.sum("iap_rev"), 2).alias("iap_rev"),
+            total_of_sums("iaa_rev", places=4).alias("iaa_rev"),
+            total_of_sums("iap_rev", places=2).alias("iap_rev"),
             F.expr("sum(impressions) AS impressions"),
             F.expr("count(user_id) FILTER (WHERE impressions > 0) AS ad_viewers"),
             F.expr("sum(purchases) AS iap_events"),
@@ -80,12 +80,13 @@ def fold_minor_versions(activity: DataFrame, min_volume: int = 500) -> DataFrame
 
 
 def _day_revenue() -> Column:
-    return F.zeroifnull(exact("iap_rev")) + F.zeroifnull(exact("iaa_rev"))
+    iap, iaa = F.zeroifnull("iap_rev"), F.zeroifnull("iaa_rev")
+    return F.coalesce((exact(iap) + exact(iaa)).cast("double"), iap + iaa)
 
 
 def daily_arpdau(daily: DataFrame) -> DataFrame:
     """Revenue per active user for each row of ``daily_kpis``, with the partial last day marked."""
-    revenue = _day_revenue().cast("double")
+    revenue = _day_revenue()
     return daily.select(
         "d",
         "dau",
@@ -100,10 +101,10 @@ def kpi_totals() -> list[Column]:
 
     Installs add up each day's new users, so a reinstall on another day counts again.
     """
-    amounts = {name: exact(name) for name in ("iap_rev", "iaa_rev")} | {"total_rev": _day_revenue()}
+    amounts = {"iap_rev": ["iap_rev"], "iaa_rev": ["iaa_rev"], "total_rev": ["iap_rev", "iaa_rev"]}
     return [
         F.expr("zeroifnull(sum(new_users)) AS installs"),
-        *(F.zeroifnull(F.sum(value)).cast("double").alias(name) for name, value in amounts.items()),
+        *(F.zeroifnull(total_of(*parts)).alias(name) for name, parts in amounts.items()),
     ]
 
 
@@ -114,7 +115,7 @@ def peak_day() -> list[Column]:
 
 def last_full_day() -> list[Column]:
     """Aggregates over ``daily_kpis``: the second latest day present, as the latest is partial."""
-    arpdau = F.try_divide(_day_revenue().cast("double"), "dau").alias("arpdau")
+    arpdau = F.try_divide(_day_revenue(), "dau").alias("arpdau")
     day = F.get(F.sort_array(F.collect_list(F.struct("d", "dau", arpdau)), asc=False), 1)
     return [
         day["d"].alias("last_full_day"),
@@ -137,7 +138,7 @@ def country_stats(activity: DataFrame) -> DataFrame:
         activity.groupBy("country")
         .agg(
             F.count_distinct("user_id").alias("users"),
-            rounded(F.expr("zeroifnull(sum(iap_rev)) + zeroifnull(sum(iaa_rev))"), 2).alias("rev"),
+            F.zeroifnull(total_of_sums("iap_rev", "iaa_rev", places=2)).alias("rev"),
         )
         .withColumn("rev_per_1k", F.expr("try_divide(1000 * rev, users)"))
     )

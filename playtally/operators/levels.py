@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import bags
 from playtally.functions import events as ev
-from playtally.functions.numbers import exact, percent, rounded
+from playtally.functions.numbers import exact, excess, percent, rounded, total_of
 from playtally.functions.once import with_computed
 
 FIRST_LEVEL, LAST_LEVEL = 1, 60
@@ -31,7 +31,11 @@ def level_events(
 def level_stats(events: DataFrame, first: int = FIRST_LEVEL, last: int = LAST_LEVEL) -> DataFrame:
     """Per level: users who started it, wins, losses, and the mean seconds that a win took."""
     names = (ev.LEVEL_START, ev.LEVEL_WIN, ev.LEVEL_LOSE)
-    win_time = F.when(ev.named(ev.LEVEL_WIN), exact("time_play"))
+    win_time = F.when(ev.named(ev.LEVEL_WIN), F.col("time_play"))
+    all_exact = F.count(excess(win_time)) == 0
+    mean_time = F.when(all_exact, rounded(F.avg(exact(win_time)), 1)).otherwise(
+        F.round(F.try_divide(total_of(win_time), F.count(win_time)), 1)
+    )
     return (
         level_events(events, *names, first=first, last=last)
         .groupBy("lvl")
@@ -39,7 +43,7 @@ def level_stats(events: DataFrame, first: int = FIRST_LEVEL, last: int = LAST_LE
             F.count_distinct(F.when(ev.named(ev.LEVEL_START), F.col("user_id"))).alias("starters"),
             ev.count_named(ev.LEVEL_WIN).alias("wins"),
             ev.count_named(ev.LEVEL_LOSE).alias("losses"),
-            rounded(F.avg(win_time), 1).alias("avg_win_time"),
+            mean_time.alias("avg_win_time"),
         )
     )
 

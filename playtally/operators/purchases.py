@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import bags
 from playtally.functions import events as ev
 from playtally.functions.days import time_slice
-from playtally.functions.numbers import exact, magnitude_slice, percent, rounded
+from playtally.functions.numbers import magnitude_slice, percent, total_of
 from playtally.functions.text import remove_first
 from playtally.operators.campaigns import per_filter
 from playtally.operators.shapes import by_day
@@ -27,7 +27,7 @@ def iap_by_product(events: DataFrame, prefix: str = PRODUCT_PREFIX) -> DataFrame
         .agg(
             F.count("*").alias("buys"),
             F.count_distinct("user_pseudo_id").alias("buyers"),
-            rounded(F.sum(exact(ev.purchase_amount())), 2).alias("rev"),
+            total_of(ev.purchase_amount(), places=2).alias("rev"),
         )
         .withColumn("label", remove_first(F.col("product"), prefix))
         .select("product", "label", "buys", "buyers", "rev")

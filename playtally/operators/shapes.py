@@ -21,15 +21,18 @@ def by_day(rows: DataFrame) -> DataFrame:
     return dated.select("d", *others)
 
 
+def stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``parts`` by column name, with null for the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Combine tables that each hold some of the ``measures``; what a key lacks counts 0.
 
     This is a full outer join of any number of tables in a single shuffle, and null keys match.
     """
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return rows.groupBy(*keys).agg(
-        *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in measures)
-    )
+    sums = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in measures)
+    return stacked(parts).groupBy(*keys).agg(*sums)
 
 
 def densify(

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import exact
+from playtally.functions.numbers import total_of
 from playtally.operators import ads, engagement, retention
 from playtally.operators.activity import merge_user_days, user_days
 from playtally.operators.levels import level_stats
 from playtally.operators.purchases import iap_by_product
-from playtally.operators.shapes import add_up
+from playtally.operators.shapes import stacked
 from playtally.operators.window import ExportWindow
 from playtally.plans.inputs import GameData
 from playtally.scratch import checkpointed
@@ -77,15 +77,24 @@ def control_totals(published: TableStore, window: ExportWindow) -> DataFrame:
     """Per published KPI table, read back from its files: rows, a control total and revenue."""
 
     def figures(name: str, count: str, *amounts: str) -> DataFrame:
-        revenue = sum((F.zeroifnull(exact(amount)) for amount in amounts), F.lit(0))
         return published.read(name).select(
             F.expr(f"'{name}' AS table_name"),
             F.expr("1L AS row_count"),
             F.expr(f"{count} AS control_total"),
-            revenue.alias("revenue"),
+            *amounts,
         )
 
-    names = published.spark.range(1).select(F.explode(F.lit(published.names)).alias("table_name"))
+    names = published.spark.range(1).select(
+        F.explode(F.lit(list(_CONTROL_COLUMNS))).alias("table_name")
+    )
     parts = [figures(name, *columns) for name, columns in _CONTROL_COLUMNS.items()]
-    totals = add_up([*parts, names], ["table_name"], ["row_count", "control_total", "revenue"])
-    return totals.withColumns({"revenue": F.col("revenue").cast("double"), **window.bounds()})
+    return (
+        stacked([*parts, names])
+        .groupBy("table_name")
+        .agg(
+            F.count("row_count").alias("row_count"),
+            F.zeroifnull(F.sum("control_total")).alias("control_total"),
+            F.zeroifnull(total_of("rev", "iaa_rev", "iap_rev")).alias("revenue"),
+        )
+        .withColumns(window.bounds())
+    )
