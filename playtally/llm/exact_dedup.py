@@ -47,9 +47,9 @@ def _combine_salts(merged: DataFrame) -> DataFrame:
     """The winner and size over all salts, for the digests that have more than one."""
     winners = merged.where("leads")
     contested = (
-        winners.select("digest", "salt")
-        .withColumn("rivals", F.count("*").over(Window.partitionBy("digest")))
-        .where("rivals > 1")
+        winners.select("digest", "salt", "salt_size")
+        .withColumn("digest_size", F.sum("salt_size").over(Window.partitionBy("digest")))
+        .where("digest_size > salt_size")
     )
     same_text = Window.partitionBy("digest", "content")
     return winners.join(contested, ["digest", "salt"], "left_semi").select(
