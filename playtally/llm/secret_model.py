@@ -32,6 +32,9 @@ _PROGRAM_WORDS = """
     task test text thread time token type update user util value version view window work write
 """.split()
 
+# Samples repeat their words, so a shorter context keeps this weight however much was seen.
+_LEAST_FALLBACK = 0.2
+
 _CODES = bytes.maketrans(ALPHABET.encode(), bytes(range(len(ALPHABET))))
 
 
@@ -44,9 +47,9 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     probabilities = np.full(len(ALPHABET), 1 / len(ALPHABET))
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
         kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    # One character in twenty may be anything, so that no single oddity decides.
-    return np.log2(0.95 * probabilities + 0.05 / len(ALPHABET))
+        estimate = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
+        probabilities = (1 - _LEAST_FALLBACK) * estimate + _LEAST_FALLBACK * probabilities
+    return np.log2(probabilities)
 
 
 @dataclass(frozen=True)
