@@ -41,7 +41,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeated_spans(read_table(spark, data_dir), window=35)
     single_spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +114,17 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its words and their greedy pieces in the tokenizer's vocabulary."""
     automaton = token_counts.WordPieceAutomaton.from_byte_level_file(tokenizer_file(TOKENIZER))
     return token_counts.count_tokens(read_table(spark, data_dir), automaton)
+
+
+QUERIES = (
+    exact_duplicates,
+    repeated_spans,
+    bpe_round_trip,
+    repeated_lines,
+    predicted_languages,
+    near_duplicates,
+    benchmark_leaks,
+    secrets,
+    main_texts,
+    word_piece_counts,
+)
