@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions.once import with_computed
 from playtally.functions.text import first_filled, sql_literal
-from playtally.operators.skew import salted_join, with_running
+from playtally.operators.skew import salted_join
 from playtally.scratch import checkpointed
-
-MAX_WHOLE_FILE_BYTES = 32 * 2**20
+from playtally.sources.csv_records import read_records, split_cells, split_records
 
 # The headers under which the attribution service delivers each field, in order of priority.
 HEADERS = {
@@ -23,23 +22,6 @@ HEADERS = {
     "campaign": ("Campaign", "Campaign (c)", "campaign"),
 }
 
-# Possessive quantifiers keep matching linear in time and flat on the stack, however long a text.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CELLS = rf"{_CELL}(?:,{_CELL})*+"
-_RECORD = rf"({_CELLS})(?:\r?\n|\z)"
-_MID_CELL_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
-
-
-def _cells(record: Column | str) -> Column:
-    """The values in one record, without their quoting."""
-
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(F.startswith(cell, F.lit('"')), inner).otherwise(cell)
-
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(cells, unquoted)
-
 
 def _places(headers: tuple[str, ...]) -> Column:
     """The index of the last column with each name; -1, where there is no cell, if it is absent."""
@@ -53,7 +35,7 @@ def _places(headers: tuple[str, ...]) -> Column:
 def _with_places(rows: DataFrame, header: Column | str) -> DataFrame:
     """Add ``_places``: where a report with this header record keeps each field."""
     places = F.struct(*(_places(headers).alias(field) for field, headers in HEADERS.items()))
-    return rows.withColumn("_header", _cells(header)).withColumn("_places", places)
+    return rows.withColumn("_header", split_cells(header)).withColumn("_places", places)
 
 
 def _fields(records: DataFrame, kept: list[str]) -> DataFrame:
@@ -63,7 +45,7 @@ def _fields(records: DataFrame, kept: list[str]) -> DataFrame:
         indexes = range(len(HEADERS[field]))
         return first_filled(*(F.expr(f"get(_cells, _places.{field}[{i}])") for i in indexes))
 
-    cells = records.where("record_no > 0").withColumn("_cells", _cells("_record"))
+    cells = records.where("record_no > 0").withColumn("_cells", split_cells("_record"))
     fields = with_computed(cells, **{field: first_value(field) for field in HEADERS})
     return fields.select(*kept, F.col("record_no").cast("long"), *HEADERS)
 
@@ -77,61 +59,18 @@ def parse_install_csv(texts: DataFrame, column: str = "csv_text") -> DataFrame:
     rows.
     """
     kept = [name for name in texts.columns if name != column]
-    body = F.regexp_replace(column, r"\A\x{FEFF}", "")
-    split = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    records = _with_places(with_computed(texts, _records=split), F.get("_records", 0)).select(
+    split = with_computed(texts, _records=split_records(column))
+    records = _with_places(split, F.get("_records", 0)).select(
         *kept, "_places", F.posexplode("_records").alias("record_no", "_record")
     )
     return _fields(records, kept)
 
 
-def _parse_by_lines(text_lines: DataFrame) -> DataFrame:
-    """Parse files that are read in blocks of lines, although a record may span lines and blocks.
-
-    A line with an odd number of quotes at the edges of cells opens or closes a quoted line break,
-    so a running count of such lines tells which lines continue a record. If a stray quote at such
-    an edge joins several records, the job fails rather than lose them.
-    """
-    edges = F.regexp_replace("line", _MID_CELL_QUOTES, "")
-    record = F.regexp_replace(F.array_join("lines", "\n"), r"\r\z", "")
-    is_one_record = (F.size("lines") == 1) | record.rlike(rf"\A{_CELLS}\z")
-    broken = F.raise_error(F.concat(F.lit("Broken quoting in "), "file"))
-    lines = checkpointed(
-        text_lines.selectExpr(
-            "_metadata.file_path AS file",
-            "struct(_metadata.file_block_start AS block, monotonically_increasing_id()) AS place",
-            "value AS line",
-        )
-        .withColumn("turns", F.regexp_count(edges, F.lit('"')) % 2)
-        .withColumn("turn", F.expr("if(turns = 1, place, NULL)"))
-    )
-    along_file = {"keys": ["file"], "slices": [F.col("place.block")], "order": ["place"]}
-    stitched = checkpointed(
-        with_running(lines, **along_file, sums=["turns"], maxes=["turn"])
-        .groupBy("file", F.expr("if(turns_before % 2 = 1, turn_before, place) AS start"))
-        .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
-        .withColumn("_record", F.when(is_one_record, record).otherwise(broken))
-        .selectExpr("file", "start AS place", "_record", "1L AS records")
-        .where("_record != ''")
-    )
-    records = with_running(stitched, **along_file, sums=["records"]).selectExpr(
-        "file", "records_before AS record_no", "_record"
-    )
-    first_records = stitched.groupBy("file").agg(F.min_by("_record", "place").alias("first"))
-    headers = _with_places(first_records, "first").select("file", "_places")
-    return _fields(salted_join(records, headers, "file", ["record_no"]), ["file"])
-
-
-def read_csv_folder(
-    spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_csv_folder(spark: SparkSession, location: str) -> DataFrame:
     """``parse_install_csv`` for the UTF-8 reports in a file or folder, each named by ``file``.
 
-    Files up to ``max_whole_bytes`` are parsed in one piece and need no shuffle. Larger ones are
-    shared among tasks.
+    A large file is shared among tasks, and broken quoting affects only the file that has it.
     """
-    is_small = F.col("_metadata.file_size") <= max_whole_bytes
-    small = spark.read.text(location, wholetext=True).where(is_small)
-    large = spark.read.text(location, lineSep="\n").where(~is_small)
-    records = parse_install_csv(small.selectExpr("_metadata.file_path AS file", "value"), "value")
-    return records if large.isEmpty() else records.unionByName(_parse_by_lines(large))
+    records = checkpointed(read_records(spark, location).withColumnRenamed("record", "_record"))
+    headers = _with_places(records.where("record_no = 0"), "_record").select("file", "_places")
+    return _fields(salted_join(records, headers, "file", ["record_no"]), ["file"])
