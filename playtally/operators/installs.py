@@ -34,6 +34,11 @@ class InstallPeriod:
         """The last install date that counts."""
         return self.run_date - timedelta(days=self.lag_days)
 
+    @property
+    def label(self) -> str:
+        """The period as ``yyyy-MM-dd..yyyy-MM-dd``."""
+        return f"{self.start}..{self.end}"
+
     def holds_install(self) -> Column:
         """Whether ``install_date`` lies in the period."""
         return F.expr(f"install_date >= DATE'{self.start}' AND install_date <= DATE'{self.end}'")

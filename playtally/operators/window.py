@@ -35,6 +35,12 @@ class ExportWindow:
         """The window as ``yyyyMMdd..yyyyMMdd``."""
         return f"{shard_name(self.first_day)}..{shard_name(self.last_day)}" if self else None
 
+    def covers(self, other: Self) -> bool:
+        """Whether every day of ``other`` lies in this window."""
+        if not (self and other):
+            return not other
+        return self.first_day <= other.first_day and other.last_day <= self.last_day
+
     def bounds(self) -> dict[str, Column]:
         """``first_day`` and ``last_day`` as constant columns."""
         return {"first_day": day_literal(self.first_day), "last_day": day_literal(self.last_day)}

@@ -9,16 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.errors import PlaytallyError
 from playtally.functions.days import compact_day
 from playtally.operators import devices
 from playtally.operators.activity import merge_user_days, user_days
 from playtally.operators.engagement import daily_kpis
 from playtally.operators.window import ExportWindow
+from playtally.sources.deltas import DeltaTable
 from playtally.sources.store import TableStore
 
 DAILY = "daily"
 USER_DAYS = "user_days"
-DEVICES = "devices"
+DEVICES = DeltaTable("devices", devices.merge_device_states)
+PENDING = DeltaTable("pending", lambda events: events)
 
 
 def _days_by_shard(delivery: DataFrame) -> dict[str, list[str]]:
@@ -58,21 +61,28 @@ def update_daily_kpis(delivery: DataFrame, state: str) -> DataFrame:
 def update_device_rollup(delivery: DataFrame, window: ExportWindow, state: str) -> DataFrame:
     """Merge a delivery of whole shards into the stored device table, and return its rollup.
 
-    Shards may come in any order. One that is already merged is skipped, so deliver a shard only
-    once it is complete. ``window`` bounds the plausible clocks and should span the whole log;
-    a shard outside it is left for a later run.
+    Only the devices in the delivery are written. Shards may come in any order. One that is already
+    merged is skipped, so deliver a shard only once it is complete.
+
+    ``window`` bounds the plausible clocks. It may grow from run to run, but not shrink. A shard
+    outside it is left for a later delivery. An event whose clock lies outside it waits in
+    ``PENDING``, and is merged by the first run whose window holds it.
     """
     store = TableStore(delivery.sparkSession, state)
+    before = ExportWindow.from_label(store.notes.get("event_window"))
+    if not window.covers(before):
+        raise PlaytallyError(f"{state} holds events of {before.label}; the window must cover that.")
     merged = store.notes.get("shards", [])
     fresh = delivery.where(window.holds_shard() & ~F.col("shard").isin(merged))
     new_shards = [row.shard for row in fresh.select("shard").distinct().collect()]
-    if new_shards or DEVICES not in store:
-        states = devices.device_states(devices.flatten_events(fresh, window))
-        if DEVICES in store:
-            states = devices.merge_device_states(store.read(DEVICES).unionByName(states))
-        store.write({DEVICES: states})
+    if new_shards or window != before or DEVICES.name not in store:
+        events = fresh
+        if before and window != before:
+            events = fresh.unionByName(PENDING.read(store).where(~before.holds_clock()))
+        DEVICES.add(store, devices.device_states(devices.flatten_events(events, window)))
+        PENDING.add(store, fresh.where(~window.holds_clock()))
         store.commit(shards=sorted([*merged, *new_shards]), event_window=window.label)
-    return devices.device_rollup(store.read(DEVICES))
+    return devices.device_rollup(DEVICES.read(store))
 
 
 @dataclass(frozen=True)
@@ -86,4 +96,4 @@ class StoredDevices:
 def stored_devices(spark: SparkSession, state: str) -> StoredDevices:
     """What is stored under ``state`` now."""
     store = TableStore(spark, state)
-    return StoredDevices(store.read(DEVICES), ExportWindow.from_label(store.notes["event_window"]))
+    return StoredDevices(DEVICES.read(store), ExportWindow.from_label(store.notes["event_window"]))

@@ -2,33 +2,80 @@
 
 The table holds attribution IDs, so its location must not be a published one. Beside each install
 it keeps the ``precedence`` of the winning record, which is what makes a merge independent of the
-order of downloads, and the date and campaign that were ``loaded`` at first.
+order of downloads, and the claim that was ``loaded`` at first. A merge writes only the IDs in its
+downloads. Records dated outside the period of their run wait in ``PENDING``, and count for any
+later period that holds them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.installs import InstallPeriod, install_claims, winning_claims
+from playtally.errors import PlaytallyError
+from playtally.operators.installs import InstallPeriod, normalize_installs
+from playtally.session import run_together
+from playtally.sources.deltas import DeltaTable
 from playtally.sources.installs import pulled_records
-from playtally.sources.store import TableStore, replace_table
-
-INSTALLS = "installs"
+from playtally.sources.store import TableStore
 
 _COLUMNS = ("af_id", "install_date", "campaign")
 
 
+def _winners(rows: DataFrame, *keys: str) -> DataFrame:
+    claim = F.struct("precedence", "install_date", "campaign")
+    return (
+        rows.groupBy("af_id", *keys)
+        .agg(F.max(claim).alias("claim"), F.max("loaded").alias("loaded"))
+        .select("af_id", "claim.*", "loaded")
+    )
+
+
+INSTALLS = DeltaTable("installs", _winners)
+PENDING = DeltaTable("pending", lambda rows: _winners(rows, "install_date"))
+
+
+def _deltas(records: DataFrame, period: InstallPeriod) -> dict[DeltaTable, DataFrame]:
+    """What the records with an ID and a date add to each of the two tables."""
+    rows = (
+        normalize_installs(records, period)
+        .where("flaw IS NULL OR flaw = 'out_of_range'")
+        .selectExpr("af_id", "claim.*", "if(claim.precedence.pull_id IS NULL, claim, NULL) loaded")
+    )
+    inside = period.holds_install()
+    return {INSTALLS: _winners(rows.where(inside)), PENDING: PENDING.merge(rows.where(~inside))}
+
+
+def _open(spark: SparkSession, state: str, period: InstallPeriod) -> TableStore:
+    """The stored table, unless a record that ``period`` excludes may have displaced another."""
+    store = TableStore(spark, state)
+    if INSTALLS.name not in store:
+        raise PlaytallyError(f"There is no install table under {state}. Load the reports first.")
+    first, last = store.notes["install_period"].split("..")
+    if str(period.start) > first or str(period.end) < last:
+        raise PlaytallyError(
+            f"The installs under {state} were chosen among those of {first}..{last}. "
+            "Give a period that covers that one, or load the reports again."
+        )
+    return store
+
+
+def _current(store: TableStore, period: InstallPeriod) -> DataFrame:
+    due = store.read(PENDING.name).where(period.holds_install())
+    return _winners(store.read(INSTALLS.name).unionByName(due))
+
+
 def stored_installs(spark: SparkSession, state: str, period: InstallPeriod) -> DataFrame:
     """The installs of ``period`` in the table under ``state``."""
-    return TableStore(spark, state).read(INSTALLS).where(period.holds_install()).select(*_COLUMNS)
+    return _current(_open(spark, state, period), period).select(*_COLUMNS)
 
 
 def load_installs(records: DataFrame, period: InstallPeriod, state: str) -> DataFrame:
     """Replace the install table under ``state`` from the records of both reports, and return it."""
-    winners = winning_claims(install_claims(records, period))
-    table = winners.select("af_id", "claim.*").withColumn(
-        "loaded", F.struct("install_date", "campaign")
-    )
-    return replace_table(state, INSTALLS, table).select(*_COLUMNS)
+    store = TableStore(records.sparkSession, state)
+    store.write({table.name: rows for table, rows in _deltas(records, period).items()})
+    store.commit(install_period=period.label)
+    return store.read(INSTALLS.name).select(*_COLUMNS)
 
 
 def merge_pulls(pulls: DataFrame, period: InstallPeriod, state: str) -> DataFrame:
@@ -37,17 +84,13 @@ def merge_pulls(pulls: DataFrame, period: InstallPeriod, state: str) -> DataFram
     Returns the table, with each install's ``change`` since the full load: ``inserted``,
     ``updated`` or ``unchanged``.
     """
-    stored = TableStore(pulls.sparkSession, state).read(INSTALLS)
-    merged = (
-        stored.selectExpr("af_id", "struct(precedence, install_date, campaign) AS claim", "loaded")
-        .unionByName(install_claims(pulled_records(pulls), period), allowMissingColumns=True)
-        .groupBy("af_id")
-        .agg(F.max("claim").alias("claim"), F.max("loaded").alias("loaded"))
-        .select("af_id", "claim.*", "loaded")
-    )
-    return replace_table(state, INSTALLS, merged).selectExpr(
+    store = _open(pulls.sparkSession, state, period)
+    deltas = _deltas(pulled_records(pulls), period).items()
+    run_together(store.spark, [partial(table.add, store, rows) for table, rows in deltas])
+    store.commit(install_period=period.label)
+    return _current(store, period).selectExpr(
         *_COLUMNS,
         "CASE WHEN loaded IS NULL THEN 'inserted' "
-        "WHEN loaded = struct(install_date, campaign) THEN 'unchanged' "
+        "WHEN loaded.install_date = install_date AND loaded.campaign = campaign THEN 'unchanged' "
         "ELSE 'updated' END AS change",
     )

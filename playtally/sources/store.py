@@ -15,7 +15,8 @@ writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -31,6 +32,11 @@ _MANIFEST_NAME = re.compile(r"(\d{8})\.json")
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
+def _partition_value(folder: str) -> str:
+    """What follows the ``=`` in a folder's name; empty if its table has no partitions."""
+    return folder.partition("=")[2]
+
+
 class TableStore:
     """The latest committed tables under ``root``, plus whatever this object has written since.
 
@@ -66,24 +72,34 @@ class TableStore:
         """Where the manifest of ``version`` is kept."""
         return f"{self.root}/_manifests/{version:08d}.json"
 
-    def locations(self, name: str) -> list[str]:
+    def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that make up a table, for tools that read the files themselves."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
+        return [
+            f"{self.root}/{folder}"
+            for folder in self._tables[name]["folders"]
+            if partitions is None or _partition_value(folder) in partitions
+        ]
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with the schema that it was written with."""
+    def folder_counts(self, name: str) -> Counter[str]:
+        """How many folders each partition of a table has."""
+        return Counter(map(_partition_value, self._folders(name)))
+
+    def new_partitions(self, name: str) -> list[str]:
+        """The partitions of a table that were written to since the last commit."""
+        return [_partition_value(new) for new in self._folders(name) if new.startswith(self._draft)]
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table with the schema that it was written with. Other ``partitions`` are not listed."""
         if name not in self:
             raise PlaytallyError(f"There is no table {name!r} under {self.root}")
-        table = self._tables[name]
+        table, locations = self._tables[name], self.locations(name, partitions)
         schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
+        if not locations:
             return self.spark.read.schema(schema).parquet()
         reader = self.spark.read.format(table["format"]).schema(schema)
         if not table["partition_by"]:
-            return reader.load(self.locations(name))
-        rows = reader.load(
-            self.locations(name), basePath=self.root, ignoreInvalidPartitionPaths=True
-        )
+            return reader.load(locations)
+        rows = reader.load(locations, basePath=self.root, ignoreInvalidPartitionPaths=True)
         # Spark reads an empty partition value back as null.
         return rows.fillna("", subset=table["partition_by"]).select(schema.names)
 
@@ -104,6 +120,18 @@ class TableStore:
         self._register(name, rows, [*self._folders(name), f"{self._draft}/{name}"])
         return self.spark.read.schema(rows.schema).parquet(self.locations(name)[-1])
 
+    def append_partitions(
+        self, name: str, rows: DataFrame, column: str, replacing: Collection[str] = ()
+    ) -> None:
+        """Add rows to a table with folders by ``column``, whose values are plain text like dates.
+
+        The partitions in ``replacing`` lose their earlier rows, even if they get no new ones.
+        """
+        self._save({name: rows}, folders_by=[column])
+        kept = [old for old in self._folders(name) if _partition_value(old) not in replacing]
+        added = [f"{self._draft}/{name}/{child}" for child in self._draft_partitions(name, column)]
+        self._register(name, rows, kept + added, partition_by=column)
+
     def replace_partitions(self, tables: Mapping[str, DataFrame], column: str) -> None:
         """Write Parquet tables with one folder per value of a non-null text ``column``.
 
@@ -111,20 +139,17 @@ class TableStore:
         so a reloaded shard that no longer has rejected rows also loses its old rejected rows.
         """
         self._save(tables, folders_by=[column])
-        written = {
-            name: [
-                child
-                for child in files.list_names(self.spark, self._draft_location(name))
-                if child.startswith(f"{column}=")
-            ]
-            for name in tables
-        }
+        written = {name: self._draft_partitions(name, column) for name in tables}
         replaced = set().union(*written.values())
         for name, rows in tables.items():
             kept = [old for old in self._folders(name) if old.rpartition("/")[2] not in replaced]
             added = [f"{self._draft}/{name}/{child}" for child in written[name]]
             self._register(name, rows, kept + added, partition_by=column)
 
+    def keep_only(self, names: Collection[str]) -> None:
+        """Leave all other tables out of the next commit."""
+        self._tables = {name: table for name, table in self._tables.items() if name in names}
+
     def commit(self, **notes: object) -> None:
         """Make everything written through this object current, with ``notes`` and the time."""
         self.notes.update(notes, committed_at=datetime.now(UTC).isoformat())
@@ -155,6 +180,10 @@ class TableStore:
     def _draft_location(self, name: str) -> str:
         return f"{self.root}/{self._draft}/{name}"
 
+    def _draft_partitions(self, name: str, column: str) -> list[str]:
+        children = files.list_names(self.spark, self._draft_location(name))
+        return [child for child in children if child.startswith(f"{column}=")]
+
     def _folders(self, name: str) -> list[str]:
         return self._tables[name]["folders"] if name in self else []
 

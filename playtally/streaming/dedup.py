@@ -8,12 +8,16 @@ from playtally.functions import events as ev
 from playtally.functions.days import compact_day
 from playtally.operators.quality import event_identity
 from playtally.operators.shapes import add_up
+from playtally.sources.deltas import DeltaTable
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import held, keep_current
 
 KEPT = "kept"
 INFLATION = "inflation"
 
+# A digest is written only once, so there is nothing to merge but files.
+SEEN = DeltaTable("seen", lambda digests: digests, partition_by="day_key")
+
 _MEMORY = ("day_key", "identity")
 _KEYS = ("event_date", "event_name")
 _MEASURES = ("delivered", "kept", "delivered_revenue", "kept_revenue")
@@ -26,8 +30,9 @@ def _tally(events: DataFrame, stage: str) -> DataFrame:
 
 
 def _day_key() -> Column:
-    """The event's day as a number, with one value for all undated events."""
-    return F.coalesce(F.unix_date(compact_day("event_date")), F.lit(0)).alias("day_key")
+    """The event's day as logged, with one value for all undated events."""
+    is_dated = compact_day("event_date").isNotNull()
+    return F.when(is_dated, F.col("event_date")).otherwise("undated").alias("day_key")
 
 
 def _first_copies(batch: DataFrame) -> DataFrame:
@@ -37,9 +42,9 @@ def _first_copies(batch: DataFrame) -> DataFrame:
     return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
-def _unseen(fresh: DataFrame, kept: DataFrame) -> DataFrame:
+def _unseen(fresh: DataFrame, digests: DataFrame) -> DataFrame:
     # Catalyst would move an anti join ahead of the window, and shuffle every copy for it.
-    seen = kept.select(*_MEMORY, F.lit(True).alias("seen"))
+    seen = digests.select(*_MEMORY, F.lit(True).alias("seen"))
     return fresh.join(seen, list(_MEMORY), "left").where("seen IS NULL").select(fresh.columns)
 
 
@@ -48,10 +53,10 @@ def stream_event_dedup(events: DataFrame, output: str, every: str | None = None)
 
     The table ``INFLATION`` sets delivered against kept rows and revenue, per date and event name.
 
-    Kept rows carry a ``day_key`` and an ``identity`` digest, and those two Parquet columns are the
-    memory of what was seen. Copies share their day, so a batch looks only at the days that it
-    holds. ``dropDuplicates`` on the stream would instead keep a key for every event ever in the
-    state store, and would send all copies of a row to one task.
+    The memory of what was kept is ``SEEN``, a table of digests stored by day. Copies share their
+    day, so a batch opens only the days that it holds. ``dropDuplicates`` on the stream would
+    instead keep a key for every event ever in the state store, and would send all copies of a row
+    to one task.
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
@@ -59,10 +64,11 @@ def stream_event_dedup(events: DataFrame, output: str, every: str | None = None)
         with held(_tally(batch, "delivered")) as delivered:
             tallies = [delivered]
             if KEPT in store:
-                days = [row.day_key for row in delivered.select(_day_key()).distinct().collect()]
-                fresh = _unseen(fresh, store.read(KEPT).where(F.col("day_key").isin(days)))
+                days = {row.day_key for row in delivered.select(_day_key()).distinct().collect()}
+                fresh = _unseen(fresh, SEEN.read(store, days))
                 tallies.append(store.read(INFLATION))
             written = store.append(KEPT, fresh)
+            SEEN.add(store, written.select(*_MEMORY))
             store.write({INFLATION: add_up([*tallies, _tally(written, "kept")], _KEYS, _MEASURES)})
 
     return keep_current(events, "append", update, output, every)

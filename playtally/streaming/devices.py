@@ -1,10 +1,14 @@
 """Live status of every device: whether it has gone silent, and which install it belongs to.
 
+What has to be remembered can be merged in any order, so stored tables are all the state there is.
+A batch adds its own summary to them, and writes new results only for the devices that it concerns.
+
 Like their batch counterparts, both jobs ignore events outside the window and installs outside the
-period. A file is read only once, so let both reach as far ahead as the stream is going to run.
+period. A file is read only once, so they refuse to resume with other bounds: let both reach as far
+ahead as the stream is going to run.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +16,49 @@ from playtally.functions import events as ev
 from playtally.functions.days import HOUR, time_slice
 from playtally.functions.text import stripped
 from playtally.operators import devices
-from playtally.operators.installs import InstallPeriod, install_claims, install_table
+from playtally.operators.installs import InstallPeriod, install_claims, winning_claims
+from playtally.operators.shapes import stacked
 from playtally.operators.skew import salted_join
 from playtally.operators.window import ExportWindow
+from playtally.sources.deltas import DeltaTable, as_revision, latest_revision
 from playtally.sources.installs import pulled_records
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import held, keep_current
 
-STATUS = "status"
-ATTRIBUTION = "attribution"
+
+def _merge_periods(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("user_id", "period").agg(
+        F.min("first_beat").alias("first_beat"),
+        F.max("last_beat").alias("last_beat"),
+        F.max("last_event").alias("last_event"),
+    )
+
+
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("user_id").agg(F.max("latest_id").alias("latest_id"))
+
+
+STATUS = DeltaTable("status", latest_revision("user_id"))
+ATTRIBUTION = DeltaTable("attribution", latest_revision("user_id"))
+
+_PERIODS = DeltaTable("periods", _merge_periods)
+_SIGHTINGS = DeltaTable("sightings", _merge_sightings)
+_CLAIMS = DeltaTable("claims", winning_claims)
+
+
+def _device_status(periods: DataFrame, latest: Column, hours: int) -> DataFrame:
+    earlier = Window.partitionBy("user_id").orderBy("period")
+    previous_beat = F.max("last_beat").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    last_activity = F.coalesce(F.max("last_beat"), F.max("last_event"))
+    return (
+        periods.withColumn("gap", F.col("first_beat") - previous_beat)
+        .groupBy("user_id")
+        .agg(
+            last_activity.alias("last_activity_ts"),
+            devices.is_inactive(last_activity, latest, hours).alias("inactive"),
+            F.count_if(F.col("gap") > hours * HOUR).alias("comebacks"),
+        )
+    )
 
 
 def stream_device_inactivity(
@@ -34,39 +72,52 @@ def stream_device_inactivity(
 
     A comeback is a gap of more than ``hours`` between two heartbeats. No such gap fits inside a
     period of that length, so the first and last heartbeat per device and period are all the state
-    that is needed, and a late heartbeat still closes its gap. Every batch judges all devices
-    against the latest event time, so silent ones turn inactive too.
+    that is needed, and a late heartbeat still closes its gap. Besides its own devices, a batch
+    revisits the silent ones whose deadline its latest event has passed.
     """
-    heartbeat = devices.heartbeat_time()
-    periods = (
-        devices.flatten_events(events, window)
-        .groupBy("user_id", time_slice("event_timestamp", hours * HOUR).alias("period"))
-        .agg(
-            F.min(heartbeat).alias("first_beat"),
-            F.max(heartbeat).alias("last_beat"),
-            F.max("event_timestamp").alias("last_event"),
-        )
+    moments = devices.flatten_events(events, window).select(
+        "user_id",
+        time_slice("event_timestamp", hours * HOUR).alias("period"),
+        devices.heartbeat_time().alias("first_beat"),
+        devices.heartbeat_time().alias("last_beat"),
+        F.col("event_timestamp").alias("last_event"),
     )
 
-    def update(state: DataFrame, store: TableStore) -> None:
-        earlier = Window.partitionBy("user_id").orderBy("period")
-        previous_beat = F.max("last_beat").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        last_activity = F.coalesce(F.max("last_beat"), F.max("last_event"))
-        with held(state):
-            latest = F.lit(state.agg(F.max("last_event")).first()[0])
-            status = (
-                state.where("user_id IS NOT NULL")
-                .withColumn("gap", F.col("first_beat") - previous_beat)
-                .groupBy("user_id")
-                .agg(
-                    last_activity.alias("last_activity_ts"),
-                    devices.is_inactive(last_activity, latest, hours).alias("inactive"),
-                    F.count_if(F.col("gap") > hours * HOUR).alias("comebacks"),
-                )
-            )
-            store.write({STATUS: status})
-
-    return keep_current(periods, "complete", update, output, every, inactivity_hours=hours)
+    def silent_at(time: int | None) -> Column:
+        return devices.is_inactive(F.col("last_activity_ts"), F.lit(time), hours)
+
+    def update(batch: DataFrame, store: TableStore) -> None:
+        with held(_merge_periods(batch)) as periods:
+            before = store.notes.get("latest_event")
+            latest = periods.agg(F.greatest(F.max("last_event"), F.lit(before))).first()[0]
+            _PERIODS.add(store, periods)
+            concerned = periods.select("user_id")
+            if before not in (None, latest):
+                due = store.read(STATUS.name).where(silent_at(latest) & ~silent_at(before))
+                concerned = concerned.union(due.select("user_id"))
+            with held(concerned.distinct()) as revisited:
+                status = _device_status(_PERIODS.lookup(store, revisited), F.lit(latest), hours)
+                STATUS.add(store, as_revision(status, store))
+            store.notes["latest_event"] = latest
+
+    settings = {"inactivity_hours": hours, "event_window": window.label}
+    return keep_current(moments, "append", update, output, every, **settings)
+
+
+def _revise_attribution(store: TableStore, sighted: DataFrame, claimed: DataFrame) -> None:
+    """Match the ``sighted`` devices anew, and all devices of the ``claimed`` installs."""
+    af_id = stripped("latest_id.value").alias("af_id")
+    holders = store.read(_SIGHTINGS.name).select("user_id", af_id)
+    restated = holders.join(claimed.select("af_id"), "af_id", "left_semi").select("user_id")
+    with (
+        held(restated.union(sighted.select("user_id")).distinct()) as concerned,
+        held(_SIGHTINGS.lookup(store, concerned).select("user_id", af_id)) as known,
+    ):
+        installs = _CLAIMS.lookup(store, known.select("af_id").distinct())
+        matched = salted_join(known, installs, "af_id", ["user_id"], "left").select(
+            "user_id", "af_id", "claim.install_date", "claim.campaign"
+        )
+        ATTRIBUTION.add(store, as_revision(matched, store))
 
 
 def stream_late_attribution(
@@ -80,33 +131,33 @@ def stream_late_attribution(
 ) -> StreamingQuery:
     """Keep the table ``ATTRIBUTION`` current: each device's latest ID, install date and campaign.
 
-    ``events`` and ``pulls`` are streams, and ``stored_records`` the install reports to start from.
-    A stream-stream join could not take back a match when an install is restated or a device
-    changes its ID. So one query keeps the latest ID per device and the winning record per install
-    as its state, and matches the two after each batch of either stream.
+    ``events`` and ``pulls`` are streams, and ``stored_records`` the install reports to start from,
+    which only the first batch reads. A stream-stream join could not take back a match when an
+    install is restated or a device changes its ID. So the job keeps the latest ID per device and
+    the winning record per install, and matches the two after each batch of either stream.
     """
     sightings = (
         devices.flatten_events(events, window)
         .where("user_id IS NOT NULL")
         .select("user_id", ev.timed("af_id").alias("latest_id"))
     )
-    # With two plain keys, Spark 4.1 fails to cache a batch in which one stream brings nothing.
-    latest = (
-        sightings.unionByName(install_claims(pulled_records(pulls), period), True)
-        .groupBy(F.struct("user_id", "af_id").alias("device_or_install"))
-        .agg(F.max("latest_id").alias("latest_id"), F.max("claim").alias("claim"))
-        .select("device_or_install.*", "latest_id", "claim")
-    )
-    stored_claims = install_claims(stored_records, period)
-
-    def update(state: DataFrame, store: TableStore) -> None:
-        with held(state):
-            pulled_claims = state.where("user_id IS NULL").select("af_id", "claim")
-            installs = install_table(pulled_claims.unionByName(stored_claims))
-            known = state.where("user_id IS NOT NULL").select(
-                "user_id", stripped("latest_id.value").alias("af_id")
-            )
-            matched = salted_join(known, installs, "af_id", ["user_id"], "left")
-            store.write({ATTRIBUTION: matched.select("user_id", *installs.columns)})
-
-    return keep_current(latest, "complete", update, output, every)
+    both = stacked([sightings, install_claims(pulled_records(pulls), period)])
+
+    def update(batch: DataFrame, store: TableStore) -> None:
+        # With two plain keys, Spark 4.1 fails to cache a batch in which one stream brings nothing.
+        latest = (
+            batch.groupBy(F.struct("user_id", "af_id").alias("device_or_install"))
+            .agg(F.max("latest_id").alias("latest_id"), F.max("claim").alias("claim"))
+            .select("device_or_install.*", "latest_id", "claim")
+        )
+        with held(latest):
+            sighted = latest.where("user_id IS NOT NULL").select("user_id", "latest_id")
+            claims = claimed = latest.where("user_id IS NULL").select("af_id", "claim")
+            if _CLAIMS.name not in store:
+                claims = winning_claims(claimed.unionByName(install_claims(stored_records, period)))
+            _SIGHTINGS.add(store, sighted)
+            _CLAIMS.add(store, claims)
+            _revise_attribution(store, sighted, claimed)
+
+    settings = {"event_window": window.label, "install_period": period.label}
+    return keep_current(both, "append", update, output, every, **settings)

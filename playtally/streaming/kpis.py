@@ -1,11 +1,13 @@
 """Live daily KPIs and cohort retention.
 
-Spark cannot count distinct users exactly in a stream, so the state is the user-day summary. A
-batch shuffles and logs only the user-days that it touches, and the batch operators then add up the
-state where it lies. There is no watermark, because rows arrive weeks late and still revise their
-own day.
+Spark cannot count distinct users exactly in a stream, so its state is a summary per user. A batch
+emits only the summaries that it changes. They are added to a table stored by day, and the batch
+operators work out just those days again. There is no watermark, because rows arrive weeks late and
+still revise their own day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,20 +17,35 @@ from playtally.functions.days import compact_day
 from playtally.operators.activity import user_days
 from playtally.operators.engagement import daily_kpis
 from playtally.operators.retention import cohort_retention
+from playtally.sources.deltas import DeltaTable, as_revision, latest_revision
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import keep_current
 
 DAILY = "daily"
 RETENTION = "retention"
+USERS = DeltaTable("users", latest_revision("day", "user_id"), partition_by="day")
+
+
+def _revise_days(
+    store: TableStore, changed: DataFrame, day: str, table: str, figures: Callable
+) -> None:
+    """Record the ``changed`` summaries, and replace the rows of their ``day`` in ``table``."""
+    dated = changed.where(F.isnotnull(day)).withColumn("day", F.col(day).cast("string"))
+    USERS.add(store, as_revision(dated, store))
+    touched = store.new_partitions(USERS.name)
+    rows = figures(USERS.read(store, touched))
+    if table in store:
+        rows = store.read(table).where(~F.col(day).isin(touched)).unionByName(rows)
+    store.write({table: rows.hint("rebalance")})
 
 
 def stream_daily_kpis(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``DAILY`` equal to the daily KPIs of all events so far."""
 
     def update(activity: DataFrame, store: TableStore) -> None:
-        store.write({DAILY: daily_kpis(activity)})
+        _revise_days(store, activity, "d", DAILY, daily_kpis)
 
-    return keep_current(user_days(events), "complete", update, output, every)
+    return keep_current(user_days(events), "update", update, output, every)
 
 
 def stream_cohort_retention(
@@ -36,22 +53,28 @@ def stream_cohort_retention(
 ) -> StreamingQuery:
     """Keep the table ``RETENTION`` equal to the cohort retention of all events so far.
 
-    A user's state is their earliest first open and their set of active days. Offsets are derived
-    from it anew, so a late first open moves the user and all their days to the earlier cohort.
+    A user's state is their days with a first open and their active days. They are filed under each
+    of the former, but with activity only under the earliest. So a late first open moves the user
+    to the earlier cohort and empties their place in the later one.
     """
     users = (
         events.where("user_pseudo_id IS NOT NULL")
         .withColumn("d", compact_day("event_date"))
-        .groupBy("user_pseudo_id")
+        .groupBy(F.col("user_pseudo_id").alias("user_id"))
         .agg(
-            F.min(F.when(ev.named(ev.FIRST_OPEN), F.col("d"))).alias("cohort"),
+            F.collect_set(F.when(ev.named(ev.FIRST_OPEN), F.col("d"))).alias("opens"),
             F.collect_set("d").alias("days"),
         )
     )
 
-    def update(state: DataFrame, store: TableStore) -> None:
-        days = state.where("cohort IS NOT NULL").select("cohort", F.explode("days").alias("ad"))
-        offsets = days.withColumn("dd", F.datediff("ad", "cohort"))
-        store.write({RETENTION: cohort_retention(offsets)})
+    def figures(members: DataFrame) -> DataFrame:
+        days = members.select("cohort", F.explode("days").alias("ad"))
+        return cohort_retention(days.withColumn("dd", F.datediff("ad", "cohort")))
+
+    def update(changed: DataFrame, store: TableStore) -> None:
+        members = changed.withColumn("cohort", F.explode("opens")).selectExpr(
+            "user_id", "cohort", "if(cohort = array_min(opens), days, NULL) AS days"
+        )
+        _revise_days(store, members, "cohort", RETENTION, figures)
 
-    return keep_current(users, "complete", update, output, every)
+    return keep_current(users, "update", update, output, every)

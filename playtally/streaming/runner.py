@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.errors import PlaytallyError
-from playtally.session import SHUFFLE_PARTITIONS, fixed_partitions, temporary_setting
+from playtally.session import SHUFFLE_PARTITIONS, fixed_partitions, in_session, isolated_session
 from playtally.sources import files, schemas
 from playtally.sources.store import TableStore
 
+# By default a file source ignores files a week older than its newest. This reaches far past 1970.
+_ANY_AGE = "36500000d"
+
 
 def _arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None
@@ -21,8 +24,7 @@ def _arriving(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default the source forgets and ignores files that are a week older than the newest one.
-    return reader.option("maxFileAge", "3650d").parquet(folder).select(schema.names)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(folder).select(schema.names)
 
 
 def arriving_events(
@@ -49,7 +51,7 @@ def keep_current(
     update: Callable[[DataFrame, TableStore], None],
     output: str,
     every: str | None = None,
-    **settings: int | str,
+    **settings: int | str | None,
 ) -> StreamingQuery:
     """Start a query that lets ``update`` write each batch to the tables under ``output``.
 
@@ -73,9 +75,11 @@ def keep_current(
             # The stateful operators above the sink still have to see the batch.
             batch.write.format("noop").mode("append").save()
 
+    # State keeps the number of partitions that it starts with.
+    if (partitions := str(fixed_partitions(spark))) != spark.conf.get(SHUFFLE_PARTITIONS):
+        stream = in_session(stream, isolated_session(spark, {SHUFFLE_PARTITIONS: partitions}))
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    with temporary_setting(spark, SHUFFLE_PARTITIONS, str(fixed_partitions(spark))):
-        return _triggered(writer, every).start(checkpointLocation=checkpoint)
+    return _triggered(writer, every).start(checkpointLocation=checkpoint)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -91,9 +95,10 @@ def await_all(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch cached while several plans read it, so that it is computed only once."""
+    """Compute a batch once for several plans, which then also know whether it is small."""
     batch.persist()
     try:
+        batch.count()
         yield batch
     finally:
         batch.unpersist()
