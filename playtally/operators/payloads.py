@@ -12,7 +12,7 @@ from playtally.operators.devices import INACTIVITY_HOURS
 from playtally.operators.players import ID_FIELDS
 from playtally.operators.skew import spread_out
 from playtally.scratch import checkpointed
-from playtally.session import temporary_setting
+from playtally.session import in_session, isolated_session
 
 # Player fields of an earlier report format, which defined churn by app removal.
 LEGACY_FIELDS = ("churned", "online_time")
@@ -25,9 +25,15 @@ def _number(value: Column) -> Column:
     return F.to_json(value).try_cast("double")
 
 
-def _has_id_key(document: Column | str) -> Column:
-    """Whether any key at any depth is an identifier. Re-serialising undoes spacing and escapes."""
-    return F.to_json(document).rlike(f'[{{,]"(?:{"|".join(ID_FIELDS)})":')
+def _has_id_key(json_text: str) -> Column:
+    """Whether any key of valid JSON is an identifier, however its characters are escaped.
+
+    The text is searched, since a parser drops the values that a repeated key overrides.
+    """
+    spellings = (
+        "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in ID_FIELDS
+    )
+    return F.col(json_text).rlike(rf'[{{,]\s*+"(?:{"|".join(spellings)})"\s*+:')
 
 
 def _hours_ok(meta: Column, hours: int) -> Column:
@@ -98,35 +104,35 @@ def validate_payloads(payloads: DataFrame, hours: int = INACTIVITY_HOURS) -> Dat
     """
     spark = payloads.sparkSession
     # JSON readers let the last of a repeated key win. Spark has a session setting for that but no
-    # option, so the result is computed while the setting is on.
-    with temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
-        meta = F.try_variant_get("document", "$.meta", _OBJECT)
-        documents = (
-            spread_out(payloads, "payload_id")
-            .transform(with_computed, document=_parse_whole("body"))
-            .select(
-                "payload_id",
-                meta.isNotNull().alias("has_meta"),
-                _has_id_key("document").alias("leaks_id"),
-                _hours_ok(meta, hours).alias("hours_ok"),
-                F.try_variant_get("document", "$.players", f"array<{_OBJECT}>").alias("roster"),
-            )
-            .withColumn("listed", F.array_size("roster"))
+    # option, so the result is computed in a session of its own.
+    lenient = isolated_session(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    meta = F.try_variant_get("document", "$.meta", _OBJECT)
+    documents = (
+        spread_out(in_session(payloads, lenient), "payload_id")
+        .transform(with_computed, document=_parse_whole("body"))
+        .select(
+            "payload_id",
+            meta.isNotNull().alias("has_meta"),
+            _has_id_key("body").alias("leaks_id"),
+            _hours_ok(meta, hours).alias("hours_ok"),
+            F.try_variant_get("document", "$.players", f"array<{_OBJECT}>").alias("roster"),
         )
-        header = [name for name in documents.columns if name != "roster"]
-        measured = (
-            documents.select(*header, F.explode_outer("roster").alias("player"))
-            .withColumns(_player_facts())
-            .groupBy(*header)
-            .agg(*_player_counts())
-            .withColumn("readable", F.expr("has_meta AND listed <=> players"))
-            .selectExpr(
-                "payload_id",
-                "readable",
-                *(f"if(readable, {name}, NULL) AS {name}" for name in MEASURES),
-            )
+        .withColumn("listed", F.array_size("roster"))
+    )
+    header = [name for name in documents.columns if name != "roster"]
+    measured = (
+        documents.select(*header, F.explode_outer("roster").alias("player"))
+        .withColumns(_player_facts())
+        .groupBy(*header)
+        .agg(*_player_counts())
+        .withColumn("readable", F.expr("has_meta AND listed <=> players"))
+        .selectExpr(
+            "payload_id",
+            "readable",
+            *(f"if(readable, {name}, NULL) AS {name}" for name in MEASURES),
         )
-        return checkpointed(measured.withColumn("passed", _passed()))
+    )
+    return in_session(checkpointed(measured.withColumn("passed", _passed())), spark)
 
 
 def validate_report(
@@ -146,7 +152,7 @@ def validate_report(
         .withColumn("player", F.when(~F.col("is_meta"), fields))
         .withColumns(_player_facts())
         .agg(
-            (F.count_if(_has_id_key("document")) > 0).alias("leaks_id"),
+            (F.count_if(_has_id_key("value")) > 0).alias("leaks_id"),
             (F.count_if(F.col("is_meta") & _hours_ok(fields, hours)) > 0).alias("hours_ok"),
             *_player_counts(),
         )
