@@ -2,38 +2,41 @@
 
 This is a Poisson bootstrap (Chamandy et al., "Estimating uncertainty for massive data streams",
 2012): instead of drawing n installs, each resample gives every install a Poisson(1) weight, which
-needs no coordination between tasks. It is also balanced: over all resamples, an install meets every
-quantile of that distribution exactly once, so chance cannot over- or underweight one big payer.
-The order in which it meets them comes from a hash, so results are repeatable.
+needs no coordination between tasks. A block of n installs with equal revenue gets the sum of their
+weights, which is Poisson(n). It is also balanced: over all resamples, a block meets every quantile
+of its distribution exactly once, so chance cannot over- or underweight one big payer. The order in
+which it meets them comes from a hash, so results are repeatable.
 """
 
-from itertools import accumulate
-from math import exp, factorial, pi
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import hash_uniform
 from playtally.scratch import checkpointed
 from playtally.session import fixed_partitions
 
 # A prime, so that any stride leads through all quantiles.
 RESAMPLES = 2003
 
-# From this many installs with equal revenue on, their summed weight is drawn as one normal value.
-_POOLED_FROM = 50
 
-_POISSON_CDF = tuple(accumulate(exp(-1) / factorial(k) for k in range(8)))
+def poisson_quantiles(mean: Column | str) -> Column:
+    """``RESAMPLES`` evenly spaced quantiles of the Poisson distribution with a whole ``mean``."""
+    levels = (np.arange(RESAMPLES) + 0.5) / RESAMPLES
+
+    def quantiles(mean: int) -> np.ndarray:
+        # Further from the mean, the probabilities are below the precision of a double.
+        reach = int(10 * np.sqrt(mean)) + 20
+        values = np.arange(max(mean - reach, 0), mean + reach)
+        logs = np.concatenate([[0], np.cumsum(np.log(mean / values[1:]))])
+        cumulative = np.cumsum(np.exp(logs - logs.max()))
+        return values[np.searchsorted(cumulative, levels * cumulative[-1])]
 
+    def of_each(means: pd.Series) -> pd.Series:
+        known = {mean: quantiles(mean) for mean in means.unique()}
+        return pd.Series([known[mean] for mean in means])
 
-def _weight() -> Column:
-    """The weight of a block of ``installs`` in one ``resample``."""
-    bounds = (round(share * RESAMPLES) for share in _POISSON_CDF)
-    steps = " ".join(f"WHEN quantile < {bound} THEN {k}" for k, bound in enumerate(bounds))
-    radius, angle = (hash_uniform(F.lit(draw), "seed", "resample") for draw in (1, 2))
-    normal = F.sqrt(-2 * F.log(radius)) * F.cos(2 * pi * angle)
-    pooled = F.greatest(F.rint(F.col("installs") + F.sqrt("installs") * normal), F.lit(0))
-    return F.when(F.col("installs") > 1, pooled).otherwise(F.expr(f"CASE {steps} END"))
+    return F.pandas_udf(of_each, "array<long>")(mean)
 
 
 def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
@@ -54,17 +57,15 @@ def campaign_arpu_bootstrap(matched: DataFrame) -> DataFrame:
     # Rounding merges amounts that differ only by the order in which purchases were added.
     blocks = (
         amounts.groupBy("campaign", F.round("iap_revenue", 9).alias("amount"))
-        .agg(F.count("*").alias("equal"))
-        .withColumn("installs", F.expr(f"if(equal >= {_POOLED_FROM}, equal, 1)"))
-        .withColumn("member", F.expr("explode(sequence(1L, equal DIV installs))"))
-        .withColumn("seed", F.xxhash64("campaign", "amount", "member"))
+        .agg(F.count("*").alias("installs"))
+        .withColumn("seed", F.xxhash64("campaign", "amount"))
         .withColumn("stride", F.expr(f"1 + pmod(xxhash64(seed), {RESAMPLES - 1})"))
         .repartition(fixed_partitions(matched.sparkSession), "seed")
     )
     means = (
-        blocks.withColumn("resample", F.expr(f"explode(sequence(1, {RESAMPLES}))"))
-        .withColumn("quantile", F.expr(f"pmod(seed DIV 2 + stride * resample, {RESAMPLES})"))
-        .withColumn("weight", _weight())
+        blocks.withColumn("weights", poisson_quantiles("installs"))
+        .select("*", F.posexplode_outer("weights").alias("quantile", "weight"))
+        .withColumn("resample", F.expr(f"pmod(seed DIV 2 + stride * quantile, {RESAMPLES})"))
         .groupBy("campaign", "resample")
         .agg(F.expr("try_divide(sum(weight * amount), sum(weight)) AS mean"))
     )

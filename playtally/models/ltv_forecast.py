@@ -5,6 +5,7 @@ exponent, since the daily revenue of a single one is mostly noise, and each has
 """
 
 from dataclasses import dataclass
+from math import inf, isfinite
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from playtally.operators.shapes import add_up
 from playtally.operators.window import ExportWindow
 from playtally.scratch import checkpointed
 
+# Any revenue exceeds this many times its expectation at most 2.5% of the time.
+_MARKOV_FACTOR = 40
+
 
 @dataclass(frozen=True)
 class _Decay:
@@ -22,6 +26,7 @@ class _Decay:
 
     exponent: float = -1.0
     error: float = 0.5
+    basis: str = "guessed"
 
     def exposure(self, first_age: str, last_age: str, shift: float = 0.0) -> Column:
         """The sum of the curve over a range of ages, ``shift`` standard errors from the fit."""
@@ -52,10 +57,10 @@ def _fit_decay(earnings: DataFrame) -> _Decay:
     )
     daily = add_up([revenue, eligible], ["dd"], ["revenue", "eligible"])
     fit = fit_power_curve(daily, "try_divide(revenue, eligible)", "eligible").first()
-    if fit.b is None or not abs(fit.b) < 10:
+    if fit.b is None or not isfinite(fit.b + fit.b_error):
         return _Decay()
     # Extrapolating growth over months would be reckless; the best case is that revenue holds.
-    return _Decay(min(fit.b, 0.0), min(fit.b_error, _Decay.error))
+    return _Decay(min(fit.b, 0.0), fit.b_error, "fitted" if fit.b <= 0 else "held flat")
 
 
 def _campaign_totals(earnings: DataFrame, decay: _Decay, horizon: int) -> DataFrame:
@@ -101,7 +106,8 @@ def _revenue_to_come(average_install: Row, prior_installs: int) -> dict[str, Col
     )
     of_level, of_luck = F.try_divide(lump, later), F.try_divide(lump, to_come)
     of_exponent = F.pow(F.log(F.try_divide(if_slower, to_come)), 2)
-    return {"to_come": to_come, "error": F.sqrt(F.zeroifnull(of_level + of_luck + of_exponent))}
+    variance = F.nanvl(F.zeroifnull(of_level + of_luck + of_exponent), F.lit(inf))
+    return {"to_come": to_come, "error": F.sqrt(variance)}
 
 
 def long_range_ltv_forecast(
@@ -114,6 +120,10 @@ def long_range_ltv_forecast(
     added. ``ltv_lo`` to ``ltv_hi`` is an approximate 95% range for what these installs will really
     have earned, symmetric in the square root of revenue. It cannot foresee a game whose revenue
     stops following such a curve.
+
+    ``decay_basis`` says whether the exponent was ``fitted``, ``held flat`` because revenue was still
+    growing, or ``guessed`` for want of three days with revenue. ``hi_bounded`` marks a range so
+    wide that Markov's inequality gives its upper end.
     """
     earnings = checkpointed(_earnings(install_days, window, horizon))
     decay = _fit_decay(earnings)
@@ -121,9 +131,10 @@ def long_range_ltv_forecast(
     averaged = ("later", "squares", "past", "past_if_slower")
     average = campaigns.selectExpr(*(f"sum({name}) / sum(installs) AS {name}" for name in averaged))
 
-    def ltv(z: float) -> str:
-        # By Markov's inequality, 40 times the expectation is exceeded at most 2.5% of the time.
-        factor = f"least(40, pow(greatest(0, 1 + {z / 2}D * error), 2))"
+    def scale(z: float) -> str:
+        return f"pow(greatest(0, 1 + {z / 2}D * error), 2)"
+
+    def ltv(factor: str) -> str:
         return f"(earned + to_come * {factor}) / installs"
 
     return campaigns.withColumns(_revenue_to_come(average.first(), prior_installs)).selectExpr(
@@ -133,7 +144,9 @@ def long_range_ltv_forecast(
         "earned / installs AS observed_ltv",
         f"{horizon} AS horizon_days",
         f"{decay.exponent!r}D AS decay_exponent",
-        f"{ltv(0)} AS ltv_forecast",
-        f"{ltv(-Z_95)} AS ltv_lo",
-        f"{ltv(Z_95)} AS ltv_hi",
+        f"'{decay.basis}' AS decay_basis",
+        f"{scale(Z_95)} > {_MARKOV_FACTOR} AS hi_bounded",
+        f"{ltv('1')} AS ltv_forecast",
+        f"{ltv(scale(-Z_95))} AS ltv_lo",
+        ltv(f"least({scale(Z_95)}, {_MARKOV_FACTOR})") + " AS ltv_hi",
     )

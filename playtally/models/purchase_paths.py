@@ -2,10 +2,14 @@
 
 The states are event names. A walk follows the observed frequencies of moves and ends at a
 purchase, or at the exit that follows a device's last event.
+
+The chain is solved exactly by eliminating states. A pass takes out blocks of states that have no
+moves between them, works out where walks leave each block, and redirects the moves that led into
+it. The number of passes depends on the names, never on the length of walks.
 """
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,62 +18,92 @@ from playtally.operators.sequences import event_arrivals
 from playtally.operators.shapes import add_up
 from playtally.scratch import checkpointed
 
-MAX_DIRECT_STATES = 500
+BLOCK_STATES = 500
 
 
-def _solve_directly(names: list[str], edges: DataFrame) -> DataFrame:
-    """Solve the chain as a linear system, whose size is the square of the number of names."""
-    index = {name: position for position, name in enumerate([*names, PURCHASE])}
-    shares = np.zeros((len(index), len(index)))
-    for source, target, share in edges.collect():
-        shares[index[source], index[target]] = share
-    goal = np.eye(len(index))[-1]
-    chances = np.linalg.solve(np.eye(len(index)) - shares, goal)
-    can_reach = goal > 0
-    for _ in names:
-        can_reach |= shares @ can_reach > 0
-    chances = np.where(can_reach, chances.clip(0, 1), 0.0)
-    table = pa.table({"event_name": pa.array(index, pa.string()), "p_purchase": chances})
-    return edges.sparkSession.createDataFrame(table)
+def _to_eliminate(edges: DataFrame, blocks: int) -> DataFrame:
+    """States and their ``block``, such that no move joins two of different blocks.
 
+    Of two rivals the one with fewer neighbours goes first, since that adds fewer new moves.
+    """
+    ends = edges.select(F.explode(F.array("source", "target")).alias("state"))
+    states = (
+        ends.where(F.col("state") != PURCHASE)
+        .groupBy("state")
+        .agg(F.floor(F.log2(F.count("*"))).alias("busy"))
+        .withColumn("block", F.pmod(F.xxhash64("state"), F.lit(blocks)))
+        .selectExpr("state", "block", "struct(busy, block) AS turn")
+    )
+    waiting = (
+        edges.join(states.selectExpr("state AS source", "turn AS first"), "source")
+        .join(states.selectExpr("state AS target", "turn AS second"), "target")
+        .where("first.block != second.block")
+        .selectExpr("if(first > second, source, target) AS state")
+    )
+    return states.join(waiting, "state", "left_anti").select("state", "block")
 
-def _solve_by_iteration(states: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    """Lengthen all walks by one move per pass, until their outcome is known well enough.
 
-    Of the walks that end in some pass, a share ends by buying. Every later such share is an average
-    of the present ones, so their range bounds the fate of the walks that are still ``running``.
-    That range closes long before the walks have ended.
-    """
-    buying = edges.where(F.col("target") == PURCHASE).selectExpr("source", "share AS p_purchase")
-    inner = edges.where(F.col("target") != PURCHASE)
-    walks = (
-        states.withColumnRenamed("event_name", "source")
-        .join(buying, "source", "left")
-        .withColumn("bought", F.zeroifnull("p_purchase"))
-        .withColumn("ended", F.expr("exits / leaving + bought"))
-        .selectExpr("source", "bought", "ended", "bought AS p_purchase", "1 - ended AS running")
+def _ways_out(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each ``chosen`` state as ``source``, the chance of each first ``target`` outside."""
+
+    def expected_visits(moves: pd.DataFrame) -> pd.DataFrame:
+        """Invert I - Q without pivoting, which keeps what cannot be reached at exactly 0."""
+        codes, names = pd.factorize(pd.concat([moves.source, moves.target]))
+        visits = np.zeros((len(names), len(names)))
+        np.add.at(visits, tuple(codes.reshape(2, -1)), moves.share.to_numpy())
+        for state in range(len(names)):
+            visits += np.outer(visits[:, state], visits[state]) / (1 - visits[state, state])
+        visits += np.eye(len(names))
+        starts, stops = np.nonzero(visits)
+        found = {"source": names[starts], "target": names[stops], "share": visits[starts, stops]}
+        return pd.DataFrame(found)
+
+    targets = chosen.selectExpr("state AS target")
+    own = edges.join(chosen.withColumnRenamed("state", "source"), "source")
+    stays = chosen.selectExpr("block", "state AS source", "state AS target", "0D AS share")
+    visits = (
+        own.join(targets, "target", "left_semi")
+        .unionByName(stays)
+        .groupBy("block")
+        .applyInPandas(expected_visits, "source string, target string, share double")
     )
-    measures = walks.columns[1:]
-    while True:
-        walks = checkpointed(walks)
-        rate = F.try_divide("bought", "ended")
-        running, lowest, highest = walks.agg(F.max("running"), F.min(rate), F.max(rate)).first()
-        if lowest is None or running * (highest - lowest) <= tolerance:
-            chance = F.col("p_purchase") + F.col("running") * (lowest or 0.0)
-            return walks.select(F.col("source").alias("event_name"), chance.alias("p_purchase"))
-        onward = inner.join(walks.withColumnRenamed("source", "target"), "target").selectExpr(
-            "source", *(f"share * {name} AS {name}" for name in measures)
-        )
-        walks = add_up([onward, buying], ["source"], measures)
+    return _summed([_followed_by(visits, own.join(targets, "target", "left_anti"))])
+
 
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    onward = second.selectExpr("source AS via", "target", "share AS onward")
+    joined = first.withColumnRenamed("target", "via").join(onward, "via")
+    return joined.selectExpr("source", "target", "share * onward AS share")
 
-def purchase_path_probability(
-    flat: DataFrame, max_direct_states: int = MAX_DIRECT_STATES, tolerance: float = 1e-10
-) -> DataFrame:
+
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return add_up(parts, ["source", "target"], ["share"])
+
+
+def _purchase_chances(edges: DataFrame, states: int, block_states: int) -> DataFrame:
+    """Edges from each state that can reach a purchase straight to it, with that chance."""
+    passes = []
+    while states:
+        edges = checkpointed(edges)
+        chosen = checkpointed(_to_eliminate(edges, -(-states // block_states)))
+        passes.append(checkpointed(_ways_out(edges, chosen)))
+        others = edges.join(chosen.selectExpr("state AS source"), "source", "left_anti")
+        untouched = others.join(chosen.selectExpr("state AS target"), "target", "left_anti")
+        edges = _summed([untouched, _followed_by(others, passes[-1])])
+        states = edges.select("source").distinct().count()
+
+    chances = edges.limit(0)
+    for nth, ways in enumerate(reversed(passes)):
+        later = checkpointed(chances) if nth else chances
+        direct = ways.where(F.col("target") == PURCHASE)
+        chances = _summed([later, direct, _followed_by(ways, later)])
+    return chances
+
+
+def purchase_path_probability(flat: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per game event: its ``moves``, those that are ``exits``, and the chance ``p_purchase``.
 
-    Spark reduces the log to counts per pair of names. With up to ``max_direct_states`` names the
-    chain is then solved exactly; with more, by distributed passes to within ``tolerance``.
+    A task solves about ``block_states`` names at once; that changes only the cost.
     """
     arrivals = checkpointed(event_arrivals(flat, until=PURCHASE))
     onward = arrivals.where("source IS NOT NULL")
@@ -90,11 +124,8 @@ def purchase_path_probability(
         .join(states.selectExpr("event_name AS source", "leaving"), "source")
         .selectExpr("source", "target", "moves / leaving AS share")
     )
-
-    names = sorted(row.event_name for row in states.take(max_direct_states + 1))
-    if len(names) <= max_direct_states:
-        chances = _solve_directly(names, edges)
-    else:
-        chances = _solve_by_iteration(states, checkpointed(edges), tolerance)
+    chances = _purchase_chances(edges, states.count(), block_states).selectExpr(
+        "source AS event_name", "least(share, 1D) AS p_purchase"
+    )
     solved = states.drop("leaving").join(chances, "event_name", "left")
     return solved.fillna(0.0, subset="p_purchase")

@@ -2,15 +2,18 @@
 
 Users with equal counts are one weighted point, which shrinks the input of every pass by orders of
 magnitude. MLlib's k-means picks its starting centres without regard to weights, and rare payers
-lie so far out that one start often ends badly. So many starts are tried on a bounded coreset
-(Bachem et al., "Scalable k-means clustering via lightweight coresets", KDD 2018), and the best is
-refined by Lloyd passes over all points in Spark.
+lie so far out that one start often ends badly. So several weighted k-means++ starts run side by
+side, each pass serving all of them, and the best one is run until it settles.
 """
 
+import json
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from playtally.errors import PlaytallyError
 from playtally.functions import events as ev
 from playtally.functions.numbers import hash_uniform
 from playtally.operators.activity import active_days, user_days
@@ -20,7 +23,7 @@ FEATURES = ("active_days", "sessions", "wins", "impressions", "purchases")
 
 _AXES = tuple(f"z_{name}" for name in FEATURES)
 _STARTS = 12
-_MAX_PASSES = 100
+_TRIAL_PASSES = 6
 _SETTLED = 1e-3
 
 
@@ -44,93 +47,86 @@ def _standardised(users: DataFrame) -> tuple[int, dict[str, Column]]:
     }
 
 
-def _squared_distance(centre) -> str:
-    offsets = (f"({axis} - {float(value)!r}D)" for axis, value in zip(_AXES, centre))
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
+def _assign(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFrame:
+    """Each point once per ``start``, with its ``nearest`` centre, from 1, and squared ``distance``.
 
-def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the number of the ``nearest`` centre, from 1, and the squared ``distance`` to it."""
-    distances = F.expr(f"array({', '.join(map(_squared_distance, centres))})")
+    The centres are one constant, so every pass runs the same generated code.
+    """
+    listed = F.lit(json.dumps([centres.tolist() for centres in starts]))
+    squares = (
+        " + ".join(f"pow({axis} - get(centres, {nth})[{i}], 2)" for i, axis in enumerate(_AXES))
+        for nth in range(max(1, *map(len, starts)))
+    )
+    each = F.posexplode(F.from_json(listed, "array<array<array<double>>>"))
     return (
-        points.withColumn("distances", distances)
+        points.select("*", each.alias("start", "centres"))
+        .withColumn("distances", F.expr(f"array({', '.join(squares)})"))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("nearest", F.expr("int(array_position(distances, distance))"))
     )
 
 
-def _coreset(points: DataFrame, users: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, favouring common and outlying ones, weighted to stand for all."""
-    importance = f"users / {users} * (1 + ({_squared_distance([0] * len(_AXES))}) / {len(_AXES)})"
-    sample = (
-        points.withColumn("importance", F.expr(importance))
-        .withColumn("priority", F.col("importance") / hash_uniform(*FEATURES))
-        .orderBy(F.desc("priority"), *FEATURES)
-        .select(*_AXES, "users", "importance", "priority")
-    )
-    rows = np.array(sample.take(size + 1), dtype=float)
-    threshold = rows[size, -1] if len(rows) > size else 0.0
-    rows = rows[:size]
-    return rows[:, :-3], rows[:, -3] * np.maximum(1, threshold / rows[:, -2])
-
-
-def _starting_centres(sample: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
-    """The best outcome of several weighted k-means++ runs on the coreset."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = sample[:0], weight
-        while len(centres) < k and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weight * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            shares = np.eye(len(centres))[:, distances(centres).argmin(axis=1)] * weight
-            shares = shares[shares.any(axis=1)]
-            previous, centres = centres, shares @ sample / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    outcomes = (run() for _ in range(_STARTS))
-    return min(outcomes, key=lambda centres: weight @ distances(centres).min(axis=1))
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd passes over all points until the centres settle. Returns them by descending size."""
-    k = len(centres)
-    means = ", ".join(f"sum(users * {axis}) / sum(users)" for axis in _AXES)
-    for remaining in reversed(range(_MAX_PASSES)):
-        clusters = (
-            _assign(points, centres)
-            .groupBy("nearest")
-            .agg(
-                F.expr("sum(users) AS users"),
-                F.expr(f"array({means}) AS mean"),
-                F.expr(f"max(struct(distance, array({', '.join(_AXES)}) AS point)) AS farthest"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: (-cluster.users, cluster.nearest))
-        used = centres[[cluster.nearest - 1 for cluster in clusters]]
-        centres = np.array([cluster.mean for cluster in clusters])
-        if not remaining or (len(used) == k and np.abs(centres - used).max() < _SETTLED):
-            break
-        if len(used) < k:
-            centres = np.vstack([centres, max(cluster.farthest for cluster in clusters).point])
-    return used
+def _seeds(points: DataFrame, k: int) -> list[np.ndarray]:
+    """Up to ``k`` centres per start, each drawn by weight times squared distance from the others."""
+    starts = [np.empty((0, len(_AXES)))] * _STARTS
+    for nth in range(k):
+        odds = F.col("users") * F.coalesce("distance", F.lit(1.0))
+        wait = F.try_divide(-F.log(hash_uniform(F.lit(nth), "start", *FEATURES)), odds)
+        drawn = F.min_by(F.array(*_AXES), wait).alias("centre")
+        for start, centre in _assign(points, starts).groupBy("start").agg(drawn).dropna().collect():
+            starts[start] = np.vstack([starts[start], centre])
+    return starts
 
 
-def player_segments(behaviour: DataFrame, k: int = 5, coreset_size: int = 4000) -> DataFrame:
+def _lloyd_pass(points: DataFrame, starts: Sequence[np.ndarray]) -> list[list[Row]]:
+    """The clusters of each start, by descending size."""
+    means = ", ".join(f"sum(users * {axis}) / sum(users)" for axis in _AXES)
+    clusters = (
+        _assign(points, starts)
+        .groupBy("start", "nearest")
+        .agg(
+            F.expr("sum(users) AS users"),
+            F.expr("sum(users * distance) AS cost"),
+            F.expr(f"array({means}) AS mean"),
+            F.expr(f"max(struct(distance, array({', '.join(_AXES)}) AS point)) AS farthest"),
+        )
+        .collect()
+    )
+    clusters.sort(key=lambda cluster: (-cluster.users, cluster.nearest))
+    return [[row for row in clusters if row.start == start] for start in range(len(starts))]
+
+
+def _moved(clusters: list[Row], k: int) -> np.ndarray:
+    """The means of the clusters. The farthest point stands in for a cluster that was lost."""
+    lost = [max(cluster.farthest for cluster in clusters).point] if len(clusters) < k else []
+    return np.array([cluster.mean for cluster in clusters] + lost)
+
+
+def _best_centres(points: DataFrame, k: int, max_passes: int) -> np.ndarray:
+    """The settled centres of the most promising start, by descending size of their clusters."""
+    starts = _seeds(points, k)
+    k = len(starts[0])
+    for _ in range(_TRIAL_PASSES):
+        outcomes = _lloyd_pass(points, starts)
+        starts = [_moved(clusters, k) for clusters in outcomes]
+    # Costs that differ only by the order of additions count as equal, and the first start wins.
+    costs = np.array([sum(cluster.cost for cluster in clusters) for clusters in outcomes])
+    centres = starts[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
+    for _ in range(max_passes):
+        (clusters,) = _lloyd_pass(points, [centres])
+        used, centres = centres[[row.nearest - 1 for row in clusters]], _moved(clusters, k)
+        if len(used) == k and np.abs(centres - used).max() < _SETTLED:
+            return used
+    raise PlaytallyError(f"The segments did not settle in {max_passes} passes.")
+
+
+def player_segments(behaviour: DataFrame, k: int = 5, max_passes: int = 1000) -> DataFrame:
     """``user_behaviour`` with a ``segment`` from 1 to ``k``, numbered by descending size."""
     users = checkpointed(behaviour)
     count, axes = _standardised(users)
     if not count:
         return users.withColumn("segment", F.lit(1))
     alike = users.groupBy(*FEATURES).agg(F.count("*").alias("users"))
-    points = checkpointed(alike.withColumns(axes))
-    centres = _refine(points, _starting_centres(*_coreset(points, count, coreset_size), k))
-    assigned = _assign(users.withColumns(axes), centres)
+    centres = _best_centres(checkpointed(alike.withColumns(axes)), k, max_passes)
+    assigned = _assign(users.withColumns(axes), [centres])
     return assigned.selectExpr(*users.columns, "nearest AS segment")
