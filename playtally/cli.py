@@ -20,9 +20,11 @@ from playtally.operators.window import ExportWindow
 from playtally.plans import adhoc, all_reports, campaigns, incremental, installs, kpi, landing
 from playtally.plans.churn import refresh_churn
 from playtally.plans.churn_export import export_churn_csv
+from playtally.plans.figures import figure_totals, refresh_with_figures
+from playtally.plans.history import backfill_churn_history
 from playtally.plans.inputs import GameData, Locations
-from playtally.queries import catalog
-from playtally.session import start_session
+from playtally.queries import catalog, folder
+from playtally.session import isolated_session, start_session
 from playtally.sources import schemas
 from playtally.sources.events import check_event_files, read_events
 from playtally.sources.installs import REPORT_FORMATS
@@ -41,12 +43,14 @@ _OPTIONS = {
     "device-table": {"metavar": "LOCATION", "help": "the device table, instead of the event log"},
     "pulls": {**_PLACE, "help": "later downloads of the install reports"},
     "filters": {**_PLACE, "help": "the saved selections"},
+    "spend": {**_PLACE, "help": "what the ad networks billed"},
     "payloads": {**_PLACE, "help": "the archived churn reports"},
     "data-dir": {**_PLACE, "help": "a folder with the input tables under their standard names"},
     "output": {**_PLACE, "help": "where to write"},
     "state": {**_PLACE, "help": "where the job keeps its tables; they hold IDs, so do not publish"},
     "start": {**_DATE, "help": "the first install date"},
     "run-date": {**_DATE, "help": "installs count up to the day before this"},
+    "first-run-date": {**_DATE, "help": "the first run date to work out; --run-date is the last"},
     "first-day": {**_DATE, "help": "the first day of the whole log"},
     "last-day": {**_DATE, "help": "the last day of the whole log; later shards are ignored"},
     "install-format": {"choices": REPORT_FORMATS, "default": "parquet"},
@@ -98,6 +102,10 @@ def _shards(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_events(spark, args.events, args.first_shard, args.last_shard)
 
 
+def _filters(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.CHURN_FILTERS).parquet(args.filters)
+
+
 def _arriving(spark: SparkSession, args: Namespace) -> DataFrame:
     return arriving_events(spark, args.events, args.files_per_batch)
 
@@ -132,8 +140,28 @@ def _churn(spark: SparkSession, args: Namespace) -> None:
 @_command("churn-csv", *_CHURN, "filters")
 def _churn_csv(spark: SparkSession, args: Namespace) -> None:
     """Export the churn tables of every saved selection as CSV."""
-    filters = spark.read.schema(schemas.CHURN_FILTERS).parquet(args.filters)
-    export_churn_csv(_data(spark, args), filters, args.output)
+    export_churn_csv(_data(spark, args), _filters(spark, args), args.output)
+
+
+@_command("churn-history", "events", *_INSTALLS, "first-run-date", "inactivity-hours", "output")
+def _churn_history(spark: SparkSession, args: Namespace) -> None:
+    """Work out each campaign's churn figures for a range of past run dates."""
+    backfill_churn_history(_data(spark, args), args.first_run_date, args.output)
+
+
+@_command("figures", *_REPORT, "filters", "inactivity-hours", "allow-no-claims")
+def _figures(spark: SparkSession, args: Namespace) -> None:
+    """Publish the KPI and churn reports with the tiles and rates derived from them."""
+    data, filters = _data(spark, args), _filters(spark, args)
+    refresh_with_figures(data, filters, args.output, require_claims=not args.allow_no_claims)
+    _emit(figure_totals(spark, args.output))
+
+
+@_command("roas", *_REPORT, "spend")
+def _roas(spark: SparkSession, args: Namespace) -> None:
+    """Publish each campaign's cost, return on ad spend and payback day."""
+    charges = spark.read.schema(schemas.CAMPAIGN_SPEND).parquet(args.spend)
+    campaigns.refresh_roas(_data(spark, args), charges, args.output)
 
 
 @_command("campaigns", *_REPORT, "days")
@@ -231,13 +259,14 @@ def _cached_sql(spark: SparkSession, args: Namespace) -> None:
     _emit(result.rows, args.save_to)
 
 
-@_command("query", "name", "data-dir", "save-to")
+@_command("query", "name", "data-dir", "start", "run-date", "save-to")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a data folder."""
     queries = catalog.named_queries()
     if args.name not in queries:
         raise PlaytallyError(f"There is no query {args.name!r}. Choose from: {', '.join(queries)}")
-    _emit(queries[args.name](spark, args.data_dir), args.save_to)
+    period = {folder.START_SETTING: str(args.start), folder.RUN_DATE_SETTING: str(args.run_date)}
+    _emit(queries[args.name](isolated_session(spark, period), args.data_dir), args.save_to)
 
 
 @_command("superseded", "output")

@@ -1,5 +1,7 @@
 """From events to one row per device: its attribution ID, last activity, playtime and progress."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ INACTIVITY_HOURS = 72
 MAIN_QUEST = "main_quest"
 
 
-def flatten_events(events: DataFrame, window: ExportWindow) -> DataFrame:
+def flatten_events(events: DataFrame, window: ExportWindow, keep: Sequence[str] = ()) -> DataFrame:
     """Drop events with impossible clocks and lift the churn values out of the bags.
 
     ``quest_position`` and ``tutorial_step`` are set only on the events that they belong to.
-    ``events`` may be a stream.
+    The columns in ``keep`` are passed on. ``events`` may be a stream.
     """
     return events.where(window.trusts_time()).select(
         F.col("user_pseudo_id").alias("user_id"),
@@ -30,6 +32,7 @@ def flatten_events(events: DataFrame, window: ExportWindow) -> DataFrame:
         F.when(ev.named(ev.EARN), bags.as_text("position")).alias("quest_position"),
         ev.is_custom().alias("is_custom"),
         F.when(ev.named(ev.TUTORIAL_STEP), bags.as_integer("step")).alias("tutorial_step"),
+        *keep,
     )
 
 
@@ -57,17 +60,18 @@ def is_inactive(last_activity: Column, latest: Column, hours: int = INACTIVITY_H
 _SUMMED_STATE = ("events", "engagement_ms", "main_quest_claims")
 
 
-def merge_device_states(states: DataFrame) -> DataFrame:
-    """Combine states of the same device. Shards can be merged in any order."""
-    merged = (
-        F.expr(f"{'sum' if name in _SUMMED_STATE else 'max'}({name}) AS {name}")
-        for name in states.columns
-        if name != "user_id"
-    )
-    return states.groupBy("user_id").agg(*merged)
+def state_aggregates(names: Iterable[str]) -> dict[str, Column]:
+    """How each of these columns of ``device_states`` is merged."""
+    return {name: F.sum(name) if name in _SUMMED_STATE else F.max(name) for name in names}
+
+
+def merge_device_states(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine states of the same device and ``by``. Shards can be merged in any order."""
+    merged = state_aggregates(states.drop("user_id", *by).columns)
+    return states.groupBy("user_id", *by).agg(*(value.alias(name) for name, value in merged.items()))
 
 
-def device_states(flat: DataFrame) -> DataFrame:
+def device_states(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What has to be remembered of each device, as sums and maxima that can be merged again.
 
     Events without a device share one row with a null ``user_id``.
@@ -75,6 +79,7 @@ def device_states(flat: DataFrame) -> DataFrame:
     return merge_device_states(
         flat.select(
             "user_id",
+            *by,
             ev.timed("af_id").alias("af_id"),
             ev.timed(F.expr("if(is_custom, event_name, NULL)")).alias("custom_event"),
             F.expr("event_timestamp AS last_event_ts"),
@@ -82,14 +87,16 @@ def device_states(flat: DataFrame) -> DataFrame:
             F.expr("online_time AS max_online_time"),
             F.when(ev.named(ev.LEVEL_START), F.col("level")).alias("max_level"),
             "tutorial_step",
+            ev.named(ev.TUTORIAL_STEP).alias("in_tutorial"),
             F.expr("1L AS events"),
             engaged_ms().alias("engagement_ms"),
             is_quest_claim().cast("long").alias("main_quest_claims"),
-        )
+        ),
+        by,
     )
 
 
-def device_rollup(states: DataFrame) -> DataFrame:
+def device_rollup(states: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``device_states`` in readable form. The attribution ID is the latest one, as logged."""
     return states.where("user_id IS NOT NULL").selectExpr(
         "user_id",
@@ -103,10 +110,13 @@ def device_rollup(states: DataFrame) -> DataFrame:
         "custom_event.value AS last_custom_event",
         "events",
         "tutorial_step",
+        *keep,
     )
 
 
-def device_summaries(rollup: DataFrame, latest: Column, hours: int = INACTIVITY_HOURS) -> DataFrame:
+def device_summaries(
+    rollup: DataFrame, latest: Column, hours: int = INACTIVITY_HOURS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The churn view of each device in ``device_rollup`` that has an attribution ID.
 
     The last activity is the last heartbeat, or the last event if there never was one. It is
@@ -126,4 +136,5 @@ def device_summaries(rollup: DataFrame, latest: Column, hours: int = INACTIVITY_
         "last_custom_event",
         last_activity.alias("last_activity_ts"),
         "tutorial_step",
+        *keep,
     )

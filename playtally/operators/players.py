@@ -24,14 +24,14 @@ PUBLIC_COLUMNS = (
 )
 
 
-def merge_identities(summaries: DataFrame) -> DataFrame:
-    """One row per stripped attribution ID of ``device_summaries``.
+def merge_identities(summaries: DataFrame, *by: str) -> DataFrame:
+    """One row per stripped attribution ID of ``device_summaries``, and per ``by``.
 
     A player is inactive only if all their devices are. Claims add up, progress is the best of any
     device, and the last event comes from the most recently active device that has one.
     """
     last_event = "if(last_custom_event IS NULL, NULL, struct(last_activity_ts, last_custom_event))"
-    return summaries.groupBy(stripped("af_id").alias("af_id")).agg(
+    return summaries.groupBy(*by, stripped("af_id").alias("af_id")).agg(
         F.expr("bool_and(inactive) AS inactive"),
         F.expr("max(playtime_seconds) AS playtime_seconds"),
         F.expr("max(max_level) AS max_level"),

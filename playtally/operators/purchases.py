@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import bags
@@ -16,6 +16,7 @@ from playtally.operators.skew import TIME_SLICE, expand_ranges, salted_join, wit
 from playtally.scratch import checkpointed
 
 PRODUCT_PREFIX = "com.example."
+LADDER_DEPTH = 3
 TOP_PERCENTAGES = (1, 5, 10, 25, 50, 100)
 
 
@@ -34,6 +35,48 @@ def iap_by_product(events: DataFrame, prefix: str = PRODUCT_PREFIX) -> DataFrame
     )
 
 
+def _median_prices(counts: DataFrame) -> DataFrame:
+    """Each product's exact median ``price``, by running counts instead of a sort in one task."""
+    valued = counts.dropna(subset=["product", "amount"])
+    amounts = valued.groupBy("product", "amount").agg(F.sum("buys").alias("buys"))
+    bands = [magnitude_slice("amount", resolution=0.01)]
+    ranked = with_running(amounts, ["product"], bands, ["amount"], sums=["buys"])
+    lower = "max(amount) FILTER (WHERE buys_before <= (buys_total - 1) DIV 2)"
+    upper = "max(amount) FILTER (WHERE buys_before <= buys_total DIV 2)"
+    return ranked.groupBy("product").agg(F.expr(f"{lower} / 2 + {upper} / 2 AS price"))
+
+
+def unreported_revenue(events: DataFrame) -> DataFrame:
+    """Per day: the purchases that came without an amount, and what they probably brought.
+
+    Such an ``unvalued`` purchase counts as ``missing_rev`` at its product's median amount over the
+    whole log. It is ``unpriced`` if it names no product, or one that never came with an amount.
+    """
+    product, amount = bags.as_text("product_id"), ev.purchase_amount()
+    counts = checkpointed(
+        events.where(ev.named(ev.PURCHASE))
+        .groupBy("event_date", product.alias("product"), amount.alias("amount"))
+        .agg(F.count("*").alias("buys"))
+    )
+    per_product = counts.groupBy("event_date", "product").agg(
+        F.expr("sum(buys) AS purchases"),
+        F.expr("sum(if(amount IS NULL, buys, 0)) AS unvalued"),
+        F.expr("sum(buys * amount) AS reported"),
+    )
+    return (
+        by_day(per_product)
+        .join(_median_prices(counts), "product", "left")
+        .groupBy("d")
+        .agg(
+            F.expr("sum(purchases) AS purchases"),
+            F.expr("sum(unvalued) AS unvalued"),
+            F.expr("sum(if(price IS NULL, unvalued, 0)) AS unpriced"),
+            F.expr("zeroifnull(sum(reported)) AS reported_rev"),
+            F.expr("zeroifnull(sum(unvalued * price)) AS missing_rev"),
+        )
+    )
+
+
 def iap_monetization(matched: DataFrame) -> DataFrame:
     """Purchase revenue per install and per payer, conversion and repeat rate, for every filter.
 
@@ -61,31 +104,59 @@ def iap_monetization(matched: DataFrame) -> DataFrame:
     )
 
 
-def purchase_extract(events: DataFrame, attributed: DataFrame, matched: DataFrame) -> DataFrame:
-    """The anonymous list of attributed purchases, each numbered ``nth`` within its install.
-
-    Purchases are ordered by day, timestamp and amount, with nulls last, and a repeated row is a
-    further purchase. ``attributed`` and ``matched`` are ``matching.attributed_days`` and the
-    installs made from them. Purchases meet their install by device and day, which spreads a
-    flooding device over the calendar.
-    """
-    install = ["af_id", "install_date", "campaign", "country"]
-    paying_days = attributed.where("purchases > 0").select("user_id", "d", "af_id")
-    owners = salted_join(paying_days, matched.select(*install), "af_id", ["user_id", "d"])
-    bought = events.where(ev.named(ev.PURCHASE)).select(
+def _purchases(events: DataFrame) -> DataFrame:
+    return events.where(ev.named(ev.PURCHASE) & F.isnotnull("user_pseudo_id")).select(
         "event_date",
         F.col("user_pseudo_id").alias("user_id"),
         "event_timestamp",
         ev.purchase_amount().alias("amount"),
     )
-    distinct = (
-        by_day(bought)
-        .join(owners, ["user_id", "d"])
-        .groupBy(*install, "d", "event_timestamp", "amount")
-        .agg(F.count("*").alias("copies"))
-    )
+
+
+def _payers(attributed: DataFrame, matched: DataFrame) -> DataFrame:
+    """Each paying device with its install."""
+    devices = attributed.where("purchases > 0").select("user_id", "af_id").distinct()
+    installs = matched.select("af_id", "install_date", "campaign", "country")
+    return salted_join(devices, installs, "af_id", ["user_id"])
+
+
+def owned_purchases(events: DataFrame, attributed: DataFrame, matched: DataFrame) -> DataFrame:
+    """The distinct purchases of each device, with their ``copies`` and their install.
+
+    ``attributed`` and ``matched`` are ``matching.attributed_days`` and the installs made from them.
+    The purchases of a flooding device are spread over tasks by their time and amount.
+    """
+    bought = _purchases(events)
+    distinct = by_day(bought.groupBy(bought.columns).agg(F.count("*").alias("copies")))
+    spread_by = ["d", "event_timestamp", "amount"]
+    return salted_join(distinct, _payers(attributed, matched), "user_id", spread_by)
+
+
+def first_purchases(
+    events: DataFrame, attributed: DataFrame, matched: DataFrame, depth: int = LADDER_DEPTH
+) -> DataFrame:
+    """The first ``depth`` purchases of each install, numbered ``nth`` as in ``purchase_extract``.
+
+    Spark drops the later ones within each task, before anything is shuffled.
+    """
+    order = [F.asc_nulls_last(name) for name in ("d", "event_timestamp", "amount")]
+
+    def earliest(rows: DataFrame, key: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn("nth", nth).where(F.col("nth") <= depth)
+
+    per_device = earliest(by_day(_purchases(events)), "user_id")
+    return earliest(per_device.join(_payers(attributed, matched), "user_id"), "af_id")
+
+
+def purchase_extract(owned: DataFrame) -> DataFrame:
+    """The anonymous list of ``owned_purchases``, each numbered ``nth`` within its install.
+
+    Purchases are ordered by day, timestamp and amount, with nulls last, and a repeated row is a
+    further purchase.
+    """
     counted = with_running(
-        distinct,
+        checkpointed(owned.drop("user_id")),
         keys=["af_id"],
         slices=[F.unix_date("d"), time_slice("event_timestamp", TIME_SLICE)],
         order=[F.asc_nulls_last("event_timestamp"), F.asc_nulls_last("amount")],
@@ -97,7 +168,7 @@ def purchase_extract(events: DataFrame, attributed: DataFrame, matched: DataFram
     )
 
 
-def purchase_ladder(extract: DataFrame, depth: int = 3) -> DataFrame:
+def purchase_ladder(extract: DataFrame, depth: int = LADDER_DEPTH) -> DataFrame:
     """Buyers and mean value of the first ``depth`` purchases of an install, for every filter.
 
     ``rate_from_previous`` at the second step is the second-purchase rate.

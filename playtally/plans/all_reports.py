@@ -1,6 +1,5 @@
 """All five reports in one restartable run, so that their figures agree."""
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,16 +18,6 @@ REPORTS = ("kpi", "churn", "campaigns", "retention", "iap")
 _ON_MATCHED_INSTALLS = ("campaigns", "retention", "iap")
 
 
-def _run_key(data: GameData, require_claims: bool) -> str:
-    """What identifies a run: its settings, and the name, size and age of each input file."""
-    listing = data.spark.read.load(data.locations.given(), "binaryFile", recursiveFileLookup=True)
-    count, digest = listing.selectExpr(
-        "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
-    ).first()
-    run = (data.locations, data.period, data.inactivity_hours, require_claims, count, digest)
-    return hashlib.sha256(repr(run).encode()).hexdigest()
-
-
 def refresh_reports(data: GameData, output: str, require_claims: bool = True) -> Iterator[str]:
     """Publish each report under ``output/<report>``, yielding its name once it is recorded.
 
@@ -44,7 +33,7 @@ def refresh_reports(data: GameData, output: str, require_claims: bool = True) ->
         "iap": refresh_iap,
     }
     progress = TableStore(data.spark, output)
-    run = _run_key(data, require_claims)
+    run = data.fingerprint(require_claims)
     finished = progress.notes["finished"] if progress.notes.get("run") == run else {}
     for report in REPORTS:
         location = f"{progress.root}/{report}"

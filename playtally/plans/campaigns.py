@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playtally.operators import campaigns, purchases
+from playtally.operators import campaigns, purchases, spend
 from playtally.operators.retention import RETENTION_DAYS
 from playtally.plans.inputs import GameData
 from playtally.scratch import checkpointed
@@ -30,6 +30,14 @@ def refresh_campaigns(
     return publish(data.spark, output, tables, event_window=data.window.label)
 
 
+def refresh_roas(data: GameData, charges: DataFrame, output: str) -> TableStore:
+    """Publish each campaign's cost, revenue and returns. The period bounds ``charges`` too."""
+    data.keep("installs")
+    cells = spend.spend_cells(charges, data.installs, data.install_days, data.window, data.period)
+    tables = {"campaign_roas": spend.campaign_roas(checkpointed(cells))}
+    return publish(data.spark, output, tables, event_window=data.window.label)
+
+
 def refresh_retention(
     data: GameData, output: str, days: Sequence[int] = RETENTION_DAYS
 ) -> TableStore:
@@ -42,7 +50,8 @@ def refresh_retention(
 def attributed_purchases(data: GameData) -> DataFrame:
     """The numbered purchases of matched installs."""
     data.keep("attributed")
-    return purchases.purchase_extract(data.events, data.attributed, data.matched)
+    owned = purchases.owned_purchases(data.events, data.attributed, data.matched)
+    return purchases.purchase_extract(owned)
 
 
 def refresh_purchase_extract(data: GameData, output: str) -> DataFrame:

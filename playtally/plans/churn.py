@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame
 
 from playtally.errors import UnfitToPublish
-from playtally.operators import payloads
+from playtally.operators import churn, payloads
 from playtally.operators.players import anonymize_players, churn_meta
 from playtally.plans.inputs import GameData
-from playtally.sources.reports import write_json_tables
+from playtally.session import run_together
+from playtally.sources.reports import json_lines, publish
 from playtally.sources.store import TableStore
 
 PLAYERS_TABLE = "churn_refresh"
 META_TABLE = "churn_meta"
 
+_PER_SELECTION = (
+    churn.churn_tiles,
+    churn.playtime_histogram,
+    churn.level_survival,
+    churn.quest_funnel,
+    churn.last_event_distribution,
+    churn.tutorial_exits,
+)
+
 
 def validate_published(report: TableStore, inactivity_hours: int) -> DataFrame:
     """The outcome of the payload rules and the sanity counts for a written churn report."""
@@ -20,22 +30,32 @@ def validate_published(report: TableStore, inactivity_hours: int) -> DataFrame:
     return payloads.validate_report(meta, players, inactivity_hours)
 
 
-def refresh_churn(data: GameData, output: str, require_claims: bool = True) -> TableStore:
+def refresh_churn(
+    data: GameData, output: str, require_claims: bool = True, filters: DataFrame | None = None
+) -> TableStore:
     """Publish the players and the header record as JSON under ``output``.
 
-    The written files are checked before they become current, so a report that breaks a rule
-    raises and leaves the previous one in place. A report in which nobody has claimed a quest
-    usually means broken telemetry; turn ``require_claims`` off where that is expected.
+    With ``filters``, the tiles and tables of those saved selections are published in the same
+    commit. The note ``tutorial_available`` says whether the game logs tutorial steps at all.
+
+    The JSON records are checked before any is written, so a report that breaks a rule raises and
+    leaves ``output`` as it was. A report in which nobody has claimed a quest usually means broken
+    telemetry; turn ``require_claims`` off where that is expected.
     """
-    data.keep("installs", "players")
+    data.keep("installs", "states", "players")
     meta = churn_meta(data.players, data.installs, data.window, data.period, data.inactivity_hours)
-    store = TableStore(data.spark, output)
-    write_json_tables(store, {PLAYERS_TABLE: anonymize_players(data.players), META_TABLE: meta})
+    tables = {META_TABLE: meta, PLAYERS_TABLE: anonymize_players(data.players)}
 
-    outcomes = payloads.rule_outcomes(validate_published(store, data.inactivity_hours))
-    rules = dict(outcomes.collect())
+    checked = payloads.validate_report(*map(json_lines, tables.values()), data.inactivity_hours)
+    outcomes, untracked = run_together(
+        data.spark,
+        [payloads.rule_outcomes(checked).collect, data.states.where("in_tutorial").isEmpty],
+    )
     waived = () if require_claims else ("some_claims",)
-    if broken := [rule for rule, passed in rules.items() if not passed and rule not in waived]:
+    if broken := [rule for rule, passed in outcomes if not passed and rule not in waived]:
         raise UnfitToPublish(f"The churn report breaks these rules: {', '.join(broken)}")
-    store.commit(rules=rules, event_window=data.window.label)
-    return store
+
+    if filters is not None:
+        tables |= {table.__name__: table(data.players, filters) for table in _PER_SELECTION}
+    notes = {"event_window": data.window.label, "tutorial_available": not untracked}
+    return publish(data.spark, output, tables, rules=dict(outcomes), **notes)

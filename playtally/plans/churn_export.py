@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from playtally.functions.text import csv_record
 from playtally.operators import churn
+from playtally.operators.skew import salted_join
 from playtally.plans.inputs import GameData
 from playtally.scratch import checkpointed
 from playtally.session import fixed_partitions
+from playtally.sources.csv_records import split_records
 from playtally.sources.store import TableStore
 
 EXPORTS = "exports"
 
+_FOLDERS = ("filter_id", "export", "part")
+
 
 @dataclass(frozen=True)
 class _Export:
@@ -69,7 +73,7 @@ _KINDS = {
 
 
 def csv_lines(players: DataFrame, filters: DataFrame) -> DataFrame:
-    """Every line of every export, by selection, ``kind`` and ``record_no``.
+    """Every line of every export, by selection, name of the ``export`` and ``record_no``.
 
     Record 0 is the header, which exists even for an empty table.
     """
@@ -92,32 +96,49 @@ def csv_lines(players: DataFrame, filters: DataFrame) -> DataFrame:
         filters.select("filter_id", F.inline(F.array(*headers))),
     )
     dates = "ifnull(string(date_from), ''), ifnull(string(date_to), '')"
-    return lines.join(filters, "filter_id").selectExpr(
+    return salted_join(checkpointed(lines), filters, "filter_id", ["record_no"]).selectExpr(
         "filter_id",
-        "kind",
-        f"concat_ws('_', 'churn', kind, {dates}) AS export_name",
+        f"concat_ws('_', 'churn', kind, {dates}) || '.csv' AS export",
         "record_no",
         "record",
     )
 
 
-def export_churn_csv(data: GameData, filters: DataFrame, output: str) -> DataFrame:
+def exported_records(store: TableStore) -> DataFrame:
+    """The data records of all exports in ``store``, read back from their files."""
+    reader = store.spark.read.schema("value string, filter_id long, export string, part long")
+    parts = reader.text(store.locations(EXPORTS), wholetext=True)
+    return (
+        parts.select(*_FOLDERS, F.posexplode(split_records("value")).alias("position", "record"))
+        .selectExpr(
+            "filter_id",
+            "split_part(export, '_', 2) AS kind",
+            "substring_index(export, '.', 1) AS export_name",
+            f"part * {store.notes['records_per_part']} + position AS record_no",
+            "record",
+        )
+        .where("record_no > 0")
+    )
+
+
+def export_churn_csv(
+    data: GameData, filters: DataFrame, output: str, records_per_part: int = 100_000
+) -> DataFrame:
     """Write one UTF-8 CSV export per selection and kind, replacing the earlier ones together.
 
-    All exports are written by one Spark job, each as the only file of a folder such as
-    ``exports/filter_id=3/export=churn_hist_2026-07-01_2026-07-14.csv``. Returns the data records
-    as they were written.
+    An export is a folder such as ``exports/filter_id=3/export=churn_hist_2026-07-01_2026-07-14.csv``.
+    It holds one file for every ``records_per_part`` records, so usually one. The header is in the
+    first, and joined in the order of their paths they are the CSV. Returns ``exported_records``.
     """
     data.keep("players")
-    lines = checkpointed(csv_lines(data.players, filters))
-    folders = ("filter_id", "export")
     exports = (
-        lines.withColumn("export", F.expr("export_name || '.csv'"))
-        .repartition(fixed_partitions(data.spark), *folders)
-        .sortWithinPartitions(*folders, "record_no")
-        .select(*folders, "record")
+        csv_lines(data.players, filters)
+        .withColumn("part", F.expr(f"format_string('%019d', record_no DIV {records_per_part})"))
+        .repartition(fixed_partitions(data.spark), *_FOLDERS)
+        .sortWithinPartitions(*_FOLDERS, "record_no")
+        .select(*_FOLDERS, "record")
     )
     store = TableStore(data.spark, output)
-    store.write({EXPORTS: exports}, "text", folders)
-    store.commit()
-    return lines.where("record_no > 0")
+    store.write({EXPORTS: exports}, "text", _FOLDERS)
+    store.commit(records_per_part=records_per_part)
+    return exported_records(store)

@@ -1,5 +1,6 @@
 """The inputs of one run, and the intermediate tables that several reports derive from them."""
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -74,6 +75,15 @@ class GameData:
                 setattr(self, name, checkpointed(getattr(self, name)))
                 self._kept.add(name)
 
+    def fingerprint(self, *settings: object) -> str:
+        """What identifies a run: all settings, and the name, size and age of each input file."""
+        listing = self.spark.read.load(
+            self.locations.given(), "binaryFile", recursiveFileLookup=True
+        )
+        files = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        run = (self.locations, self.period, self.inactivity_hours, *settings, *files.first())
+        return hashlib.sha256(repr(run).encode()).hexdigest()
+
     @cached_property
     def events(self) -> DataFrame:
         """The nested event log."""
@@ -124,18 +134,26 @@ class GameData:
         return stored_devices(self.spark, self.locations.device_table)
 
     @cached_property
-    def latest_event_time(self) -> Column:
-        """The latest plausible timestamp of any event, as a scalar subquery."""
+    def states(self) -> DataFrame:
+        """What is remembered of each device, and of all events without one."""
         if self.locations.device_table:
-            return self._stored_devices.states.agg(F.max("last_event_ts")).scalar()
+            return self._stored_devices.states
+        return devices.device_states(self.flat)
+
+    @cached_property
+    def latest_event_time(self) -> Column:
+        """The latest plausible timestamp of any event, as a scalar subquery.
+
+        Unless the states are at hand already, scanning one column of the log is cheaper.
+        """
+        if self.locations.device_table or "states" in self._kept:
+            return self.states.agg(F.max("last_event_ts")).scalar()
         return self.flat.agg(F.max("event_timestamp")).scalar()
 
     @cached_property
     def rollup(self) -> DataFrame:
         """One row per device."""
-        if self.locations.device_table:
-            return devices.device_rollup(self._stored_devices.states)
-        return devices.device_rollup(devices.device_states(self.flat))
+        return devices.device_rollup(self.states)
 
     @cached_property
     def summaries(self) -> DataFrame:

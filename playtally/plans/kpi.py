@@ -1,5 +1,6 @@
 """The KPI dashboard's data: from raw event shards to ten published tables."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions.numbers import total_of
 from playtally.operators import ads, engagement, retention
 from playtally.operators.activity import merge_user_days, user_days
-from playtally.operators.levels import level_stats
+from playtally.operators.levels import level_difficulty, level_stats
 from playtally.operators.purchases import iap_by_product
 from playtally.operators.shapes import stacked
 from playtally.operators.window import ExportWindow
@@ -33,11 +34,30 @@ _CONTROL_COLUMNS = {
 }
 
 
-def kpi_tables(events: DataFrame, window: ExportWindow) -> dict[str, DataFrame]:
+def _derived_tables(
+    tables: Mapping[str, DataFrame], split: DataFrame, window: ExportWindow
+) -> dict[str, DataFrame]:
+    mature = retention.mature_cohort_table(tables["retention"], window)
+    return {
+        "kpi_headline": engagement.kpi_headline(tables["daily"]),
+        "daily_arpdau": engagement.daily_arpdau(tables["daily"]).orderBy("d"),
+        "weighted_retention": retention.weighted_retention(mature),
+        "mature_cohort_table": mature,
+        "folded_version_dau": engagement.fold_minor_versions(split).orderBy("d", "label"),
+        "ad_fill_rate": ads.ad_fill_rate(tables["ad_funnel"]).orderBy("d", "ad_type"),
+        "top_placements": ads.top_placements(tables["iaa_by_placement"]),
+        "level_difficulty": level_difficulty(tables["levels"]),
+    }
+
+
+def kpi_tables(
+    events: DataFrame, window: ExportWindow, derived: bool = False
+) -> dict[str, DataFrame]:
     """The ten tables, from the shards inside the window, each in the order it is shown in.
 
     They come from five passes that run side by side. Only the first reads all events; the others
-    read their own event names, a filter that reaches the Parquet scan.
+    read their own event names, a filter that reaches the Parquet scan. The ``derived`` tiles and
+    rates are eight more tables from the same passes.
     """
     events = events.where(window.holds_shard())
     passes = (
@@ -53,7 +73,7 @@ def kpi_tables(events: DataFrame, window: ExportWindow) -> dict[str, DataFrame]:
     activity = merge_user_days(split)
     cohort_days = retention.cohort_activity(activity)
     by_revenue = F.desc("rev")
-    return {
+    tables = {
         "daily": engagement.daily_kpis(activity).orderBy("d"),
         "dau_version": engagement.dau_by_version(split).orderBy("d", "v"),
         "retention": retention.cohort_retention(cohort_days).orderBy("cohort"),
@@ -65,11 +85,12 @@ def kpi_tables(events: DataFrame, window: ExportWindow) -> dict[str, DataFrame]:
         "levels": levels.orderBy("lvl"),
         "geo": engagement.top_countries(engagement.country_stats(split)),
     }
+    return tables | _derived_tables(tables, split, window) if derived else tables
 
 
-def refresh_kpi(data: GameData, output: str) -> TableStore:
-    """Publish the ten tables as JSON under ``output``, replacing the previous ones together."""
-    tables = kpi_tables(data.events, data.window)
+def refresh_kpi(data: GameData, output: str, derived: bool = False) -> TableStore:
+    """Publish ``kpi_tables`` as JSON under ``output``, replacing the previous ones together."""
+    tables = kpi_tables(data.events, data.window, derived)
     return publish(data.spark, output, tables, event_window=data.window.label)
 
 

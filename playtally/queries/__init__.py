@@ -2,5 +2,6 @@
 
 The folder holds the input tables under their own names, such as ``app_events.parquet``. Functions
 that stand for a whole job run it into a new folder under ``spark.checkpoint.dir`` and return what
-it wrote; use ``playtally.plans`` to choose locations and dates yourself.
+it wrote; use ``playtally.plans`` to choose locations yourself. The settings
+``spark.playtally.start`` and ``spark.playtally.runDate`` give the install period.
 """

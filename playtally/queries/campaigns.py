@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import campaigns, purchases
 from playtally.plans import campaigns as jobs
-from playtally.queries.folder import open_folder
+from playtally.queries.folder import open_folder, read_table
 from playtally.scratch import new_folder
 
 
@@ -20,6 +20,12 @@ def campaign_cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_cohort_ltv(data.install_days, data.window)
 
 
+def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ad spend report, and return each campaign's cost, returns and payback day."""
+    data, charges = open_folder(spark, data_dir), read_table(spark, data_dir, "campaign_spend")
+    return jobs.refresh_roas(data, charges, new_folder(spark, "roas")).read("campaign_roas")
+
+
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the retention report, and return its grid of install dates by days."""
     data, output = open_folder(spark, data_dir), new_folder(spark, "retention")
@@ -46,7 +52,10 @@ def purchase_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers and value of the first three purchases, for every country and campaign filter."""
-    return purchases.purchase_ladder(jobs.attributed_purchases(open_folder(spark, data_dir)))
+    data = open_folder(spark, data_dir)
+    data.keep("attributed")
+    first = purchases.first_purchases(data.events, data.attributed, data.matched)
+    return purchases.purchase_ladder(first)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Devices, players and the churn report."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import churn, levels, payloads, players, sequences
 from playtally.plans.churn import PLAYERS_TABLE, refresh_churn, validate_published
 from playtally.plans.churn_export import export_churn_csv
+from playtally.plans.history import backfill_churn_history
 from playtally.queries.folder import open_folder, read_table
 from playtally.scratch import new_folder
 
@@ -48,6 +51,13 @@ def churn_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.churn_meta(data.players, data.installs, data.window, data.period)
 
 
+def churn_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each campaign's churn figures as of every run date of the period."""
+    data = open_folder(spark, data_dir)
+    first_run = data.period.start + timedelta(data.period.lag_days)
+    return backfill_churn_history(data, first_run, new_folder(spark, "history"))
+
+
 def churn_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every rule for every archived churn report."""
     return payloads.validate_payloads(read_table(spark, data_dir, "churn_payloads"))

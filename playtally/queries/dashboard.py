@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import activity, ads, engagement, levels, purchases, retention
 from playtally.operators.activity import user_days
-from playtally.plans import drills, kpi
-from playtally.queries.folder import open_folder
+from playtally.plans import figures, kpi
+from playtally.queries.folder import open_folder, read_table
 from playtally.scratch import new_folder
 
 
@@ -15,9 +15,12 @@ def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.control_totals(kpi.refresh_kpi(data, new_folder(spark, "kpi")), data.window)
 
 
-def all_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all five reports across a stop and a restart, and count the rows of each table."""
-    return drills.restart_drill(open_folder(spark, data_dir))
+def derived_figures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the KPI and churn reports with their tiles and rates, and return control totals."""
+    data, output = open_folder(spark, data_dir), new_folder(spark, "figures")
+    filters = read_table(spark, data_dir, "churn_filters")
+    figures.refresh_with_figures(data, filters, output, require_claims=False)
+    return figures.figure_totals(spark, output)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +155,11 @@ def iap_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.iap_by_product(open_folder(spark, data_dir).events)
 
 
+def unreported_iap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase revenue that is missing each day because purchases came without an amount."""
+    return purchases.unreported_revenue(open_folder(spark, data_dir).events)
+
+
 def level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starters, wins, losses and winning time of levels 1 to 60."""
     return levels.level_stats(open_folder(spark, data_dir).events)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators import bags, quality
 from playtally.operators.activity import user_days
 from playtally.operators.window import describe_window
-from playtally.plans import adhoc, drills, landing
+from playtally.plans import adhoc, landing
 from playtally.queries.folder import open_folder, table_location
 from playtally.scratch import new_folder
 
@@ -26,6 +26,7 @@ CURRENCY_FLOWS = """
     GROUP BY event_name, position
 """
 
+# Counts that are slow enough to be worth saving in a result cache.
 USERS_BY_EVENT = (
     "SELECT event_name, count(DISTINCT user_pseudo_id) AS users FROM app_events GROUP BY event_name"
 )
@@ -88,9 +89,3 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = CURRENCY_FLOW
     """Run a query over ``app_events``; by default, where game currency is earned and spent."""
     views = {adhoc.EVENTS_VIEW: open_folder(spark, data_dir).events}
     return adhoc.sql_query(spark, statement, views)
-
-
-def cached_sql_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save, reuse and replace two counts of users under one name, and report on each call."""
-    views = {adhoc.EVENTS_VIEW: open_folder(spark, data_dir).events}
-    return drills.result_cache_drill(spark, views, USERS_BY_EVENT, USERS_BY_SHARD)

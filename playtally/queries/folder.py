@@ -8,6 +8,8 @@ from playtally.operators.installs import InstallPeriod
 from playtally.plans.inputs import GameData, Locations
 from playtally.sources import schemas
 
+# Session settings for the install period of the queries, and the period that holds without them.
+START_SETTING, RUN_DATE_SETTING = "spark.playtally.start", "spark.playtally.runDate"
 PERIOD = InstallPeriod(start=date(2026, 6, 29), run_date=date(2026, 8, 2))
 
 TABLES = {
@@ -17,6 +19,7 @@ TABLES = {
     "install_pulls": schemas.INSTALL_PULLS,
     "churn_payloads": schemas.CHURN_PAYLOADS,
     "churn_filters": schemas.CHURN_FILTERS,
+    "campaign_spend": schemas.CAMPAIGN_SPEND,
 }
 
 
@@ -30,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
 
 
+def reporting_period(spark: SparkSession) -> InstallPeriod:
+    """The install period that the session's settings ask for."""
+    defaults = {START_SETTING: PERIOD.start, RUN_DATE_SETTING: PERIOD.run_date}
+    days = (spark.conf.get(setting, str(default)) for setting, default in defaults.items())
+    return InstallPeriod(*map(date.fromisoformat, days))
+
+
 def open_folder(spark: SparkSession, data_dir: str) -> GameData:
     """The event log and the install reports in ``data_dir``."""
     locations = Locations(
@@ -37,4 +47,4 @@ def open_folder(spark: SparkSession, data_dir: str) -> GameData:
         paid_installs=table_location(data_dir, "paid_installs"),
         organic_installs=table_location(data_dir, "organic_installs"),
     )
-    return GameData(spark, locations, PERIOD)
+    return GameData(spark, locations, reporting_period(spark))

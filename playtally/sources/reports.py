@@ -31,17 +31,22 @@ def _json_safe(table: DataFrame) -> DataFrame:
     )
 
 
-def write_json_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
-    """Write anonymous tables as JSON lines, keeping null fields. The caller commits them."""
-    require_anonymous(tables)
-    store.write({name: _json_safe(table) for name, table in tables.items()}, "json")
+def json_lines(table: DataFrame) -> DataFrame:
+    """The records that ``publish`` writes for ``table``, as text in the column ``value``."""
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return _json_safe(table).select(record.alias("value"))
 
 
 def publish(
     spark: SparkSession, output: str, tables: Mapping[str, DataFrame], **notes: object
 ) -> TableStore:
-    """Replace the report under ``output`` with ``tables``, all at once or not at all."""
+    """Replace the report under ``output`` with anonymous ``tables``, all at once or not at all.
+
+    They are written as JSON lines that keep null fields.
+    """
+    require_anonymous(tables)
     store = TableStore(spark, output)
-    write_json_tables(store, tables)
+    store.write({name: _json_safe(table) for name, table in tables.items()}, "json")
+    store.keep_only(tables)
     store.commit(**notes)
     return store

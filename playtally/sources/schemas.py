@@ -64,6 +64,10 @@ CHURN_PAYLOADS = _struct(payload_id=_LONG, published_at=TimestampType(), body=_T
 
 CHURN_FILTERS = _struct(filter_id=_LONG, campaign=_TEXT, date_from=DateType(), date_to=DateType())
 
+CAMPAIGN_SPEND = _struct(
+    spend_id=_LONG, spend_date=DateType(), campaign=_TEXT, ad_set=_TEXT, cost_micros=_LONG
+)
+
 
 def flat_fields(
     kind: DataType, path: tuple[str, ...] = ()
