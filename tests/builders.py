@@ -86,6 +86,15 @@ def selection(filter_id: int, campaign: str = "All", first: int | None = 0, last
     return dict(zip(TABLES["churn_filters"].names, (filter_id, campaign, *dates)))
 
 
+def charge(usd: float | None, on: int | None = 0, campaign: str | None = "spring") -> dict:
+    """One charge or credit of an ad network."""
+    return {
+        "spend_date": None if on is None else day(on),
+        "campaign": campaign,
+        "cost_micros": None if usd is None else round(usd * 1e6),
+    }
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """``rows`` with the declared schema of the input table ``name``."""
     numbered = [{"row_seq": number, **row} for number, row in enumerate(rows, 1)]

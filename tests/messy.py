@@ -6,7 +6,7 @@ from random import Random
 
 from playtally.functions.events import IMPRESSION_LOGS
 from playtally.sources.install_csv import HEADERS
-from tests.builders import at, day, entry, event, pull, selection, shard
+from tests.builders import at, charge, day, entry, event, pull, selection, shard
 
 NAN, INF = float("nan"), float("inf")
 DAYS = 26
@@ -169,4 +169,12 @@ def messy_tables(seed: int = 1, devices: int = 190) -> dict[str, list[dict]]:
             selection(4, first=1, last=1),
             *(selection(filter_id, campaign) for filter_id, campaign in campaigns),
         ],
+        "campaign_spend": [
+            charge(
+                dirt.mostly(dirt.random(), [None, 0, -3]),
+                dirt.mostly(dirt.randrange(DAYS), [None, -1, 33, 34]),
+                dirt.text(dirt.choice(_CAMPAIGNS[1:])),
+            )
+            for _ in range(devices // 2)
+        ],
     }

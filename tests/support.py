@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.queries.folder import TABLES, table_location
 from playtally.sources.store import TableStore
@@ -59,9 +59,29 @@ def assert_matches_sql(
     assert_rows(actual, result.fetchall())
 
 
+def last_written(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows that the latest commit under ``root`` wrote to a Parquet table."""
+    (folder,) = Path(root).glob(f"v{TableStore(spark, root).version:08d}-*/{table}")
+    return spark.read.parquet(str(folder))
+
+
 @contextmanager
 def stopped_before_commit() -> Iterator[None]:
     """Let the job in the block die after writing its files, and expect it to fail."""
     with patch.object(TableStore, "commit", side_effect=OSError("stopped")):
         with pytest.raises(Exception, match="stopped"):
             yield
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of a ``with`` block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

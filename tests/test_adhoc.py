@@ -6,8 +6,7 @@ import pytest
 
 from playtally.errors import Refused
 from playtally.plans.adhoc import ResultCache, sql_query
-from playtally.queries import event_log
-from tests.builders import event, write_folder
+from playtally.sources import files
 from tests.support import assert_rows, stopped_before_commit
 
 COUNT = "SELECT count(*) AS n FROM numbers"
@@ -72,21 +71,12 @@ def test_an_unsafe_name_touches_no_file(cache_over, tmp_path, name):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_cache_drill(spark, tmp_path):
-    folder = write_folder(tmp_path, app_events=[event("a"), event(None), event(None, "v")])
-    by_event, by_shard = (2, 3), (1, 2)
-    assert_rows(
-        event_log.cached_sql_result(spark, folder),
-        [
-            (1, "computed", False, *by_event),
-            (2, "computed", True, *by_event),
-            (3, "reused", False, *by_event),
-            (4, "computed", False, *by_shard),
-            (5, "reused", False, *by_event),
-            (6, "computed", True, *by_shard),
-            (7, "reused", False, *by_shard),
-            (8, "computed", True, *by_shard),
-            (9, "computed", False, *by_shard),
-            (10, "refused", False, None, None),
-        ],
-    )
+def test_a_damaged_manifest_makes_the_cache_compute_again(spark, cache_over):
+    cache = cache_over(3)
+    cache.query(COUNT, "count", persist=True)
+    store = cache.store("count")
+    # A cut-off manifest, made up for the test.
+    files.create_text(spark, store.manifest_location(store.version + 1), '{"notes"')
+    result = cache_over(4).query(COUNT, "count")
+    assert not result.reused
+    assert_rows(result.rows, [(4,)])

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from playtally import cli
-from playtally.queries.folder import table_location
+from playtally.queries.folder import TABLES, table_location
 from playtally.sources.store import TableStore
 from tests.builders import event, install, pull, selection, write_file, write_folder
 
@@ -28,8 +28,7 @@ def run(spark, tmp_path):
     )
     write_file(tmp_path / "events" / "1.parquet", EVENTS)
     write_file(tmp_path / "pulls" / "1.parquet", [pull(1, "")], "install_pulls")
-    tables = ("paid_installs", "organic_installs", "churn_filters", "churn_payloads")
-    places = {name: table_location(folder, name) for name in tables}
+    places = {name: table_location(folder, name) for name in TABLES}
     places |= {name: tmp_path / name for name in ("in", "events", "pulls", "out")}
     return lambda line, *more: cli.main([*(word.format(**places) for word in line.split()), *more])
 
@@ -41,6 +40,8 @@ def run(spark, tmp_path):
         (f"churn {REPORT} --allow-no-claims --inactivity-hours 24", "churn_meta"),
         (f"churn-csv {REPORT} --filters {{churn_filters}}", "exports"),
         (f"campaigns {REPORT} --days 0 1", "campaign_report"),
+        (f"churn-history {REPORT} --first-run-date 2026-08-01", "churn_history"),
+        (f"roas {REPORT} --spend {{campaign_spend}}", "campaign_roas"),
         (f"retention {REPORT}", "retention_pooled"),
         (f"iap {REPORT}", "purchase_ladder"),
         (f"purchases {REPORT}", "purchase_extract"),
@@ -55,7 +56,7 @@ def run(spark, tmp_path):
         (f"stream-revenue {STATE} {INSTALLS}", "revenue"),
         (f"stream-attribution {STATE} {WINDOW} {INSTALLS} --pulls {{pulls}}", "attribution"),
         (f"stream-dedup {STATE} --files-per-batch 1", "kept"),
-        ("query --name daily_kpis --data-dir {in} --save-to {out}", "result"),
+        (f"query --name daily_kpis --data-dir {{in}} {PERIOD} --save-to {{out}}", "result"),
     ],
     ids=lambda value: value.split()[0],
 )
@@ -67,11 +68,18 @@ def test_a_job_writes_its_table(spark, run, tmp_path, line, table):
 def test_downloads_need_a_loaded_install_table(run, capsys):
     merge = f"merge-pulls --pulls {{pulls}} {PERIOD} --state {{out}}"
     assert run(merge) == 1
-    assert [run(f"load-installs {INSTALLS} --state {{out}}"), run(merge)] == [0, 0]
+    load = f"load-installs {INSTALLS} --state {{out}}"
+    assert [run(load), run(load), run(merge)] == [0, 0, 0]
     assert run("superseded --output {out}") == 0
     assert "/v00000001-" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("start", "outcome"), [("2026-06-29", "kept"), ("2026-06-30", "out_of_range")])
+def test_a_query_uses_the_given_period(run, capsys, start, outcome):
+    assert run(f"query --name install_row_audit --data-dir {{in}} {PERIOD} --start {start}") == 0
+    assert json.loads(capsys.readouterr().out)["outcome"] == outcome
+
+
 def test_sql_prints_json_lines(run, capsys):
     statement = "SELECT event_name, event_value_in_usd AS usd FROM app_events"
     assert run("sql --events {events} --last-shard 20260630 --statement", statement) == 0
@@ -84,10 +92,11 @@ def test_sql_prints_json_lines(run, capsys):
     ("line", "complaint"),
     [
         (f"all-reports {REPORT}", "some_claims"),
+        (f"figures {REPORT} --filters {{churn_filters}}", "some_claims"),
         (f"churn {INSTALLS} --output {{out}}", "location of the events"),
         ("kpi --events {paid_installs} --output {out}", "not an event log"),
         ("validate-payloads --payloads {churn_payloads}", "failed: 1"),
-        ("query --name nonsense --data-dir {in}", "daily_kpis"),
+        (f"query --name nonsense --data-dir {{in}} {PERIOD}", "daily_kpis"),
     ],
 )
 def test_failures_exit_with_a_non_zero_status(run, capsys, line, complaint):

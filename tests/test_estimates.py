@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.errors import PlaytallyError
 from playtally.models import bootstrap, early_churn, level_skill, purchase_paths, segments
 from playtally.models.ltv_forecast import long_range_ltv_forecast
 from playtally.operators.identity import identity_clusters
@@ -14,7 +15,7 @@ from playtally.operators.window import ExportWindow
 from playtally.queries import estimates, sql
 from playtally.queries.catalog import named_queries
 from playtally.queries.folder import open_folder
-from tests.builders import day, event, frame, write_folder
+from tests.builders import day, event, frame, install, write_folder
 from tests.support import assert_rows, connect
 
 
@@ -118,13 +119,9 @@ def test_a_level_that_is_always_won_has_a_finite_difficulty(spark):
     assert hard == pytest.approx(1 - easy)
 
 
-def test_purchase_paths(spark, data):
-    folder, connection = data
-    sequences = connection.sql("""
-        SELECT list(event_name ORDER BY event_timestamp, event_name) FROM flatten_events
-        WHERE is_custom AND user_id IS NOT NULL GROUP BY user_id""").fetchall()
+def absorbed_walks(walks):
     targets = {}
-    for (names,) in sequences:
+    for names in walks:
         for name, following in zip(names, [*names[1:], None]):
             if name == "in_app_purchase":
                 break
@@ -132,14 +129,20 @@ def test_purchase_paths(spark, data):
     states = [*targets, "in_app_purchase"]
     step = [[moves.count(state) / len(moves) for state in states] for moves in targets.values()]
     absorbed = np.linalg.matrix_power(np.vstack([step, np.eye(len(states))[-1]]), 2**20)[:, -1]
-    assert_rows(
-        estimates.purchase_path_probability(spark, folder),
-        [(n, len(moves), moves.count(None), p) for (n, moves), p in zip(targets.items(), absorbed)],
-    )
+    return [(n, len(moves), moves.count(None), p) for (n, moves), p in zip(targets.items(), absorbed)]
 
 
-@pytest.mark.parametrize("max_direct_states", [1, 100])
-def test_both_ways_of_solving_the_chain(spark, tmp_path, max_direct_states):
+def test_purchase_paths(spark, data):
+    folder, connection = data
+    sequences = connection.sql("""
+        SELECT list(event_name ORDER BY event_timestamp, event_name) FROM flatten_events
+        WHERE is_custom AND user_id IS NOT NULL GROUP BY user_id""").fetchall()
+    expected = absorbed_walks(names for (names,) in sequences)
+    assert_rows(estimates.purchase_path_probability(spark, folder), expected)
+
+
+@pytest.mark.parametrize("block_states", [1, 100])
+def test_the_chain_is_solved_alike_in_blocks_of_any_size(spark, tmp_path, block_states):
     walks = ["a b in_app_purchase z", "a b", "a c", "a a", *["a"] * 25]
     events = [
         event(name, f"u{user}", seconds=400 * step)
@@ -147,21 +150,33 @@ def test_both_ways_of_solving_the_chain(spark, tmp_path, max_direct_states):
         for step, name in enumerate(walk.split())
     ]
     flat = open_folder(spark, write_folder(tmp_path, app_events=events)).flat
-    chances = purchase_paths.purchase_path_probability(flat, max_direct_states)
+    chances = purchase_paths.purchase_path_probability(flat, block_states)
     assert_rows(chances, [("a", 30, 26, 1 / 29), ("b", 2, 1, 0.5), ("c", 1, 1, 0.0)])
     assert chances.where("p_purchase = 0").count() == 1
 
 
-def test_passes_agree_with_the_direct_solution_when_walks_are_long(spark, tmp_path):
+def test_long_walks_among_many_names_are_solved_exactly(spark, tmp_path):
     random = Random(6)
-    walks = [[*random.choices("abcdefgh", k=400), last] for last in ("in_app_purchase", "a", "b")]
+    walks = [[*random.choices("abcd", k=400), "in_app_purchase"], random.choices("efgh", k=400)]
+    walks += [random.choices("abcd", k=400), *([f"once{number}"] for number in range(500))]
+    walks += [[*(f"step{number}" for number in range(300)), "a"]]
     events = [
         event(name, f"u{user}", seconds=step)
         for user, walk in enumerate(walks)
         for step, name in enumerate(walk)
     ]
-    flat = open_folder(spark, write_folder(tmp_path, app_events=events)).flat
-    assert_rows(*(purchase_paths.purchase_path_probability(flat, limit) for limit in (1, 100)))
+    found = estimates.purchase_path_probability(spark, write_folder(tmp_path, app_events=events))
+    assert_rows(found, absorbed_walks(walks))
+    assert found.where("p_purchase = 0").count() == 504
+
+
+def test_bootstrap_weights_are_poisson_for_blocks_of_any_size(spark):
+    sizes = spark.createDataFrame([(1,), (49,), (50,), (10**9,)], "installs long")
+    for size, weights in sizes.select("installs", bootstrap.poisson_quantiles("installs")).collect():
+        assert np.mean(weights) == pytest.approx(size, rel=0.002)
+        assert np.var(weights) == pytest.approx(size, rel=0.01)
+        if size < 100:
+            assert np.mean((np.array(weights) - size) ** 3) == pytest.approx(size, rel=0.1)
 
 
 def test_the_bootstrap_agrees_with_plain_resampling(spark):
@@ -245,10 +260,9 @@ def spread_within(points, labels):
     return own.sum(), distances.argmin(axis=1)
 
 
-@pytest.mark.parametrize("coreset_size", [60, 4000])
-def test_segments_are_stable_and_as_tight_as_many_restarts(spark, medium_dir, coreset_size):
+def test_segments_are_stable_and_as_tight_as_many_restarts(spark, medium_dir):
     behaviour = segments.user_behaviour(open_folder(spark, medium_dir).events)
-    users = segments.player_segments(behaviour, coreset_size=coreset_size).toPandas()
+    users = segments.player_segments(behaviour).toPandas()
     logs = np.log1p(users[list(segments.FEATURES)].to_numpy())
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     cost, nearest = spread_within(points, users.segment.to_numpy())
@@ -264,6 +278,12 @@ def test_segments_are_stable_and_as_tight_as_many_restarts(spark, medium_dir, co
         assert cost < 1.2 * rival
 
 
+def test_segments_that_do_not_settle_are_refused(spark):
+    behaviour = segments.user_behaviour(frame(spark, [event("x")]))
+    with pytest.raises(PlaytallyError, match="did not settle"):
+        segments.player_segments(behaviour, max_passes=0)
+
+
 def test_fewer_distinct_users_than_segments(spark):
     events = [event("x", user) for user in "abc"] + [event("level_win", "d")]
     found = segments.player_segments(segments.user_behaviour(frame(spark, events)))
@@ -292,3 +312,17 @@ def test_the_long_range_forecast_finds_revenue_that_was_held_out(spark):
     for row in forecasts:
         assert row.observed_ltv < row.ltv_lo < truth[row.campaign] < row.ltv_hi < 1.6 * row.ltv_lo
         assert row.ltv_forecast == pytest.approx(truth[row.campaign], rel=0.1)
+        assert (row.decay_basis, row.hi_bounded) == ("fitted", False)
+
+
+@pytest.mark.parametrize(
+    ("amounts", "basis", "bounded"),
+    [([1, 1], "guessed", False), ([1, 2, 3, 4], "held flat", False), ([1, 9, 0.01, 5], "fitted", True)],
+)
+def test_the_forecast_says_where_it_guessed_or_bounded(spark, tmp_path, amounts, basis, bounded):
+    events = [event("in_app_purchase", on=n, usd=usd) for n, usd in enumerate(amounts)]
+    events.append(event("x", on=len(amounts), af_id="a"))
+    folder = write_folder(tmp_path, app_events=events, paid_installs=[install("a")])
+    (row,) = estimates.long_range_ltv_forecast(spark, folder).collect()
+    assert (row.decay_basis, row.hi_bounded) == (basis, bounded)
+    assert row.observed_ltv <= row.ltv_lo <= row.ltv_forecast < row.ltv_hi < float("inf")

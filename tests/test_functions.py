@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from playtally.functions import bags, days, numbers, text
 from playtally.functions import events as ev
 from playtally.operators.quality import event_identity
-from playtally.session import temporary_setting
 from tests.builders import entry, event, frame
 from tests.messy import INF, NAN
+from tests.support import temporary_setting
 
 
 def values(rows, column):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.errors import SchemaMismatch
+from playtally.errors import PlaytallyError, SchemaMismatch
 from playtally.operators.window import ExportWindow
 from playtally.plans import incremental, landing
 from playtally.plans.churn import refresh_churn
@@ -14,7 +14,7 @@ from playtally.queries.folder import open_folder, table_location
 from playtally.sources.events import read_events
 from playtally.sources.store import TableStore
 from tests.builders import day, event, frame, shard, write_file
-from tests.support import assert_rows, stopped_before_commit
+from tests.support import assert_rows, last_written, stopped_before_commit
 
 
 def test_landing_keeps_every_row_unchanged(spark, messy_dir, tmp_path):
@@ -110,6 +110,25 @@ def test_a_shard_beyond_the_window_waits_for_a_later_run(spark, tmp_path):
         assert rollup.first().events == last + 1
 
 
+def test_a_clock_ahead_of_the_window_counts_once_the_window_reaches_it(spark, tmp_path):
+    def events_until(last_day):
+        window = ExportWindow(day(0), day(last_day))
+        return incremental.update_device_rollup(delivery, window, str(tmp_path)).first().events
+
+    delivery = frame(spark, [event("x", seconds=days * 86_400) for days in (0, 4, 9, 900)])
+    assert [events_until(last_day) for last_day in (0, 1, 2, 2, 3, 7)] == [1, 1, 2, 2, 2, 3]
+    with pytest.raises(PlaytallyError, match="must cover"):
+        events_until(6)
+
+
+def test_a_small_delivery_writes_only_its_own_devices(spark, tmp_path):
+    window, state = ExportWindow(day(0), day(1)), str(tmp_path)
+    for events in ([event("x", f"u{n}") for n in range(200)], [event("x", "u7", 1)]):
+        rollup = incremental.update_device_rollup(frame(spark, events), window, state)
+    assert_rows(last_written(spark, state, incremental.DEVICES.name).select("user_id"), [("u7",)])
+    assert_rows(rollup.groupBy("events").count(), [(1, 199), (2, 1)])
+
+
 def test_the_churn_report_can_come_from_stored_tables_alone(spark, messy_dir, tmp_path):
     data = open_folder(spark, messy_dir)
     stored = Locations(install_table=str(tmp_path / "i"), device_table=str(tmp_path / "d"))

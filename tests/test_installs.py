@@ -5,15 +5,16 @@ import io
 
 import pytest
 
-from playtally.plans.installs import load_installs, merge_pulls
+from playtally.errors import PlaytallyError
+from playtally.operators.installs import InstallPeriod
+from playtally.plans.installs import INSTALLS, load_installs, merge_pulls, stored_installs
 from playtally.queries import sql
 from playtally.queries.folder import PERIOD, open_folder
-from playtally.session import temporary_setting
 from playtally.sources.install_csv import HEADERS, parse_install_csv, read_csv_folder
 from playtally.sources.installs import read_install_reports
 from tests.builders import day, frame, install, pull, write_folder
 from tests.messy import messy_csv
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows, connect, last_written, temporary_setting
 
 
 @pytest.fixture
@@ -83,18 +84,28 @@ def test_large_files_are_split_even_inside_a_record(spark, tmp_path):
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
-        records = read_csv_folder(spark, str(tmp_path), max_whole_bytes=400)
+        records = read_csv_folder(spark, str(tmp_path))
         assert_rows(records.drop("file"), [row for text in texts for row in parsed_by_python(text)])
 
 
-def test_a_stray_quote_in_a_large_file_never_loses_records_silently(spark, tmp_path):
-    def campaigns(text):
-        (tmp_path / "report.csv").write_text(text)
-        return read_csv_folder(spark, str(tmp_path), max_whole_bytes=0).select("campaign")
-
-    assert_rows(campaigns('Campaign\n7" tablets\nnext\n'), [('7" tablets',), ("next",)])
-    with pytest.raises(Exception, match="Broken quoting"):
-        campaigns('Campaign\ntablets 7"\nnext\n').collect()
+@pytest.mark.parametrize("block_bytes", ["16", "128m"])
+def test_stray_quotes_read_alike_in_a_text_and_in_a_file_of_any_size(spark, tmp_path, block_bytes):
+    # Deliberately broken quoting, made up for the test.
+    texts = [
+        'Campaign\ntablets 7"\n7" tablets\nnext\n',
+        'Campaign,appsflyer_id\n"two\nlines","and ""three""\n\nlines"\nx",y\n"\n",z',
+        'Campaign\nfirst\n"never closed\nsecond\n\nthird\n',
+        "Campaign\nuntouched\n",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+        records = read_csv_folder(spark, str(tmp_path))
+    assert_rows(records.drop("file"), parse(spark, texts).drop("pull_id"))
+    assert_rows(
+        records.where("file LIKE '%0.csv' OR file LIKE '%3.csv'").select("record_no", "campaign"),
+        [(1, 'tablets 7"'), (2, '7" tablets'), (3, "next"), (1, "untouched")],
+    )
 
 
 def test_long_texts_are_whole_and_broken_ones_do_no_harm(spark):
@@ -135,3 +146,23 @@ def test_downloads_can_be_merged_backwards_and_twice(spark, messy, messy_dir, tm
         table = merge_pulls(frame(spark, batch, "install_pulls"), PERIOD, str(tmp_path))
     assert_matches_sql(table, connect(messy_dir), sql.definition("install_pull_upsert"))
     assert {row.change for row in table.collect()} == {"inserted", "updated", "unchanged"}
+
+
+def test_a_record_ahead_of_the_period_counts_once_the_period_reaches_it(spark, tmp_path):
+    def period(run_day):
+        return InstallPeriod(day(0), day(run_day))
+
+    paid = [install("a"), install("b"), install("early", 3)]
+    records = open_folder(spark, write_folder(tmp_path, paid_installs=paid)).install_records
+    state = str(tmp_path / "state")
+    load_installs(records, period(3), state)
+    report = f"appsflyer_id,install_time,media_source\na,{day(3)},later\nc,{day(2)},new"
+    merged = merge_pulls(frame(spark, [pull(1, report)], "install_pulls"), period(3), state)
+    assert_rows(merged.select("af_id", "campaign"), [("a", "spring"), ("b", "spring"), ("c", "new")])
+    assert_rows(last_written(spark, state, INSTALLS.name).select("af_id"), [("c",)])
+    assert_rows(
+        stored_installs(spark, state, period(4)).select("af_id", "campaign"),
+        [("a", "later"), ("b", "spring"), ("c", "new"), ("early", "spring")],
+    )
+    with pytest.raises(PlaytallyError, match="covers that one"):
+        stored_installs(spark, state, period(2))

@@ -33,6 +33,7 @@ BODIES = [
     body(PLAYER, meta='"inactivity_hours": 72, "inactivity_hours": null'),
     body(PLAYER, meta='"inactivity_hours": 72, "a": [[{"b": {"af\\u005fid" : null}}]]'),
     body(PLAYER, meta='"x": "{\\"user_id\\":", "y": ["user_id"], ",\\"af_id": 1, "USER_ID": 2'),
+    body(PLAYER, meta='"inactivity_hours": 72, "a": {\n"\\u0061f\\u005Fid": 1}, "a": 2'),
     body('{"churned": null}', '{"online_time": 1, "churned": 1}', '{"a": {"churned": 1}}'),
     *[
         body(PLAYER[:-1] + f', "{key}": {value}}}')
@@ -42,10 +43,10 @@ BODIES = [
 ]
 
 
-def has_id(node):
-    if isinstance(node, dict):
-        return any(key in ID_FIELDS or has_id(value) for key, value in node.items())
-    return isinstance(node, list) and any(map(has_id, node))
+def has_id(text):
+    keys = set()
+    json.loads(text, object_pairs_hook=lambda pairs: keys.update(key for key, _ in pairs))
+    return not keys.isdisjoint(ID_FIELDS)
 
 
 def number(value):
@@ -66,7 +67,7 @@ def judged_by_python(text):
     legacy = sum(any(key in player for key in LEGACY_FIELDS) for player in players)
     gone = [player for player in players if player.get("inactive") is True]
     idle = sum(number(player.get("playtime_seconds")) == 0 for player in gone)
-    leaks, hours_ok = has_id(document), number(meta.get("inactivity_hours")) == 72
+    leaks, hours_ok = has_id(text), number(meta.get("inactivity_hours")) == 72
     bad, most = len(claims) - len(valid), max(valid, default=0)
     passed = not leaks and hours_ok and not legacy and not bad and most >= 1
     return True, leaks, hours_ok, legacy, bad, most, len(players), len(gone), idle, passed

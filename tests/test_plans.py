@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from playtally.operators import purchases
 from playtally.queries.catalog import named_queries
 from playtally.queries.folder import open_folder
-from playtally.session import temporary_setting
+from tests.builders import event, install, write_folder
+from tests.support import temporary_setting
 
 QUERIES = named_queries()
 JIT_LIMIT_BYTES = 8000
@@ -92,3 +95,14 @@ def test_the_widest_expressions_can_be_compiled_by_the_jvm(spark, small_dir, exp
     for query in (data.players, data.install_days, "install_csv_parse", "typed_bag_values"):
         sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", explain(query, "codegen"))
         assert sizes and all(0 < int(size) < JIT_LIMIT_BYTES for size in sizes)
+
+
+def test_purchases_are_joined_once_and_a_flooded_day_is_spread(spark, explain, tmp_path):
+    flood = [event("in_app_purchase", seconds=n, usd=1.0, af_id="a") for n in range(2000)]
+    data = open_folder(spark, write_folder(tmp_path, app_events=flood, paid_installs=[install("a")]))
+    data.keep("attributed", "matched")
+    owned = purchases.owned_purchases(data.events, data.attributed, data.matched)
+    for step, joins in ((owned, 4), (purchases.purchase_extract(owned), 1)):
+        keys = re.findall(r"SortMergeJoin (\[.*?\])", re.sub(r"#\d+L?", "", explain(step, "simple")))
+        assert len(keys) == len(set(keys)) == joins
+    assert owned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500

@@ -9,14 +9,14 @@ import pytest
 from playtally.errors import UnfitToPublish
 from playtally.operators import campaigns
 from playtally.operators.players import ID_FIELDS
-from playtally.plans import kpi
+from playtally.plans import figures, kpi
 from playtally.plans.all_reports import REPORTS, published_row_counts, refresh_reports
 from playtally.plans.churn import META_TABLE, PLAYERS_TABLE, refresh_churn
 from playtally.plans.churn_export import EXPORTS, export_churn_csv
 from playtally.queries import dashboard, sql
 from playtally.queries.folder import open_folder, read_table
 from playtally.sources.store import TableStore
-from tests.builders import day, event, install, shard, write_folder
+from tests.builders import day, event, install, selection, shard, write_folder
 from tests.messy import DAYS
 from tests.support import assert_matches_sql, assert_rows, connect, stopped_before_commit
 
@@ -99,20 +99,21 @@ def test_csv_exports_are_one_file_each_with_a_header(spark, messy, messy_dir, tm
     records = export_churn_csv(open_folder(spark, messy_dir), filters, str(tmp_path))
     records = records.sort("record_no").collect()
     (folder,) = TableStore(spark, str(tmp_path)).locations(EXPORTS)
-    exports = list(Path(folder).glob("*/*/part-*"))
-    assert len({file.parent for file in exports}) == len(exports) == 5 * len(messy["churn_filters"])
+    exports = list(Path(folder).glob("*/*/*/part-*"))
+    assert len({file.parents[1] for file in exports}) == len(exports)
+    assert len(exports) == 5 * len(messy["churn_filters"])
     for file in exports:
         header, _, rest = file.read_bytes().decode().partition("\n")
         own = [
             row.record
             for row in records
-            if file.parts[-3:-1] == (f"filter_id={row.filter_id}", f"export={row.export_name}.csv")
+            if file.parts[-4:-2] == (f"filter_id={row.filter_id}", f"export={row.export_name}.csv")
         ]
         assert rest == "".join(f"{record}\n" for record in own)
         with file.open(newline="", encoding="utf-8") as text:
             widths = [len(row) for row in csv.reader(text)]
         assert widths == [header.count(",") + 1] * (len(own) + 1)
-    (empty,) = Path(folder).glob("filter_id=2/export=churn_hist_2026-06-29_.csv/part-*")
+    (empty,) = Path(folder).glob("filter_id=2/export=churn_hist_2026-06-29_.csv/*/part-*")
     assert empty.read_text() == "time_bin,users,percent_of_inactive\n"
 
 
@@ -169,6 +170,64 @@ def test_changed_inputs_or_settings_make_a_restart_begin_again(spark, tmp_path):
     assert first_report(require_claims=False) == "kpi"
 
 
-def test_the_restart_drill_lists_every_table_even_without_data(spark, empty_dir):
-    counts = dashboard.all_reports_refresh(spark, empty_dir)
-    assert_rows(counts.groupBy("row_count").count(), [(0, 18), (1, 1)])
+def test_a_refused_churn_report_writes_no_file(spark, tmp_path):
+    events = [event("x", af_id="a")]
+    folder = write_folder(tmp_path / "in", app_events=events, paid_installs=[install("a")])
+    with pytest.raises(UnfitToPublish, match="some_claims"):
+        refresh_churn(open_folder(spark, folder), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_huge_export_is_written_by_several_tasks_and_read_back(spark, tmp_path):
+    folder = write_folder(
+        tmp_path / "in",
+        app_events=[event("level_start", params={"level": 5_000_000}, af_id="a")],
+        paid_installs=[install("a")],
+        churn_filters=[selection(1)],
+    )
+    filters = read_table(spark, folder, "churn_filters")
+    records = export_churn_csv(open_folder(spark, folder), filters, str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out").glob("*/exports/*/export=churn_levels*/*/part-*"))
+    assert len({part.name.split("-")[1] for part in parts}) > 4
+    assert parts[0].read_text().startswith("level,users_remaining")
+    assert parts[-1].read_text() == '"5000000","1","100.0%"\n'
+    assert {Path(file).name for file in records.inputFiles()} >= {part.name for part in parts}
+    in_place = """record = format_string('"%d","1","100.0%%"', record_no)"""
+    assert_rows(records.selectExpr("count(*)", f"count_if({in_place})"), [(5_000_000,) * 2])
+
+
+def test_derived_tables_are_published_with_their_reports(spark, messy, tmp_path):
+    inside = [row for row in messy["app_events"] if shard(0) <= row["shard"] <= shard(DAYS - 1)]
+    folder = write_folder(tmp_path / "in", **{**messy, "app_events": inside})
+    filters, output = read_table(spark, folder, "churn_filters"), str(tmp_path / "out")
+    figures.refresh_with_figures(open_folder(spark, folder), filters, output)
+
+    connection = connect(folder)
+    totals = figures.figure_totals(spark, output).collect()
+    assert len(totals) == 14 and all(row.tracked for row in totals)
+    for row in totals:
+        store = TableStore(spark, f"{output}/{row.report}")
+        assert store.version == 1
+        assert row.row_count == len(published_records(store, row.table_name))
+        assert_matches_sql(store.read(row.table_name), connection, sql.definition(row.table_name))
+
+    plain = refresh_churn(open_folder(spark, folder), f"{output}/churn")
+    assert plain.names == [META_TABLE, PLAYERS_TABLE]
+
+
+@pytest.mark.parametrize(
+    ("step", "tracked"),
+    [(event("tutorial_step", None), True), (event("tutorial_step", event_timestamp=0), False)],
+)
+def test_the_churn_report_says_whether_the_tutorial_is_tracked(spark, tmp_path, step, tracked):
+    folder = write_folder(tmp_path / "in", app_events=[CLAIM, step], paid_installs=[install("a")])
+    report = refresh_churn(open_folder(spark, folder), str(tmp_path / "out"))
+    assert report.notes["tutorial_available"] is tracked
+
+
+def test_figure_totals_list_every_table_even_without_data(spark, empty_dir):
+    totals = dashboard.derived_figures_refresh(spark, empty_dir)
+    assert_rows(
+        totals.groupBy("row_count", "control_total", "tracked").count(),
+        [(0, 0.0, True, 11), (0, 0.0, False, 1), (1, 0.0, True, 1), (4, 0.0, True, 1)],
+    )

@@ -8,8 +8,11 @@ from unittest.mock import Mock
 import pytest
 
 from playtally.errors import PlaytallyError, UnfitToPublish, UnreadableManifest
-from playtally.scratch import shared_folder
+from playtally.operators.shapes import add_up
+from playtally.scratch import shared_folder, stored, work_tables
+from playtally.session import in_session, isolated_session
 from playtally.sources import files
+from playtally.sources.deltas import DeltaTable
 from playtally.sources.reports import publish
 from playtally.sources.store import TableStore, replace_table
 from tests.support import assert_rows
@@ -76,3 +79,31 @@ def test_a_cluster_gets_no_local_scratch_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"}))
     context.setCheckpointDir.assert_called_once_with("/shared")
+
+
+@pytest.mark.parametrize(("partition_by", "folders"), [(None, {"": 2}), ("day", {"a": 2, "b": 1})])
+def test_deltas_are_merged_on_reading_and_compacted(spark, tmp_path, partition_by, folders):
+    table = DeltaTable("t", lambda rows: add_up([rows], ["day"], ["n"]), partition_by, max_deltas=3)
+    store = TableStore(spark, str(tmp_path))
+    for days in ("ab", "a", "a", "a", "a"):
+        table.add(store, spark.createDataFrame([(day, 1) for day in days], "day string, n long"))
+        store.commit()
+    assert store.folder_counts("t") == folders
+    assert_rows(table.read(store), [("a", 5), ("b", 1)])
+    assert_rows(table.lookup(store, spark.sql("SELECT 'b' AS day")), [("b", 1)])
+
+
+def test_work_tables_end_with_their_block_and_stored_ones_stay(spark):
+    with work_tables(spark) as store:
+        passing = store(spark.range(3))
+        lasting = stored(passing)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
+def test_an_isolated_session_keeps_its_settings_to_itself(spark):
+    other = isolated_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert other.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert in_session(spark.range(5), other).sparkSession is other
+    assert spark.catalog.listTables("global_temp", "handover*") == []

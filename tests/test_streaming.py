@@ -1,5 +1,7 @@
 """Each stream ends up with the batch result, in any arrival order and across failures."""
 
+import os
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,11 +12,12 @@ from playtally.functions.events import IMPRESSION
 from playtally.operators.window import ExportWindow
 from playtally.queries import dashboard
 from playtally.queries.folder import PERIOD, open_folder
+from playtally.sources.deltas import DeltaTable
 from playtally.sources.store import TableStore
 from playtally.streaming import ad_fill, dedup, devices, kpis, revenue
 from playtally.streaming.runner import arriving_events, arriving_pulls, await_all
 from tests.builders import at, day, event, install, pull, shard, write_file, write_folder
-from tests.support import assert_rows, stopped_before_commit
+from tests.support import assert_rows, last_written, stopped_before_commit
 
 WINDOW = ExportWindow(day(0), day(20))
 
@@ -31,10 +34,11 @@ class Inbox:
 
     def deliver(self, *rows, table="app_events"):
         folder = self.root / table
-        write_file(folder / f"{len(list(folder.iterdir()))}.parquet", rows, table)
+        return write_file(folder / f"{len(list(folder.iterdir()))}.parquet", rows, table)
 
     def stored(self, table):
-        return TableStore(self.spark, self.output).read(table)
+        store = TableStore(self.spark, self.output)
+        return table.read(store) if isinstance(table, DeltaTable) else store.read(table)
 
 
 @pytest.fixture
@@ -165,6 +169,8 @@ def test_a_stream_refuses_to_resume_from_state_that_does_not_fit(spark, inbox, t
     await_all(devices.stream_device_inactivity(inbox.events, WINDOW, inbox.output))
     with pytest.raises(PlaytallyError, match="'inactivity_hours': 72"):
         devices.stream_device_inactivity(inbox.events, WINDOW, inbox.output, hours=96)
+    with pytest.raises(PlaytallyError, match=WINDOW.label):
+        devices.stream_device_inactivity(inbox.events, ExportWindow(day(0), day(21)), inbox.output)
 
     without_checkpoint = TableStore(spark, str(tmp_path / "other"))
     without_checkpoint.commit(batch=0)
@@ -172,3 +178,41 @@ def test_a_stream_refuses_to_resume_from_state_that_does_not_fit(spark, inbox, t
         kpis.stream_daily_kpis(inbox.events, without_checkpoint.root)
     with pytest.raises(PlaytallyError, match="raw deliveries"):
         arriving_events(spark, without_checkpoint.root)
+
+
+def test_a_file_dated_1970_is_counted(inbox):
+    inbox.deliver(event("x", "u"))
+    await_all(kpis.stream_daily_kpis(inbox.events, inbox.output))
+    os.utime(inbox.deliver(event("x", "v")), (0, 0))
+    await_all(kpis.stream_daily_kpis(inbox.events, inbox.output))
+    assert inbox.stored(kpis.DAILY).first().dau == 2
+
+
+@pytest.mark.parametrize("job", ["daily", "retention", "inactivity", "attribution"])
+def test_one_row_after_a_large_batch_writes_one_row(spark, inbox, tmp_path, job):
+    users = [f"u{number}" for number in range(300)]
+    folder = write_folder(tmp_path / "in", paid_installs=list(map(install, users)))
+    sources = inbox.events, inbox.pulls, open_folder(spark, folder).install_records
+    start = {
+        "daily": lambda output: kpis.stream_daily_kpis(inbox.events, output),
+        "retention": lambda output: kpis.stream_cohort_retention(inbox.events, output),
+        "inactivity": lambda output: devices.stream_device_inactivity(inbox.events, WINDOW, output),
+        "attribution": lambda out: devices.stream_late_attribution(*sources, WINDOW, PERIOD, out),
+    }[job]
+    inbox.deliver(*(event("first_open", user, af_id=user) for user in users))
+    await_all(start(inbox.output))
+    inbox.deliver(event("x", "u7", seconds=60))
+    await_all(start(inbox.output))
+    tables = TableStore(spark, inbox.output).names
+    assert max(last_written(spark, inbox.output, table).count() for table in tables) == 1
+
+
+def test_dedup_opens_only_the_days_in_its_batch(inbox):
+    inbox.deliver(event("x"), event("x", on=1))
+    await_all(dedup.stream_event_dedup(inbox.events, inbox.output))
+    (other_day,) = Path(inbox.output).glob(f"v*/{dedup.SEEN.name}/day_key={shard(0)}")
+    # Made-up garbage that would fail any read of this day.
+    (other_day / "bad.parquet").write_text("not Parquet")
+    inbox.deliver(event("x", on=1), event("y", on=1))
+    await_all(dedup.stream_event_dedup(inbox.events, inbox.output))
+    assert inbox.stored(dedup.KEPT).count() == 3
