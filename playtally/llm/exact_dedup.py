@@ -11,12 +11,11 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import mix
 from playtally.llm.corpus import utf8
 from playtally.llm.workers import Columns, map_batches
 from playtally.operators.skew import SALTS
@@ -30,14 +29,17 @@ def sha256(content: bytes) -> bytes:
 def _combine_locally(
     batch: pa.RecordBatch, digest: Callable[[bytes], bytes], salts: int
 ) -> Iterator[Columns]:
-    """One row per distinct text of a batch, with the IDs of its copies there."""
+    """One row per distinct text of a batch, with the IDs of its copies there.
+
+    The salt is that of the partition, so a retried task sends each ID to the same place in whatever
+    order its rows come.
+    """
     members = defaultdict(list)
     for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
         members[text.lower()].append(doc_id)
-    draws = mix(np.array([ids[0] or 0 for ids in members.values()]).view(np.uint64))
     yield {
         "digest": [digest(content) for content in members],
-        "salt": draws % salts,
+        "salt": [TaskContext.get().partitionId() % salts] * len(members),
         "content": list(members),
         "members": list(members.values()),
     }
