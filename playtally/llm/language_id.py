@@ -119,19 +119,18 @@ class LanguageModel:
     parsers: Mapping[str, CrossParser]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each language (row) needs for each text (column)."""
+        """The bits for each text (column) in each language (row), and last in none, as raw bytes."""
         letters = [letters_of(text) for text in texts]
         padding = np.array([-len(text) % PIECE_BYTES for text in letters])
         padded = [text + _PADDING * count for text, count in zip(letters, padding)]
         columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, PIECE_BYTES).T.copy()
         firsts = offsets_of([len(text) for text in padded])[:-1] // PIECE_BYTES
-        return np.array(
-            [
-                (np.add.reduceat(parser.count_phrases(columns), firsts) - padding)
-                * parser.bits_per_phrase
-                for parser in self.parsers.values()
-            ]
+        parsed = (
+            (np.add.reduceat(parser.count_phrases(columns), firsts) - padding)
+            * parser.bits_per_phrase
+            for parser in self.parsers.values()
         )
+        return np.array([*parsed, [8 * len(text) for text in letters]])
 
     def _predict(self, texts: pa.Array) -> list[tuple[str, float, bool]]:
         texts = texts.to_pylist()
@@ -139,10 +138,11 @@ class LanguageModel:
         if not self.parsers or not texts:
             return [(UNDETERMINED, 0.0, has_letter) for has_letter in lettered]
         bits, names = self.code_lengths(texts), list(self.parsers)
-        scores = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+        odds = np.exp2(bits.min(axis=0) - bits)
+        scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
         return [
             (names[best], score, True) if has_letter else (UNDETERMINED, 0.0, False)
-            for best, score, has_letter in zip(bits.argmin(axis=0), scores, lettered)
+            for best, score, has_letter in zip(bits[:-1].argmin(axis=0), scores, lettered)
         ]
 
     def prediction(self, spark: SparkSession, text: Column | str) -> Column:
@@ -217,21 +217,23 @@ def identify_languages(
 ) -> DataFrame:
     """One row per input row: its ID, ``lang_pred``, and as ``score`` that language's probability.
 
-    Only the text is an input of the prediction. A text that is null or has no letter gets ``und``
-    and 0, as does every text if no language was learned. A tie goes to the first name in
-    alphabetical order. Rows are independent, so IDs may be null or repeated. Other columns are
-    ignored, and an empty table gives no rows.
+    Only the text is an input of the prediction. One that no language shortens, as in an unknown
+    script, scores about 0. A text that is null or has no letter gets ``und`` and 0, as does every
+    text if no language was learned. A tie goes to the first name in alphabetical order. Rows are
+    independent, so IDs may be null or repeated. Other columns are ignored, and an empty table gives
+    no rows.
     """
     found = docs.select(id_col, model.prediction(docs.sparkSession, text_col).alias("found"))
     return found.select(id_col, "found.lang_pred", "found.score")
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.1
 ) -> DataFrame:
     """The rows of ``docs`` that have a letter and a language with at least ``min_score``.
 
-    A model that learned no language cannot judge, and drops only the texts without a letter.
+    The default keeps a text that is too short to tell a few languages apart. A model that learned
+    no language cannot judge, and drops only the texts without a letter.
     """
     found = model.prediction(docs.sparkSession, text_col)
     return docs.where(found["has_letter"] & (found["score"] >= (min_score if model.parsers else 0)))
