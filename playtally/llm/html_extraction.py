@@ -2,7 +2,8 @@
 
 Every page takes part in the inference, but no page is shuffled for it. Each task aligns its own
 pages into one wrapper per host, and these are merged first per host and salt, then per host. A
-host with a third of all pages therefore costs no task more than a few wrappers.
+host with a third of all pages is therefore spread over many tasks at every step but the last, which
+sees one wrapper per salt.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,10 +22,10 @@ from playtally.llm.wrappers import Pattern
 from playtally.operators.skew import SALTS
 from playtally.scratch import stored
 
-# A wrapper of this many parts takes on no new ones. Pages that have them judge them alone.
-_FULL_WRAPPER = 2000
+# A wrapper never outgrows this. Parts of a page that it lacks are judged by that page alone.
+_WRAPPER_PARTS = 3000
 
-_HOSTS_AT_ONCE = 512
+_HOSTS_AT_ONCE = 256
 _WRAPPERS = "host string, wrapper string"
 
 
@@ -46,14 +47,14 @@ def _fold(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[Columns]:
         return {"host": list(by_host), "wrapper": list(map(wrappers.dumps, by_host.values()))}
 
     for host, pattern in patterns:
+        room = _WRAPPER_PARTS - pattern.size()
         if host in by_host:
-            parts = sum(1 for _ in by_host[host].walk())
-            wrappers.generalise(by_host[host], pattern, grow=parts < _FULL_WRAPPER)
-            continue
-        if len(by_host) == _HOSTS_AT_ONCE:
-            yield finished()
-            by_host.clear()
-        by_host[host] = wrappers.loads(wrappers.dumps(pattern))
+            wrappers.generalise(by_host[host], pattern, grow=by_host[host].size() <= room)
+        elif room >= 0:
+            if len(by_host) == _HOSTS_AT_ONCE:
+                yield finished()
+                by_host.clear()
+            by_host[host] = wrappers.loads(wrappers.dumps(pattern))
     yield finished()
 
 
@@ -74,7 +75,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """
     sources = pages.select(host_of(url_col).alias("host"), utf8(html_col).alias("html"))
     merged = map_partitions(sources, _fold_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS))], ["host"]):
+    merged = merged.withColumn("salt", F.spark_partition_id() % SALTS)
+    for keys in (["host", "salt"], ["host"]):
         together = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
         merged = map_partitions(together, _fold_wrappers, _WRAPPERS)
     return merged

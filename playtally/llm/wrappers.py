@@ -8,10 +8,9 @@ align in the same way, so those of separate sets of pages can be merged.
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
-from functools import lru_cache
 
 from playtally.llm.html_tokens import END, Block, Token
 
@@ -44,12 +43,9 @@ class Pattern:
     children: list["Pattern"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
-    def walk(self) -> Iterator["Pattern"]:
-        """This pattern and all within it."""
-        pending = [self]
-        while pending:
-            yield (pattern := pending.pop())
-            pending += pattern.children
+    def size(self) -> int:
+        """The number of patterns in this one, itself included."""
+        return 1 + sum(child.size() for child in self.children)
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
@@ -86,11 +82,29 @@ def _element(label: str, children: list[Pattern]) -> Pattern:
     return Pattern(label, key, children=children)
 
 
-@lru_cache(maxsize=4096)
-def _common(left: tuple[str, ...], right: tuple[str, ...]) -> list[tuple[int, int]]:
-    """Pairs of places with equal values, in order, followed by the two lengths."""
-    runs = SequenceMatcher(None, left, right, autojunk=False).get_matching_blocks()
-    return [(a + nth, b + nth) for a, b, size in runs for nth in range(size or 1)]
+def _common(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
+    """The places of a longest common subsequence, earliest first, followed by the two lengths.
+
+    Each row of the table is one integer, with a zero where the subsequence grows (Hyyrö,
+    "Bit-parallel LCS-length computation revisited", 2004).
+    """
+    places = defaultdict(int)
+    for from_end, name in enumerate(reversed(left)):
+        places[name] |= 1 << from_end
+    rows = [(1 << len(left)) - 1]
+    for name in reversed(right):
+        matched = rows[-1] & places[name]
+        rows.append((rows[-1] + matched | rows[-1] - matched) & rows[0])
+    at = other_at = 0
+    while at < len(left) and other_at < len(right):
+        if left[at] == right[other_at]:
+            yield at, other_at
+            at, other_at = at + 1, other_at + 1
+        elif rows[len(right) - other_at] >> len(left) - 1 - at & 1:
+            at += 1
+        else:
+            other_at += 1
+    yield len(left), len(right)
 
 
 def _paired(left: list[Pattern], right: list[Pattern], by: tuple[str, ...]) -> Iterator[tuple]:
@@ -99,7 +113,7 @@ def _paired(left: list[Pattern], right: list[Pattern], by: tuple[str, ...]) -> I
         yield from ((None, pattern) for pattern in right)
         return
     first, other_first = 0, 0
-    names = (tuple(getattr(pattern, by[0]) for pattern in side) for side in (left, right))
+    names = ([getattr(pattern, by[0]) for pattern in side] for side in (left, right))
     for at, other_at in _common(*names):
         yield from _paired(left[first:at], right[other_first:other_at], by[1:])
         if at < len(left):
