@@ -15,7 +15,7 @@ from playtally.scratch import stored, work_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit none of the languages in ``lang`` best.
+    """Drop the texts that are null, have no letter, or fit none of the languages in ``lang``.
 
     A document needs no label of its own to stay.
     """
