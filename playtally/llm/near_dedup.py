@@ -84,7 +84,7 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
     width = hyperminhash.band_width(similarity.threshold, similarity.miss_rate)
     bands = hyperminhash.band_keys(registers, width)
     yield {
-        **{name: batch[name] for name in [*ROW, "id"]},
+        **{name: batch[name] for name in batch.column_names},
         "node": [sha256(text)[:16] for text in texts],
         "n_shingles": sizes,
         "registers": [row.tobytes() for row in registers],
@@ -242,34 +242,37 @@ def _remaining_tiles(
     )
 
 
+def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text once, with its sketch. Sketching these few again spares moving all sketches."""
+    schema = "node binary, n_shingles long, registers binary, bands array<long>, text binary"
+    return map_batches(texts.dropDuplicates(ROW), partial(_sketch, similarity=similarity), schema)
+
+
 def _groups(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity) -> DataFrame:
     """For each input row: ``ROW``, its ``id``, ``n_shingles`` and its component's ``first`` row."""
     identifier, text = F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")
     with work_tables(docs.sparkSession) as store:
-        sketches = store(
+        banded = store(
             map_batches(
                 docs.select(*row_key(id_col, text_col), identifier, text),
                 partial(_sketch, similarity=similarity),
-                f"{ROW_SCHEMA}, id long, node binary, n_shingles long, "
-                "registers binary, bands array<long>",
+                f"{ROW_SCHEMA}, id long, node binary, n_shingles long, bands array<long>",
             )
         )
-        nodes = sketches.where("n_shingles > 0").dropDuplicates(["node"])
+        nodes = store(banded.where("n_shingles > 0").drop("id").dropDuplicates(["node"]))
         members = _bucket_members(nodes, store)
-        sharing = sketches.join(store(members.select("node").distinct()), "node")
-        candidates = store(
-            with_facts(docs, store(sharing.dropDuplicates(["node"])), id_col, text_col)
-            .withColumn("text", utf8(F.col("doc")[text_col]))
-            .select("node", "n_shingles", "registers", "bands", "text")
-            .dropDuplicates(["node"])
+        sharing = store(nodes.join(members.select("node").distinct(), "node").select(*ROW))
+        texts = with_facts(docs, sharing, id_col, text_col).select(
+            *ROW, utf8(F.col("doc")[text_col]).alias("text")
         )
+        candidates = store(_candidates(texts, similarity))
 
         stars = connected_components(store(_links(_pivot_tiles(members), candidates, similarity)))
         tiles = _remaining_tiles(members, stars, similarity.block_size, store)
         components = connected_components(stars.union(store(_links(tiles, candidates, similarity))))
 
         own = F.struct(*ROW, "id")
-        rows = store(_with_component(sketches.drop("registers", "bands"), components))
+        rows = store(_with_component(banded.drop("bands"), components))
         firsts = store(rows.groupBy("component").agg(F.min(own).alias("first")))
         first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own).alias("first")
         return stored(rows.join(firsts, "component").select(*ROW, "id", "n_shingles", first))
