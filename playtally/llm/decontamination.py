@@ -36,24 +36,31 @@ _WINDOWS_AT_ONCE = 512
 # A longer item is looked up through its parts; at least one is no more edited than the whole.
 _LONGEST_WINDOW = 64
 
-_MATCHES = "array<struct<item_id: long, edits: int>>"
+_MATCHES = "array<struct<item_id: long, partial: boolean, edits: int>>"
+
+# An item's ID, and whether a text is only one of its lines.
+Source = tuple[int | None, bool]
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document holds an item, and how hard to look.
 
-    It does if some stretch of it is within ``edit_rate`` word edits per word of the item. Items of
-    fewer than ``min_words`` words occur by chance and are ignored. Unedited items are always found.
-    With the most edits allowed, the share ``recall`` is found by the aligned window alone.
-    ``shard_bytes`` of benchmark text are indexed at once, in some twenty times that much memory.
-    Turning off ``skip_hopeless`` embeds every window, and finds the same.
+    It does if some stretch of it is within ``edit_rate`` word edits per word of the item. With
+    ``by_line``, each line of an item is looked for on its own too, as the others may have been
+    removed as repeats. Items and lines of fewer than ``min_words`` words occur by chance and are
+    ignored. Unedited ones are always found. With the most edits allowed, the share ``recall`` is
+    found by the aligned window alone.
+
+    ``shard_bytes`` of benchmark text are indexed at once, in some forty times that much memory.
+    Turning off ``skip_hopeless`` embeds every window, at a far higher cost.
     """
 
     edit_rate: float = 0.15
+    by_line: bool = True
     min_words: int = 8
     recall: float = 0.99
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 4 << 20
     skip_hopeless: bool = True
 
     def __post_init__(self):
@@ -82,9 +89,9 @@ class _Multimap:
 
 
 class BenchmarkIndex:
-    """The keys of some items, each given as its IDs and its folded words."""
+    """The keys of some items, each given as its sources and its folded words."""
 
-    def __init__(self, items: Sequence[tuple[list[int], bytes]], matching: Matching):
+    def __init__(self, items: Sequence[tuple[list[Source], bytes]], matching: Matching):
         self._items, self._matching = items, matching
         words = Words([text for _, text in items])
         hashes, self._item_words = words.hashes(), words.counts
@@ -149,22 +156,28 @@ class BenchmarkIndex:
                 found.append(np.unique(rows, axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
-    def matches(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
-        """For each text, the items that it holds and their least edit distances."""
+    def _least_edits(self, words: Words, text: int, item: int, begins: np.ndarray) -> int:
+        """The exact edit distance of an item to a text, around the words where it may begin."""
+        wanted = self._items[item][1].split()
+        length = edits = len(wanted)
+        for near in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * length) + 1):
+            low = max(near[0] - length, words.offsets[text])
+            high = min(near[-1] + 2 * length, words.offsets[text + 1])
+            edits = min(edits, distance_within(wanted, words.between(low, high).split()))
+        return edits
+
+    def matches(self, texts: pa.Array) -> list[list[tuple[int | None, bool, int]]]:
+        """For each text, the best match of each item that it holds: whole first, then closest."""
         words = Words([folded(text) for text in texts.to_pylist()])
         candidates = self._candidates(words)
-        found = [[] for _ in range(len(texts))]
+        found = [defaultdict(list) for _ in range(len(texts))]
         for first, end in pairwise(arrays.run_offsets(candidates[:, 0], candidates[:, 1])):
-            (text, item, _), begins = candidates[first], candidates[first:end, 2]
-            (ids, wanted), length = self._items[item], self._item_words[item]
-            edits = length
-            for near in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * length) + 1):
-                low = max(near[0] - length, words.offsets[text])
-                high = min(near[-1] + 2 * length, words.offsets[text + 1])
-                edits = min(edits, distance_within(wanted.split(), words.between(low, high).split()))
-            if edits <= self._matching.max_edits(length):
-                found[text] += [(item_id, edits) for item_id in ids]
-        return found
+            text, item, _ = candidates[first]
+            edits = self._least_edits(words, text, item, candidates[first:end, 2])
+            if edits <= self._matching.max_edits(self._item_words[item]):
+                for item_id, partial in self._items[item][0]:
+                    found[text][item_id].append((partial, edits))
+        return [[(item_id, *min(ways)) for item_id, ways in own.items()] for own in found]
 
 
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkIndex]:
@@ -173,13 +186,15 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkInde
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = -(-size // matching.shard_bytes)
     for shard in range(shards):
-        ids = defaultdict(list)
+        sources = defaultdict(list)
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         for item_id, text in own.collect():
-            if len(words := folded(bytes(text)).split()) >= matching.min_words:
-                ids[b" ".join(words)].append(item_id)
-        if ids:
-            yield BenchmarkIndex([(ids[text], text) for text in sorted(ids)], matching)
+            lines = text.split(b"\n") if matching.by_line else []
+            for nth, passage in enumerate([text, *lines]):
+                if len(words := folded(bytes(passage)).split()) >= matching.min_words:
+                    sources[b" ".join(words)].append((item_id, nth > 0))
+        if sources:
+            yield BenchmarkIndex([(sources[text], text) for text in sorted(sources)], matching)
 
 
 def _matches_in(spark: SparkSession, index: BenchmarkIndex, text: Column) -> Column:
@@ -209,10 +224,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Look in every whole text for the items of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Gives one row per input row: its ID, ``contaminated``, and as ``matches`` the sorted items with
-    their ``edits``. Equal items are all listed. A null or empty text holds nothing, a null or empty
-    item is ignored, and with an empty benchmark every document is clean. Rows are independent, so
-    IDs may be null or repeated. Other columns are ignored, and an empty table gives no rows.
+    Gives one row per input row: its ID, ``contaminated``, and as ``matches`` the sorted items, each
+    with its ``edits`` and marked as ``partial`` if only one of its lines matches. Equal items are
+    all listed. A null or empty text holds nothing, a null or empty item is ignored, and with an
+    empty benchmark every document is clean. Rows are independent, so IDs may be null or repeated.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _with_matches(docs.select(id_col, text_col), benchmark, text_col, matching).select(
         F.col("doc")[id_col].alias(id_col),

@@ -24,7 +24,7 @@ def benchmark(spark, rows):
 
 
 def matches(items, texts, **settings):
-    listed = [([number], " ".join(item).encode()) for number, item in enumerate(items)]
+    listed = [([(number, False)], " ".join(item).encode()) for number, item in enumerate(items)]
     index = BenchmarkIndex(listed, Matching(**settings))
     return index.matches(pa.array([" ".join(text).encode() for text in texts]))
 
@@ -50,7 +50,7 @@ def test_matches_and_distances_equal_brute_force(skip_hopeless):
     texts += [prose(random, 200, 12), items[2] + items[3], items[5][:16], items[5][16:]]
     expected = [
         [
-            (number, edits)
+            (number, False, edits)
             for number, item in enumerate(items)
             if (edits := brute_force.distance(item, text, anywhere=True)) <= 0.15 * len(item)
         ]
@@ -71,18 +71,28 @@ def test_odd_rows_and_items(spark, shard_bytes):
         (4, f"{LONG_TEXT} 我说今天的天气比昨天好多了。"),
         (5, QUESTION[:40]),
     ]
-    docs, matching = with_clashing_columns(documents(spark, rows)), Matching(shard_bytes=shard_bytes)
+    docs = with_clashing_columns(documents(spark, rows))
+    matching = Matching(shard_bytes=shard_bytes)
     assert_rows(
         find_benchmark_items(docs, benchmark(spark, items), matching=matching),
         [
-            (None, True, [(1, 0), (2, 0)]),
-            *[(1, True, [(1, 1), (2, 1)])] * 2,
+            (None, True, [(1, False, 0), (2, False, 0)]),
+            *[(1, True, [(1, False, 1), (2, False, 1)])] * 2,
             *((doc_id, False, []) for doc_id in (2, 3, 5)),
-            (4, True, [(None, 0)]),
+            (4, True, [(None, False, 0)]),
         ],
     )
 
 
+def test_one_long_line_of_an_item_is_a_partial_match(spark):
+    item = f"Lies die Aufgabe genau.\n{QUESTION}"
+    docs = documents(spark, [item, QUESTION, "Lies die Aufgabe genau."])
+    assert_rows(
+        find_benchmark_items(docs, benchmark(spark, [(1, item)])),
+        [(0, True, [(1, False, 0)]), (1, True, [(1, True, 0)]), (2, False, [])],
+    )
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [QUESTION, None])
     assert_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
