@@ -29,6 +29,7 @@ _SURROUNDING_WORDS = set(
 _QUALIFIER = re.compile("(has|with|no|is|tag|category)-")
 
 _PARAGRAPHS = {SLOT, GROUP, "p", "pre", "blockquote", "ul", "ol", "dl", *HEADINGS}
+_TITLES = {"caption", "dt", "th", *HEADINGS}
 _MARKED_BONUS = 3
 
 
@@ -144,18 +145,31 @@ def _headline(container: _Part, before: int) -> list[Block]:
     return []
 
 
-def article_text(wrapper: Pattern, page: Pattern) -> str:
-    """The blocks of the page's article in page order, one per line."""
-    containers = _containers(_match(wrapper, page))
-    slots = [part for container in containers for part in container.within() if part.tag == SLOT]
+def _content(slots: list[_Part]) -> list[_Part]:
+    """The slots of an article's containers, less link lists and the template's own text.
+
+    Headings may be links, or alike on every page, and stay if some of the article follows them.
+    """
+    body = [slot for slot in slots if slot.parent.tag not in _TITLES]
     # If nothing changes, the pages are copies of one article and say nothing about the template.
-    varies = any(slot.known.checksum is None for slot in slots)
-    kept = [
+    varies = any(slot.known.checksum is None for slot in body)
+
+    def is_own_text(slot: _Part) -> bool:
+        is_menu = slot.parent.tag != "p" and _is_links(slot.known)
+        return slot.parent.tag == "h1" or not (is_menu or (varies and _is_fixed(slot.known)))
+
+    last = max((max(slot.own.blocks).position for slot in body if is_own_text(slot)), default=0)
+    return [
         slot
         for slot in slots
-        if slot.parent.tag == "h1"
-        or not (_is_links(slot.known) or (varies and _is_fixed(slot.known)))
+        if is_own_text(slot) or (slot.parent.tag in _TITLES and slot.own.blocks[0].position < last)
     ]
+
+
+def article_text(wrapper: Pattern, page: Pattern) -> str:
+    """The blocks of the page's article in page order, one per line."""
+    containers = _containers(_match(wrapper, page))
+    kept = _content([part for each in containers for part in each.within() if part.tag == SLOT])
     blocks = sorted(block for slot in kept for block in slot.own.blocks)
     if blocks and not any(slot.parent.tag == "h1" for slot in kept):
         blocks = sorted([*_headline(containers[0], blocks[0].position), *blocks])

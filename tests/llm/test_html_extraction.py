@@ -14,7 +14,8 @@ from tests.llm.samples import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_rows
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><div class=cookie-bar>{noise}</div>
+    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header>
+        <div class=cookie-bar>{noise}</div>
         <main><article><header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div>
         <footer>{noise}</footer><section id=comments>{comments}</section></article>
         <aside><article><p>{noise}</article></aside></main><footer>{noise}</footer>""",
@@ -23,7 +24,8 @@ LAYOUTS = {
         <div class=q><h3>Elsewhere</h3>{menu}</div></div><div class=r>{notice}</div>""",
     "no names": """<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div><div>{noise}</div>""",
-    "table": """<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h2>{title}</h2>{body}</table>""",
+    "table": """<table><tr><td colspan=2>{notice}
+        <tr><td>{menu}<td><h2>{title}</h2>{body}</table>""",
     "inside a form": """<form><div id=menu>{menu}</div><div class="page has-sidebar">
         <h1>{title}</h1>{body}</div><div id=sideBar><p>{noise}</div></form>""",
 }
@@ -78,7 +80,7 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ('<title>x</title><script>"</p>"</script><P title="a>b">one<!-- <p>x --> two', "one two"),
         ("<article><p>a<p hidden>x<p>b <button>x</button><ul><li>c<li>d</ul><p cl", "a\nb\nc\nd"),
         ("<article><h2>a</h2><p>b<h2>c</h2><p>d<p>e<table><tr><td>f<td>g", "a\nb\nc\nd\ne\nf\ng"),
-        ("<article><p>a</p><p><a href=/>a linked paragraph</a> of the text", "a\na linked paragraph of the text"),
+        ("<article><h2><a href=/>a</a></h2><p><a href=/>b</a><ul><li><a href=/>x</a>", "a\nb"),
         ("<nav>x</nav><article></article><footer>a long footer</footer>", ""),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -94,6 +96,11 @@ def test_copies_of_one_page_keep_their_article():
     assert article_text(wrapper_of([page] * 9), pattern(page)) == "a\nb\nc\nd"
 
 
+def test_a_heading_that_every_article_has_stays_but_a_fixed_notice_goes():
+    pages = [f"<article><h2>Steps</h2><p>step {n}<div>Like us</div><h3>More" for n in range(5)]
+    assert article_text(wrapper_of(pages), pattern(pages[0])) == "Steps\nstep 0"
+
+
 SOUP = "<p> </p> <div> </div> <ul> <li> <h1> <h2> <td> <section> <br> <a> < > x y &amp;".split()
 
 
