@@ -19,7 +19,7 @@ _BAND_WEIGHTS = arrays.random_words(2, BUCKETS) | np.uint64(1)
 
 
 def sketch(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of registers per set; each set is ``counts[i]`` of the ``hashes``, in rising order."""
+    """One row of registers per set; each set is ``counts[i]`` of the ``hashes``, sorted."""
     sets = np.repeat(np.arange(len(counts)), counts)
     cells = sets * BUCKETS + (hashes >> 64 - BUCKET_BITS).view(np.int64)
     least = arrays.run_offsets(cells)[:-1]

@@ -119,7 +119,7 @@ class LanguageModel:
     parsers: Mapping[str, CrossParser]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits for each text (column) in each language (row), and last in none, as raw bytes."""
+        """The bits for each text (column) in each language (row), and lastly as raw bytes."""
         letters = [letters_of(text) for text in texts]
         padding = np.array([-len(text) % PIECE_BYTES for text in letters])
         padded = [text + _PADDING * count for text, count in zip(letters, padding)]

@@ -118,10 +118,11 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The ``line`` that stands at each ``place``."""
+    chosen = F.expr("transform(line_nos, n -> struct(n AS line_no, lines[n] AS line))")
     return (
         with_facts(docs, _by_document(places), id_col, text_col)
         .select(*ROW, "line_nos", F.split(F.col("doc")[text_col], "\n").alias("lines"))
-        .select(*ROW, F.inline(F.expr("transform(line_nos, n -> (n AS line_no, lines[n] AS line))")))
+        .select(*ROW, F.inline(chosen))
         .select(F.struct(*ROW, "line_no").alias("place"), F.col("line").cast("binary"))
         .distinct()
     )

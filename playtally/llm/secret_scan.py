@@ -10,7 +10,9 @@ from playtally.llm.corpus import utf8
 from playtally.llm.secret_model import TOKEN_CHARACTER, RandomnessModel
 from playtally.llm.workers import array_function
 
-_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 # Each kind's pattern, the group that holds the secret, and that group's least length.
 PATTERNS = {
@@ -41,7 +43,7 @@ class SecretScanner:
         return self.model.score(token) >= max(self.min_bits, self.min_bits_per_char * len(token))
 
     def scan(self, text: str) -> list[Span]:
-        """Kind, start and exclusive end of every finding, by start and then in order of ``KINDS``."""
+        """Kind, start and exclusive end of every finding, by start and then as in ``KINDS``."""
         spans = [
             (kind, *match.span())
             for kind, (pattern, group, least) in PATTERNS.items()

@@ -46,7 +46,7 @@ class WordPieceAutomaton:
 
     @classmethod
     def from_word_pieces(cls, pieces: Iterable[str], marker: str = "##") -> "WordPieceAutomaton":
-        """From a WordPiece vocabulary, in which ``marker`` leads the pieces that continue a word."""
+        """From a WordPiece vocabulary, in which ``marker`` leads the pieces within a word."""
         return cls(
             (piece.removeprefix(marker) if piece.startswith(marker) else f" {piece}").encode()
             for piece in pieces

@@ -128,8 +128,9 @@ def _regrouped(patterns: list[Pattern], models: list[Pattern]) -> list[Pattern]:
             keys, result = [child.key for child in model.children], []
             for pattern in patterns:
                 result.append(pattern)
-                if [last.key for last in result[-len(keys) :]] == keys:
-                    result[-len(keys) :] = [Pattern(GROUP, model.key, children=result[-len(keys) :])]
+                run = result[-len(keys) :]
+                if [part.key for part in run] == keys:
+                    result[-len(keys) :] = [Pattern(GROUP, model.key, children=run)]
             patterns = result
     return patterns
 
@@ -142,7 +143,9 @@ def align(left: Pattern, right: Pattern) -> Iterable[tuple[Pattern | None, Patte
     return _paired(*sides, by=("key", "label"))
 
 
-def generalise(wrapper: Pattern, other: Pattern, same_page: bool = False, grow: bool = True) -> None:
+def generalise(
+    wrapper: Pattern, other: Pattern, same_page: bool = False, grow: bool = True
+) -> None:
     """Change ``wrapper`` to match what ``other`` matches too. It takes over parts of ``other``.
 
     Unless it may ``grow``, it only updates the parts that it has.

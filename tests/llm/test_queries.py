@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from playtally.llm import queries, sql
+from playtally.llm.__main__ import main
 from playtally.llm.byte_level import tokenizer_file
 from playtally.scratch import stored
 from tests.llm.samples import LONG_TEXT, documents, edited, prose, with_clashing_columns
@@ -29,7 +30,8 @@ def folder_of(spark, path, rows, items=()):
         {"lang": F.expr("if(doc_id > 1, 'xx', NULL)"), "n_chars": F.length("text").cast("long")}
     )
     docs.write.parquet(f"{path}/documents.parquet")
-    docs.selectExpr("doc_id page_id", "lang url", "text html").write.parquet(f"{path}/pages.parquet")
+    pages = docs.selectExpr("doc_id AS page_id", "lang AS url", "text AS html")
+    pages.write.parquet(f"{path}/pages.parquet")
     documents(spark, items).toDF("item_id", "text").write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
@@ -84,6 +86,11 @@ def test_secret_spans_are_listed_by_start(spark, tmp_path):
     )
 
 
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["benchmark_leaks", small_dir, str(tmp_path / "out")])
+    assert not spark.read.parquet(str(tmp_path / "out")).where("contaminated").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def no_documents(spark, tmp_path_factory):
     return folder_of(spark, tmp_path_factory.mktemp("corpus"), [])

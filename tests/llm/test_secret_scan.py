@@ -14,7 +14,7 @@ from tests.llm.samples import LONG_TEXT, documents, with_clashing_columns
 from tests.support import assert_rows
 
 PROSE = "the players who leave early seldom come back although rewards might bring some of them"
-UNSEEN_WORDS = "invoice customer shipping balance maximum retry horizontal picker quick zone".split()
+UNSEEN = "invoice customer shipping balance maximum retry horizontal picker quick zone".split()
 HEX = "0123456789abcdef"
 
 
@@ -58,7 +58,7 @@ def test_identifiers_of_unseen_words_are_left_alone(scanner):
     random = Random(10)
     styles = ["".join, "_".join, lambda words: "_".join(words).upper()]
     styles += [lambda words: "".join(map(str.title, words)), lambda words: "/".join(words) + "/v2"]
-    names = [style(random.sample(UNSEEN_WORDS, 4)) for style in styles * 200]
+    names = [style(random.sample(UNSEEN, 4)) for style in styles * 200]
     assert sum(bool(scanner.scan(name)) for name in names) <= 10
 
 

@@ -21,6 +21,7 @@ from tests.support import assert_rows
 
 PIECES = [*"' 's 't 're 'll 'S s l e the 1 23 ! é 夏 😀 <|endoftext|> <|".split(), *" \n\t\xa0\x1c\0"]
 TEXTS = st.text() | st.lists(st.sampled_from(PIECES)).map("".join)
+WORD_PIECES = st.sets(st.from_regex("(##)?[ab]{1,4}", fullmatch=True), min_size=4)
 ODD_ROWS = [(None, "no ID"), *[(1, "twice")] * 2, (2, None), (3, ""), (4, LONG_TEXT)]
 
 
@@ -87,7 +88,7 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 @settings(max_examples=500)
-@given(st.sets(st.from_regex("(##)?[ab]{1,4}", fullmatch=True), min_size=4), st.text("ab", min_size=1))
+@given(WORD_PIECES, st.text("ab", min_size=1))
 def test_counts_equal_the_word_pieces_of_the_library(pieces, word):
     ids = {piece: number for number, piece in enumerate(["[UNK]", *pieces])}
     tokens = WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=10**6).tokenize(word)
