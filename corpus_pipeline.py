@@ -5,6 +5,8 @@ but the last return the columns that they were given, extra ones included, and a
 through as an empty table. The operators' docstrings say what becomes of nulls, ties and repeats.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from playtally.llm import bpe, decontamination, language_id, line_dedup, near_de
 from playtally.llm.byte_level import tokenizer_file
 from playtally.llm.queries import TOKENIZER, read_table
 from playtally.scratch import stored, work_tables
+from playtally.session import start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen earlier, drop the documents that lose all, and bring ``n_chars`` in step."""
+    """Remove lines seen earlier, drop the documents that lose all, and update ``n_chars``."""
     cleaned = line_dedup.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         docs = stored(last_filter(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the tokens as Parquet."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents and benchmark")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
