@@ -121,9 +121,9 @@ def long_range_ltv_forecast(
     have earned, symmetric in the square root of revenue. It cannot foresee a game whose revenue
     stops following such a curve.
 
-    ``decay_basis`` says whether the exponent was ``fitted``, ``held flat`` because revenue was still
-    growing, or ``guessed`` for want of three days with revenue. ``hi_bounded`` marks a range so
-    wide that Markov's inequality gives its upper end.
+    ``decay_basis`` says whether the exponent was ``fitted``, ``held flat`` because revenue was
+    still growing, or ``guessed`` for want of three days with revenue. ``hi_bounded`` marks a range
+    so wide that Markov's inequality gives its upper end.
     """
     earnings = checkpointed(_earnings(install_days, window, horizon))
     decay = _fit_decay(earnings)

@@ -67,7 +67,7 @@ def _assign(points: DataFrame, starts: Sequence[np.ndarray]) -> DataFrame:
 
 
 def _seeds(points: DataFrame, k: int) -> list[np.ndarray]:
-    """Up to ``k`` centres per start, each drawn by weight times squared distance from the others."""
+    """Up to ``k`` centres per start, drawn by weight times squared distance from the others."""
     starts = [np.empty((0, len(_AXES)))] * _STARTS
     for nth in range(k):
         odds = F.col("users") * F.coalesce("distance", F.lit(1.0))

@@ -68,7 +68,8 @@ def state_aggregates(names: Iterable[str]) -> dict[str, Column]:
 def merge_device_states(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine states of the same device and ``by``. Shards can be merged in any order."""
     merged = state_aggregates(states.drop("user_id", *by).columns)
-    return states.groupBy("user_id", *by).agg(*(value.alias(name) for name, value in merged.items()))
+    named = (aggregate.alias(name) for name, aggregate in merged.items())
+    return states.groupBy("user_id", *by).agg(*named)
 
 
 def device_states(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:

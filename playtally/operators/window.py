@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.days import DAY, compact_day, day_literal, midnight, shard_name
 from playtally.operators.shapes import by_day
+from playtally.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,10 @@ def detect_window(events: DataFrame) -> ExportWindow:
     return ExportWindow(*logged_days(events).agg(F.min("d"), F.max("d")).first())
 
 
-def describe_window(events: DataFrame, window: ExportWindow) -> DataFrame:
+def describe_window(events: DataFrame) -> DataFrame:
     """One row: the window, its days with events, and the rows that are undated or outside it."""
-    counts = events.groupBy("shard", "event_date").count()
+    counts = checkpointed(events.groupBy("shard", "event_date").count())
+    window = detect_window(counts)
     counts = counts.withColumns({"d": compact_day("event_date"), "inside": window.holds_shard()})
     return counts.agg(
         *(bound.alias(name) for name, bound in window.bounds().items()),

@@ -106,15 +106,15 @@ def csv_lines(players: DataFrame, filters: DataFrame) -> DataFrame:
 
 def exported_records(store: TableStore) -> DataFrame:
     """The data records of all exports in ``store``, read back from their files."""
-    reader = store.spark.read.schema("value string, filter_id long, export string, part long")
+    reader = store.spark.read.schema("value string, filter_id string, export string, part string")
     parts = reader.text(store.locations(EXPORTS), wholetext=True)
     return (
         parts.select(*_FOLDERS, F.posexplode(split_records("value")).alias("position", "record"))
         .selectExpr(
-            "filter_id",
+            "bigint(filter_id) AS filter_id",
             "split_part(export, '_', 2) AS kind",
             "substring_index(export, '.', 1) AS export_name",
-            f"part * {store.notes['records_per_part']} + position AS record_no",
+            f"bigint(part) * {store.notes['records_per_part']} + position AS record_no",
             "record",
         )
         .where("record_no > 0")
@@ -126,7 +126,7 @@ def export_churn_csv(
 ) -> DataFrame:
     """Write one UTF-8 CSV export per selection and kind, replacing the earlier ones together.
 
-    An export is a folder such as ``exports/filter_id=3/export=churn_hist_2026-07-01_2026-07-14.csv``.
+    An export is a folder like ``exports/filter_id=3/export=churn_hist_2026-07-01_2026-07-14.csv``.
     It holds one file for every ``records_per_part`` records, so usually one. The header is in the
     first, and joined in the order of their paths they are the CSV. Returns ``exported_records``.
     """

@@ -37,8 +37,7 @@ USERS_BY_SHARD = (
 
 def export_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day of the log, and the rows that fall outside."""
-    data = open_folder(spark, data_dir)
-    return describe_window(data.events, data.window)
+    return describe_window(open_folder(spark, data_dir).events)
 
 
 def event_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
