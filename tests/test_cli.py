@@ -74,7 +74,9 @@ def test_downloads_need_a_loaded_install_table(run, capsys):
     assert "/v00000001-" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("start", "outcome"), [("2026-06-29", "kept"), ("2026-06-30", "out_of_range")])
+@pytest.mark.parametrize(
+    ("start", "outcome"), [("2026-06-29", "kept"), ("2026-06-30", "out_of_range")]
+)
 def test_a_query_uses_the_given_period(run, capsys, start, outcome):
     assert run(f"query --name install_row_audit --data-dir {{in}} {PERIOD} --start {start}") == 0
     assert json.loads(capsys.readouterr().out)["outcome"] == outcome

@@ -129,7 +129,8 @@ def absorbed_walks(walks):
     states = [*targets, "in_app_purchase"]
     step = [[moves.count(state) / len(moves) for state in states] for moves in targets.values()]
     absorbed = np.linalg.matrix_power(np.vstack([step, np.eye(len(states))[-1]]), 2**20)[:, -1]
-    return [(n, len(moves), moves.count(None), p) for (n, moves), p in zip(targets.items(), absorbed)]
+    outcomes = zip(targets.items(), absorbed)
+    return [(name, len(moves), moves.count(None), p) for (name, moves), p in outcomes]
 
 
 def test_purchase_paths(spark, data):
@@ -172,7 +173,7 @@ def test_long_walks_among_many_names_are_solved_exactly(spark, tmp_path):
 
 def test_bootstrap_weights_are_poisson_for_blocks_of_any_size(spark):
     sizes = spark.createDataFrame([(1,), (49,), (50,), (10**9,)], "installs long")
-    for size, weights in sizes.select("installs", bootstrap.poisson_quantiles("installs")).collect():
+    for size, weights in sizes.select("*", bootstrap.poisson_quantiles("installs")).collect():
         assert np.mean(weights) == pytest.approx(size, rel=0.002)
         assert np.var(weights) == pytest.approx(size, rel=0.01)
         if size < 100:
@@ -317,7 +318,11 @@ def test_the_long_range_forecast_finds_revenue_that_was_held_out(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "basis", "bounded"),
-    [([1, 1], "guessed", False), ([1, 2, 3, 4], "held flat", False), ([1, 9, 0.01, 5], "fitted", True)],
+    [
+        ([1, 1], "guessed", False),
+        ([1, 2, 3, 4], "held flat", False),
+        ([1, 9, 0.01, 5], "fitted", True),
+    ],
 )
 def test_the_forecast_says_where_it_guessed_or_bounded(spark, tmp_path, amounts, basis, bounded):
     events = [event("in_app_purchase", on=n, usd=usd) for n, usd in enumerate(amounts)]

@@ -158,7 +158,8 @@ def test_a_record_ahead_of_the_period_counts_once_the_period_reaches_it(spark, t
     load_installs(records, period(3), state)
     report = f"appsflyer_id,install_time,media_source\na,{day(3)},later\nc,{day(2)},new"
     merged = merge_pulls(frame(spark, [pull(1, report)], "install_pulls"), period(3), state)
-    assert_rows(merged.select("af_id", "campaign"), [("a", "spring"), ("b", "spring"), ("c", "new")])
+    campaigns = [("a", "spring"), ("b", "spring"), ("c", "new")]
+    assert_rows(merged.select("af_id", "campaign"), campaigns)
     assert_rows(last_written(spark, state, INSTALLS.name).select("af_id"), [("c",)])
     assert_rows(
         stored_installs(spark, state, period(4)).select("af_id", "campaign"),

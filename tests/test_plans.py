@@ -99,10 +99,12 @@ def test_the_widest_expressions_can_be_compiled_by_the_jvm(spark, small_dir, exp
 
 def test_purchases_are_joined_once_and_a_flooded_day_is_spread(spark, explain, tmp_path):
     flood = [event("in_app_purchase", seconds=n, usd=1.0, af_id="a") for n in range(2000)]
-    data = open_folder(spark, write_folder(tmp_path, app_events=flood, paid_installs=[install("a")]))
+    folder = write_folder(tmp_path, app_events=flood, paid_installs=[install("a")])
+    data = open_folder(spark, folder)
     data.keep("attributed", "matched")
     owned = purchases.owned_purchases(data.events, data.attributed, data.matched)
     for step, joins in ((owned, 4), (purchases.purchase_extract(owned), 1)):
-        keys = re.findall(r"SortMergeJoin (\[.*?\])", re.sub(r"#\d+L?", "", explain(step, "simple")))
+        plan = re.sub(r"#\d+L?", "", explain(step, "simple"))
+        keys = re.findall(r"SortMergeJoin (\[.*?\])", plan)
         assert len(keys) == len(set(keys)) == joins
     assert owned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500

@@ -82,7 +82,8 @@ def test_the_three_meanings_of_installs(run):
 
 def test_a_late_row_restates_its_own_day(run):
     late = event(PURCHASE, "v", usd=2.0, shard=shard(2))
-    found = run(event_log.kpi_restatement, event(PURCHASE), event("x", on=1), event("x", on=2), late)
+    events = [event(PURCHASE), event("x", on=1), event("x", on=2), late]
+    found = run(event_log.kpi_restatement, *events)
     assert_rows(found.groupBy("d", "was_partial").count(), [(day(0), False, 9), (day(1), True, 9)])
     assert_rows(
         found.where("changed").select("measure", "old_value", "new_value"),
