@@ -3,7 +3,7 @@
 A word is an array of parts and an array of the ranks of adjacent parts. Each step scans for the
 least rank, deletes the boundary there, and refreshes the two neighbouring ranks. All distinct
 words of a batch that have equally many parts left take that step together, as rows of a matrix.
-Scanning is quadratic in the length of a word, so the rare long word uses a heap, with equal results.
+Scanning is quadratic in a word's length, so the rare long word uses a heap, with equal results.
 """
 
 import heapq
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.once import with_computed
 from playtally.llm.arrays import as_lists, offsets_of
 from playtally.llm.byte_level import ByteVocabulary, character_classes, word_starts
 from playtally.llm.corpus import utf8
@@ -185,7 +186,8 @@ def encode_and_decode(
     are ignored, and an empty table gives no rows.
     """
     tokenizer = BytePairTokenizer(docs.sparkSession, path)
-    return docs.select(id_col, tokenizer.encode(text_col).alias("token_ids")).select(
+    encoded = with_computed(docs.select(id_col, text_col), token_ids=tokenizer.encode(text_col))
+    return encoded.select(
         id_col,
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
