@@ -2,16 +2,15 @@
 
 Decisions are made on narrow tables and meet the texts only at the end. IDs may be missing or
 repeated, so a row is known by its ID together with a hash of its text. Rows equal in both share a
-key. Keys sort by ID, with missing IDs last.
+key. Keys sort by ID, with missing IDs last: the greatest 64-bit integer stands in for them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.scratch import Store
-
 ROW = ["row_id", "row_hash"]
 ROW_SCHEMA = "row_id long, row_hash long"
+ROW_TYPE = "struct<row_id: long, row_hash: long>"
 
 _NO_ID = 2**63 - 1
 
@@ -34,6 +33,11 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
+def id_of(row_id: str) -> Column:
+    """The ID that a ``row_id`` stands for."""
+    return F.nullif(row_id, F.lit(_NO_ID))
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``ROW`` and the ``text`` as bytes."""
     return docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"))
@@ -51,11 +55,16 @@ def with_facts(
     return keyed.join(facts.hint("shuffle_hash"), ROW, how)
 
 
-def with_repeated_key(rows: DataFrame, key: str, store: Store) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with the number of its ``occurrences``.
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, for joining back to rows in which one key may be hot.
 
-    The counts are aggregated within each task first, and stored. Both sides of the join are then
-    plain shuffles, so adaptive execution splits the partition of a hot key over many tasks.
+    Adaptive execution splits a hot partition of a join only if both sides come straight from a
+    shuffle. The redundant second grouping column makes Spark shuffle the small result once more.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("occurrences"))
-    return rows.join(store(counts.where("occurrences > 1")), key)
+    return rows.groupBy(key, F.isnull(key).alias("no_key")).agg(*aggregates).drop("no_key")
+
+
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with the number of its ``occurrences``."""
+    counts = per_key(rows, key, F.count("*").alias("occurrences"))
+    return rows.join(counts.where("occurrences > 1"), key)

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm import arrays
-from playtally.llm.corpus import ROW, ROW_SCHEMA, keyed_texts, with_facts, with_repeated_key
+from playtally.llm import arrays, corpus
+from playtally.llm.corpus import ROW, ROW_SCHEMA, with_facts, with_repeated_key
 from playtally.llm.edits import edit_distance
 from playtally.llm.exact_dedup import sha256
 from playtally.llm.words import Words
@@ -133,8 +133,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
     schema = "place struct<row_id: long, row_hash: long, line_no: int>, variants array<long>"
     emitted = store(map_batches(suspects, partial(_emit_variants, max_edits=max_edits), schema))
     variants = emitted.select("place", F.explode("variants").alias("variant"))
-    shared = store(with_repeated_key(variants, "variant", store))
-    earliest = store(shared.groupBy("variant").agg(F.min("place").alias("earliest")))
+    shared = store(with_repeated_key(variants, "variant"))
+    earliest = corpus.per_key(shared, "variant", F.min("place").alias("earliest"))
     pairs = shared.join(earliest, "variant").where("place != earliest").select("place", "earliest")
     distance = array_function(suspects.sparkSession, _distances, "int")
     return (
@@ -154,7 +154,7 @@ def _repeated_lines(
         raise ValueError("max_edits must be at least 0 and less than min_words")
     with work_tables(docs.sparkSession) as store:
         described = map_batches(
-            keyed_texts(docs, id_col, text_col),
+            corpus.keyed_texts(docs, id_col, text_col),
             partial(_describe_lines, max_edits=max_edits, min_words=min_words),
             f"{ROW_SCHEMA}, line_no int, digest binary, segments array<long>",
         )
@@ -170,7 +170,7 @@ def _repeated_lines(
         repeats = lines.join(firsts, "digest").where("place != first").select("place")
         if max_edits:
             segments = distinct.select("place", F.explode("segments").alias("segment"))
-            sharing = store(with_repeated_key(segments, "segment", store).select("place"))
+            sharing = store(with_repeated_key(segments, "segment").select("place"))
             suspects = store(_lines_at(docs, sharing, id_col, text_col))
             repeats = repeats.union(_near_repeats(suspects, max_edits, store))
         return stored(_by_document(repeats))

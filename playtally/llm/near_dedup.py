@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash, confirmed on their full sets of word shingles.
 
-Equal texts are one node. Nodes that agree in a band of their sketches share a bucket. A pair from
-a bucket is first estimated from the sketches and then, unless that rules it out, compared exactly.
-A bucket is never expanded into all its pairs:
+Equal texts are one node, named after their first row. Nodes that agree in a band of their sketches
+share a bucket. A pair from a bucket is first estimated from the sketches and then, unless that
+rules it out, compared exactly. A bucket is never expanded into all its pairs:
 
 1. Each member meets the bucket's pivot, its best-connected node. That joins a group of near
    copies of any size in linear work.
@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm import arrays, hyperminhash
-from playtally.llm.corpus import ROW, ROW_SCHEMA, row_key, utf8, with_facts, with_repeated_key
+from playtally.llm import arrays, corpus, hyperminhash
+from playtally.llm.corpus import ROW, ROW_SCHEMA, ROW_TYPE, with_facts, with_repeated_key
 from playtally.llm.exact_dedup import sha256
 from playtally.llm.words import Words
 from playtally.llm.workers import Columns, map_batches, map_groups
@@ -85,7 +85,7 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
     bands = hyperminhash.band_keys(registers, width)
     yield {
         **{name: batch[name] for name in batch.column_names},
-        "node": [sha256(text)[:16] for text in texts],
+        "digest": [sha256(text)[:16] for text in texts],
         "n_shingles": sizes,
         "registers": [row.tobytes() for row in registers],
         "bands": arrays.as_lists(bands.ravel(), np.arange(len(texts) + 1) * bands.shape[1]),
@@ -100,11 +100,9 @@ def _estimate(batch: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
     rows = batch.num_rows
     registers = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint16).reshape(rows, -1)
     bands = batch["bands"].flatten().to_numpy().reshape(rows, -1)
-    component = batch["component"].dictionary_encode().indices.to_numpy()
-    order = np.unique(batch["node"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
-    tile, band, sizes, left, right, handle = (
+    tile, band, sizes, left, right, handle, component = (
         batch[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "band", "n_shingles", "left", "right", "handle")
+        for name in ("tile", "band", "n_shingles", "left", "right", "handle", "component_handle")
     )
     spread = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold))
 
@@ -113,7 +111,7 @@ def _estimate(batch: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
         rights = first + np.flatnonzero(right[first:end])
         for row in first + np.flatnonzero(left[first:end]):
             others = rights[component[rights] != component[row]]
-            others = others[~(right[row] & left[others] & (order[others] < order[row]))]
+            others = others[~(right[row] & left[others] & (handle[others] < handle[row]))]
             if band[row] != _ANY_BAND:
                 others = others[(bands[others] == bands[row]).argmax(axis=1) == band[row]]
             if len(others):
@@ -135,11 +133,11 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
     sets = _shingle_sets(words, words.numbers(), similarity.shingle_words, arrays.number_pairs)
     numerator, denominator = Fraction(str(similarity.threshold)).as_integer_ratio()
     row_of = {handle: row for row, handle in enumerate(batch["handle"].to_pylist())}
-    components = batch["component"].to_pylist()
+    components = [tuple(node.values()) for node in batch["component"].to_pylist()]
     marked = np.zeros(1 + max(shingles[-1] for shingles in sets), bool)
     parents = {}
 
-    def root(row: int) -> bytes:
+    def root(row: int) -> tuple:
         while components[row] in parents:
             components[row] = parents[components[row]]
         return components[row]
@@ -158,16 +156,17 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links within ``tiles``. Texts travel only to tiles where a sketch needs them."""
-    sketched = tiles.join(candidates.drop("text"), "node").withColumn("handle", F.xxhash64("node"))
+    handles = {"handle": F.xxhash64("node"), "component_handle": F.xxhash64("component")}
+    sketched = tiles.join(candidates.drop("text"), "node").withColumns(handles)
     plausible = map_groups(
         sketched,
         "tile",
         partial(_estimate, threshold=similarity.threshold),
-        "tile long, node binary, handle long, component binary, partners array<long>",
+        f"tile long, node {ROW_TYPE}, handle long, component {ROW_TYPE}, partners array<long>",
     )
     with_texts = plausible.join(candidates.select("node", "text"), "node")
     confirm = partial(_confirm, similarity=similarity)
-    return map_groups(with_texts, "tile", confirm, "high binary, low binary")
+    return map_groups(with_texts, "tile", confirm, f"high {ROW_TYPE}, low {ROW_TYPE}")
 
 
 def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
@@ -175,9 +174,10 @@ def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
     banded = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
     neighbours = F.sum("occurrences").over(Window.partitionBy("node"))
-    members = store(with_repeated_key(banded, "bucket", store).withColumn("reach", neighbours))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    return store(members.drop("occurrences", "reach").join(store(pivots), "bucket"))
+    members = store(with_repeated_key(banded, "bucket").withColumn("reach", neighbours))
+    pivot = F.max(F.struct("reach", "node"))["node"].alias("pivot")
+    pivots = corpus.per_key(members, "bucket", pivot)
+    return store(members.drop("occurrences", "reach").join(pivots, "bucket"))
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
@@ -212,17 +212,13 @@ def _remaining_tiles(
     The bucket's heaviest component forms blocks of its own, and these never meet each other.
     """
     rest = store(_with_component(members.where("node != pivot").drop("pivot"), components))
-    open_buckets = store(
-        rest.groupBy("bucket", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-            F.ceil(F.max("weight") / block_size).alias("inner_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("outer_blocks"),
-        )
-        .where("outer_blocks > 0")
-    )
+    open_buckets = corpus.per_key(
+        rest.groupBy("bucket", "component").agg(F.sum("weight").alias("weight")),
+        "bucket",
+        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
+        F.ceil(F.max("weight") / block_size).alias("inner_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("outer_blocks"),
+    ).where("outer_blocks > 0")
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
     inside, draw = F.col("component") == F.col("heaviest"), F.xxhash64("node")
     block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -242,40 +238,43 @@ def _remaining_tiles(
     )
 
 
-def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text once, with its sketch. Sketching these few again spares moving all sketches."""
-    schema = "node binary, n_shingles long, registers binary, bands array<long>, text binary"
-    return map_batches(texts.dropDuplicates(ROW), partial(_sketch, similarity=similarity), schema)
+def _candidates(
+    docs: DataFrame, members: DataFrame, id_col: str, text_col: str, similarity: Similarity
+) -> DataFrame:
+    """The text and sketch of each member. Sketching these few again spares moving all sketches."""
+    text = corpus.utf8(F.col("doc")[text_col]).alias("text")
+    texts = with_facts(docs, members.select("node.*").distinct(), id_col, text_col)
+    return map_batches(
+        texts.select(*ROW, F.struct(*ROW).alias("node"), text).dropDuplicates(ROW),
+        partial(_sketch, similarity=similarity),
+        f"node {ROW_TYPE}, n_shingles long, registers binary, bands array<long>, text binary",
+    )
 
 
 def _groups(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity) -> DataFrame:
-    """For each input row: ``ROW``, its ``id``, ``n_shingles`` and its component's ``first`` row."""
-    identifier, text = F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")
+    """For each input row: ``ROW``, ``n_shingles`` and the ``first`` row of its component."""
+    own = F.struct(*ROW)
     with work_tables(docs.sparkSession) as store:
-        banded = store(
+        rows = store(
             map_batches(
-                docs.select(*row_key(id_col, text_col), identifier, text),
+                corpus.keyed_texts(docs, id_col, text_col),
                 partial(_sketch, similarity=similarity),
-                f"{ROW_SCHEMA}, id long, node binary, n_shingles long, bands array<long>",
+                f"{ROW_SCHEMA}, digest binary, n_shingles long, bands array<long>",
             )
         )
-        nodes = store(banded.where("n_shingles > 0").drop("id").dropDuplicates(["node"]))
+        alike = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
+        worded = rows.where("n_shingles > 0")
+        nodes = store(worded.groupBy("digest").agg(F.min(own).alias("node"), *alike))
         members = _bucket_members(nodes, store)
-        sharing = store(nodes.join(members.select("node").distinct(), "node").select(*ROW))
-        texts = with_facts(docs, sharing, id_col, text_col).select(
-            *ROW, utf8(F.col("doc")[text_col]).alias("text")
-        )
-        candidates = store(_candidates(texts, similarity))
+        candidates = store(_candidates(docs, members, id_col, text_col, similarity))
 
-        stars = connected_components(store(_links(_pivot_tiles(members), candidates, similarity)))
+        stars = connected_components(_links(_pivot_tiles(members), candidates, similarity))
         tiles = _remaining_tiles(members, stars, similarity.block_size, store)
-        components = connected_components(stars.union(store(_links(tiles, candidates, similarity))))
+        components = connected_components(stars.union(_links(tiles, candidates, similarity)))
 
-        own = F.struct(*ROW, "id")
-        rows = store(_with_component(banded.drop("bands"), components))
-        firsts = store(rows.groupBy("component").agg(F.min(own).alias("first")))
-        first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own).alias("first")
-        return stored(rows.join(firsts, "component").select(*ROW, "id", "n_shingles", first))
+        labels = _with_component(nodes.select("digest", "node"), components)
+        first = F.coalesce("component", own).alias("first")
+        return stored(rows.join(labels, "digest", "left").select(*ROW, "n_shingles", first))
 
 
 def near_duplicate_groups(
@@ -295,10 +294,10 @@ def near_duplicate_groups(
     one. Other columns are ignored, and an empty table gives no rows.
     """
     return _groups(docs, id_col, text_col, similarity).select(
-        F.col("id").alias(id_col),
+        corpus.id_of("row_id").alias(id_col),
         "n_shingles",
-        F.col("first.id").alias("component_id"),
-        F.expr("id <=> first.id").alias("kept"),
+        corpus.id_of("first.row_id").alias("component_id"),
+        F.expr("row_id = first.row_id").alias("kept"),
     )
 
 
@@ -312,7 +311,7 @@ def drop_near_duplicates(
 
     The least ID wins, then a hash of the text; of rows equal in both, any one stays.
     """
-    winners = _groups(docs, id_col, text_col, similarity).select("first.*").drop("id").distinct()
+    winners = _groups(docs, id_col, text_col, similarity).select("first.*").distinct()
     copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
     kept = with_facts(docs, winners, id_col, text_col).withColumn("copy", copy)
     return kept.where("copy = 1").select("doc.*")

@@ -162,7 +162,7 @@ def _repeated_spans(
         )
         schema = f"{ROW_SCHEMA}, first int, last int, words binary"
         found = store(map_groups(occurrences, "group", partial(_compare, window=window), schema))
-        across_groups = with_repeated_key(found.where("words IS NOT NULL"), "words", store)
+        across_groups = with_repeated_key(found.where("words IS NOT NULL"), "words")
         repeats = found.where("words IS NULL").unionByName(across_groups.drop("occurrences"))
 
         span = F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("end"))
