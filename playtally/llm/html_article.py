@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 from playtally.llm.html_tokens import HEADINGS, Block
 from playtally.llm.wrappers import GROUP, SLOT, Pattern, align
@@ -38,6 +39,8 @@ def _hints(label: str) -> tuple[str, bool, bool]:
     """The tag, whether the label marks surroundings, and whether it marks an article."""
     tag, *names = label.split()
     words = {word for name in names if not _QUALIFIER.match(name) for word in name.split("-")}
+    if tag in HEADINGS:
+        words.discard("header")
     surrounds = tag in _SURROUNDING_TAGS or "hidden" in names or bool(words & _SURROUNDING_WORDS)
     return tag, surrounds, tag == "article" or "article" in names
 
@@ -80,7 +83,9 @@ def _match(known: Pattern, own: Pattern) -> _Part:
     children = [_match(model or child, child) for model, child in pairs if child]
     part = _Part(own, known, *_hints(own.label), children)
     if own.label == SLOT:
-        part.prose = (known.chars - known.link_chars) / known.pages ** (1 + _is_fixed(known))
+        # Text that has not changed counts for less with every page that has it.
+        discount = 1 if known.checksum is None else known.pages**3
+        part.prose = (known.chars - known.link_chars) / known.pages / discount
     for child in children:
         child.parent = part
         part.prose += 0 if child.surrounds else child.prose
@@ -90,13 +95,15 @@ def _match(known: Pattern, own: Pattern) -> _Part:
 def _is_frame(part: _Part) -> bool:
     """Whether an element that is named like surroundings encloses the article, as a form may."""
     tags = {inner.tag for inner in part.within()}
-    return "main" in tags or (part.tag in ("div", "form") and {"h1", "p"} <= tags)
+    return "main" in tags or (part.tag in ("article", "div", "form") and {"h1", "p"} <= tags)
 
 
 def _score(part: _Part) -> float:
     """The prose of one occurrence: all of it in a marked article, else that in its paragraphs."""
     if part.marked:
-        prose = _MARKED_BONUS * (part.prose + 1)
+        # A site's few pages may be copies of one article, so here unchanged text counts in full.
+        own = sum(inner.own.chars - inner.own.link_chars for inner in part.within())
+        prose = _MARKED_BONUS * max(part.prose, own, 1)
     elif part.tag in _PARAGRAPHS:
         return 0.0
     else:
@@ -128,19 +135,23 @@ def _containers(page: _Part) -> list[_Part]:
     return [part for part in best.parent.children if part.own.key == best.own.key]
 
 
-def _blocks(part: _Part) -> list[Block]:
-    return [block for inner in part.within() for block in inner.own.blocks]
+def _changing_blocks(part: _Part) -> list[Block]:
+    slots = (slot for slot in part.children if not _is_fixed(slot.known))
+    return [block for slot in slots for block in slot.own.blocks]
 
 
-def _headline(container: _Part, before: int) -> list[Block]:
-    """The nearest top heading above the text that is not the name of the site."""
+def _opening(container: _Part, before: int) -> list[Block]:
+    """The nearest headline above the text, if not the site's name, and the paragraphs between."""
     scope = container
     while scope:
-        inside_page_header = scope.parent is None
-        for part in reversed(list(scope.within(surroundings=not inside_page_header))):
-            if part.tag == "h1" and not any(_is_fixed(inner.known) for inner in part.within()):
-                if (blocks := _blocks(part)) and blocks[0].position < before:
-                    return blocks
+        # A header holds the article's headline, unless it is that of the whole page.
+        for part in reversed(list(scope.within(surroundings=scope.parent is not None))):
+            is_title = part.tag == "h1" or (part.tag == "h2" and part.parent is container.parent)
+            headline = _changing_blocks(part) if is_title else []
+            if headline and (between := range(headline[0].position, before)):
+                paragraphs = (_changing_blocks(each) for each in scope.within() if each.tag == "p")
+                lead = (block for block in chain(*paragraphs) if block.position in between)
+                return [headline[0], *lead]
         scope = scope.parent
     return []
 
@@ -172,5 +183,5 @@ def article_text(wrapper: Pattern, page: Pattern) -> str:
     kept = _content([part for each in containers for part in each.within() if part.tag == SLOT])
     blocks = sorted(block for slot in kept for block in slot.own.blocks)
     if blocks and not any(slot.parent.tag == "h1" for slot in kept):
-        blocks = sorted([*_headline(containers[0], blocks[0].position), *blocks])
+        blocks = sorted([*_opening(containers[0], blocks[0].position), *blocks])
     return "\n".join(block.text for block in blocks)

@@ -46,7 +46,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<!\d)\d\d?(?!\d)")
 
 
 class Block(NamedTuple):
@@ -65,8 +65,12 @@ Token = str | Block | None
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
-    """The tag and the names that the template gave it, without the digits that vary by page."""
+    """The tag and the names that the template gave it.
+
+    Numbers in IDs and long numbers vary by page and are left out; those as in ``col-8`` stay.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values["id"] = re.sub(r"\d", "", values.get("id", ""))
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         names.append("hidden")

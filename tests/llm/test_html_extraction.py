@@ -26,6 +26,8 @@ LAYOUTS = {
         <div>{comments}</div><div>{noise}</div>""",
     "table": """<table><tr><td colspan=2>{notice}
         <tr><td>{menu}<td><h2>{title}</h2>{body}</table>""",
+    "grid": """<div class=col-12><p>{notice}</div><div class=col-8><h2>{title}</h2>
+        <div class=text>{body}</div></div><div class=col-4><p>{noise}</div>{comments}""",
     "inside a form": """<form><div id=menu>{menu}</div><div class="page has-sidebar">
         <h1>{title}</h1>{body}</div><div id=sideBar><p>{noise}</div></form>""",
 }
@@ -82,10 +84,12 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ("<article><h2>a</h2><p>b<h2>c</h2><p>d<p>e<table><tr><td>f<td>g", "a\nb\nc\nd\ne\nf\ng"),
         ("<article><h2><a href=/>a</a></h2><p><a href=/>b</a><ul><li><a href=/>x</a>", "a\nb"),
         ("<nav>x</nav><article></article><footer>a long footer</footer>", ""),
+        ('<article class="comments-open"><h1>a</h1><h2 class=header>b</h2><p>c', "a\nb\nc"),
+        ("<p>x<div><h1>a</h1><div id=lead><p>b</div><div id=body><p>the body", "a\nb\nthe body"),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_a_single_page(page, text):
     assert article_text(wrapper_of([page]), pattern(page)) == text
