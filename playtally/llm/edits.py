@@ -7,6 +7,8 @@ column of the table rises and where it falls.
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 
 
 def _last_row(
@@ -29,9 +31,19 @@ def _last_row(
         yield distance
 
 
+def _common_start(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
+    return sum(takewhile(bool, map(eq, left, right)))
+
+
 def edit_distance(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
-    """The fewest insertions, deletions and replacements that turn ``left`` into ``right``."""
-    *_, distance = _last_row(left, right, anchored=True)
+    """The fewest insertions, deletions and replacements that turn ``left`` into ``right``.
+
+    Equal ends are cut off first, which leaves little of two long lines that are nearly equal.
+    """
+    head = _common_start(left, right)
+    left, right = left[head:][::-1], right[head:][::-1]
+    tail = _common_start(left, right)
+    *_, distance = _last_row(left[tail:], right[tail:], anchored=True)
     return distance
 
 
