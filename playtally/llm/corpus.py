@@ -2,7 +2,7 @@
 
 Decisions are made on narrow tables and meet the texts only at the end. IDs may be missing or
 repeated, so a row is known by its ID together with a hash of its text. Rows equal in both share a
-key. Keys sort by ID, with missing IDs last: the greatest 64-bit integer stands in for them.
+key. Keys sort by ID, with missing IDs last.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ ROW = ["row_id", "row_hash"]
 ROW_SCHEMA = "row_id long, row_hash long"
 ROW_TYPE = "struct<row_id: long, row_hash: long>"
 
-_NO_ID = 2**63 - 1
+_LAST_ID = 2**63 - 1
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -26,16 +26,17 @@ def utf8(text: Column | str) -> Column:
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
-    """The columns of ``ROW``."""
+    """The columns of ``ROW``. The hash is negative exactly if the row has an ID."""
+    digest = F.shiftrightunsigned(F.xxhash64(text_col), 1)
     return [
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("row_id"),
-        F.xxhash64(text_col).alias("row_hash"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("row_id"),
+        F.when(F.isnull(id_col), digest).otherwise(F.bitwise_not(digest)).alias("row_hash"),
     ]
 
 
-def id_of(row_id: str) -> Column:
-    """The ID that a ``row_id`` stands for."""
-    return F.nullif(row_id, F.lit(_NO_ID))
+def id_of(row: Column) -> Column:
+    """The ID of the row that a struct of ``ROW`` stands for."""
+    return F.when(row["row_hash"] < 0, row["row_id"])
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

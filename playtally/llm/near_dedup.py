@@ -293,12 +293,10 @@ def near_duplicate_groups(
     Repeated rows get the same result. A row without an ID is kept only if no row of its group has
     one. Other columns are ignored, and an empty table gives no rows.
     """
-    return _groups(docs, id_col, text_col, similarity).select(
-        corpus.id_of("row_id").alias(id_col),
-        "n_shingles",
-        corpus.id_of("first.row_id").alias("component_id"),
-        F.expr("row_id = first.row_id").alias("kept"),
-    )
+    own, first = corpus.id_of(F.struct(*ROW)), corpus.id_of(F.col("first"))
+    kept = own.eqNullSafe(first).alias("kept")
+    groups = _groups(docs, id_col, text_col, similarity)
+    return groups.select(own.alias(id_col), "n_shingles", first.alias("component_id"), kept)
 
 
 def drop_near_duplicates(

@@ -64,6 +64,7 @@ ODD_ROWS = [
     *[(1, "Two\n WORDS")] * 2,
     (1, "same ID"),
     (None, "no ID"),
+    (2**63 - 1, "greatest ID"),
     (2, None),
     (3, ""),
     (4, ""),
@@ -79,6 +80,7 @@ def test_odd_rows(spark):
             (None, 1, 1, False),
             *[(1, 1, 1, True)] * 3,
             (None, 1, None, True),
+            (2**63 - 1, 1, 2**63 - 1, True),
             *((doc_id, 0, doc_id, True) for doc_id in (2, 3, 4)),
             (5, 119_996, 5, True),
             (6, 119_997, 5, False),
