@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.once import with_computed
 from playtally.llm.arrays import as_lists, offsets_of
 from playtally.llm.byte_level import ByteVocabulary, character_classes, word_starts
 from playtally.llm.corpus import utf8
@@ -148,6 +147,12 @@ class BytePairCodec:
             for text, present in zip(joined.to_pylist(), ids.is_valid().to_pylist())
         ]
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ``token_ids`` of each text, and those ``decoded`` again."""
+        ids = self.encode(texts)
+        decoded = pa.array(self.decode(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
 
 class BytePairTokenizer:
     """Column functions for the byte-level BPE tokenizer in the file at ``path``.
@@ -185,11 +190,10 @@ def encode_and_decode(
     A null text counts as empty. Rows are independent, so IDs may be null or repeated. Other columns
     are ignored, and an empty table gives no rows.
     """
-    tokenizer = BytePairTokenizer(docs.sparkSession, path)
-    encoded = with_computed(docs.select(id_col, text_col), token_ids=tokenizer.encode(text_col))
-    return encoded.select(
-        id_col,
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        tokenizer.decode("token_ids").alias("decoded"),
+    spark = docs.sparkSession
+    codec = spark.sparkContext.broadcast(BytePairCodec(ByteVocabulary.from_file(path)))
+    returns = "token_ids array<int>, decoded string"
+    round_trip = array_function(spark, lambda texts: codec.value.round_trip(texts), returns)
+    return docs.select(id_col, round_trip(utf8(text_col)).alias("result")).select(
+        id_col, F.size("result.token_ids").cast("long").alias("n_tokens"), "result.*"
     )
