@@ -1,6 +1,6 @@
 """How the operators read documents and find them again.
 
-Decisions are made on narrow tables and meet the texts only at the end. IDs may be missing or
+Decisions are made on narrow tables and meet the texts only as needed. IDs may be missing or
 repeated, so a row is known by its ID together with a hash of its text. Rows equal in both share a
 key. Keys sort by ID, with missing IDs last.
 """

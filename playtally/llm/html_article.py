@@ -116,13 +116,21 @@ def _score(part: _Part) -> float:
     return prose * part.known.pages / part.known.occurrences
 
 
-def _containers(page: _Part) -> list[_Part]:
-    """The elements that hold the article: the best one, widened to its article or its sections."""
+def _contenders(page: _Part) -> list[_Part]:
+    """The parts that may be the article. A page that says where that is gets taken at its word."""
     frames = [page]
     for frame in frames:
         inner = (child for part in frame.within() for child in part.children if child.surrounds)
         frames += [part for part in inner if part.prose > page.prose and _is_frame(part)]
-    best = outer = max((part for frame in frames for part in frame.within()), key=_score)
+    parts = [part for frame in frames for part in frame.within()]
+    parts = [inner for part in parts if part.tag == "main" for inner in part.within()] or parts
+    marked = (part for part in parts if part.marked)
+    return [part for part in marked if any(p.tag == "h1" for p in part.within(True))] or parts
+
+
+def _containers(page: _Part) -> list[_Part]:
+    """The elements that hold the article: the best one, widened to its article or its sections."""
+    best = outer = max(_contenders(page), key=_score)
     while outer and not outer.marked:
         outer = outer.parent
     if outer or not best.parent:

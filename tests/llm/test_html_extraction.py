@@ -86,10 +86,12 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ("<nav>x</nav><article></article><footer>a long footer</footer>", ""),
         ('<article class="comments-open"><h1>a</h1><h2 class=header>b</h2><p>c', "a\nb\nc"),
         ("<p>x<div><h1>a</h1><div id=lead><p>b</div><div id=body><p>the body", "a\nb\nthe body"),
+        ("<div><p>a much longer text</div><article><h1>a</h1></article>", "a"),
+        ("<div><p>a much longer text</div><main><p>a</main>", "a"),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_a_single_page(page, text):
     assert article_text(wrapper_of([page]), pattern(page)) == text
