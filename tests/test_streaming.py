@@ -1,6 +1,7 @@
 """Each stream ends up with the batch result, in any arrival order and across failures."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -71,6 +72,13 @@ def test_daily_kpis(spark, inbox, messy, messy_dir):
     assert_rows(inbox.stored(kpis.DAILY), dashboard.daily_kpis(spark, messy_dir))
 
 
+def test_cohort_retention_survives_compaction(spark, inbox, messy, messy_dir, monkeypatch):
+    monkeypatch.setattr(kpis, "USERS", replace(kpis.USERS, max_deltas=2))
+    replay_with_failures(inbox, kpis.stream_cohort_retention, messy["app_events"])
+    assert_rows(inbox.stored(kpis.RETENTION), dashboard.cohort_retention(spark, messy_dir))
+    assert max(TableStore(spark, inbox.output).folder_counts(kpis.USERS.name).values()) <= 2
+
+
 def test_a_late_first_open_moves_a_user_to_the_earlier_cohort(inbox):
     inbox.deliver(event("x", on=3), event("first_open", on=2), event("x", "no cohort"))
     await_all(kpis.stream_cohort_retention(inbox.events, inbox.output))
