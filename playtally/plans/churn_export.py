@@ -106,8 +106,12 @@ def csv_lines(players: DataFrame, filters: DataFrame) -> DataFrame:
 
 def exported_records(store: TableStore) -> DataFrame:
     """The data records of all exports in ``store``, read back from their files."""
-    reader = store.spark.read.schema("value string, filter_id string, export string, part string")
-    parts = reader.text(store.locations(EXPORTS), wholetext=True)
+    folders = store.locations(EXPORTS)
+    texts = store.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    parts = texts.withColumns(
+        {name: F.regexp_extract(path, f".*/{name}=([^/]*)/", 1) for name in _FOLDERS}
+    )
     return (
         parts.select(*_FOLDERS, F.posexplode(split_records("value")).alias("position", "record"))
         .selectExpr(
