@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating small-star and large-star steps.
 
 See Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014. The number of passes
 grows with the logarithm of the longest chain, and the number of edges never grows.
@@ -12,26 +12,34 @@ from playtally.scratch import checkpointed
 
 ROWS_PER_SALT = 250_000
 
+# A step can move many edges onto the same two nodes. Salts drawn from where each came from still
+# spread those copies.
+_ORIGIN = "hash(high, low) AS origin"
 
-def with_least(pairs: DataFrame, key: str, member: str, salts: int) -> DataFrame:
-    """Add ``least``, the smallest ``member`` among the rows of the same ``key``."""
-    return with_group_values(pairs, key, [member], {"least": (F.min, member)}, salts)
 
+def _with_least(edges: DataFrame, key: str, member: str, salts: int) -> DataFrame:
+    return with_group_values(edges, key, ["origin"], {"least": (F.min, member)}, salts)
 
-def _star_pass(edges: DataFrame, salts: int) -> DataFrame:
-    """Move every edge from a ``high`` to a ``low`` node closer to its component's least node."""
-    both_ways = edges.selectExpr(
-        "inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))"
+
+def _small_star(edges: DataFrame, salts: int) -> DataFrame:
+    """Link each node and all its lower neighbours to the least of them."""
+    distinct = _with_least(edges, "high", "low", salts).select("high", "low", "least").distinct()
+    return distinct.selectExpr("*", _ORIGIN).selectExpr(
+        "if(low = least, high, low) AS high", "least AS low", "origin", "low != least AS moved"
     )
-    large = (
-        with_least(both_ways, "node", "other", salts)
-        .where("other > node")
-        .selectExpr("other AS high", "least(least, node) AS low", "least < node AS moved")
+
+
+def _large_star(edges: DataFrame, salts: int) -> DataFrame:
+    """Hand each node's higher neighbours over to its least neighbour, if that is a lower one."""
+    both_ways = edges.selectExpr(
+        "inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))",
+        "origin",
+        "moved",
     )
-    small = with_least(large, "high", "low", salts).selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+    upward = _with_least(both_ways, "node", "other", salts).where("other > node")
+    return upward.selectExpr(
+        "other AS high", "least(least, node) AS low", "origin", "moved OR least < node AS moved"
     )
-    return small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def connected_components(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -40,9 +48,22 @@ def connected_components(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -
     That least node has no row as ``high``. The edges of one node are spread over one task per
     ``rows_per_salt`` edges of the graph.
     """
-    edges = checkpointed(edges.select("high", "low", F.lit(True).alias("moved")))
+    edges = checkpointed(edges.selectExpr("high", "low", _ORIGIN, "true AS moved"))
     while True:
         count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
         if not moved:
-            return edges.drop("moved")
-        edges = checkpointed(_star_pass(edges, 1 + count // rows_per_salt))
+            return edges.select("high", "low")
+        salts = 1 + count // rows_per_salt
+        edges = checkpointed(_large_star(_small_star(edges, salts), salts))
+
+
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of ``connected_components`` with further ``links`` between its least nodes.
+
+    Only the links go through the passes; the members follow their least node in one join, whose
+    hot partition adaptive execution splits.
+    """
+    merges = connected_components(links)
+    targets = merges.selectExpr("high AS low", "low AS target")
+    followers = components.join(targets, "low", "left")
+    return followers.selectExpr("high", "coalesce(target, low) AS low").union(merges)

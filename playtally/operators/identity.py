@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
 from playtally.functions.text import stripped
-from playtally.operators.graph import ROWS_PER_SALT, connected_components, with_least
+from playtally.operators.graph import ROWS_PER_SALT, connected_components
 from playtally.operators.skew import with_group_values
 from playtally.scratch import checkpointed
 
@@ -24,7 +24,8 @@ def identity_clusters(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) ->
         .withColumn("af_id", stripped("af_id"))
     )
     salts = 1 + links.count() // rows_per_salt
-    sharing = with_least(links.where("af_id IS NOT NULL"), "af_id", "user_id", salts)
+    known = links.where("af_id IS NOT NULL")
+    sharing = with_group_values(known, "af_id", ["user_id"], {"least": (F.min, "user_id")}, salts)
 
     shared = sharing.where("user_id != least").selectExpr("user_id AS high", "least AS low")
     edges = connected_components(shared, rows_per_salt)
