@@ -28,7 +28,7 @@ from playtally.llm.corpus import ROW, ROW_SCHEMA, ROW_TYPE, with_facts, with_rep
 from playtally.llm.exact_dedup import sha256
 from playtally.llm.words import Words
 from playtally.llm.workers import Columns, map_batches, map_groups
-from playtally.operators.graph import connected_components
+from playtally.operators.graph import connected_components, merge_components
 from playtally.scratch import Store, stored, work_tables
 
 # An estimate rules a pair out only if it is this many standard errors below the threshold.
@@ -151,6 +151,9 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
                     low, high = sorted([root(row), root(other)])
                     parents[high] = low
         marked[sets[row]] = False
+    # A parent is linked later than its children, so this points every link straight at its root.
+    for high in reversed(parents):
+        parents[high] = parents.get(parents[high], parents[high])
     yield {"high": list(parents), "low": list(parents.values())}
 
 
@@ -270,7 +273,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity)
 
         stars = connected_components(_links(_pivot_tiles(members), candidates, similarity))
         tiles = _remaining_tiles(members, stars, similarity.block_size, store)
-        components = connected_components(stars.union(_links(tiles, candidates, similarity)))
+        components = merge_components(stars, _links(tiles, candidates, similarity))
 
         labels = _with_component(nodes.select("digest", "node"), components)
         first = F.coalesce("component", own).alias("first")
