@@ -5,44 +5,36 @@ and where the changing prose is. The names that the template gives its parts set
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
+from math import inf
 
-from playtally.llm.html_tokens import HEADINGS, Block
+from playtally.llm.html_names import HEADINGS, hints
+from playtally.llm.html_tokens import Block
 from playtally.llm.wrappers import GROUP, SLOT, Pattern, align
 
 # Text counts as part of the template once it has been the same on this many pages.
 TEMPLATE_PAGES = 4
 
-# Tags, and words in class names, IDs and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_SURROUNDING_WORDS = set(
-    """ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr
-    header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-
-# Names that begin like this describe a state or a topic, not what the element is.
-_QUALIFIER = re.compile("(has|with|no|is|tag|category)-")
-
 _PARAGRAPHS = {SLOT, GROUP, "p", "pre", "blockquote", "ul", "ol", "dl", *HEADINGS}
 _TITLES = {"caption", "dt", "th", *HEADINGS}
 _MARKED_BONUS = 3
 
+# Comments and the like are taken to hold at most this many times the prose of their article.
+_TRAILING_RATIO = 4
 
-@lru_cache(maxsize=4096)
-def _hints(label: str) -> tuple[str, bool, bool]:
-    """The tag, whether the label marks surroundings, and whether it marks an article."""
-    tag, *names = label.split()
-    words = {word for name in names if not _QUALIFIER.match(name) for word in name.split("-")}
-    if tag in HEADINGS:
-        words.discard("header")
-    surrounds = tag in _SURROUNDING_TAGS or "hidden" in names or bool(words & _SURROUNDING_WORDS)
-    return tag, surrounds, tag == "article" or "article" in names
+# The usual length of a commenter's name or of a date stays below this.
+_SIGNATURE_CHARS = 32
+
+# Headings that announce reader comments, in English, German, French and Spanish.
+_ANNOUNCEMENT = re.compile(
+    r"""(\d+ \s)? (reader \s)? (comments? | kommentare? | commentaires? | comentarios?)
+        (\s? \(\d+\))? :?
+      | \d+ \s (replies | responses)
+      | leave \s a \s (comment | reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(slots=True, eq=False)
@@ -68,6 +60,11 @@ class _Part:
             yield (part := pending.pop())
             pending += (p for p in reversed(part.children) if surroundings or not p.surrounds)
 
+    def start(self, after: float = -1) -> float:
+        """The first position of a block in this part beyond ``after``; infinite without one."""
+        positions = (block.position for part in self.within() for block in part.own.blocks)
+        return min((position for position in positions if position > after), default=inf)
+
 
 def _is_fixed(slot: Pattern) -> bool:
     return slot.checksum is not None and slot.pages >= TEMPLATE_PAGES
@@ -77,11 +74,15 @@ def _is_links(slot: Pattern) -> bool:
     return slot.link_chars > 0.8 * slot.chars
 
 
+def _is_short(slot: Pattern) -> bool:
+    return slot.chars < _SIGNATURE_CHARS * slot.occurrences
+
+
 def _match(known: Pattern, own: Pattern) -> _Part:
     """Match a page with its wrapper. A part that the wrapper lacks speaks for itself."""
     pairs = align(known, own) if own.children else ()
     children = [_match(model or child, child) for model, child in pairs if child]
-    part = _Part(own, known, *_hints(own.label), children)
+    part = _Part(own, known, *hints(own.label), children)
     if own.label == SLOT:
         # Text that has not changed counts for less with every page that has it.
         discount = 1 if known.checksum is None else known.pages**3
@@ -92,10 +93,32 @@ def _match(known: Pattern, own: Pattern) -> _Part:
     return part
 
 
-def _is_frame(part: _Part) -> bool:
-    """Whether an element that is named like surroundings encloses the article, as a form may."""
+def _changing_blocks(part: _Part) -> list[Block]:
+    slots = (slot for slot in part.children if not _is_fixed(slot.known))
+    return [block for slot in slots for block in slot.own.blocks]
+
+
+def _headline(parts: Iterable[_Part], tag: str = "h1") -> Block | None:
+    """The first such heading that is not the same on every page, as the site's name is."""
+    return min(chain(*(_changing_blocks(part) for part in parts if part.tag == tag)), default=None)
+
+
+def _is_frame(part: _Part, page: _Part) -> bool:
+    """Whether an element that is named like surroundings encloses the article.
+
+    A form may do so, and so may a layout that is named after the sidebar in it.
+    """
     tags = {inner.tag for inner in part.within()}
-    return "main" in tags or (part.tag in ("article", "div", "form") and {"h1", "p"} <= tags)
+    outweighs = part.prose > page.prose
+    if "main" in tags and outweighs:
+        return True
+    if part.tag not in ("article", "div", "form") or "p" not in tags:
+        return False
+    if "h1" in tags:
+        return outweighs or bool(_headline(part.within()) and tags & {"article", "main"})
+    has_sidebar = any(child.surrounds for child in part.children)
+    is_headed = _headline(page.within()) or _headline(page.within(), "h2")
+    return bool(outweighs and has_sidebar and not is_headed and _headline(part.within(), "h2"))
 
 
 def _score(part: _Part) -> float:
@@ -121,16 +144,44 @@ def _contenders(page: _Part) -> list[_Part]:
     frames = [page]
     for frame in frames:
         inner = (child for part in frame.within() for child in part.children if child.surrounds)
-        frames += [part for part in inner if part.prose > page.prose and _is_frame(part)]
+        frames += [part for part in inner if _is_frame(part, page)]
     parts = [part for frame in frames for part in frame.within()]
     parts = [inner for part in parts if part.tag == "main" for inner in part.within()] or parts
     marked = (part for part in parts if part.marked)
     return [part for part in marked if any(p.tag == "h1" for p in part.within(True))] or parts
 
 
+def _changing_chars(known: Pattern) -> int:
+    """The changing text outside links and surroundings in a part of a wrapper, on all its pages."""
+    if known.label == SLOT:
+        return known.chars - known.link_chars if known.checksum is None else 0
+    return 0 if hints(known.label).surrounds else sum(map(_changing_chars, known.children))
+
+
+def _running_text(known: Pattern) -> float:
+    """The usual prose of an element that stands once on a page with more or fewer paragraphs."""
+    paragraphs = [child for child in known.children if hints(child.label).tag in _PARAGRAPHS]
+    varies = any(child.most * child.pages != child.occurrences for child in paragraphs)
+    return sum(map(_changing_chars, paragraphs)) / known.pages if varies and known.most == 1 else 0
+
+
+def _best(page: _Part) -> _Part:
+    """The part with the most prose, unless running text comes sooner after the headline.
+
+    Comments, teasers and sidebars can outweigh an article, but do not part it from its headline.
+    """
+    ranked = sorted(_contenders(page), key=_score, reverse=True)
+    if len(ranked) == 1 or not (headline := _headline(page.within(surroundings=True))):
+        return ranked[0]
+    least = _score(ranked[0]) / _TRAILING_RATIO
+    others = (part for part in ranked[1:] if part.tag not in _PARAGRAPHS)
+    rivals = [ranked[0], *(part for part in others if _running_text(part.known) > least)]
+    return min(rivals, key=lambda part: part.start(after=headline.position))
+
+
 def _containers(page: _Part) -> list[_Part]:
     """The elements that hold the article: the best one, widened to its article or its sections."""
-    best = outer = max(_contenders(page), key=_score)
+    best = outer = _best(page)
     while outer and not outer.marked:
         outer = outer.parent
     if outer or not best.parent:
@@ -143,9 +194,14 @@ def _containers(page: _Part) -> list[_Part]:
     return [part for part in best.parent.children if part.own.key == best.own.key]
 
 
-def _changing_blocks(part: _Part) -> list[Block]:
-    slots = (slot for slot in part.children if not _is_fixed(slot.known))
-    return [block for slot in slots for block in slot.own.blocks]
+def _may_head(part: _Part, container: _Part) -> bool:
+    """Whether a part is an h1, or an h2 beside the container or in a header of the article."""
+    if part.tag != "h2":
+        return part.tag == "h1"
+    in_header = "header" in part.parent.own.label
+    return part.parent is container.parent or (
+        in_header and part.parent.parent in (container, container.parent)
+    )
 
 
 def _opening(container: _Part, before: int) -> list[Block]:
@@ -154,8 +210,7 @@ def _opening(container: _Part, before: int) -> list[Block]:
     while scope:
         # A header holds the article's headline, unless it is that of the whole page.
         for part in reversed(list(scope.within(surroundings=scope.parent is not None))):
-            is_title = part.tag == "h1" or (part.tag == "h2" and part.parent is container.parent)
-            headline = _changing_blocks(part) if is_title else []
+            headline = _changing_blocks(part) if _may_head(part, container) else []
             if headline and (between := range(headline[0].position, before)):
                 paragraphs = (_changing_blocks(each) for each in scope.within() if each.tag == "p")
                 lead = (block for block in chain(*paragraphs) if block.position in between)
@@ -164,11 +219,38 @@ def _opening(container: _Part, before: int) -> list[Block]:
     return []
 
 
-def _content(slots: list[_Part]) -> list[_Part]:
-    """The slots of an article's containers, less link lists and the template's own text.
+def _is_comment(part: _Part) -> bool:
+    """Whether a part of an article is an article itself, or one of a run of signed texts.
+
+    Each of those has exactly one signature and no heading, unlike the sections of an article.
+    """
+    if part.tag != "div" or not part.known.repeated:
+        return part.tag == "article"
+    slots = [slot for slot in part.within() if slot.tag == SLOT]
+    short = [slot for slot in slots if _is_short(slot.known)]
+    signed = any(
+        slot.parent.tag in ("address", "div", "p")
+        and slot.known.occurrences == part.known.occurrences
+        for slot in short
+    )
+    titled = any(slot.parent.tag in _TITLES for slot in slots)
+    return signed and not titled and len(short) < len(slots)
+
+
+def _outweighs(trailing: set[_Part], slots: list[_Part]) -> bool:
+    """Whether the ``trailing`` parts hold so much of the slots' prose that they are the article."""
+    rest = sum(slot.prose for slot in slots if slot not in trailing and not _is_short(slot.known))
+    return sum(slot.prose for slot in slots if slot in trailing) > _TRAILING_RATIO * rest
+
+
+def _content(containers: list[_Part]) -> list[_Part]:
+    """The slots of an article's containers, less link lists, the template's text and comments.
 
     Headings may be links, or alike on every page, and stay if some of the article follows them.
+    What looks like comments goes only if it comes after all the rest.
     """
+    parts = [part for each in containers for part in each.within() if part is not each]
+    slots = [part for part in parts if part.tag == SLOT]
     body = [slot for slot in slots if slot.parent.tag not in _TITLES]
     # If nothing changes, the pages are copies of one article and say nothing about the template.
     varies = any(slot.known.checksum is None for slot in body)
@@ -177,19 +259,57 @@ def _content(slots: list[_Part]) -> list[_Part]:
         is_menu = slot.parent.tag != "p" and _is_links(slot.known)
         return slot.parent.tag == "h1" or not (is_menu or (varies and _is_fixed(slot.known)))
 
-    last = max((max(slot.own.blocks).position for slot in body if is_own_text(slot)), default=0)
+    def end_without(others: set[_Part]) -> int:
+        own = (slot for slot in body if slot not in others and is_own_text(slot))
+        return max((max(slot.own.blocks).position for slot in own), default=-1)
+
+    def inside(wholes: Iterable[_Part]) -> set[_Part]:
+        return {part for whole in wholes for part in whole.within()}
+
+    suspects = list(filter(_is_comment, parts))
+    end = end_without(inside(suspects))
+    comments = inside(part for part in suspects if part.start() > end)
+    if _outweighs(comments, body):
+        comments = set()
+    last = end_without(comments) if suspects else end
     return [
         slot
         for slot in slots
+        if slot not in comments
         if is_own_text(slot) or (slot.parent.tag in _TITLES and slot.own.blocks[0].position < last)
     ]
 
 
+def _announced_comments(slots: list[_Part], last: int) -> Iterator[Block]:
+    """A heading such as "3 comments" after some prose, and what follows it in its element.
+
+    An article may have a section named "Comments" too. So the heading has to give a count, recur on
+    the site or be the ``last`` block, and no other heading of its rank may follow it.
+    """
+    titles = (slot for slot in slots if slot.parent.tag in HEADINGS)
+    headings = {block: slot for slot in titles for block in slot.own.blocks}
+    prose = (slot for slot in slots if slot.parent.tag not in _TITLES and not _is_short(slot.known))
+    first = min((slot.own.blocks[0].position for slot in prose), default=inf)
+    starts, highest = {}, inf
+    for block in sorted(headings, reverse=True):
+        heading, known = headings[block].parent, headings[block].known
+        rank, recurs = int(heading.tag[1]), known.checksum is not None and known.pages > 1
+        if block.position < first or not _ANNOUNCEMENT.fullmatch(block.text):
+            highest = min(highest, rank)
+        elif rank < highest and (recurs or block.position == last or re.search(r"\d", block.text)):
+            starts[heading.parent] = block.position
+    for element, start in starts.items():
+        blocks = (block for part in element.within() for block in part.own.blocks)
+        yield from (block for block in blocks if block.position >= start)
+
+
 def article_text(wrapper: Pattern, page: Pattern) -> str:
     """The blocks of the page's article in page order, one per line."""
     containers = _containers(_match(wrapper, page))
-    kept = _content([part for each in containers for part in each.within() if part.tag == SLOT])
-    blocks = sorted(block for slot in kept for block in slot.own.blocks)
-    if blocks and not any(slot.parent.tag == "h1" for slot in kept):
-        blocks = sorted([*_opening(containers[0], blocks[0].position), *blocks])
-    return "\n".join(block.text for block in blocks)
+    kept = _content(containers)
+    if not (blocks := {block for slot in kept for block in slot.own.blocks}):
+        return ""
+    if not any(slot.parent.tag == "h1" for slot in kept):
+        blocks.update(_opening(containers[0], min(blocks).position))
+    blocks.difference_update(_announced_comments(kept, max(blocks).position))
+    return "\n".join(block.text for block in sorted(blocks))

@@ -7,10 +7,10 @@ leave out are put in.
 import html
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+from playtally.llm.html_names import HEADINGS, HIDDEN, hints, label_of
 
 # Elements that hold blocks of text, those that only end a block, and those without readable text.
 _BLOCKS = HEADINGS | set(
@@ -21,6 +21,12 @@ _BLOCKS = HEADINGS | set(
 _BREAKS = {"body", "br", "head", "hr", "html"}
 _UNREADABLE = "title|textarea|noscript|template|iframe|svg|button|select|object|video|audio|canvas"
 
+# Inline elements that have no end tag.
+_EMPTY = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+# Elements that lay out a page. In all others, the names of inline elements only style the text.
+_LAYOUT = {"article", "center", "div", "main", "section"}
+
 # What a start tag closes besides a paragraph or heading, and the parents that it does not leave.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -44,9 +50,10 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<!\d)\d\d?(?!\d)")
+_NAMED = re.compile(r"\b(?:class|id|role|style|hidden|aria-label|data-ad)\b", re.IGNORECASE)
+
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -63,19 +70,45 @@ END = None
 Token = str | Block | None
 
 
-@lru_cache(maxsize=4096)
-def _label(tag: str, attributes: str) -> str:
-    """The tag and the names that the template gave it.
+@dataclass(slots=True)
+class _Inline:
+    """The text since the last block tag, less that of the ``muted`` inline elements."""
+
+    texts: list[str] = field(default_factory=list)
+    muted: list[str] = field(default_factory=list)
+    in_link: bool = False
+    link_chars: int = 0
 
-    Numbers in IDs and long numbers vary by page and are left out; those as in ``col-8`` stay.
-    """
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    values["id"] = re.sub(r"\d", "", values.get("id", ""))
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        names.append("hidden")
-    plain = {"-".join(_NAME_PART.findall(name)).lower() for name in names}
-    return " ".join([tag, *sorted(plain - {""})])
+    def add_text(self, text: str) -> None:
+        if self.muted or (not self.texts and text.isspace()):
+            return
+        if "&" in text:
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self.texts.append(text)
+        self.link_chars += len(text.strip()) if self.in_link else 0
+
+    def add_tag(self, tag: str, attributes: str, in_layout: bool) -> None:
+        """Mute what is hidden, and an advert or the like that is no part of a sentence."""
+        name = tag.lstrip("/")
+        if name == "a":
+            self.in_link = tag == "a" and "href" in attributes.lower()
+        if self.muted:
+            if tag == self.muted[0]:
+                self.muted.append(tag)
+            elif name == self.muted[0]:
+                self.muted.pop()
+        elif tag == name and tag not in _EMPTY and _NAMED.search(attributes):
+            label = label_of(tag, attributes)
+            stands_alone = in_layout and not self.texts
+            if HIDDEN in label.split() or (stands_alone and hints(label).surrounds):
+                self.muted += [] if attributes.endswith("/") else [tag]
+
+    def finish(self, position: int) -> Iterator[Block]:
+        self.muted.clear()
+        if self.texts:
+            if text := " ".join("".join(self.texts).split()):
+                yield Block(position, text, min(self.link_chars, len(text)))
+            self.texts, self.link_chars = [], 0
 
 
 def _depth_after(open_tags: list[str], tag: str) -> int:
@@ -99,34 +132,28 @@ def _depth_after(open_tags: list[str], tag: str) -> int:
 def tokens(page: str) -> Iterator[Token]:
     """The page's tokens. In a block, references are decoded and white space is collapsed."""
     parts = _MARKUP.split(page)
-    open_tags, pending = [], []
-    in_link, link_chars = False, 0
+    open_tags, inline = [], _Inline()
     items = zip(parts[::5], [*parts[3::5], "/html"], [*parts[4::5], ""])
     for position, (text, tag, attributes) in enumerate(items):
         if text:
-            pending.append(html.unescape(text))
-            link_chars += len(pending[-1].strip()) if in_link else 0
+            inline.add_text(text)
         if not tag:
             continue
         tag = tag.lower()
         name = tag.lstrip("/")
-        if name == "a":
-            in_link = tag == "a" and "href" in attributes.lower()
-        if name not in _BLOCKS and name not in _BREAKS:
+        if not (name in _BLOCKS or name in _BREAKS or ("-" in name and hints(name).surrounds)):
+            inline.add_tag(tag, attributes, not open_tags or open_tags[-1] in _LAYOUT)
             continue
-        if pending:
-            if block := " ".join("".join(pending).split()):
-                yield Block(position, block, min(link_chars, len(block)))
-            pending, link_chars = [], 0
+        yield from inline.finish(position)
         if name in _BREAKS:
             continue
         for _ in range(len(open_tags) - _depth_after(open_tags, tag)):
             open_tags.pop()
-            in_link = False
+            inline.in_link = False
             if len(open_tags) < _MAX_DEPTH:
                 yield END
         if tag == name:
             open_tags.append(name)
             if len(open_tags) <= _MAX_DEPTH:
-                yield _label(name, attributes) if attributes else name
+                yield label_of(name, attributes) if attributes else name
     yield from [END] * min(len(open_tags), _MAX_DEPTH)

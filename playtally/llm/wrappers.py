@@ -27,8 +27,8 @@ class Pattern:
     """An element, a group of elements or a text slot, with what was seen of it so far.
 
     ``key`` is equal for patterns that play the same part. ``checksum`` is that of a slot's texts
-    while they have been the same on every page, and None once they have varied. Only the pattern
-    of a single page keeps its ``blocks``.
+    while they have been the same on every page, and None once they have varied. ``most`` is the
+    most occurrences on one page. Only the pattern of a single page keeps its ``blocks``.
     """
 
     label: str
@@ -37,12 +37,19 @@ class Pattern:
     repeated: bool = False
     pages: int = 1
     occurrences: int = 1
+    most: int = 1
     chars: int = 0
     link_chars: int = 0
     checksum: int | None = None
     children: list["Pattern"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    @property
+    def kind(self) -> str:
+        """The label without its ID, which some sites make up per page, if other names remain."""
+        named = self.label.partition(" #")[0]
+        return named if " " in named else self.label
+
     def size(self) -> int:
         """The number of patterns in this one, itself included."""
         return 1 + sum(child.size() for child in self.children)
@@ -136,11 +143,11 @@ def _regrouped(patterns: list[Pattern], models: list[Pattern]) -> list[Pattern]:
 
 
 def align(left: Pattern, right: Pattern) -> Iterable[tuple[Pattern | None, Pattern | None]]:
-    """The children of both in order, side by side where they match: by key, else by label."""
+    """The children of both in order, side by side where they match by key, label or kind."""
     if [child.key for child in left.children] == [child.key for child in right.children]:
         return zip(left.children, right.children)
     sides = _regrouped(left.children, right.children), _regrouped(right.children, left.children)
-    return _paired(*sides, by=("key", "label"))
+    return _paired(*sides, by=("key", "label", "kind"))
 
 
 def generalise(
@@ -154,6 +161,7 @@ def generalise(
     wrapper.repeated |= other.repeated
     wrapper.pages += 0 if same_page else other.pages
     wrapper.occurrences += other.occurrences
+    wrapper.most = wrapper.occurrences if same_page else max(wrapper.most, other.most)
     if wrapper.label == SLOT:
         wrapper.chars += other.chars
         wrapper.link_chars += other.link_chars

@@ -1,5 +1,6 @@
 """Wrapper inference and main texts, on pages of made-up sites whose articles are known."""
 
+import re
 from random import Random
 
 import pytest
@@ -30,6 +31,25 @@ LAYOUTS = {
         <div class=text>{body}</div></div><div class=col-4><p>{noise}</div>{comments}""",
     "inside a form": """<form><div id=menu>{menu}</div><div class="page has-sidebar">
         <h1>{title}</h1>{body}</div><div id=sideBar><p>{noise}</div></form>""",
+    "comments within": "<article><h1>{title}</h1>{body}<div class=k>{comments}</div></article>",
+    "counted comments": "<article><h1>{title}</h1>{body}<h3>{count} Comments</h3>{remarks}",
+    "announced comments": "<div class=k><h1>{title}</h1>{body}<h3>Kommentare</h3>{remarks}</div>",
+    "nested articles": "<article><h1>{title}</h1>{body}<section>{teasers}</section></article>",
+    "comments as long": "<div class=k><h1>{title}</h1>{body}</div><div class=l>{remarks}</div>",
+    "marked teasers": "<div class=k><h1>{title}</h1>{body}</div><div class=l>{teasers}</div>",
+    "sections": """<main><section class=k><h1>{title}</h1>{body}</section>
+        <section class=l>{comments}</section></main>""",
+    "generated names": """<h1>{title}</h1><div class=c4ad1f id=p{serial}>{body}
+        <div>Tell your friends about it</div></div><div class=k><p>{noise}</div>""",
+    "inline adverts": """<article><h1>{title}<span hidden>{noise}</span></h1>
+        <ins class=adsbygoogle>{noise}</ins>{body}<a class=share href=/>{noise}</a></article>""",
+    "attributes": """<article><h1>{title}</h1>{body}<div aria-label=Advertisement>{noise}</div>
+        <div data-ad-slot=1>{noise}</div><div role=alert>{noise}</div></article>""",
+    "custom elements": """<site-header>{noise}</site-header><h1>{title}</h1>{body}
+        <site-footer>{noise}</site-footer>""",
+    "named after its sidebar": """<div class="layout sidebar-left"><div class=k><h2>{title}</h2>
+        {body}</div><div class=sidebar><p>{noise}</div></div><div class=l>{count}</div>""",
+    "lesser headline": "<h1>Site</h1><article><header><h2>{title}</h2></header>{body}</article>",
 }
 
 
@@ -50,11 +70,16 @@ def made_up_page(random, layout):
 
     title, paragraphs = text(5), [text(random.randint(25, 60)) for _ in range(random.randint(1, 6))]
     comments = (f"<div><div>{text(2)}</div><p>{text(30)}</div>" for _ in range(random.randrange(9)))
+    teasers = (f"<article><h3><a href=/>{text(4)}</a></h3><p>{text(70)}</article>" for _ in "abc")
     page = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         comments="".join(comments),
         menu="<ul>" + "".join(f"<li><a href=/>{text(6)}</a>" for _ in range(40)) + "</ul>",
+        remarks="".join(f"<p>{text(50)}</p>" for _ in range(random.randrange(12))),
+        teasers="".join(teasers),
+        count=random.randrange(100),
+        serial=random.randbytes(3).hex(),
         noise=text(12),
         notice="The same legal notice stands on every page. " * 40,
     )
@@ -68,7 +93,7 @@ def made_up_page(random, layout):
         (["<h1>a</h1><p>b", "<p>c"], "(<h1>#FIXED</>)?<p>#TEXT</>"),
         (["<ul><li>a</ul>", "<ul><li>b<li>c</ul>", "<ul></ul>"], "<ul>(<li>#TEXT</>)*</>"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f"], "(<dt>#TEXT</><dd>#TEXT</>)+"),
-        (["<div id=post-1>a</div>", "<div id=post-22>b</div>"], "<div post>#TEXT</>"),
+        (["<div id=post-1>a</div>", "<div id=post-22>b</div>"], "<div #post>#TEXT</>"),
     ],
 )
 def test_mismatches_become_slots_options_and_repeats(pages, expression):
@@ -90,13 +115,72 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ("<div><p>a much longer text</div><main><p>a</main>", "a"),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"<p>&#{'1' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
+        ("<p>a<span hidden>x<span>x</span>x</span>b<img hidden>c<i hidden>x<p>d", "abc\nd"),
+        ("<article><pre><span class=comment>a</span></pre>b <b class=search>c</b>", "a\nb c"),
+        ("<article><h1>a</h1><p>b<h2>Comments</h2><p>c", "a\nb\nComments\nc"),
+        ("<article><p>a<h2>2 Responses</h2><p>b<h2>c</h2><p>d", "a\n2 Responses\nb\nc\nd"),
+        ("<article><h1>a</h1><p>b<article><p>c</article><p>d", "a\nb\nc\nd"),
+        ("<article><h1>a</h1><article><p>b</article><article><p>c</article>", "a\nb\nc"),
+        ("<article><p>a<h2 id=binary-search>Binary search</h2><p>b", "a\nBinary search\nb"),
     ],
-    ids=range(12),
+    ids=range(20),
 )
 def test_a_single_page(page, text):
     assert article_text(wrapper_of([page]), pattern(page)) == text
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_order_of_pages_does_not_change_their_articles(layout):
+    random = Random(layout)
+    pages, articles = zip(*(made_up_page(random, layout) for _ in range(25)))
+    for wrapper in (wrapper_of(pages), wrapper_of(pages[::-1])):
+        assert tuple(article_text(wrapper, pattern(page)) for page in pages) == articles
+
+
+def test_elements_that_differ_only_in_their_ids_align_if_they_have_a_class():
+    assert len(wrapper_of(["<p class=k id=one>a", "<p class=k id=two>b"]).children) == 1
+    assert len(wrapper_of(["<p id=one>a", "<p id=two>b"]).children) == 2
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<p>{long}" + "<div class=k><h2>{short}</h2><p>{long}<div>{short}</div></div>" * 2,
+        "<p>{long}" + "<div class=k><p>{long}<ul><li>{short}</ul></div>" * 2,
+        "<p>{short}" + "<div class=k><div>{short}</div><p>{long}</div>" * 3,
+        "<p>{short}<article><p>{long}</article>",
+        "<h4>{count} comments</h4><p>{long}",
+    ],
+    ids=["sections", "lists", "interview", "inner article", "count under the headline"],
+)
+def test_an_article_that_looks_like_comments_stays_whole(body):
+    random, pages = Random(4), []
+    for count in range(9):
+        short, long = (" ".join(prose(random, words)) for words in (2, 40))
+        pages.append(f"<article><h1>{short}</h1>{body.format(short=short, long=long, count=count)}")
+    for page in pages:
+        expected = "\n".join(filter(None, re.split("<.*?>", page)))
+        assert article_text(wrapper_of(pages), pattern(page)) == expected
+
+
+def test_a_count_of_comments_in_a_box_does_not_end_the_article():
+    before, after = "a" * 40, "b" * 40
+    page = f"<article><p>{before}<div><h4>12 comments</h4></div><p>{after}"
+    assert article_text(wrapper_of([page]), pattern(page)) == f"{before}\n{after}"
+
+
+def test_a_short_summary_does_not_displace_the_body():
+    random = Random(2)
+    made = []
+    for count in [1, 2, 3] * 3:
+        title, *summary, body = (" ".join(prose(random, n)) for n in [4, *[10] * count, 400])
+        page = f"<h1>{title}</h1><div id=k><p>{'<p>'.join(summary)}</div><div id=l><p>{body}</div>"
+        made.append((page, "\n".join([title, *summary, body])))
+    wrapper = wrapper_of([page for page, _ in made])
+    assert [(page, article_text(wrapper, pattern(page))) for page, _ in made] == made
+
+
 def test_copies_of_one_page_keep_their_article():
     page = "<article><h1>a</h1><p>b<p>c<blockquote>d</blockquote></article>"
     assert article_text(wrapper_of([page] * 9), pattern(page)) == "a\nb\nc\nd"
@@ -129,7 +213,7 @@ def test_articles_of_several_sites(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     expected = [(*row[:2], text) for row, (*_, text) in zip(rows, made)]
     assert_rows(extract_main_text(pages), expected)
-    earlier = infer_wrappers(pages.where("page_id < 60"))
+    earlier = infer_wrappers(pages.where(f"page_id < {10 * len(LAYOUTS)}"))
     assert earlier.count() == len(LAYOUTS)
     assert_rows(extract_main_text(pages, known_wrappers=earlier), expected)
 
