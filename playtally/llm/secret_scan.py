@@ -1,7 +1,9 @@
 """Finding credentials in texts: by fixed patterns, and wherever a token looks random."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,9 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
+# The pieces of a token, between the separators of paths and identifiers.
+_PIECE = re.compile("[A-Za-z0-9+]+")
+
 Span = tuple[str, int, int]
 
 
@@ -31,7 +36,9 @@ class SecretScanner:
     """The patterns, and ``model`` for secrets of any other shape.
 
     A token of at least ``min_chars`` characters is reported if its score reaches ``min_bits`` and
-    also ``min_bits_per_char`` for each character, unless the patterns already cover all of it.
+    also ``min_bits_per_char`` for each character, unless the patterns already cover all of it. If
+    it falls short, the same holds for each stretch between its ordinary words, so that a long path
+    or name cannot hide a key.
     """
 
     model: RandomnessModel
@@ -42,6 +49,24 @@ class SecretScanner:
     def _looks_random(self, token: str) -> bool:
         return self.model.score(token) >= max(self.min_bits, self.min_bits_per_char * len(token))
 
+    def _is_word(self, piece: re.Match) -> bool:
+        text = piece[0]
+        return len(text) > 2 and self.model.score(text) < self.min_bits_per_char * len(text)
+
+    def _random_stretches(self, token: re.Match) -> Iterator[tuple[int, int]]:
+        if self._looks_random(token[0]):
+            yield token.span()
+            return
+        for is_word, run in groupby(_PIECE.finditer(token.string, *token.span()), self._is_word):
+            pieces = list(run)
+            start, end = pieces[0].start(), pieces[-1].end()
+            stretch = token.string[start:end]
+            # Dates and serial numbers are usual in paths, and have next to no letters.
+            if is_word or len(stretch) < self.min_chars or sum(map(str.isalpha, stretch)) <= 4:
+                continue
+            if self._looks_random(stretch):
+                yield start, end
+
     def scan(self, text: str) -> list[Span]:
         """Kind, start and exclusive end of every finding, by start and then as in ``KINDS``."""
         spans = [
@@ -54,9 +79,9 @@ class SecretScanner:
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
         tokens = f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{self.min_chars},}}"
-        for match in re.finditer(tokens, text):
-            if covered.find(0, *match.span()) >= 0 and self._looks_random(match[0]):
-                spans.append((RANDOM, *match.span()))
+        for token in re.finditer(tokens, text):
+            stretches = self._random_stretches(token)
+            spans += [(RANDOM, *span) for span in stretches if covered.find(0, *span) >= 0]
         return sorted(spans, key=lambda span: span[1])
 
     def scan_texts(self, texts: pa.Array) -> list[list[Span]]:

@@ -62,6 +62,23 @@ def test_identifiers_of_unseen_words_are_left_alone(scanner):
     assert sum(bool(scanner.scan(name)) for name in names) <= 10
 
 
+@pytest.mark.parametrize("separator", "/_-")
+def test_a_long_path_or_name_does_not_hide_a_key(scanner, separator):
+    random, alphabet = Random(11), string.ascii_lowercase + string.digits
+    keys = ["".join(random.choices(alphabet, k=24)) for _ in range(300)]
+    found_alone = list(filter(scanner.scan, keys))
+    assert len(found_alone) >= 291
+    for key in found_alone:
+        before, after = (separator.join(random.sample(UNSEEN, count)) for count in (8, 4))
+        spans = scanner.scan(separator.join([before, key, after]))
+        assert any(start <= len(before) + 1 <= end - len(key) for _, start, end in spans)
+
+
+def test_dates_and_serial_numbers_in_a_path_are_left_alone(scanner):
+    path = "/".join(UNSEEN)
+    assert scanner.scan(f"{path}/2026/07/14/8839201745/{path}/2026-07-14T09-30-00Z/{path}") == []
+
+
 def test_the_models_follow_their_labels(spark):
     rows = [("abab", True), ("aabb", False), (None, True), ("abab", None), ("é", True)] * 20
     samples = spark.createDataFrame(rows, "token string, is_random boolean")
