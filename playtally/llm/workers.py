@@ -21,7 +21,7 @@ Columns = dict[str, object]
 Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
 
 # Kernels hold a few dozen bytes per byte of text, so small batches keep Python workers small.
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+_BATCH_BYTES = 2 << 20
 
 _ARCHIVE = "playtally-code.zip"
 _SHIPPING = threading.Lock()
@@ -36,11 +36,8 @@ def _package_archive() -> bytes:
     return content.getvalue()
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Let executors import this package, and limit Arrow batches unless the session does."""
-    key, value = _BATCH_BYTES
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def _ship_package(spark: SparkSession) -> None:
+    """Let executors import this package."""
     with _SHIPPING:
         if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             location = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
@@ -48,15 +45,25 @@ def _prepare(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(location)
 
 
+def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until its pieces are small or single rows, whatever size Spark gave it."""
+    if batch.num_rows <= 1 or batch.nbytes <= _BATCH_BYTES:
+        yield batch
+    else:
+        yield from _small_batches(batch.slice(0, batch.num_rows // 2))
+        yield from _small_batches(batch.slice(batch.num_rows // 2))
+
+
 def array_function(
     spark: SparkSession, kernel: Callable[..., object], returns: str
 ) -> Callable[..., Column]:
     """Make a column function of ``kernel``, which maps Arrow arrays to one value per row."""
-    _prepare(spark)
+    _ship_package(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(kernel(*columns), kind)
+        pieces = _small_batches(pa.record_batch(list(columns), names=[""] * len(columns)))
+        return pa.concat_arrays([pa.array(kernel(*piece.columns), kind) for piece in pieces])
 
     return F.arrow_udf(apply, returns)
 
@@ -65,11 +72,12 @@ def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to each partition's batches; it yields the columns of ``schema`` by name."""
-    _prepare(rows.sparkSession)
+    _ship_package(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(batch for batch in batches if batch.num_rows):
+        filled = (batch for batch in batches if batch.num_rows)
+        for columns in kernel(chain.from_iterable(map(_small_batches, filled))):
             yield pa.RecordBatch.from_pydict(columns, fields)
 
     return rows.mapInArrow(apply, schema)

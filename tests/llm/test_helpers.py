@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.corpus import with_repeated_key
 from playtally.llm.words import Words
-from playtally.llm.workers import map_groups
+from playtally.llm.workers import array_function, map_batches, map_groups
 from playtally.session import isolated_session
 from tests.support import assert_rows
 
@@ -45,3 +45,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     repeated = with_repeated_key(numbers.selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), "key")
     tasks = repeated.select("id", F.spark_partition_id().alias("task")).toPandas().task
     assert len(tasks) == 20_000 and tasks.value_counts().max() <= 5000
+
+
+def test_kernels_get_small_batches_and_the_session_is_left_alone(spark):
+    session = isolated_session(spark, {})
+    before = session.conf.getAll
+    rows = session.range(200, numPartitions=1).select("id", F.repeat(F.col("id"), 50_000))
+    sizes = map_batches(rows, lambda batch: [{"size": [batch.nbytes]}], "size long")
+    size = array_function(session, lambda texts: [texts.nbytes] * len(texts), "long")
+    for found in (sizes, rows.select(size(rows[1]))):
+        assert 1 << 20 < max(size for (size,) in found.collect()) <= 2 << 20
+    assert session.conf.getAll == before
