@@ -1,7 +1,7 @@
 """Each operator with its production settings, as a function of a session and a data folder.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet. Where an operator returns
-whole texts or token lists, its query gives their SHA-256, so that runs are cheap to compare.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``conversations`` as Parquet. Where an
+operator returns whole texts or lists, its query gives their SHA-256, so runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,16 +13,21 @@ from playtally.llm import (
     exact_dedup,
     html_extraction,
     language_id,
+    lexical_search,
     line_dedup,
+    merge_replay,
     near_dedup,
     secret_scan,
     substring_dedup,
     token_counts,
 )
 from playtally.llm.byte_level import tokenizer_file
+from playtally.llm.prefix_trie import prefix_trie
+from playtally.llm.rank_file import read_rank_file
 from playtally.llm.secret_model import fit_randomness_model, labelled_tokens
 
 TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -44,9 +49,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its tokens and the text that they decode to."""
-    return bpe.encode_and_decode(read_table(spark, data_dir), tokenizer_file(TOKENIZER)).select(
+def _token_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -54,6 +58,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its tokens and the text that they decode to."""
+    docs = read_table(spark, data_dir)
+    return _token_digests(bpe.encode_and_decode(docs, tokenizer_file(TOKENIZER)))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within one word of an earlier line."""
     return line_dedup.dedup_lines(read_table(spark, data_dir))
@@ -116,6 +126,23 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, data_dir), automaton)
 
 
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents with the highest BM25 score."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, benchmark, top=20)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct prefix of the conversations, with what sharing it saves."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).with_ending_digests()
+
+
+def merge_replay_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its multilingual tokens and the bytes that they decode to."""
+    docs, ranks = read_table(spark, data_dir), read_rank_file(tokenizer_file(MULTILINGUAL_RANKS))
+    return _token_digests(merge_replay.encode_corpus(docs, ranks, round_trip=True))
+
+
 QUERIES = (
     exact_duplicates,
     repeated_spans,
@@ -127,4 +154,7 @@ QUERIES = (
     secrets,
     main_texts,
     word_piece_counts,
+    closest_documents,
+    conversation_prefixes,
+    merge_replay_round_trip,
 )

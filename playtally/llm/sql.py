@@ -1,7 +1,8 @@
-"""What three of the queries return, stated a second time in plain DuckDB SQL over ``documents``."""
+"""What some of the queries return, stated a second time in plain DuckDB SQL over their tables."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
 
 EXACT_DUPLICATES = f"""
 WITH texts AS (SELECT doc_id, coalesce({_LOWERED}, '') AS text FROM documents)
@@ -64,3 +65,71 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+CLOSEST_DOCUMENTS = f"""
+WITH terms AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+asked AS (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 75 + 25 * count(*) * count(*) OVER () // sum(count(*)) OVER () AS norm
+    FROM terms
+    GROUP BY doc_id
+), weights AS (
+    SELECT term,
+        floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts
+    GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * norm)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+# Over ``talks``, which has each ``conv_id`` with the list of its ``turns``.
+PREFIXES_OF_TALKS = """
+WITH members AS (
+    SELECT conv_id, len(turns) AS total, unnest(range(total + 1)) AS depth, turns FROM talks
+), nodes AS (
+    SELECT turns[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = total), '') AS ends
+    FROM members
+    GROUP BY ALL
+), linked AS (
+    SELECT node.*, parent.conv_id AS parent_conv_id
+    FROM nodes node LEFT JOIN nodes parent
+        ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[:node.depth - 1]
+), families AS (
+    SELECT parent_conv_id AS conv_id, depth - 1 AS depth, count(*) AS children
+    FROM linked
+    GROUP BY ALL
+), subtrees AS (
+    SELECT prefix[:above] AS prefix, count(*) FILTER (children IS NULL) AS n_leaves,
+        coalesce(sum((n_convs - 1) * length(prefix[-1].text)), 0)::BIGINT AS saved_tokens
+    FROM (
+        SELECT *, unnest(range(depth + 1)) AS above
+        FROM nodes LEFT JOIN families USING (conv_id, depth)
+    )
+    GROUP BY 1
+)
+SELECT conv_id, depth, parent_conv_id, n_convs, coalesce(children, 0) AS n_children, n_leaves,
+    saved_tokens, sha256(ends) AS ends_sha256
+FROM linked LEFT JOIN families USING (conv_id, depth) JOIN subtrees USING (prefix)
+"""
+
+CONVERSATION_PREFIXES = f"""
+WITH talks AS (
+    SELECT conv_id, list(
+        struct_pack(role := coalesce(role, ''), text := coalesce(text, ''))
+        ORDER BY turn NULLS FIRST
+    ) AS turns
+    FROM conversations
+    GROUP BY conv_id
+)
+FROM ({PREFIXES_OF_TALKS})
+"""

@@ -1,5 +1,6 @@
 """What the corpus operators should return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -100,3 +101,56 @@ def phrases(text: bytes, sample: bytes) -> int:
             end += 1
         start, count = end, count + 1
     return count
+
+
+def best_documents(docs: Docs, items: Docs, top: int, k1: int = 12, b: int = 25) -> list[tuple]:
+    """Each item's ID with the rank, ID and whole-number BM25 score of its best documents."""
+
+    def terms(text: str | None) -> list[str]:
+        return re.findall("[0-9a-z\x80-\U0010ffff]+", lowered(text))
+
+    bags = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    total, holding = sum(bag.total() for _, bag in bags), Counter(t for _, bag in bags for t in bag)
+
+    def score(bag: Counter, asked: list[str]) -> int:
+        norm = 100 - b + b * bag.total() * len(bags) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holding[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + k1 * norm))
+            for term in asked
+            if term in bag
+        )
+
+    rows = []
+    for item_id, text in set(items):
+        hits = [(doc_id, points) for doc_id, bag in bags if (points := score(bag, terms(text)))]
+        hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        rows += [(item_id, rank, *hit) for rank, hit in enumerate(hits[:top], 1)]
+    return rows
+
+
+def trie_nodes(talks: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The columns of a prefix trie's nodes, followed by the conversations that end there."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(talks.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = Counter(prefix[:-1] for prefix in members if prefix)
+    leaves, saved = Counter(), Counter()
+    for prefix, own in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(own) - 1) * len(prefix[-1][1]) if prefix else 0
+    return [
+        (
+            own[0],
+            len(prefix),
+            members[prefix[:-1]][0] if prefix else None,
+            len(own),
+            children[prefix],
+            leaves[prefix],
+            saved[prefix],
+            [conv_id for conv_id in own if len(talks[conv_id]) == len(prefix)],
+        )
+        for prefix, own in members.items()
+    ]

@@ -10,7 +10,7 @@ LONG_TEXT = " ".join(f"w{number}" for number in range(120_000))
 # Names that the operators use for columns of their own.
 CLASHING = """doc row_id row_hash id digest salt content members keep_id kept spans result place
 lines line_nos n_removed node first copy matches found score lang_pred token_ids n_tokens counts
-host wrapper page draw words""".split()
+host wrapper page draw words item rank bytes key step run path depth ends tokens""".split()
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

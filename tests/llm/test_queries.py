@@ -32,6 +32,8 @@ def folder_of(spark, path, rows, items=()):
     docs.write.parquet(f"{path}/documents.parquet")
     pages = docs.selectExpr("doc_id AS page_id", "lang AS url", "text AS html")
     pages.write.parquet(f"{path}/pages.parquet")
+    turns = docs.selectExpr("doc_id AS conv_id", "0L AS turn", "lang AS role", "text")
+    turns.write.parquet(f"{path}/conversations.parquet")
     documents(spark, items).toDF("item_id", "text").write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
@@ -42,12 +44,15 @@ def folder_of(spark, path, rows, items=()):
         (queries.exact_duplicates, sql.EXACT_DUPLICATES),
         (queries.repeated_spans, sql.REPEATED_SPANS),
         (queries.near_duplicates, sql.NEAR_DUPLICATES),
+        (queries.closest_documents, sql.CLOSEST_DOCUMENTS),
+        (queries.conversation_prefixes, sql.CONVERSATION_PREFIXES),
     ],
-    ids=["exact", "spans", "near"],
+    ids=["exact", "spans", "near", "search", "prefixes"],
 )
 def test_a_query_matches_its_sql(spark, medium_dir, query, statement):
     connection = duckdb.connect()
-    connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", "benchmark", "conversations"):
+        connection.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
     assert_matches_sql(query(spark, medium_dir), connection, statement)
 
 
