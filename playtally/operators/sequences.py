@@ -4,7 +4,7 @@ All of them work on slices of time, so a device that floods the log is still sha
 ``flat`` stands for ``devices.flatten_events``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import events as ev
@@ -69,6 +69,30 @@ def play_sessions(flat: DataFrame) -> DataFrame:
     )
 
 
+def session_steps(flat: DataFrame, counts: Column) -> DataFrame:
+    """The distinct events that ``counts`` holds for, with the ``start_ts`` of their session.
+
+    Gives ``user_id``, ``start_ts``, ``ts`` and ``event_name``. Each session also has one row with a
+    null name for its start, so it is there even if nothing in it counts.
+    """
+    opens = ev.named(ev.SESSION_START)
+    moments = (
+        flat.where(F.isnotnull("user_id") & (opens | counts) & F.isnotnull("event_name"))
+        .select(
+            "user_id",
+            F.col("event_timestamp").alias("ts"),
+            F.when(~opens, F.col("event_name")).alias("event_name"),
+        )
+        .distinct()
+        .withColumn("opening", F.expr("if(event_name IS NULL, ts, NULL)"))
+    )
+    slices = [time_slice("ts", TIME_SLICE)]
+    placed = with_running(moments, ["user_id"], slices, ["ts", "event_name"], maxes=["opening"])
+    return placed.selectExpr(
+        "user_id", "coalesce(opening, opening_before) AS start_ts", "ts", "event_name"
+    ).where("start_ts IS NOT NULL")
+
+
 def quest_claim_gaps(flat: DataFrame) -> DataFrame:
     """Each main-quest claim with its number ``quest`` on its device and its ``gap``.
 
