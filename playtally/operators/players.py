@@ -38,6 +38,7 @@ def merge_identities(summaries: DataFrame, *by: str) -> DataFrame:
         F.expr("sum(main_quest_claims) AS main_quest_claims"),
         F.expr(f"max({last_event}).last_custom_event AS last_custom_event"),
         F.expr("max(tutorial_step) AS tutorial_step"),
+        F.expr("max(last_activity_ts) AS last_activity_ts"),
     )
 
 

@@ -6,9 +6,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.queries import attribution, campaigns, churn, dashboard, estimates, event_log
+from playtally.queries import (
+    attribution,
+    campaigns,
+    churn,
+    dashboard,
+    estimates,
+    event_log,
+    journeys,
+)
 
-QUERY_MODULES = (dashboard, event_log, attribution, churn, campaigns, estimates)
+QUERY_MODULES = (dashboard, event_log, attribution, churn, journeys, campaigns, estimates)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
