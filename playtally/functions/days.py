@@ -29,6 +29,17 @@ def leading_day(column: str) -> Column:
     )
 
 
+def leading_second(column: str) -> Column:
+    """The epoch second of a text that starts with a UTC date and clock time, else null.
+
+    The seconds may be left out, and whatever follows them is ignored.
+    """
+    clock = r"\A.{10}[ T]([01][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9])|(?!:))"
+    hour, minute, second = (F.regexp_extract(column, clock, n).try_cast("long") for n in (1, 2, 3))
+    day = F.unix_date(leading_day(column)).cast("long")
+    return ((day * 24 + hour) * 60 + minute) * 60 + F.zeroifnull(second)
+
+
 def time_slice(micros: str, width: int) -> Column:
     """The number of the ``width``-long slice of time that holds ``micros``."""
     return F.expr(f"({micros}) DIV {width}L - int(({micros}) % {width}L < 0)")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.days import leading_day
+from playtally.functions.days import leading_day, leading_second
 from playtally.functions.once import with_computed
 from playtally.functions.text import stripped
 from playtally.operators.skew import with_group_values
@@ -69,7 +69,7 @@ def normalize_installs(records: DataFrame, period: InstallPeriod) -> DataFrame:
         .when(~period.holds_install(), "out_of_range")
     )
     claim = F.expr("struct(precedence, install_date, campaign) AS claim")
-    return cleaned.select("report", "af_id", claim, flaw.alias("flaw"))
+    return cleaned.select("report", "af_id", "install_time", claim, flaw.alias("flaw"))
 
 
 def install_claims(records: DataFrame, period: InstallPeriod) -> DataFrame:
@@ -87,6 +87,17 @@ def install_table(claims: DataFrame) -> DataFrame:
     return winning_claims(claims).select("af_id", "claim.install_date", "claim.campaign")
 
 
+def timed_installs(records: DataFrame, period: InstallPeriod) -> DataFrame:
+    """Each install's ``campaign`` and the epoch ``second`` of its winning record, if it has one."""
+    return (
+        normalize_installs(records, period)
+        .where("flaw IS NULL")
+        .groupBy("af_id")
+        .agg(F.max(F.struct("claim", "install_time")).alias("won"))
+        .select("af_id", "won.claim.campaign", leading_second("won.install_time").alias("second"))
+    )
+
+
 def install_row_audit(records: DataFrame, period: InstallPeriod) -> DataFrame:
     """What became of each stored report row: ``kept``, ``replaced`` or its flaw.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators import identity, installs, quality
 from playtally.operators.skew import spread_out
 from playtally.operators.window import logged_days
+from playtally.plans.attribution import LINKS, infer_attribution
 from playtally.plans.campaigns import refresh_matched_installs
 from playtally.plans.installs import load_installs, merge_pulls
 from playtally.queries.folder import open_folder, read_table
@@ -52,6 +53,11 @@ def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attribution_coverage(data.rollup, data.installs)
 
 
+def inferred_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the link model, and link devices without an ID to unclaimed installs."""
+    return infer_attribution(open_folder(spark, data_dir), new_folder(spark, "links")).read(LINKS)
+
+
 def install_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """First opens, cohort sizes and reported installs side by side per day."""
     data = open_folder(spark, data_dir)
