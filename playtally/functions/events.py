@@ -15,6 +15,7 @@ ENGAGEMENT = "user_engagement"
 APP_REMOVE = "app_remove"
 PURCHASE = "in_app_purchase"
 EARN = "earn"
+SPEND = "spend"
 TUTORIAL_STEP = "tutorial_step"
 LEVEL_START = "level_start"
 LEVEL_WIN = "level_win"

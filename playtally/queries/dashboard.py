@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.models import change_points
 from playtally.operators import activity, ads, engagement, levels, purchases, retention
 from playtally.operators.activity import user_days
-from playtally.plans import figures, kpi
+from playtally.plans import audiences, economy, figures, kpi
 from playtally.queries.folder import open_folder, read_table
 from playtally.scratch import new_folder
 
@@ -63,6 +64,25 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.kpi_cube(user_days(open_folder(spark, data_dir).events, by=["country", "v"]))
 
 
+def kpi_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days with level users or revenue, overall and by country and build."""
+    return change_points.kpi_change_points(kpi_cube(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users of each day and campaign, and count those that any two of them share."""
+    data, state = open_folder(spark, data_dir), new_folder(spark, "audiences")
+    audiences.update_user_sets(data.events, data.installs, state)
+    return audiences.stored_overlap(spark, state)
+
+
+def currency_economy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the currency report, and return each day's flows, supply and balances."""
+    state, output = new_folder(spark, "balances"), new_folder(spark, "economy")
+    report = economy.refresh_economy(open_folder(spark, data_dir).events, state, output)
+    return report.read(economy.DAILY)
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and four-week users for every calendar day."""
     data = open_folder(spark, data_dir)
