@@ -1,28 +1,20 @@
 """Ad fill rates hour by hour, to notice quickly when an ad type stops filling."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.days import compact_day, utc_day
 from playtally.functions.numbers import percent
 from playtally.operators.ads import FUNNEL_STEPS, funnel_counts, funnel_events
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import held, keep_current
+from playtally.streaming.verdicts import MAX_DELAY_DAYS, SET_ASIDE, is_timely
 
 HOURLY = "hourly"
-SET_ASIDE = "set_aside"
 
-MAX_DELAY_DAYS = 3
 LOW_FILL_PCT = 2.0
 
 
-def is_timely() -> Column:
-    """Whether an event's clock shows its shard's day or one of the few days before. Never null."""
-    delay = F.datediff(compact_day("shard"), utc_day("event_timestamp"))
-    return F.coalesce(delay.between(0, MAX_DELAY_DAYS), F.lit(False))
-
-
 def _hourly_fill(timely: DataFrame, in_shard_order: bool) -> DataFrame:
     timely = timely.withColumn("time", F.timestamp_micros("event_timestamp"))
     if in_shard_order:

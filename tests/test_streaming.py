@@ -13,35 +13,15 @@ from playtally.functions.events import IMPRESSION
 from playtally.operators.window import ExportWindow
 from playtally.queries import dashboard
 from playtally.queries.folder import PERIOD, open_folder
-from playtally.sources.deltas import DeltaTable
 from playtally.sources.store import TableStore
 from playtally.streaming import ad_fill, dedup, devices, kpis, revenue
-from playtally.streaming.runner import arriving_events, arriving_pulls, await_all
-from tests.builders import at, day, event, install, pull, shard, write_file, write_folder
-from tests.support import assert_rows, last_written, stopped_before_commit
+from playtally.streaming.runner import arriving_events, await_all
+from tests.builders import at, day, event, install, pull, shard, write_folder
+from tests.support import Inbox, assert_rows, last_written, stopped_before_commit
 
 WINDOW = ExportWindow(day(0), day(20))
 
 
-class Inbox:
-    """Folders in which files arrive, and the output of the stream that reads them."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root, self.output = spark, root, str(root / "out")
-        for table in ("app_events", "install_pulls"):
-            (root / table).mkdir()
-        self.events = arriving_events(spark, str(root / "app_events"), files_per_batch=1)
-        self.pulls = arriving_pulls(spark, str(root / "install_pulls"))
-
-    def deliver(self, *rows, table="app_events"):
-        folder = self.root / table
-        return write_file(folder / f"{len(list(folder.iterdir()))}.parquet", rows, table)
-
-    def stored(self, table):
-        store = TableStore(self.spark, self.output)
-        return table.read(store) if isinstance(table, DeltaTable) else store.read(table)
-
-
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
