@@ -1,4 +1,4 @@
-"""Landing the raw event log as a table stored by daily shard."""
+"""Landing the raw inputs as stored tables, the event log by daily shard."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playtally.functions.days import compact_day
 from playtally.operators.shapes import add_up
 from playtally.sources.events import LANDED_TABLE, check_event_files, read_events
-from playtally.sources.store import TableStore
+from playtally.sources.installs import LANDED_REPORT, read_report_cells
+from playtally.sources.store import TableStore, replace_table
 
 QUARANTINE = "quarantine"
 REASONS = ("bad_date", "no_name", "no_timestamp")
@@ -42,6 +43,11 @@ def land_shards(spark: SparkSession, source: str, target: str) -> TableStore:
     return store
 
 
+def land_report(spark: SparkSession, source: str, report: str, target: str) -> None:
+    """Store the ``paid`` or ``organic`` report unchanged, in a form that can be erased from."""
+    replace_table(target, LANDED_REPORT, read_report_cells(spark, source, report))
+
+
 def landed_counts(store: TableStore) -> DataFrame:
     """Per landed shard, read from the files: rows accepted and rejected, and bag entries kept."""
     accepted = store.read(LANDED_TABLE).selectExpr(

@@ -13,6 +13,9 @@ from playtally.functions.text import first_filled
 from playtally.operators.installs import ORGANIC, PAID
 from playtally.sources import schemas
 from playtally.sources.install_csv import HEADERS, parse_install_csv, read_csv_folder
+from playtally.sources.store import TableStore
+
+LANDED_REPORT = "report"
 
 _SCHEMAS = {PAID: schemas.PAID_INSTALLS, ORGANIC: schemas.ORGANIC_INSTALLS}
 
@@ -39,10 +42,18 @@ def _precedence(
     )
 
 
+def read_report_cells(spark: SparkSession, location: str, report: str) -> DataFrame:
+    """The raw rows of a report in Parquet, or in the output of ``plans.landing.land_report``."""
+    store = TableStore(spark, location)
+    if LANDED_REPORT in store:
+        return store.read(LANDED_REPORT)
+    return spark.read.schema(_SCHEMAS[report]).parquet(location)
+
+
 def _read_parquet_report(spark: SparkSession, location: str, report: str) -> DataFrame:
     schema = _SCHEMAS[report]
     absent = (f"'' AS {name}" for name in schemas.PAID_INSTALLS.names if name not in schema.names)
-    stored = spark.read.schema(schema).parquet(location)
+    stored = read_report_cells(spark, location, report)
     rows = stored.selectExpr("*", f"'{report}' AS report", *absent)
     fields = {field: first_filled(*names) for field, names in _STORED_COLUMNS.items()}
     return with_computed(rows, **fields).select("report", *fields, _precedence("row_seq"))

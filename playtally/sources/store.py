@@ -158,16 +158,24 @@ class TableStore:
         files.create_text(self.spark, location, json.dumps(manifest))
         self._start_after(self.version + 1)
 
+    def unused_folders(self, drafts: bool = True) -> list[str]:
+        """The folders that no table uses, with or without the ``drafts`` of a next version."""
+        used = {location for name in self._tables for location in self.locations(name)}
+
+        def within(folder: str) -> list[str]:
+            if not any(location.startswith(f"{folder}/") for location in used):
+                return [] if folder in used else [folder]
+            names = (name for name in files.list_names(self.spark, folder) if name != "_SUCCESS")
+            return [unused for name in names for unused in within(f"{folder}/{name}")]
+
+        versions = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
+        wanted = (own[0] for own in versions if own and (drafts or int(own[1]) <= self.version))
+        return [unused for name in wanted for unused in within(f"{self.root}/{name}")]
+
     def superseded(self) -> list[str]:
         """The folders and manifests of earlier or stopped runs that are no longer in use."""
-        used = {folder.partition("/")[0] for name in self._tables for folder in self._folders(name)}
-        versions = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
-        folders = [
-            f"{self.root}/{match[0]}"
-            for match in versions
-            if match and int(match[1]) <= self.version and match[0] not in used
-        ]
-        return folders + [self.manifest_location(n) for n in self._committed() if n < self.version]
+        manifests = [self.manifest_location(n) for n in self._committed() if n < self.version]
+        return self.unused_folders(drafts=False) + manifests
 
     def _committed(self) -> list[int]:
         names = files.list_names(self.spark, f"{self.root}/_manifests")
