@@ -6,31 +6,52 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from playtally.errors import PlaytallyError, UnfitToPublish
+from playtally.functions.days import HOUR
+from playtally.functions.events import named
+from playtally.models import exits, survival
+from playtally.operators import funnels
 from playtally.operators.campaigns import CAMPAIGN_DAYS
 from playtally.operators.devices import INACTIVITY_HOURS
-from playtally.operators.installs import InstallPeriod
+from playtally.operators.installs import ORGANIC, PAID, InstallPeriod
 from playtally.operators.payloads import validate_payloads
 from playtally.operators.retention import RETENTION_DAYS
 from playtally.operators.window import ExportWindow
-from playtally.plans import adhoc, all_reports, campaigns, incremental, installs, kpi, landing
+from playtally.plans import (
+    adhoc,
+    all_reports,
+    attribution,
+    audiences,
+    campaigns,
+    economy,
+    erasure,
+    incremental,
+    installs,
+    kpi,
+    landing,
+)
 from playtally.plans.churn import refresh_churn
 from playtally.plans.churn_export import export_churn_csv
 from playtally.plans.figures import figure_totals, refresh_with_figures
 from playtally.plans.history import backfill_churn_history
 from playtally.plans.inputs import GameData, Locations
 from playtally.queries import catalog, folder
+from playtally.scratch import checkpointed
 from playtally.session import isolated_session, start_session
 from playtally.sources import schemas
 from playtally.sources.events import check_event_files, read_events
 from playtally.sources.installs import REPORT_FORMATS
+from playtally.sources.reports import publish
 from playtally.sources.store import TableStore, replace_table
-from playtally.streaming import ad_fill, dedup, devices, kpis, revenue
+from playtally.streaming import ad_fill, dedup, devices, kpis, lapses, revenue, unanswered
 from playtally.streaming.runner import arriving_events, arriving_pulls, await_all
+from playtally.streaming.verdicts import run_to_end
 
 _DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _PLACE = {"required": True, "metavar": "LOCATION"}
@@ -66,6 +87,17 @@ _OPTIONS = {
     "name": {"required": True},
     "persist": {"action": "store_true", "help": "save a newly computed result"},
     "force": {"action": "store_true", "help": "compute even if a saved result matches"},
+    "min-share": {"type": float, "default": 0.01, "help": "the share of exits a pattern needs"},
+    "steps": {"nargs": "+", "metavar": "EVENT", "help": "by default, from session to purchase"},
+    "within-hours": {"type": float, "default": 24, "help": "the time allowed for all steps"},
+    "horizon": {"type": int, "default": 14, "help": "the days over which the mean stay is taken"},
+    "keep-model": {"action": "store_true", "help": "link with the saved model; do not train"},
+    "min-score": {"type": float, "help": "the probability a link needs; by default learned"},
+    "requests": {**_PLACE, "help": "Parquet with the user_pseudo_id of each device to erase"},
+    "report": {"choices": (PAID, ORGANIC), "required": True},
+    "source": {**_PLACE, "help": "the report as Parquet"},
+    "wait-seconds": {"type": int, "default": unanswered.WAIT_SECONDS},
+    "end": {"action": "store_true", "help": "the log is complete; settle all that still waits"},
     "save-to": {"metavar": "LOCATION", "help": "store the result instead of printing it"},
 }
 
@@ -188,6 +220,43 @@ def _purchases(spark: SparkSession, args: Namespace) -> None:
     campaigns.refresh_purchase_extract(_data(spark, args), args.output)
 
 
+@_command("economy", "events", "state", "output")
+def _economy(spark: SparkSession, args: Namespace) -> None:
+    """Store each user's currency balances, and publish the currency report."""
+    economy.refresh_economy(_data(spark, args).events, args.state, args.output)
+
+
+@_command("exit-sequences", "events", "inactivity-hours", "min-share", "output")
+def _exit_sequences(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sequences of events that are common in last sessions."""
+    flat, hours = _data(spark, args).flat, args.inactivity_hours
+    patterns = exits.exit_sequences(flat, args.min_share, hours=hours)
+    publish(spark, args.output, {"exit_sequences": patterns})
+
+
+@_command("survival", *_CHURN, "horizon")
+def _survival(spark: SparkSession, args: Namespace) -> None:
+    """Publish how long each campaign's players stay."""
+    subjects = survival.player_durations(_data(spark, args).players)
+    curves = checkpointed(survival.survival_curves(subjects, "campaign"))
+    summary = survival.lifetimes(curves, "campaign", args.horizon)
+    publish(spark, args.output, {"time_to_churn": curves, "campaign_lifetimes": summary})
+
+
+@_command("funnel", "events", "steps", "within-hours", "output")
+def _funnel(spark: SparkSession, args: Namespace) -> None:
+    """Publish how far players get through a sequence of events in a given time."""
+    steps = list(map(named, args.steps)) if args.steps else funnels.purchase_steps()
+    days = funnels.ordered_funnel(_data(spark, args).flat, steps, round(args.within_hours * HOUR))
+    publish(spark, args.output, {"ordered_funnel": days})
+
+
+@_command("audience-overlap", "state", "output")
+def _audience_overlap(spark: SparkSession, args: Namespace) -> None:
+    """Publish how many users any two days or campaigns share, from the stored user sets."""
+    publish(spark, args.output, {"audience_overlap": audiences.stored_overlap(spark, args.state)})
+
+
 @_command("all-reports", *_REPORT, "inactivity-hours", "allow-no-claims")
 def _all_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish all five reports, resuming a run that was stopped."""
@@ -212,6 +281,23 @@ def _land_shards(spark: SparkSession, args: Namespace) -> None:
     landing.land_shards(spark, args.events, args.state)
 
 
+@_command("land-report", "source", "report", "state")
+def _land_report(spark: SparkSession, args: Namespace) -> None:
+    """Store a raw install report in a form that can be erased from."""
+    landing.land_report(spark, args.source, args.report, args.state)
+
+
+@_command("erase", "events", "paid", "organic", "requests", "output")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase devices from the landed inputs, and fail until the replaced folders are deleted."""
+    locations, requests = _data(spark, args).locations, spark.read.parquet(args.requests)
+    places = map(locations.needed, ("events", "paid_installs", "organic_installs"))
+    receipt = erasure.erase_devices(erasure.StoredInputs(*places), requests, args.output)
+    if leftovers := receipt.notes["leftovers"]:
+        print(*leftovers, sep="\n")
+        raise PlaytallyError("The listed folders may hold erased rows. Delete them and run again.")
+
+
 @_command("load-installs", *_INSTALLS, "state")
 def _load_installs(spark: SparkSession, args: Namespace) -> None:
     """Replace the install table from both reports."""
@@ -232,6 +318,20 @@ def _match_installs(spark: SparkSession, args: Namespace) -> None:
     campaigns.refresh_matched_installs(_data(spark, args), args.state)
 
 
+@_command("infer-attribution", "events", *_INSTALLS, "state", "keep-model", "min-score")
+def _infer_attribution(spark: SparkSession, args: Namespace) -> None:
+    """Link devices without an attribution ID to installs, and print how well that works."""
+    data, train = _data(spark, args), not args.keep_model
+    stored = attribution.infer_attribution(data, args.state, train, args.min_score)
+    _emit(stored.read(attribution.QUALITY))
+
+
+@_command("update-audiences", *_SHARDS, *_INSTALLS, "install-table", "state")
+def _update_audiences(spark: SparkSession, args: Namespace) -> None:
+    """Add newly delivered shards to the stored sets of users per day and campaign."""
+    audiences.update_user_sets(_shards(spark, args), _data(spark, args).installs, args.state)
+
+
 @_command("update-daily", *_SHARDS, "state")
 def _update_daily(spark: SparkSession, args: Namespace) -> None:
     """Revise the stored daily KPIs with newly delivered shards."""
@@ -328,6 +428,26 @@ def _stream_dedup(spark: SparkSession, args: Namespace) -> None:
     await_all(dedup.stream_event_dedup(_arriving(spark, args), args.state, args.every))
 
 
+def _follow(spark: SparkSession, args: Namespace, job: Callable[..., StreamingQuery]) -> None:
+    start = partial(job, _arriving(spark, args), args.state)
+    if args.end:
+        run_to_end(spark, args.state, start)
+    else:
+        await_all(start(args.every))
+
+
+@_command("stream-lapses", *_STREAM, "inactivity-hours", "end")
+def _stream_lapses(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert each time a device's heartbeats stop."""
+    _follow(spark, args, partial(lapses.stream_lapse_alerts, hours=args.inactivity_hours))
+
+
+@_command("stream-unanswered", *_STREAM, "wait-seconds", "end")
+def _stream_unanswered(spark: SparkSession, args: Namespace) -> None:
+    """Append the ad requests that get no response."""
+    _follow(spark, args, partial(unanswered.stream_unanswered_requests, seconds=args.wait_seconds))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("playtally", description="Game analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")

@@ -1,6 +1,7 @@
 """The command line reaches every job and reports failure through its exit status."""
 
 import json
+import shutil
 
 import pytest
 
@@ -45,6 +46,11 @@ def run(spark, tmp_path):
         (f"retention {REPORT}", "retention_pooled"),
         (f"iap {REPORT}", "purchase_ladder"),
         (f"purchases {REPORT}", "purchase_extract"),
+        (f"economy {STATE} --output {{out}}/report", "balances"),
+        ("exit-sequences --events {events} --min-share 0.5 --output {out}", "exit_sequences"),
+        (f"survival {REPORT} --horizon 7", "campaign_lifetimes"),
+        ("funnel --events {events} --steps first_open spend --output {out}", "ordered_funnel"),
+        (f"infer-attribution {STATE} {INSTALLS} --min-score 0.9", "inferred_links"),
         (f"match-installs {STATE} {INSTALLS}", "matched_installs"),
         (f"land-shards {STATE}", "quarantine"),
         (f"update-daily {STATE} --first-shard 20260701", "daily"),
@@ -56,6 +62,8 @@ def run(spark, tmp_path):
         (f"stream-revenue {STATE} {INSTALLS}", "revenue"),
         (f"stream-attribution {STATE} {WINDOW} {INSTALLS} --pulls {{pulls}}", "attribution"),
         (f"stream-dedup {STATE} --files-per-batch 1", "kept"),
+        (f"stream-lapses {STATE} --end", "alerts"),
+        (f"stream-unanswered {STATE} --wait-seconds 30", "unanswered"),
         (f"query --name daily_kpis --data-dir {{in}} {PERIOD} --save-to {{out}}", "result"),
     ],
     ids=lambda value: value.split()[0],
@@ -74,6 +82,26 @@ def test_downloads_need_a_loaded_install_table(run, capsys):
     assert "/v00000001-" in capsys.readouterr().out
 
 
+def test_overlaps_are_published_from_the_stored_sets(spark, run, tmp_path):
+    overlap = "audience-overlap --state {out} --output {out}/report"
+    assert [run(overlap), run(f"update-audiences {STATE} {INSTALLS}"), run(overlap)] == [1, 0, 0]
+    assert TableStore(spark, str(tmp_path / "out/report")).read("audience_overlap").count() == 3
+
+
+def test_an_erasure_fails_until_the_listed_folders_are_gone(run, capsys, tmp_path):
+    assert run("land-shards --events {events} --state {out}/log") == 0
+    for name in ("paid", "organic"):
+        land = f"land-report --source {{{name}_installs}} --report {name} --state {{out}}/{name}"
+        assert run(land) == 0
+    erase = "erase --events {out}/log --paid {out}/paid --organic {out}/organic"
+    erase += " --requests {events} --output {out}/receipt"
+    assert run(erase) == 1
+    for folder in capsys.readouterr().out.splitlines():
+        assert folder.startswith(f"{tmp_path}/out/")
+        shutil.rmtree(folder)
+    assert run(erase) == 0
+
+
 @pytest.mark.parametrize(
     ("start", "outcome"), [("2026-06-29", "kept"), ("2026-06-30", "out_of_range")]
 )
