@@ -93,7 +93,7 @@ class TermAutomaton:
         return TermCounts(*np.divmod(pairs, self.n_terms), tf, Words(plain).counts)
 
     def item_sums(self, counts: TermCounts, gains: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Add up ``gains`` by text and item, in bounded matrices, each given with its first text."""
+        """Add up ``gains`` by text and item, in bounded matrices, each with its first text."""
         texts, items = len(counts.lengths), len(self.item_ids)
         fan_out = np.diff(self._firsts)[counts.term]
         offsets = counts.text.searchsorted(np.arange(texts + 1))
@@ -139,7 +139,8 @@ def _statistics(texts: DataFrame, automaton: Broadcast) -> _Statistics:
         yield {"term": [None], "documents": [documents], "terms": [terms]}
 
     tallies = map_partitions(texts, tally, "term long, documents long, terms long")
-    sums = {term: rest for term, *rest in tallies.groupBy("term").sum("documents", "terms").collect()}
+    totals = tallies.groupBy("term").sum("documents", "terms")
+    sums = {term: rest for term, *rest in totals.collect()}
     documents, terms = sums.pop(None, (0, 0))
     weights = np.zeros(size, np.int64)
     for term, (holding, _) in sums.items():

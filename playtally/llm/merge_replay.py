@@ -130,7 +130,7 @@ def _split_by_pattern(texts: Sequence[str], pattern: str) -> tuple[pa.Array, np.
 
 
 def splitter(pattern: str | None = None) -> Splitter:
-    """Take the matches of ``pattern`` as words; without one, those of ``byte_level.word_starts``."""
+    """Take the matches of ``pattern`` as words, or else those of ``byte_level.word_starts``."""
     if pattern is None:
         return partial(_split_by_classes, classes=character_classes())
     return partial(_split_by_pattern, pattern=pattern)
@@ -150,7 +150,8 @@ def _shares(
     """Gather as many documents as one replay can serve in about ``memory_bytes``."""
     share, needed = [], 0
     for batch in batches:
-        words, offsets = split([text.decode(errors="replace") for text in batch["text"].to_pylist()])
+        texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
+        words, offsets = split(texts)
         numbered = words.dictionary_encode()
         # The copy lets go of the batch, whose texts share a buffer with its IDs.
         share.append(_SplitBatch(pa.concat_arrays([batch["id"]]), numbered, offsets))

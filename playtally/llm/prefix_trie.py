@@ -156,7 +156,8 @@ def _with_least_member(rows: DataFrame, shared: DataFrame, path: str, member: st
     The run is part of the join key, so the many children of one node stay spread out.
     """
     least = F.min("conv_id").over(Window.partitionBy("path")).alias("least")
-    joined = rows.join(shared.select("run", F.col("path").alias(path), least), ["run", path], "left")
+    corrections = shared.select("run", F.col("path").alias(path), least)
+    joined = rows.join(corrections, ["run", path], "left")
     return joined.withColumn(member, F.coalesce("least", member))
 
 
@@ -254,4 +255,6 @@ def prefix_trie(
     whole = parts.where("path IS NULL").select(stitched.columns).union(stitched)
     nodes = _with_least_member(whole, shared, "parent_path", "parent_conv_id")
     endings = _with_least_member(parts.where("size(ends) > 0"), shared, "path", "conv_id")
-    return PrefixTrie(nodes.select(*NODE, "parent_conv_id", *_COUNTS), endings.select(*NODE, "ends"))
+    return PrefixTrie(
+        nodes.select(*NODE, "parent_conv_id", *_COUNTS), endings.select(*NODE, "ends")
+    )

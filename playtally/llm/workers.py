@@ -1,11 +1,7 @@
 """Running this package's NumPy and Arrow kernels in Spark tasks."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from playtally.scratch import new_folder
-from playtally.sources import files
+from playtally.shipping import ship_package
 
 Columns = dict[str, object]
 Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
@@ -23,27 +18,6 @@ Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
 # Kernels hold a few dozen bytes per byte of text, so small batches keep Python workers small.
 _BATCH_BYTES = 2 << 20
 
-_ARCHIVE = "playtally-code.zip"
-_SHIPPING = threading.Lock()
-
-
-def _package_archive() -> bytes:
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return content.getvalue()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this package."""
-    with _SHIPPING:
-        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            location = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-            files.create_file(spark, location, _package_archive())
-            spark.sparkContext.addPyFile(location)
-
 
 def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until its pieces are small or single rows, whatever size Spark gave it."""
@@ -58,7 +32,7 @@ def array_function(
     spark: SparkSession, kernel: Callable[..., object], returns: str
 ) -> Callable[..., Column]:
     """Make a column function of ``kernel``, which maps Arrow arrays to one value per row."""
-    _ship_package(spark)
+    ship_package(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -72,7 +46,7 @@ def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to each partition's batches; it yields the columns of ``schema`` by name."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,8 @@ def test_only_whole_terms_are_counted(texts):
     terms = ["a", "ab", "b", "aba", "é", "aa"]
     automaton = TermAutomaton([(1, " ".join(terms).encode())])
     counts = automaton.count(pa.array(texts, pa.binary()))
-    words = [brute_force.lowered(text).replace("_", " ").replace("\0", " ").split() for text in texts]
+    lowered = map(brute_force.lowered, texts)
+    words = [text.replace("_", " ").replace("\0", " ").split() for text in lowered]
     assert counts.lengths.tolist() == [len(own) for own in words]
     assert list(zip(counts.text, counts.term, counts.tf)) == [
         (text, number, own.count(term))
@@ -67,17 +68,23 @@ def test_rankings_equal_brute_force_with_a_third_of_copies(spark, top, bm25, blo
 
 
 def test_odd_rows(spark):
-    docs = [(None, "tie"), (2**63 - 1, "tie"), *[(1, "tie")] * 2, (2, None), (3, ""), (4, LONG_TEXT)]
+    docs = [(None, "tie"), (2**63 - 1, "tie"), *[(1, "tie")] * 2, (2, None), (3, "")]
+    docs += [(4, LONG_TEXT)]
     docs += [(5, "Éa\xa0b 夏"), (6, "éa b")]
-    items = [*[(1, "tie")] * 2, (1, "w119999"), (None, "ÉA\xa0B"), (2, None), (3, "?"), (4, LONG_TEXT)]
+    items = [*[(1, "tie")] * 2, (1, "w119999"), (None, "ÉA\xa0B"), (2, None), (3, "?")]
+    items += [(4, LONG_TEXT)]
     tables = (documents(spark, docs), items_of(spark, items))
     found = search(*map(with_clashing_columns, tables))
     assert_rows(found, brute_force.best_documents(docs, items, 20))
-    assert [row.doc_id for row in found.where("rank > 2").sort("rank").collect()] == [2**63 - 1, None]
+    last = found.where("rank > 2").sort("rank").collect()
+    assert [row.doc_id for row in last] == [2**63 - 1, None]
 
 
-@pytest.mark.parametrize(("docs", "items"), [([], ["a"]), (["a"], []), ([None], ["a"]), (["a"], [""])])
+@pytest.mark.parametrize(
+    ("docs", "items"), [([], ["a"]), (["a"], []), ([None], ["a"]), (["a"], [""])]
+)
 def test_nothing_to_find(spark, docs, items):
     found = search(documents(spark, docs), items_of(spark, items))
-    assert found.schema.simpleString() == "struct<item_id:bigint,rank:int,doc_id:bigint,score:bigint>"
+    columns = "item_id:bigint,rank:int,doc_id:bigint,score:bigint"
+    assert found.schema.simpleString() == f"struct<{columns}>"
     assert found.collect() == []
