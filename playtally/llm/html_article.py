@@ -1,12 +1,13 @@
 """Choosing which text slots of a wrapper hold the article.
 
-The wrapper knows, over all pages of its site, which slots never change, which are mostly links,
-and where the changing prose is. The names that the template gives its parts settle the rest.
+The wrapper knows, over all pages of its site, which slots never change, which are mostly links, and
+where the changing prose is. The names that the template gives its parts point to the article.
+Within it, a name overrules that evidence only if it is sure, such as that of an advert.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import chain
 from math import inf
 
@@ -14,15 +15,16 @@ from playtally.llm.html_names import HEADINGS, hints
 from playtally.llm.html_tokens import Block
 from playtally.llm.wrappers import GROUP, SLOT, Pattern, align
 
-# Text counts as part of the template once it has been the same on this many pages.
-TEMPLATE_PAGES = 4
+# Text is the template's if it is the same on this share of a site's distinct pages. Fewer than a
+# handful of pages can agree by chance, as in a table cell that says "yes".
+TEMPLATE_SHARE, _HANDFUL = 0.4, 4
 
 _PARAGRAPHS = {SLOT, GROUP, "p", "pre", "blockquote", "ul", "ol", "dl", *HEADINGS}
 _TITLES = {"caption", "dt", "th", *HEADINGS}
 _MARKED_BONUS = 3
 
-# Comments and the like are taken to hold at most this many times the prose of their article.
-_TRAILING_RATIO = 4
+# Running text with less than this share of the prose that follows is taken for its summary.
+_SUMMARY_SHARE = 0.25
 
 # The usual length of a commenter's name or of a date stays below this.
 _SIGNATURE_CHARS = 32
@@ -42,23 +44,27 @@ class _Part:
     """A part of the page, and the ``known`` part of the wrapper that it matches.
 
     ``prose`` is the changing text outside links and surroundings that it holds on an average page.
+    A slot is ``fixed`` if its text is the template's.
     """
 
     own: Pattern
     known: Pattern
     tag: str
     surrounds: bool
+    sure: bool
     marked: bool
-    children: list["_Part"]
-    prose: float = 0.0
     parent: "_Part | None" = None
+    children: list["_Part"] = field(default_factory=list)
+    prose: float = 0.0
+    fixed: bool = False
 
-    def within(self, surroundings: bool = False) -> Iterator["_Part"]:
+    def within(self, surroundings: bool = False, but: "_Part | None" = None) -> Iterator["_Part"]:
         """This part and all within it, in page order."""
         pending = [self]
         while pending:
-            yield (part := pending.pop())
-            pending += (p for p in reversed(part.children) if surroundings or not p.surrounds)
+            if (part := pending.pop()) is not but:
+                yield part
+                pending += (p for p in reversed(part.children) if surroundings or not p.surrounds)
 
     def start(self, after: float = -1) -> float:
         """The first position of a block in this part beyond ``after``; infinite without one."""
@@ -66,10 +72,6 @@ class _Part:
         return min((position for position in positions if position > after), default=inf)
 
 
-def _is_fixed(slot: Pattern) -> bool:
-    return slot.checksum is not None and slot.pages >= TEMPLATE_PAGES
-
-
 def _is_links(slot: Pattern) -> bool:
     return slot.link_chars > 0.8 * slot.chars
 
@@ -78,23 +80,28 @@ def _is_short(slot: Pattern) -> bool:
     return slot.chars < _SIGNATURE_CHARS * slot.occurrences
 
 
-def _match(known: Pattern, own: Pattern) -> _Part:
+def _match(wrapper: Pattern, page: Pattern) -> _Part:
     """Match a page with its wrapper. A part that the wrapper lacks speaks for itself."""
-    pairs = align(known, own) if own.children else ()
-    children = [_match(model or child, child) for model, child in pairs if child]
-    part = _Part(own, known, *hints(own.label), children)
-    if own.label == SLOT:
-        # Text that has not changed counts for less with every page that has it.
-        discount = 1 if known.checksum is None else known.pages**3
-        part.prose = (known.chars - known.link_chars) / known.pages / discount
-    for child in children:
-        child.parent = part
-        part.prose += 0 if child.surrounds else child.prose
-    return part
+    parts = [_Part(page, wrapper, *hints(page.label))]
+    for part in parts:
+        for known, own in align(part.known, part.own) if part.own.children else ():
+            if own:
+                part.children.append(_Part(own, known or own, *hints(own.label), parent=part))
+        parts += part.children
+
+    template_pages = max(TEMPLATE_SHARE * len(wrapper.witnesses), _HANDFUL)
+    for part in reversed(parts[1:]):
+        if part.tag == SLOT:
+            known, alike = part.known, len(part.known.witnesses)
+            # Text that has not changed counts for less with every distinct page that has it.
+            part.prose = (known.chars - known.link_chars) / known.pages / max(alike, 1) ** 3
+            part.fixed = alike >= template_pages
+        part.parent.prose += 0 if part.surrounds else part.prose
+    return parts[0]
 
 
 def _changing_blocks(part: _Part) -> list[Block]:
-    slots = (slot for slot in part.children if not _is_fixed(slot.known))
+    slots = (slot for slot in part.children if not slot.fixed)
     return [block for slot in slots for block in slot.own.blocks]
 
 
@@ -153,9 +160,8 @@ def _contenders(page: _Part) -> list[_Part]:
 
 def _changing_chars(known: Pattern) -> int:
     """The changing text outside links and surroundings in a part of a wrapper, on all its pages."""
-    if known.label == SLOT:
-        return known.chars - known.link_chars if known.checksum is None else 0
-    return 0 if hints(known.label).surrounds else sum(map(_changing_chars, known.children))
+    changing = (own for own in known.walk(surroundings=False) if own.checksum is None)
+    return sum(own.chars - own.link_chars for own in changing)
 
 
 def _running_text(known: Pattern) -> float:
@@ -173,7 +179,7 @@ def _best(page: _Part) -> _Part:
     ranked = sorted(_contenders(page), key=_score, reverse=True)
     if len(ranked) == 1 or not (headline := _headline(page.within(surroundings=True))):
         return ranked[0]
-    least = _score(ranked[0]) / _TRAILING_RATIO
+    least = _SUMMARY_SHARE * _score(ranked[0])
     others = (part for part in ranked[1:] if part.tag not in _PARAGRAPHS)
     rivals = [ranked[0], *(part for part in others if _running_text(part.known) > least)]
     return min(rivals, key=lambda part: part.start(after=headline.position))
@@ -206,16 +212,16 @@ def _may_head(part: _Part, container: _Part) -> bool:
 
 def _opening(container: _Part, before: int) -> list[Block]:
     """The nearest headline above the text, if not the site's name, and the paragraphs between."""
-    scope = container
+    scope, searched = container, None
     while scope:
         # A header holds the article's headline, unless it is that of the whole page.
-        for part in reversed(list(scope.within(surroundings=scope.parent is not None))):
+        for part in reversed(list(scope.within(scope.parent is not None, but=searched))):
             headline = _changing_blocks(part) if _may_head(part, container) else []
             if headline and (between := range(headline[0].position, before)):
                 paragraphs = (_changing_blocks(each) for each in scope.within() if each.tag == "p")
                 lead = (block for block in chain(*paragraphs) if block.position in between)
                 return [headline[0], *lead]
-        scope = scope.parent
+        scope, searched = scope.parent, scope
     return []
 
 
@@ -237,44 +243,69 @@ def _is_comment(part: _Part) -> bool:
     return signed and not titled and len(short) < len(slots)
 
 
-def _outweighs(trailing: set[_Part], slots: list[_Part]) -> bool:
-    """Whether the ``trailing`` parts hold so much of the slots' prose that they are the article."""
-    rest = sum(slot.prose for slot in slots if slot not in trailing and not _is_short(slot.known))
-    return sum(slot.prose for slot in slots if slot in trailing) > _TRAILING_RATIO * rest
-
-
-def _content(containers: list[_Part]) -> list[_Part]:
-    """The slots of an article's containers, less link lists, the template's text and comments.
+def _own_text_test(slots: list[_Part]) -> Callable[[_Part], bool]:
+    """How to tell the article's own slots among these from link lists and the template's text.
 
-    Headings may be links, or alike on every page, and stay if some of the article follows them.
-    What looks like comments goes only if it comes after all the rest.
+    If nothing changes, the pages are copies of one article and say nothing about the template.
     """
-    parts = [part for each in containers for part in each.within() if part is not each]
-    slots = [part for part in parts if part.tag == SLOT]
-    body = [slot for slot in slots if slot.parent.tag not in _TITLES]
-    # If nothing changes, the pages are copies of one article and say nothing about the template.
-    varies = any(slot.known.checksum is None for slot in body)
+    varies = any(slot.known.checksum is None and slot.parent.tag not in _TITLES for slot in slots)
 
     def is_own_text(slot: _Part) -> bool:
         is_menu = slot.parent.tag != "p" and _is_links(slot.known)
-        return slot.parent.tag == "h1" or not (is_menu or (varies and _is_fixed(slot.known)))
+        return slot.parent.tag == "h1" or not (is_menu or (varies and slot.fixed))
+
+    return is_own_text
+
+
+def _slots(wholes: Iterable[_Part], titles: bool = True) -> list[_Part]:
+    slots = (part for whole in wholes for part in whole.within() if part.tag == SLOT)
+    return [slot for slot in slots if titles or slot.parent.tag not in _TITLES]
 
-    def end_without(others: set[_Part]) -> int:
-        own = (slot for slot in body if slot not in others and is_own_text(slot))
-        return max((max(slot.own.blocks).position for slot in own), default=-1)
 
-    def inside(wholes: Iterable[_Part]) -> set[_Part]:
-        return {part for whole in wholes for part in whole.within()}
+def _last_position(slots: Iterable[_Part]) -> int:
+    return max((max(slot.own.blocks).position for slot in slots), default=-1)
 
+
+def _trailing_comments(containers: list[_Part], body: list[_Part]) -> set[_Part]:
+    """The slots of what is built like comments, and comes after all the rest of some prose."""
+    parts = (part for each in containers for part in each.within() if part is not each)
     suspects = list(filter(_is_comment, parts))
-    end = end_without(inside(suspects))
-    comments = inside(part for part in suspects if part.start() > end)
-    if _outweighs(comments, body):
-        comments = set()
-    last = end_without(comments) if suspects else end
+    rest = set(body).difference(_slots(suspects))
+    if not suspects or all(_is_short(slot.known) for slot in rest):
+        return set()
+    end = _last_position(rest)
+    return set(_slots(part for part in suspects if part.start() > end))
+
+
+def _reclaim(containers: list[_Part], is_own_text: Callable[[_Part], bool], last: int) -> None:
+    """Take back the parts that only a doubtful name sets apart from the article.
+
+    Such a part belongs to it if it stands between its start and its ``last`` block, and has text of
+    its own or nothing but titles. At the article's edges the name decides.
+    """
+    inner = [part for each in containers for part in each.within(surroundings=True)]
+    if doubtful := [part for part in inner if part.surrounds and not part.sure]:
+        headline = _headline(inner)
+        first = min(containers[0].start(), headline.position if headline else inf)
+        for part in reversed(doubtful):
+            body = _slots([part], titles=False)
+            if first < part.start() < last and (not body or any(map(is_own_text, body))):
+                part.surrounds = False
+
+
+def _content(containers: list[_Part]) -> list[_Part]:
+    """The slots of an article's containers, less link lists, the template's text and comments.
+
+    Headings may be links, or alike on every page, and stay if some of the article follows them.
+    """
+    is_own_text = _own_text_test(slots := _slots(containers))
+    body = [slot for slot in slots if slot.parent.tag not in _TITLES and is_own_text(slot)]
+    comments = _trailing_comments(containers, body)
+    last = _last_position(slot for slot in body if slot not in comments)
+    _reclaim(containers, is_own_text, last)
     return [
         slot
-        for slot in slots
+        for slot in _slots(containers)
         if slot not in comments
         if is_own_text(slot) or (slot.parent.tag in _TITLES and slot.own.blocks[0].position < last)
     ]

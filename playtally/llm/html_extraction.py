@@ -7,6 +7,7 @@ sees one wrapper per salt.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -22,11 +23,12 @@ from playtally.llm.wrappers import Pattern
 from playtally.operators.skew import SALTS
 from playtally.scratch import stored
 
-# A wrapper never outgrows this. Parts of a page that it lacks are judged by that page alone.
-_WRAPPER_PARTS = 3000
+# On a site whose pages share little, a wrapper keeps the commonest parts, enough for so many of its
+# largest pages.
+_PAGES_OF_ROOM = 32
 
-_HOSTS_AT_ONCE = 256
-_WRAPPERS = "host string, wrapper string"
+_HOSTS_AT_ONCE, _PARTS_AT_ONCE = 256, 500_000
+_WRAPPERS = "host string, wrapper string, largest_page long"
 
 
 def host_of(url: Column | str) -> Column:
@@ -39,33 +41,62 @@ def _pattern(page: bytes) -> Pattern:
     return wrappers.page_pattern(tokens(page.decode(errors="replace")))
 
 
-def _fold(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[Columns]:
-    """Align the patterns of each host one after the other, holding a bounded number of hosts."""
-    by_host: dict[str, Pattern] = {}
+@dataclass(slots=True)
+class _Site:
+    """A wrapper in the making, the size of its largest page, and an upper bound on its own."""
+
+    wrapper: Pattern
+    largest_page: int
+    parts: int
+
+    def absorb(self, other: "_Site") -> None:
+        wrappers.generalise(self.wrapper, other.wrapper)
+        self.largest_page = max(self.largest_page, other.largest_page)
+        self.parts += other.parts
+        if self.parts > 2 * (room := _PAGES_OF_ROOM * self.largest_page):
+            wrappers.forget_rare_parts(self.wrapper, room)
+            self.parts = self.wrapper.size()
+
+
+def _fold(sites: Iterable[tuple[str, _Site]]) -> Iterator[Columns]:
+    """Align the patterns of each host one after the other, and pass them on when memory fills."""
+    by_host, held = {}, 0
 
     def finished() -> Columns:
-        return {"host": list(by_host), "wrapper": list(map(wrappers.dumps, by_host.values()))}
-
-    for host, pattern in patterns:
-        room = _WRAPPER_PARTS - pattern.size()
-        if host in by_host:
-            wrappers.generalise(by_host[host], pattern, grow=by_host[host].size() <= room)
-        elif room >= 0:
-            if len(by_host) == _HOSTS_AT_ONCE:
-                yield finished()
-                by_host.clear()
-            by_host[host] = wrappers.loads(wrappers.dumps(pattern))
+        return {
+            "host": list(by_host),
+            "wrapper": [wrappers.dumps(site.wrapper) for site in by_host.values()],
+            "largest_page": [site.largest_page for site in by_host.values()],
+        }
+
+    for host, site in sites:
+        if known := by_host.get(host):
+            held -= known.parts
+            known.absorb(site)
+        elif held > _PARTS_AT_ONCE:
+            yield finished()
+            by_host, held = {}, 0
+        held += by_host.setdefault(host, site).parts
     yield finished()
 
 
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def site(page: Pattern) -> _Site:
+        parts = list(page.walk())
+        for part in parts:
+            part.blocks.clear()
+        return _Site(page, len(parts), len(parts))
+
     rows = (row for batch in batches for row in batch.to_pylist())
-    return _fold((row["host"], _pattern(row["html"])) for row in rows)
+    return _fold((row["host"], site(_pattern(row["html"]))) for row in rows)
 
 
 def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _fold((row["host"], wrappers.loads(row["wrapper"])) for row in rows)
+    def site(row: dict) -> _Site:
+        wrapper = wrappers.loads(row["wrapper"])
+        return _Site(wrapper, row["largest_page"], wrapper.size())
+
+    return _fold((row["host"], site(row)) for batch in batches for row in batch.to_pylist())
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -104,7 +135,9 @@ def extract_main_text(
     none is its own wrapper. They are joined as a stored table, which Spark broadcasts only if it is
     small, and otherwise joins with the partition of a hot host split over tasks.
 
-    Null or empty HTML gives an empty text, and broken or cut-off HTML is read as far as it goes.
+    Null or empty HTML gives an empty text, and broken or cut-off HTML is read as far as it goes. A
+    page may have any size and depth that fits in memory a few dozen times over. Copies of a page
+    count as one in telling which text is the template's.
     Pages without a host share one wrapper. Of equally good parts of a page, the first is taken. IDs
     may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """

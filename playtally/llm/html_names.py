@@ -10,17 +10,32 @@ from typing import NamedTuple
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HIDDEN = "hidden"
 
-# Tags, and words in class names, IDs and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_SURROUNDING_WORDS = set(
-    """ad ads adsbygoogle adsense advert advertisement advertising alert alertdialog banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+# Tags, and words in class names, IDs and roles, for what sites put around and into an article.
+_INSERT_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_INSERT_WORDS = set(
+    """ad ads adsbygoogle adsense advert advertisement advertising alertdialog banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    disclaimer disqus gdpr login masthead modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies sidebar signup sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 
+# Words for surroundings that are just as usual for the parts and topics of an article.
+_SURROUNDING_WORDS = _INSERT_WORDS | set(
+    "alert foot footer header menu reply respond search share sharing side social".split()
+)
+
+# Words for the place, shape or owner of an element, which leave open what it is.
+_FILLER_WORDS = set(
+    """area article articles bar block bottom box button buttons col column container content entry
+    global inline inner item items js left link links list main module outer page panel post posts
+    primary reader right row secondary section site slot stories top unit user wp wrap
+    wrapper""".split()
+)
+
+# Tags that say nothing about what they hold. On any other, only a whole name counts.
+_PLAIN_TAGS = {"center", "div", "ol", "p", "ul"}
+
 # Names that begin like this describe a state or a topic, not what the element is.
 _QUALIFIER = re.compile("(has|with|no|is|tag|category)-")
 
@@ -32,10 +47,15 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Hints(NamedTuple):
-    """An element's tag, and whether its label marks it as surroundings or as an article."""
+    """An element's tag, and whether its label marks it as surroundings or as an article.
+
+    A label is ``sure`` if it names something that is no part of an article even in the middle of
+    one.
+    """
 
     tag: str
     surrounds: bool
+    sure: bool
     marked: bool
 
 
@@ -82,8 +102,13 @@ def hints(label: str) -> Hints:
     tag, *names = label.replace(" #", " ").split()
     if "-" in tag:
         names.append(tag)
-    words = {word for name in names if not _QUALIFIER.match(name) for word in name.split("-")}
-    if tag in HEADINGS:
-        words.discard("header")
-    surrounds = tag in _SURROUNDING_TAGS or HIDDEN in names or bool(words & _SURROUNDING_WORDS)
-    return Hints(tag, surrounds, tag == "article" or "article" in names)
+    sure = tag in _INSERT_TAGS or HIDDEN in names
+    surrounds = sure or tag == "header"
+    fillers = _FILLER_WORDS | {"header"} if tag in HEADINGS else _FILLER_WORDS
+    for name in names:
+        words = [word for word in name.split("-") if word not in fillers and not word.isdigit()]
+        listed = [word in _SURROUNDING_WORDS for word in words]
+        counts = all(listed) or tag in _PLAIN_TAGS or "-" in tag
+        if any(listed) and counts and not _QUALIFIER.match(name):
+            surrounds, sure = True, sure or words[-1] in _INSERT_WORDS
+    return Hints(tag, surrounds, sure, tag == "article" or "article" in names)

@@ -6,7 +6,8 @@ leave out are put in.
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -37,9 +38,6 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Elements that are nested deeper still give their text, but no tags.
-_MAX_DEPTH = 64
-
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
@@ -111,28 +109,41 @@ class _Inline:
             self.texts, self.link_chars = [], 0
 
 
-def _depth_after(open_tags: list[str], tag: str) -> int:
-    """How many of the open elements are still open at this start or end tag."""
-    if tag[0] == "/":
-        closes, within = HEADINGS if tag[1:] in HEADINGS else {tag[1:]}, ()
-    elif tag in _IMPLIED_ENDS:
-        closes, within = _IMPLIED_ENDS[tag]
-    else:
-        closes = None
-    if closes:
-        for depth in reversed(range(max(len(open_tags) - _MAX_DEPTH, 0), len(open_tags))):
-            if open_tags[depth] in closes:
-                return depth
-            if open_tags[depth] in within:
-                break
-    ends_text = tag[0] != "/" and open_tags and (open_tags[-1] == "p" or open_tags[-1] in HEADINGS)
-    return len(open_tags) - bool(ends_text)
+class _OpenElements:
+    """The open block elements, outermost first. Finding one takes the same time at any depth."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self._depths = defaultdict(list)
+
+    def open(self, tag: str) -> None:
+        self._depths[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=-1)
+
+    def close_before(self, tag: str) -> int:
+        """Close the elements that end at this start or end tag, and count them."""
+        depth = -1
+        if tag[0] == "/":
+            depth = self._innermost(HEADINGS if tag[1:] in HEADINGS else [tag[1:]])
+        else:
+            if tag in _IMPLIED_ENDS:
+                closed, parent = map(self._innermost, _IMPLIED_ENDS[tag])
+                depth = closed if closed > parent else -1
+            if depth < 0 and self.tags and (self.tags[-1] == "p" or self.tags[-1] in HEADINGS):
+                depth = len(self.tags) - 1
+        count = len(self.tags) - depth if depth >= 0 else 0
+        for _ in range(count):
+            self._depths[self.tags.pop()].pop()
+        return count
 
 
 def tokens(page: str) -> Iterator[Token]:
     """The page's tokens. In a block, references are decoded and white space is collapsed."""
     parts = _MARKUP.split(page)
-    open_tags, inline = [], _Inline()
+    elements, inline = _OpenElements(), _Inline()
     items = zip(parts[::5], [*parts[3::5], "/html"], [*parts[4::5], ""])
     for position, (text, tag, attributes) in enumerate(items):
         if text:
@@ -142,18 +153,15 @@ def tokens(page: str) -> Iterator[Token]:
         tag = tag.lower()
         name = tag.lstrip("/")
         if not (name in _BLOCKS or name in _BREAKS or ("-" in name and hints(name).surrounds)):
-            inline.add_tag(tag, attributes, not open_tags or open_tags[-1] in _LAYOUT)
+            inline.add_tag(tag, attributes, not elements.tags or elements.tags[-1] in _LAYOUT)
             continue
         yield from inline.finish(position)
         if name in _BREAKS:
             continue
-        for _ in range(len(open_tags) - _depth_after(open_tags, tag)):
-            open_tags.pop()
+        for _ in range(elements.close_before(tag)):
             inline.in_link = False
-            if len(open_tags) < _MAX_DEPTH:
-                yield END
+            yield END
         if tag == name:
-            open_tags.append(name)
-            if len(open_tags) <= _MAX_DEPTH:
-                yield label_of(name, attributes) if attributes else name
-    yield from [END] * min(len(open_tags), _MAX_DEPTH)
+            elements.open(name)
+            yield label_of(name, attributes) if attributes else name
+    yield from [END] * len(elements.tags)

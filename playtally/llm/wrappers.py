@@ -9,14 +9,18 @@ align in the same way, so those of separate sets of pages can be merged.
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from operator import attrgetter
 
+from playtally.llm.html_names import hints
 from playtally.llm.html_tokens import END, Block, Token
 
 SLOT, GROUP, PAGE = "#text", "#group", "#page"
 
-_LONGEST_GROUP = 4
+# Distinct pages are counted up to this number. Text that so many share is no coincidence.
+_ENOUGH_WITNESSES = 100
 
 # Without a class or an ID, these tags say nothing, and are told apart by what they hold.
 _ANONYMOUS = {"div", "table", "tr", "td", GROUP}
@@ -27,8 +31,10 @@ class Pattern:
     """An element, a group of elements or a text slot, with what was seen of it so far.
 
     ``key`` is equal for patterns that play the same part. ``checksum`` is that of a slot's texts
-    while they have been the same on every page, and None once they have varied. ``most`` is the
-    most occurrences on one page. Only the pattern of a single page keeps its ``blocks``.
+    while they have been the same on every page, and None once they have varied. Until then its
+    ``witnesses`` are the distinct pages that had them; those of a whole wrapper are all its
+    distinct pages. ``most`` is the most occurrences on one page. Only the pattern of a single page
+    keeps its ``blocks``.
     """
 
     label: str
@@ -41,6 +47,7 @@ class Pattern:
     chars: int = 0
     link_chars: int = 0
     checksum: int | None = None
+    witnesses: frozenset[int] = frozenset()
     children: list["Pattern"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
@@ -50,36 +57,53 @@ class Pattern:
         named = self.label.partition(" #")[0]
         return named if " " in named else self.label
 
+    def walk(self, surroundings: bool = True) -> Iterator["Pattern"]:
+        """This pattern and all in it, in page order, with or without named surroundings."""
+        pending = [self]
+        while pending:
+            pattern = pending.pop()
+            if surroundings or not hints(pattern.label).surrounds:
+                yield pattern
+                pending += reversed(pattern.children)
+
     def size(self) -> int:
         """The number of patterns in this one, itself included."""
-        return 1 + sum(child.size() for child in self.children)
+        return sum(1 for _ in self.walk())
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        if self.label == SLOT:
-            inner = "#TEXT" if self.checksum is None else "#FIXED"
-        elif self.label not in (GROUP, PAGE):
-            inner = f"<{self.label}>{inner}</>"
-        count = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({inner}){count}" if count else inner
+        spelled = []
+        for pattern in reversed(list(self.walk())):
+            inner = "".join(spelled.pop() for _ in pattern.children)
+            if pattern.label == SLOT:
+                inner = "#TEXT" if pattern.checksum is None else "#FIXED"
+            elif pattern.label not in (GROUP, PAGE):
+                inner = f"<{pattern.label}>{inner}</>"
+            count = ["", "?", "+", "*"][pattern.optional + 2 * pattern.repeated]
+            spelled.append(f"({inner}){count}" if count else inner)
+        return spelled.pop()
 
 
-def dumps(wrapper: Pattern) -> str:
-    """The wrapper as JSON, without any text of its pages."""
+_plain_fields = attrgetter(*Pattern.__slots__[: Pattern.__slots__.index("witnesses")])
 
-    def plain(pattern: Pattern) -> list:
-        return [getattr(pattern, name) for name in Pattern.__slots__ if name != "blocks"]
 
-    return json.dumps(wrapper, default=plain, separators=(",", ":"))
+def dumps(wrapper: Pattern) -> str:
+    """The wrapper as flat JSON, without any text of its pages."""
+    sets = {}
+    rows = [
+        [*_plain_fields(own), sets.setdefault(own.witnesses, len(sets)), len(own.children)]
+        for own in wrapper.walk()
+    ]
+    return json.dumps([rows, list(map(sorted, sets))], separators=(",", ":"))
 
 
 def loads(text: str) -> Pattern:
     """The wrapper that ``dumps`` wrote."""
-
-    def pattern(values: list) -> Pattern:
-        return Pattern(*values[:-1], children=[pattern(child) for child in values[-1]])
-
-    return pattern(json.loads(text))
+    rows, listed = json.loads(text)
+    built, sets = [], list(map(frozenset, listed))
+    for *values, witnesses, count in reversed(rows):
+        children = [built.pop() for _ in range(count)]
+        built.append(Pattern(*values, sets[witnesses], children))
+    return built.pop()
 
 
 def _element(label: str, children: list[Pattern]) -> Pattern:
@@ -131,11 +155,11 @@ def _paired(left: list[Pattern], right: list[Pattern], by: tuple[str, ...]) -> I
 def _regrouped(patterns: list[Pattern], models: list[Pattern]) -> list[Pattern]:
     """Make a group of each run that is one round of a repeated group among ``models``."""
     for model in models:
-        if model.label == GROUP:
+        if model.label == GROUP and model.children:
             keys, result = [child.key for child in model.children], []
             for pattern in patterns:
                 result.append(pattern)
-                run = result[-len(keys) :]
+                run = result[-len(keys) :] if pattern.key == keys[-1] else []
                 if [part.key for part in run] == keys:
                     result[-len(keys) :] = [Pattern(GROUP, model.key, children=run)]
             patterns = result
@@ -150,35 +174,56 @@ def align(left: Pattern, right: Pattern) -> Iterable[tuple[Pattern | None, Patte
     return _paired(*sides, by=("key", "label", "kind"))
 
 
-def generalise(
-    wrapper: Pattern, other: Pattern, same_page: bool = False, grow: bool = True
-) -> None:
-    """Change ``wrapper`` to match what ``other`` matches too. It takes over parts of ``other``.
-
-    Unless it may ``grow``, it only updates the parts that it has.
-    """
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.pages += 0 if same_page else other.pages
-    wrapper.occurrences += other.occurrences
-    wrapper.most = wrapper.occurrences if same_page else max(wrapper.most, other.most)
-    if wrapper.label == SLOT:
-        wrapper.chars += other.chars
-        wrapper.link_chars += other.link_chars
+def _add_evidence(known: Pattern, seen: Pattern, same_page: bool) -> None:
+    known.optional |= seen.optional
+    known.repeated |= seen.repeated
+    known.pages += 0 if same_page else seen.pages
+    known.occurrences += seen.occurrences
+    known.most = known.occurrences if same_page else max(known.most, seen.most)
+    if known.label == SLOT:
+        known.chars += seen.chars
+        known.link_chars += seen.link_chars
         if same_page:
-            wrapper.blocks += other.blocks
-        if wrapper.checksum != other.checksum:
-            wrapper.checksum = wrapper.checksum + other.checksum if same_page else None
-        return
-    children = []
-    for known, seen in align(wrapper, other):
-        if known and seen:
-            generalise(known, seen, same_page, grow)
-        else:
-            (known or seen).optional = True
-        if known or grow:
-            children.append(known or seen)
-    wrapper.children = children
+            known.blocks += seen.blocks
+        if known.checksum != seen.checksum:
+            known.checksum = known.checksum + seen.checksum if same_page else None
+            known.witnesses = frozenset()
+    if 0 < len(known.witnesses) < _ENOUGH_WITNESSES:
+        known.witnesses = _united(known.witnesses, seen.witnesses)
+
+
+@lru_cache(maxsize=256)
+def _united(witnesses: frozenset[int], others: frozenset[int]) -> frozenset[int]:
+    """The cache lets the many slots of one template share one set."""
+    return frozenset(sorted(witnesses | others)[:_ENOUGH_WITNESSES])
+
+
+def generalise(wrapper: Pattern, other: Pattern, same_page: bool = False) -> None:
+    """Change ``wrapper`` to match what ``other`` matches too. It takes over parts of ``other``."""
+    pending = [(wrapper, other)]
+    while pending:
+        known, seen = pending.pop()
+        _add_evidence(known, seen, same_page)
+        if known.label != SLOT:
+            pairs = list(align(known, seen))
+            known.children = [left or right for left, right in pairs]
+            for left, right in pairs:
+                if left and right:
+                    pending.append((left, right))
+                else:
+                    (left or right).optional = True
+
+
+def forget_rare_parts(wrapper: Pattern, room: int) -> None:
+    """Keep at most ``room`` parts, those that the most pages have.
+
+    A part that a wrapper lacks is judged by its own page, which is nearly all that is known of a
+    rare one anyway.
+    """
+    by_pages = sorted(wrapper.walk(), key=lambda pattern: -pattern.pages)
+    kept = set(by_pages[:room])
+    for pattern in kept:
+        pattern.children = [child for child in pattern.children if child in kept]
 
 
 def _append(siblings: list[Pattern], pattern: Pattern) -> None:
@@ -190,25 +235,54 @@ def _append(siblings: list[Pattern], pattern: Pattern) -> None:
         siblings.append(pattern)
 
 
+def shortest_periods(keys: Sequence[Hashable]) -> list[int]:
+    """For each place, the length of the shortest run from there that follows itself; else 0.
+
+    Runs of 1, 2, 4 and so on keys get names. A period between two such sizes shows as two pairs of
+    equal names, one at the start of the run and one at its end.
+    """
+    periods, names, size = [0] * len(keys), keys, 1
+    while len(set(names)) < len(names):
+        nearest, following = {}, [0] * len(names)
+        for at in reversed(range(len(names))):
+            again = following[at] = nearest.get(names[at], len(keys))
+            nearest[names[at]] = at
+            while not periods[at] and again - at < min(2 * size, len(keys) - again + 1):
+                if again - at >= size and names[again - size] == names[2 * again - at - size]:
+                    periods[at] = again - at
+                again = following[again]
+        numbers = {}
+        names = [numbers.setdefault(pair, len(numbers)) for pair in zip(names, names[size:])]
+        size *= 2
+    return periods
+
+
 def _fold_groups(siblings: list[Pattern]) -> list[Pattern]:
-    """Turn runs such as a b a b into the repeated group (a b)+."""
+    """Turn runs such as a b a b into the repeated group (a b)+, whatever the group's length."""
     keys = [pattern.key for pattern in siblings]
     if len(set(keys)) > len(keys) - 2:
         return siblings
-    folded, at = [], 0
+    periods, folded, at = shortest_periods(keys), [], 0
     while at < len(keys):
-        for size in range(2, _LONGEST_GROUP + 1):
-            if (unit := keys[at : at + size]) == keys[at + size : at + 2 * size]:
-                while keys[at : at + size] == unit:
-                    _append(folded, _element(GROUP, siblings[at : at + size]))
-                    at += size
-                break
+        if unit := keys[at : at + periods[at]]:
+            while keys[at : at + len(unit)] == unit:
+                _append(folded, _element(GROUP, siblings[at : at + len(unit)]))
+                at += len(unit)
         else:
             folded.append(siblings[at])
             at += 1
     return folded
 
 
+def _sign(page: Pattern) -> None:
+    """Make the page the witness of its slots. Copies may differ in links and named surroundings."""
+    texts = (own.checksum for own in page.walk(surroundings=False) if own.chars > own.link_chars)
+    slots = [own for own in page.walk() if own.label == SLOT]
+    witnesses = frozenset([sum(texts) or sum(slot.checksum for slot in slots)])
+    for pattern in (page, *slots):
+        pattern.witnesses = witnesses
+
+
 def page_pattern(stream: Iterable[Token]) -> Pattern:
     """The wrapper of one page, whose slots hold the page's blocks."""
     labels, levels = [], [[]]
@@ -223,4 +297,5 @@ def page_pattern(stream: Iterable[Token]) -> Pattern:
         else:
             labels.append(token)
             levels.append([])
-    return _element(PAGE, _fold_groups(levels[0]))
+    _sign(page := _element(PAGE, _fold_groups(levels[0])))
+    return page

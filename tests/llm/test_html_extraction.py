@@ -1,16 +1,19 @@
 """Wrapper inference and main texts, on pages of made-up sites whose articles are known."""
 
 import re
+from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtally.llm import wrappers
+from playtally.llm import html_extraction, wrappers
 from playtally.llm.html_article import article_text
 from playtally.llm.html_extraction import extract_main_text, host_of, infer_wrappers
 from playtally.llm.html_tokens import tokens
+from playtally.llm.wrappers import Pattern
 from tests.llm.samples import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -191,6 +194,158 @@ def test_a_heading_that_every_article_has_stays_but_a_fixed_notice_goes():
     assert article_text(wrapper_of(pages), pattern(pages[0])) == "Steps\nstep 0"
 
 
+def texts_of(pages):
+    """The articles of one host's pages, with the wrapper inferred as in a task."""
+    batch = pa.record_batch({"host": [""] * len(pages), "html": [page.encode() for page in pages]})
+    (inferred,) = html_extraction._fold_pages([batch])
+    wrapper = wrappers.loads(*inferred["wrapper"])
+    return [article_text(wrapper, pattern(page)) for page in pages]
+
+
+def filled(random, template):
+    """A page with fresh words for each ``{own}`` and ``{other}``, and the own ones as a text."""
+    own = []
+
+    def words(field):
+        text = " ".join(prose(random, 2 if field[1] == "name" else 20))
+        own.extend([text] * (field[1] == "own"))
+        return text
+
+    return re.sub(r"\{(\w+)\}", words, template), "\n".join(own)
+
+
+def assert_site(template, count=10):
+    random = Random(len(template))
+    pages, articles = zip(*(filled(random, template) for _ in range(count)))
+    assert tuple(texts_of(pages)) == articles
+
+
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<section id=related-work><h2>{own}</h2><p>{own}</section>",
+        "<section id=binary-search><p>{own}</section>",
+        "<section id=ad-hoc-queries><p>{own}</section>",
+        "<table class=market-share><tr><td>{own}</table>",
+        "<table><tr class=header><th>{own}<tr><td>{own}<tr class=footer><td>{own}</table>",
+        "<div class=side-by-side><div class=left-side>{own}</div><div class=side>{own}</div></div>",
+        "<section><header><h2>{own}</h2></header><p>{own}</section>",
+        "<div class=cookie-recipe><span class=market-share>{own}</span></div>",
+        "<div class=google-ad-slot>{other}</div><section class=newsletter><p>{other}</section>",
+        "<div class=related-reading><h3>See also</h3><ul><li><a href=/>{other}</a></ul></div>",
+        "<div class=share><h4>Share</h4><p>Tell your friends about it</div>",
+    ],
+)
+def test_within_an_article_evidence_counts_for_more_than_a_doubtful_name(inner):
+    assert_site(f"<nav>{{other}}</nav><article><h1>{{own}}</h1><p>{{own}}</p>{inner}<p>{{own}}")
+
+
+@pytest.mark.parametrize("depth", [64, 5000])
+def test_surroundings_are_told_apart_at_any_depth(depth):
+    page = "<nav>{other}</nav><article><p>{own}<div>Like us</div></article><footer>{other}</footer>"
+    assert_site("<div>" * depth + page + "</li>" * depth, count=4)
+
+
+def test_a_site_of_huge_pages_gets_a_wrapper():
+    rows = "".join(f"<div class=r{n}x><a href=/>link</a></div>" for n in range(3000))
+    assert_site(f"<div>{rows}</div><article><p>{{own}}<div>A fixed notice</div></article>", count=5)
+
+
+def test_a_site_whose_pages_share_little_keeps_its_template_in_a_small_wrapper():
+    layout = "<article><div class=g%dx>{own}</div><p>{own}<div>A fixed notice</div></article>"
+    pages, articles = zip(*(filled(Random(n), layout % n) for n in range(2000)))
+    assert tuple(texts_of(pages)) == articles
+    wrapper = wrapper_of(pages[:200])
+    wrappers.forget_rare_parts(wrapper, 6)
+    assert str(wrapper) == "<article><p>#TEXT</><div>#FIXED</></>"
+
+
+@pytest.mark.parametrize("copies", [4, 500])
+def test_copies_of_an_article_among_other_pages_keep_their_lists(copies):
+    random = Random(copies)
+    frame = "<div class=ad>{other}</div><article><h1>%s</h1><p>%s<div>Like us"
+    recipe = frame % ("Cake", "Bake it<ul><li>flour<li>eggs</ul><blockquote>Tasty</blockquote>")
+    layouts = [frame % ("{own}", "{own}")] * 20 + [recipe] * copies
+    texts = texts_of([filled(random, layout)[0] for layout in layouts])
+    assert set(texts[20:]) == {"Cake\nBake it\nflour\neggs\nTasty"}
+
+
+@pytest.mark.parametrize("count", [3, 12, 300])
+def test_signed_comments_go_however_many_they_are(count):
+    comments = "<div class=k><div>{name}</div><p>{other}</div>" * count
+    assert_site(f"<article><h1>{{own}}</h1><p>{{own}}</p>{comments}</article>")
+
+
+@pytest.mark.parametrize("length", [2, 5, 37])
+def test_a_unit_of_any_length_becomes_a_group(length):
+    unit = "".join(f"<p class=k{n}>{n}" for n in range(length))
+    (group,) = wrapper_of([unit * 3, unit, unit * 2]).children
+    assert group.repeated and not group.optional and len(group.children) == length
+
+
+@given(st.text("abc", max_size=25), st.text("abcd", max_size=20))
+def test_periods_equal_those_found_by_trying_all(start, unit):
+    keys = start + unit * 2
+    assert wrappers.shortest_periods(keys) == [
+        next((n for n in range(1, len(keys)) if keys[at:][:n] == keys[at + n :][:n]), 0)
+        for at in range(len(keys))
+    ]
+
+
+@given(st.text("abcd", max_size=9), st.text("abcd", max_size=9))
+def test_an_alignment_keeps_both_orders_and_pairs_as_many_parts_as_any(left, right):
+    def subsequences(keys):
+        return {pick for size in range(len(keys) + 1) for pick in combinations(keys, size)}
+
+    sides = [Pattern("", "", children=[Pattern(key, key) for key in own]) for own in (left, right)]
+    pairs = list(wrappers.align(*sides))
+    for nth, side in enumerate(sides):
+        assert [pair[nth] for pair in pairs if pair[nth]] == side.children
+    matched = [(a.key, b.key) for a, b in pairs if a and b]
+    assert all(a == b for a, b in matched)
+    assert len(matched) == max(map(len, subsequences(left) & subsequences(right)))
+
+
+def scrambled_layout(random):
+    """A random site with neither telling tags nor telling names."""
+
+    def box(inner):
+        return f"<div class=x{random.randbytes(3).hex()}x>{inner}</div>"
+
+    def clutter():
+        links = "<ul>" + "<li><a href=/>{name}</a>" * random.randint(3, 12) + "</ul>"
+        notice = f"<p>{' '.join(prose(random, random.choice([8, 40, 200])))}"
+        comments = box("<div>{name}</div><p>{other}") * random.randint(2, 9)
+        kinds = random.sample([links, notice, notice, "{other}", comments], random.randint(1, 4))
+        return "".join(map(box, kinds))
+
+    extras = ["<h2>{own}</h2><p>{own}</p>", "<ul><li>{own}<li>{own}</ul>", "<pre>{own}</pre>"]
+    extras += [box(" ".join(prose(random, 12))), box("<a href=/>{other}</a>")]
+    body = ["<p>{own}</p>"] * random.randint(2, 5) + random.sample(extras, 3)
+    page = box("<h1>{own}</h1>" + "".join(random.sample(body, len(body))))
+    for _ in range(random.randint(1, 3)):
+        page = box(clutter() + page + clutter())
+    return page
+
+
+def precision_and_recall(found, articles):
+    found, articles = ([set(text.splitlines()) for text in side] for side in (found, articles))
+    right = sum(len(own & wanted) for own, wanted in zip(found, articles))
+    return right / sum(map(len, found)), right / sum(map(len, articles))
+
+
+def test_on_random_layouts_without_names_the_wrapper_does_the_work():
+    random, articles, with_wrapper, alone = Random(21), [], [], []
+    for _ in range(100):
+        layout = scrambled_layout(random)
+        pages, own = zip(*(filled(random, layout) for _ in range(8)))
+        articles += own
+        with_wrapper += texts_of(pages)
+        alone += [article_text(pattern(page), pattern(page)) for page in pages]
+    assert min(precision_and_recall(with_wrapper, articles)) > 0.97
+    assert max(precision_and_recall(alone, articles)) < 0.85
+
+
 SOUP = "<p> </p> <div> </div> <ul> <li> <h1> <h2> <td> <section> <br> <a> < > x y &amp;".split()
 
 
