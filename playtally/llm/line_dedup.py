@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few word edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Each line emits its deletion neighbourhood as hashed keys: every way to put ``max_edits`` gaps into
 it, where a gap deletes one word or stands between two. The places of the gaps are part of the key
@@ -9,6 +9,9 @@ of each key, never all of them, and the edit distance of each such pair is verif
 Two lossless steps keep the neighbourhoods from dwarfing the corpus. Equal lines are collapsed
 first. And since the edits must leave one of ``max_edits + 1`` segments untouched, a line that
 shares no segment with another has no neighbour and emits nothing.
+
+A line of few words, such as an address or a sentence in a script without spaces, is taken apart
+into characters, which then play the part of its words.
 """
 
 from collections.abc import Iterator
@@ -28,24 +31,40 @@ from playtally.llm.words import Words
 from playtally.llm.workers import Columns, array_function, map_batches
 from playtally.scratch import Store, stored, work_tables
 
+# In a line shorter than this, such as "Chapter 2", one character makes all the difference.
+MIN_BYTES = 16
+
+# A byte that UTF-8 never uses keeps a character from being equal to a word.
+_CHARACTER = b"\xff"
+
 _KEYS_AT_ONCE = 250_000
 _WORD = r"[^\x20\x09-\x0D]"
 
 
+def _units(line: bytes, min_words: int) -> list[bytes]:
+    """What an edit changes in this line: a word, a character, or nothing if it is very short."""
+    words = line.split()
+    if len(words) >= min_words:
+        return words
+    if len(spaced := b" ".join(words)) < MIN_BYTES:
+        return []
+    return [_CHARACTER + own.encode().strip() for own in spaced.decode(errors="replace")]
+
+
 def _length_class(length: int) -> int:
     """The length rounded down to three binary digits, so that most neighbours share it."""
     spare = max(length.bit_length() - 3, 0)
     return length >> spare << spare
 
 
-def _segment_keys(words: list[bytes], max_edits: int, min_words: int) -> list[int]:
+def _segment_keys(words: list[bytes], max_edits: int, shortest: int) -> list[int]:
     """Keys of which any two lines within the bound have at least one in common.
 
     The outer segments are anchored at the ends of the line. Inner ones can shift, so they are
     shortened and taken at several offsets.
     """
     keys = set()
-    shorter_lengths = range(max(len(words) - max_edits, min_words), len(words) + 1)
+    shorter_lengths = range(max(len(words) - max_edits, shortest), len(words) + 1)
     for length in set(map(_length_class, shorter_lengths)):
         size = length // (max_edits + 1)
         segments = [(0, words[:size]), (max_edits, words[len(words) - size :])]
@@ -65,7 +84,10 @@ def _describe_lines(batch: pa.RecordBatch, max_edits: int, min_words: int) -> It
                 docs.append(doc)
                 numbers.append(number)
                 digests.append(sha256(b" ".join(words))[:16])
-                segments.append(_segment_keys(words, max_edits, min_words))
+                if len(words) >= min_words:
+                    segments.append(_segment_keys(words, max_edits, min_words))
+                else:
+                    segments.append(_segment_keys(_units(line, min_words), max_edits, 1))
     keys = {name: batch[name].take(pa.array(docs, pa.int32())) for name in ROW}
     yield {**keys, "line_no": numbers, "digest": digests, "segments": segments}
 
@@ -97,8 +119,9 @@ def deletion_variants(words: Words, gaps: int) -> Iterator[tuple[np.ndarray, np.
     return expand(lines, words.offsets[:-1], np.ones(len(lines), np.uint64), gaps)
 
 
-def _emit_variants(batch: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
-    for lines, keys in deletion_variants(Words(batch["line"].to_pylist()), max_edits):
+def _emit_variants(batch: pa.RecordBatch, max_edits: int, min_words: int) -> Iterator[Columns]:
+    units = Words([b" ".join(_units(line, min_words)) for line in batch["line"].to_pylist()])
+    for lines, keys in deletion_variants(units, max_edits):
         offsets = arrays.run_offsets(lines)
         yield {
             "place": batch["place"].take(lines[offsets[:-1]]),
@@ -106,9 +129,9 @@ def _emit_variants(batch: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
         }
 
 
-def _distances(lines: pa.Array, others: pa.Array) -> list[int]:
+def _distances(lines: pa.Array, others: pa.Array, min_words: int) -> list[int]:
     pairs = zip(lines.to_pylist(), others.to_pylist())
-    return [edit_distance(line.split(), other.split()) for line, other in pairs]
+    return [edit_distance(*(_units(line, min_words) for line in pair)) for pair in pairs]
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -128,15 +151,17 @@ def _lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) ->
     )
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, min_words: int, store: Store) -> DataFrame:
     """The ``place`` of each line in ``suspects`` that has an earlier one within the bound."""
     schema = "place struct<row_id: long, row_hash: long, line_no: int>, variants array<long>"
-    emitted = store(map_batches(suspects, partial(_emit_variants, max_edits=max_edits), schema))
+    emit = partial(_emit_variants, max_edits=max_edits, min_words=min_words)
+    emitted = store(map_batches(suspects, emit, schema))
     variants = emitted.select("place", F.explode("variants").alias("variant"))
     shared = store(with_repeated_key(variants, "variant"))
     earliest = corpus.per_key(shared, "variant", F.min("place").alias("earliest"))
     pairs = shared.join(earliest, "variant").where("place != earliest").select("place", "earliest")
-    distance = array_function(suspects.sparkSession, _distances, "int")
+    compare = partial(_distances, min_words=min_words)
+    distance = array_function(suspects.sparkSession, compare, "int")
     return (
         pairs.distinct()
         .join(suspects, "place")
@@ -172,7 +197,7 @@ def _repeated_lines(
             segments = distinct.select("place", F.explode("segments").alias("segment"))
             sharing = store(with_repeated_key(segments, "segment").select("place"))
             suspects = store(_lines_at(docs, sharing, id_col, text_col))
-            repeats = repeats.union(_near_repeats(suspects, max_edits, store))
+            repeats = repeats.union(_near_repeats(suspects, max_edits, min_words, store))
         return stored(_by_document(repeats))
 
 
@@ -200,12 +225,14 @@ def dedup_lines(
     max_edits: int = 1,
     min_words: int = 5,
 ) -> DataFrame:
-    """Remove each line that is within ``max_edits`` word edits of an earlier line of the input.
-
-    Lines end at line feeds and are compared by their words; case counts, spacing does not. Lines
-    of fewer than ``min_words`` words match only exactly, and blank lines always stay. A line of
-    n words has about (2n) ** max_edits / max_edits! variants. Gives one row per input row: its ID,
-    ``n_removed``, the ``removed_lines`` by number from 0, and the remaining ``text``.
+    """Remove each line that is within ``max_edits`` edits of an earlier line of the input.
+
+    Lines end at line feeds and are compared by their words; case counts, spacing does not. Lines of
+    fewer than ``min_words`` words are compared with each other by their characters instead, and
+    below ``MIN_BYTES`` have to be equal. Blank lines always stay. A line of any length is compared
+    whole; with n words it has about (2n) ** max_edits / max_edits! variants. Gives one row per
+    input row: its ID, ``n_removed``, the ``removed_lines`` by number from 0, and the remaining
+    ``text``.
 
     Earlier means a smaller ID, then a smaller line number. Null IDs come last, and a hash of the
     text orders rows with equal IDs. Repeated rows count as one document and get the same result.

@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -46,16 +47,20 @@ def unrepeated_words(docs: Docs, size: int) -> list[list[str]]:
 
 def repeated_lines(docs: Docs, max_edits: int, min_words: int) -> dict[int, list[int]]:
     """For each ID, the numbers of the lines that are close to any earlier line."""
+
+    def close(*pair: list[str]) -> bool:
+        if max(map(len, pair)) < min_words:
+            pair = [" ".join(line) for line in pair]
+            bound = max_edits * all(len(line.encode()) >= 16 for line in pair)
+        else:
+            bound = max_edits * all(len(line) >= min_words for line in pair)
+        return abs(len(pair[0]) - len(pair[1])) <= bound and distance(*pair) <= bound
+
     earlier, removed = [], {}
     for doc_id, text in sorted(docs):
         removed[doc_id] = []
         for number, line in enumerate(map(words, (text or "").split("\n"))):
-            if line and any(
-                line == other
-                or (min(len(line), len(other)) >= min_words and distance(line, other) <= max_edits)
-                for other in earlier
-                if abs(len(line) - len(other)) <= max_edits
-            ):
+            if line and any(close(line, other) for other in earlier):
                 removed[doc_id].append(number)
             earlier.append(line)
     return removed
@@ -103,6 +108,59 @@ def phrases(text: bytes, sample: bytes) -> int:
     return count
 
 
+def secret_spans(text: str) -> list[tuple[str, int, int]]:
+    """The spans of the three fixed kinds, found character by character."""
+    upper, digits = string.ascii_uppercase, string.digits
+    plain = lowered(text)
+
+    def run(at: int, allowed: str, most: float = math.inf) -> int:
+        first = at
+        while at < len(text) and text[at] in allowed and at - first < most:
+            at += 1
+        return at
+
+    def assign(at: int) -> tuple[int, bool] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            sign = run(run(at + len(name), "\"'", 1), " ")
+            value = run(run(sign + 1, " "), "\"'", 1)
+            end = run(value, f"{string.ascii_letters}{digits}+/_.=-")
+            if plain.startswith(name, at) and run(sign, ":=", 1) > sign and end > value:
+                return end, end - value >= 12
+        return None
+
+    def access(at: int) -> tuple[int, bool] | None:
+        end = run(at, upper + digits)
+        return (end, end - at >= 18) if text.startswith("AKIA", at) else None
+
+    def hexadecimal(at: int) -> tuple[int, bool] | None:
+        end = run(at, f"{digits}abcdef")
+        return (end, end - at >= 16) if end > at else None
+
+    spans = []
+    for kind, match in {"assign": assign, "access": access, "hex": hexadecimal}.items():
+        at = 0
+        while at < len(text):
+            end, long_enough = match(at) or (at + 1, False)
+            spans += [(kind, at, end)] * long_enough
+            at = end
+    return sorted(spans, key=lambda span: span[1])
+
+
+def markov_bits(token: str, samples: list[str], alphabet: int) -> float:
+    """log2 of the token's probability, each character mixed from contexts of 0, 1 and 2."""
+    triples = [triple for sample in samples for triple in windows(f"  {sample}", 3)]
+    bits = 0.0
+    for wanted in windows(f"  {token}", 3):
+        chance = 1 / alphabet
+        for first in (2, 1, 0):
+            seen = [triple[2] for triple in triples if triple[first:2] == wanted[first:2]]
+            kinds = len(set(seen)) or 1
+            estimate = (seen.count(wanted[2]) + kinds * chance) / (len(seen) + kinds)
+            chance = 0.8 * estimate + 0.2 * chance
+        bits += math.log2(chance)
+    return bits
+
+
 def best_documents(docs: Docs, items: Docs, top: int, k1: int = 12, b: int = 25) -> list[tuple]:
     """Each item's ID with the rank, ID and whole-number BM25 score of its best documents."""
 

@@ -39,13 +39,26 @@ def test_the_earliest_line_stays(spark, max_edits):
     def line():
         return " ".join(edited(random, random.choice(stock), random.randrange(4)))
 
+    def few_words():
+        characters = list(random.choice(["今天的天气很好", "https://example.com/a", "see page twelve."]))
+        for _ in range(random.randrange(4)):
+            at = random.randrange(len(characters))
+            characters[at : at + random.randrange(2)] = random.choice(["", "天", "e", " "])
+        return "".join(characters)
+
     ids = random.sample(range(-50, 50), 60)
-    rows = [(doc_id, "\n".join(line() for _ in range(5))) for doc_id in ids]
+    rows = [(doc_id, "\n".join(make() for make in [line] * 5 + [few_words] * 2)) for doc_id in ids]
     found = dedup_lines(documents(spark, rows), max_edits=max_edits)
     expected = brute_force.repeated_lines(rows, max_edits, min_words=5)
     assert dict(found.select("doc_id", "removed_lines").collect()) == expected
 
 
+def test_lines_of_few_words_are_edited_by_character(spark):
+    rows = ["今天的天气比昨天好多了\nChapter 1", "今天的天气比前天好多了\nChapter 2\n明天的天气比后天好多了"]
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "removed_lines")
+    assert_rows(found, [(0, []), (1, [0])])
+
+
 ODD_ROWS = [
     (None, "shared\nmine"),
     *[(1, "shared\n\n\nyes no\n shared\r\nyes so")] * 2,
