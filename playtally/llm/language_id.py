@@ -5,26 +5,39 @@ greedily into the longest phrases that the automaton accepts. Pointing at one ph
 log2(sample length) bits, so phrases times that estimates the text's cross-entropy (Ziv and Merhav,
 "A measure of relative entropy between individual sequences", 1993). The language that needs the
 fewest such bits wins.
+
+Some language always wins, so the score also asks whether the text fits it. Its bits per byte are
+placed between two rates measured on the training sample: that of unseen text of the language, and
+that of the same text backwards, which has its letters but none of its words.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.errors import PlaytallyError
 from playtally.llm.arrays import offsets_of
-from playtally.llm.corpus import utf8
+from playtally.llm.corpus import ROW, row_key, utf8, with_facts
 from playtally.llm.words import folded
-from playtally.llm.workers import Columns, array_function, map_batches
+from playtally.llm.workers import Columns, array_function, broadcast, map_batches
+from playtally.scratch import stored, work_tables
+from playtally.session import fixed_partitions
 
 UNDETERMINED = "und"
 
-# Texts are parsed in pieces of this many bytes, side by side. A phrase ends where its piece does.
-PIECE_BYTES = 512
+# Texts are parsed in pieces, side by side. The end of the piece before gives each its first state.
+PIECE_BYTES, _RUN_UP_BYTES = 512, 64
+
+# A foreign text is taken to need at least this many times the bits of the language's own.
+_LEAST_CONTRAST = 1.5
+
+_PARSERS = "lang string, table binary, bits_per_phrase double, own_rate double, foreign_rate double"
+_CONTENDER = "bits double, lang_pred string, fit double, rivals double, has_letter boolean"
 
 # Two bytes that UTF-8 never uses.
 _PADDING, _NO_EDGE = b"\xfe", 0xFF
@@ -85,6 +98,17 @@ def _packed(edges: list[dict[int, int]]) -> np.ndarray:
     return table
 
 
+class Pieces:
+    """Some UTF-8 texts as the columns of a matrix. Each text ends in some padding."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        self.lengths = np.array([len(text) for text in texts])
+        self.padding = PIECE_BYTES - self.lengths % PIECE_BYTES
+        self.firsts = offsets_of(self.lengths + self.padding)[:-1] // PIECE_BYTES
+        padded = b"".join(text + _PADDING * count for text, count in zip(texts, self.padding))
+        self.columns = np.frombuffer(padded, np.uint8).reshape(-1, PIECE_BYTES).T.copy()
+
+
 @dataclass(frozen=True)
 class CrossParser:
     """The packed suffix automaton of one sample."""
@@ -97,11 +121,10 @@ class CrossParser:
         """Build the automaton, which takes about 20 bytes per byte of ``sample``."""
         return cls(_packed(_suffix_automaton(sample)), float(np.log2(len(sample) + 256)))
 
-    def count_phrases(self, columns: np.ndarray) -> np.ndarray:
-        """The phrases in each column of a matrix of bytes. An unknown byte is a phrase alone."""
+    def _parse_pieces(self, columns: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The phrases that begin in each column of a matrix of bytes, and its last state."""
         from_root = self.table[1:257].astype(np.intp)
         restart = np.where(from_root & 0xFF == np.arange(256), from_root >> 8, _DEAD_STATE)
-        states = np.full(columns.shape[1], _DEAD_STATE)
         phrases = np.zeros(columns.shape[1], np.int32)
         for row in columns:
             codes = row.astype(np.intp)
@@ -109,57 +132,143 @@ class CrossParser:
             ended = entries.astype(np.uint8) != row
             phrases += ended
             states = np.where(ended, restart.take(codes), entries >> 8)
-        return phrases
+        return phrases, states
+
+    def _parse_piece(self, piece: bytes, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for byte in piece:
+            if (entry := table[state + byte]) & 0xFF != byte:
+                entry, phrases = table[1 + byte], phrases + 1
+            state = entry >> 8 if entry & 0xFF == byte else _DEAD_STATE
+        return phrases, state
+
+    def count_phrases(self, pieces: Pieces) -> np.ndarray:
+        """The longest-match phrases of each whole text. An unknown byte is a phrase alone.
+
+        Two parses of the same bytes soon fall into step, so a short run-up nearly always gives the
+        state in which the previous piece ends. The few pieces where it does not are parsed again.
+        """
+        run_up = np.roll(pieces.columns[-_RUN_UP_BYTES:], 1, axis=1)
+        _, guessed = self._parse_pieces(run_up, np.full(run_up.shape[1], _DEAD_STATE))
+        phrases, reached = self._parse_pieces(pieces.columns, guessed)
+        for piece in np.flatnonzero(guessed != np.roll(reached, 1)):
+            while piece < len(guessed) and guessed[piece] != (state := int(reached[piece - 1])):
+                own, guessed[piece] = pieces.columns[:, piece].tobytes(), state
+                phrases[piece], reached[piece] = self._parse_piece(own, state)
+                piece += 1
+        return np.add.reduceat(phrases, pieces.firsts) - pieces.padding
+
+    def bits(self, pieces: Pieces) -> np.ndarray:
+        """The length of each text as pointers into the sample."""
+        return self.count_phrases(pieces) * self.bits_per_phrase
+
+
+@dataclass(frozen=True)
+class Language:
+    """A parser, and the bits per byte that it needs for its own language and for a foreign one."""
+
+    parser: CrossParser
+    own_rate: float
+    foreign_rate: float
+
+    @classmethod
+    def from_sample(cls, sample: bytes) -> "Language":
+        """The rates are those of the sample's second half under a parser of its first."""
+        learned, unseen = sample[: len(sample) // 2], sample[len(sample) // 2 :]
+        backwards = unseen.decode(errors="ignore")[::-1].encode()
+        own, foreign = CrossParser.from_sample(learned).bits(Pieces([unseen, backwards]))
+        rates = (float(bits / len(unseen)) for bits in (own, max(foreign, _LEAST_CONTRAST * own)))
+        return cls(CrossParser.from_sample(sample), *rates)
+
+    def fit(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """1 for texts at the language's own rate, falling smoothly to 0 at the foreign one.
+
+        The last phrase is left out, since the end of the text has cut it short.
+        """
+        surplus = (bits - self.parser.bits_per_phrase) / lengths - self.own_rate
+        return (1 - np.clip(surplus / (self.foreign_rate - self.own_rate), 0, 1) ** 2) ** 2
+
+
+def best_languages(languages: Mapping[str, Language], texts: Sequence[bytes]) -> list[tuple]:
+    """For each text: the least bits, the first language that needs no more, and how it fits.
+
+    Then come the odds of all the languages against that one, and whether the text has a letter.
+    """
+    lettered = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
+    if not languages or not texts:
+        return [(0.0, UNDETERMINED, 0.0, 1.0, has_letter) for has_letter in lettered]
+    names, pieces = sorted(languages), Pieces([letters_of(text) for text in texts])
+    bits = np.array([languages[name].parser.bits(pieces) for name in names])
+    fits = [languages[name].fit(own, pieces.lengths) for name, own in zip(names, bits)]
+    rivals = np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+    return [
+        (bits[best, text], names[best], fits[best][text], rivals[text], True)
+        if lettered[text]
+        else (0.0, UNDETERMINED, 0.0, 1.0, False)
+        for text, best in enumerate(bits.argmin(axis=0).tolist())
+    ]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One parser per language."""
-
-    parsers: Mapping[str, CrossParser]
-
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits for each text (column) in each language (row), and lastly as raw bytes."""
-        letters = [letters_of(text) for text in texts]
-        padding = np.array([-len(text) % PIECE_BYTES for text in letters])
-        padded = [text + _PADDING * count for text, count in zip(letters, padding)]
-        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, PIECE_BYTES).T.copy()
-        firsts = offsets_of([len(text) for text in padded])[:-1] // PIECE_BYTES
-        parsed = (
-            (np.add.reduceat(parser.count_phrases(columns), firsts) - padding)
-            * parser.bits_per_phrase
-            for parser in self.parsers.values()
-        )
-        return np.array([*parsed, [8 * len(text) for text in letters]])
-
-    def _predict(self, texts: pa.Array) -> list[tuple[str, float, bool]]:
-        texts = texts.to_pylist()
-        lettered = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
-        if not self.parsers or not texts:
-            return [(UNDETERMINED, 0.0, has_letter) for has_letter in lettered]
-        bits, names = self.code_lengths(texts), list(self.parsers)
-        odds = np.exp2(bits.min(axis=0) - bits)
-        scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
-        return [
-            (names[best], score, True) if has_letter else (UNDETERMINED, 0.0, False)
-            for best, score, has_letter in zip(bits[:-1].argmin(axis=0), scores, lettered)
-        ]
-
-    def prediction(self, spark: SparkSession, text: Column | str) -> Column:
-        """A struct of ``lang_pred``, ``score`` and ``has_letter`` for the whole text."""
-        model = spark.sparkContext.broadcast(self)
-        returns = "lang_pred string, score double, has_letter boolean"
-        return array_function(spark, lambda texts: model.value._predict(texts), returns)(utf8(text))
-
-
-def _build_parsers(batch: pa.RecordBatch, sample_docs: int) -> Iterator[Columns]:
-    for language, drawn in zip(batch["lang"].to_pylist(), batch["drawn"].to_pylist()):
+    """A stored table with one row per language, and their sorted ``names``.
+
+    A language takes about 3 MB. At most ``group_size`` are broadcast at once, and each further
+    group takes another scan of the texts. That changes no result.
+    """
+
+    table: DataFrame
+    names: Sequence[str]
+    group_size: int = 64
+
+    def groups(self) -> Iterator[dict[str, Language]]:
+        """The languages, a group at a time. There is always a first group."""
+        for first in range(0, max(len(self.names), 1), self.group_size):
+            rows = self.table.where(F.col("lang").isin(self.names[first : first + self.group_size]))
+            yield {
+                name: Language(CrossParser(np.frombuffer(table, np.uint32), bits), *rates)
+                for name, table, bits, *rates in rows.collect()
+            }
+
+
+def _contender(spark: SparkSession, group: Broadcast, text_col: str) -> Column:
+    def best(texts: pa.Array) -> list[tuple]:
+        return best_languages(group.value, texts.to_pylist())
+
+    return array_function(spark, best, _CONTENDER)(utf8(text_col)).alias("best")
+
+
+def _predictions(docs: DataFrame, model: LanguageModel, id_col: str, text_col: str) -> DataFrame:
+    """The columns of ``docs`` in the struct ``doc``, its best language and ``score``."""
+    spark = docs.sparkSession
+    if len(model.names) <= model.group_size:
+        best = _contender(spark, spark.sparkContext.broadcast(next(model.groups())), text_col)
+        found = docs.select(F.struct("*").alias("doc"), best)
+        return found.selectExpr("doc", "best.*", "best.fit / best.rivals AS score")
+
+    with work_tables(spark) as store:
+        scans = []
+        for group in model.groups():
+            with broadcast(spark, group) as shared:
+                best = _contender(spark, shared, text_col)
+                scans.append(store(docs.select(*row_key(id_col, text_col), best)))
+        ranking = F.sort_array(F.collect_set("best")).alias("ranking")
+        contenders = stored(reduce(DataFrame.union, scans).groupBy(*ROW).agg(ranking))
+    rivals = "aggregate(ranking, 0D, (odds, x) -> odds + x.rivals * pow(2, best.bits - x.bits))"
+    found = with_facts(docs, contenders, id_col, text_col).withColumn("best", F.get("ranking", 0))
+    return found.selectExpr("doc", "best.*", f"best.fit / {rivals} AS score")
+
+
+def _learn(batch: pa.RecordBatch, sample_docs: int) -> Iterator[Columns]:
+    for name, drawn in zip(batch["lang"].to_pylist(), batch["drawn"].to_pylist()):
         excerpts = list(dict.fromkeys(letters_of(row["excerpt"]) for row in drawn))
-        parser = CrossParser.from_sample(b"\n".join(excerpts[:sample_docs]))
+        language = Language.from_sample(b"\n".join(excerpts[:sample_docs]))
         yield {
-            "lang": [language],
-            "table": [parser.table.tobytes()],
-            "bits": [parser.bits_per_phrase],
+            "lang": [name],
+            "table": [language.parser.table.tobytes()],
+            "bits_per_phrase": [language.parser.bits_per_phrase],
+            "own_rate": [language.own_rate],
+            "foreign_rate": [language.foreign_rate],
         }
 
 
@@ -170,70 +279,64 @@ def fit_language_model(
     lang_col: str = "lang",
     sample_docs: int = 256,
     excerpt_chars: int = 512,
-    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn each language from the middle ``excerpt_chars`` of at most ``sample_docs`` documents.
 
     Documents are drawn by a hash, so the model does not depend on partitioning, and equal excerpts
-    count once. Rows without a language or a letter teach nothing. The model is broadcast, at about
-    3 MB per language, so more than ``max_languages`` labels are refused.
+    count once. Rows without a language or a letter teach nothing. There may be any number of
+    labels.
     """
-    language, text = F.col(lang_col).cast("string"), F.col(text_col)
-    usable = labelled.where(language.isNotNull() & text.rlike(r"\p{L}"))
-    sizes = dict(usable.groupBy(language).count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise PlaytallyError(f"Column {lang_col} holds more than {max_languages} languages.")
-    if not sizes:
-        return LanguageModel({})
-
+    text = F.col(text_col)
+    middle = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
+    usable = labelled.where(F.isnotnull(lang_col) & text.rlike(r"\p{L}")).select(
+        F.col(lang_col).cast("string").alias("lang"),
+        F.xxhash64(id_col, text_col).alias("draw"),
+        utf8(F.substring(text, middle, excerpt_chars)).alias("excerpt"),
+    )
     # Some spare rows make up for copies; the share keeps all the others out of the shuffle.
     wanted = 3 * sample_docs
-    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[language]
-    draw = F.xxhash64(id_col, text_col)
-    middle = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    excerpt = utf8(F.substring(text, middle, excerpt_chars))
     samples = (
-        usable.where(F.pmod(draw, size) < wanted)
-        .select(language.alias("lang"), draw.alias("draw"), excerpt.alias("excerpt"))
+        usable.join(stored(usable.groupBy("lang").count()), "lang")
+        .where(F.pmod("draw", "count") < wanted)
         .distinct()
+        .repartition(fixed_partitions(labelled.sparkSession), "lang")
         .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("nth") <= wanted)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("nth", "excerpt"))).alias("drawn"))
-        .repartition(len(sizes))
-    )
-    schema = "lang string, table binary, bits double"
-    built = map_batches(samples, lambda batch: _build_parsers(batch, sample_docs), schema).collect()
-    return LanguageModel(
-        {
-            name: CrossParser(np.frombuffer(table, np.uint32), bits)
-            for name, table, bits in sorted(built)
-        }
     )
+    table = stored(map_batches(samples, partial(_learn, sample_docs=sample_docs), _PARSERS))
+    return LanguageModel(table, sorted(row.lang for row in table.select("lang").collect()))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: its ID, ``lang_pred``, and as ``score`` that language's probability.
-
-    Only the text is an input of the prediction. One that no language shortens, as in an unknown
-    script, scores about 0. A text that is null or has no letter gets ``und`` and 0, as does every
-    text if no language was learned. A tie goes to the first name in alphabetical order. Rows are
-    independent, so IDs may be null or repeated. Other columns are ignored, and an empty table gives
-    no rows.
+    """One row per input row: its ID, ``lang_pred`` and a ``score`` from 0 to 1.
+
+    The score is the language's probability among the learned ones, times how well the text fits it.
+    A text in a language or script that was not learned scores about 0. Only the text is an input,
+    and it is parsed whole, however long. A text that is null or has no letter gets ``und`` and 0,
+    as does every text if no language was learned. A tie goes to the first name in alphabetical
+    order. Rows are independent, so IDs may be null or repeated. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    found = docs.select(id_col, model.prediction(docs.sparkSession, text_col).alias("found"))
-    return found.select(id_col, "found.lang_pred", "found.score")
+    found = _predictions(docs.select(id_col, text_col), model, id_col, text_col)
+    return found.select(F.col("doc")[id_col].alias(id_col), "lang_pred", "score")
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.1
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    min_score: float = 0.1,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """The rows of ``docs`` that have a letter and a language with at least ``min_score``.
 
     The default keeps a text that is too short to tell a few languages apart. A model that learned
     no language cannot judge, and drops only the texts without a letter.
     """
-    found = model.prediction(docs.sparkSession, text_col)
-    return docs.where(found["has_letter"] & (found["score"] >= (min_score if model.parsers else 0)))
+    fits = F.col("score") >= (min_score if model.names else 0)
+    found = _predictions(docs, model, id_col, text_col)
+    return found.where(F.col("has_letter") & fits).select("doc.*")

@@ -9,7 +9,6 @@ keeps just the best documents of each item, so neither texts nor term counts lea
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -19,13 +18,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays
 from playtally.llm.corpus import utf8
 from playtally.llm.words import Words
-from playtally.llm.workers import Columns, map_partitions
+from playtally.llm.workers import Columns, broadcast, map_partitions
 from playtally.operators.skew import SALTS, with_running
 from playtally.scratch import Store, stored, work_tables
 
@@ -209,15 +208,6 @@ def _item_blocks(items: DataFrame, block_bytes: int, store: Store) -> Iterator[D
         yield placed.where(inside).select(items.columns)
 
 
-@contextmanager
-def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
-
-
 def search(
     docs: DataFrame,
     items: DataFrame,
@@ -249,7 +239,7 @@ def search(
     with work_tables(spark) as store:
         for block in _item_blocks(items, block_bytes, store):
             if (automaton := TermAutomaton(block.collect())).n_terms:
-                with _broadcast(spark, automaton) as shared:
+                with broadcast(spark, automaton) as shared:
                     results.append(stored(_ranked(texts, shared, top, bm25)))
     if not results:
         results.append(spark.createDataFrame([], "item_id long, rank int, id long, score long"))

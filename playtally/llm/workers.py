@@ -1,10 +1,12 @@
 """Running this package's NumPy and Arrow kernels in Spark tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -19,6 +21,16 @@ Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
 _BATCH_BYTES = 2 << 20
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share ``value`` with the executors for the length of a ``with`` block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until its pieces are small or single rows, whatever size Spark gave it."""
     if batch.num_rows <= 1 or batch.nbytes <= _BATCH_BYTES:

@@ -27,7 +27,7 @@ def sha256(text):
 
 def folder_of(spark, path, rows, items=()):
     docs = documents(spark, rows).withColumns(
-        {"lang": F.expr("if(doc_id > 1, 'xx', NULL)"), "n_chars": F.length("text").cast("long")}
+        {"lang": F.expr("if(doc_id <= 1, NULL, 'xx')"), "n_chars": F.length("text").cast("long")}
     )
     docs.write.parquet(f"{path}/documents.parquet")
     pages = docs.selectExpr("doc_id AS page_id", "lang AS url", "text AS html")
@@ -72,6 +72,17 @@ def test_held_out_languages(spark, medium_dir):
     assert count > 150 and accuracy > 0.98
 
 
+def test_the_pipeline_drops_unlearned_languages_and_keeps_the_learned_ones(spark, medium_dir):
+    foreign = [
+        (-1, "Huomenna lähdemme järvelle kalastamaan, jos sää pysyy kauniina koko päivän."),
+        (-2, "Domani andiamo tutti al lago a pescare, se il tempo rimane bello tutto il giorno."),
+    ]
+    known = queries.read_table(spark, medium_dir)
+    docs = known.unionByName(documents(spark, foreign), allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, medium_dir)
+    assert_rows(kept.select("doc_id"), known.where(F.col("text").rlike(r"\p{L}")).select("doc_id"))
+
+
 def test_sample_pages_give_their_article_element(spark, medium_dir):
     expected = []
     for page in queries.read_table(spark, medium_dir, "pages").collect():
