@@ -1,218 +1,180 @@
-"""Finding benchmark items in documents, also when some of their words were edited.
+"""Finding benchmark items in documents by the CGK embedding; see ``leak_search`` for the method.
 
-Items and item-sized windows of the documents go through the CGK embedding. Windows that share a
-sampled key with an item are candidates, and the exact edit distance decides. Words are compared
-without case or punctuation.
-
-Embedding every window many times would cost far more than reading the corpus. But one edit spoils
-at most three word triples, so a window that holds too few triples of the benchmark provably starts
-no match, and is skipped.
-
-The benchmark is indexed in shards of bounded size, which are broadcast. The corpus is read once
-per shard and never shuffled.
+Words are compared without case or punctuation. The index of a small benchmark is broadcast, and the
+corpus is read once and never shuffled. A larger benchmark stays in Spark: its keys are joined with
+those of the documents' windows, and only documents with a candidate are fetched for verification.
+Either way the number of passes over the corpus is fixed, and no copy of it is written.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm import arrays, cgk
-from playtally.llm.corpus import utf8
-from playtally.llm.edits import distance_within
+from playtally.llm import arrays, corpus, leak_search
+from playtally.llm.corpus import ROW, ROW_SCHEMA, utf8
+from playtally.llm.leak_search import Matching, Parts, PassageIndex, WindowScanner
 from playtally.llm.words import Words, folded
-from playtally.llm.workers import array_function
-from playtally.scratch import stored
+from playtally.llm.workers import Columns, array_function, broadcast, map_batches
+from playtally.scratch import Store, stored, work_tables
 
-_GRAM = 3
-_GRAM_FILTER_BITS = 22
-_WINDOWS_AT_ONCE = 512
+_MATCHES = "array<struct<item_id: long, partial: boolean, edits: int, weak: boolean>>"
+_PASSAGES = "item_id long, partial boolean, passage binary, n_words long"
 
-# A longer item is looked up through its parts; at least one is no more edited than the whole.
-_LONGEST_WINDOW = 64
 
-_MATCHES = "array<struct<item_id: long, partial: boolean, edits: int>>"
+def _folded_words(texts: pa.Array) -> Words:
+    return Words([folded(text) for text in texts.to_pylist()])
 
-# An item's ID, and whether a text is only one of its lines.
-Source = tuple[int | None, bool]
 
+def _passages(items: pa.RecordBatch | pa.Table, matching: Matching) -> Iterator[Columns]:
+    """What is looked for: each whole item, and as ``partial`` its lines that are long enough."""
+    rows = []
+    for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
+        lines = text.split(b"\n") if matching.by_line and b"\n" in text else []
+        for nth, passage in enumerate([text, *lines]):
+            if len(words := folded(passage).split()) >= (matching.min_words if nth else 1):
+                rows.append((item_id, nth > 0, b" ".join(words), len(words)))
+    if rows:
+        yield dict(zip(("item_id", "partial", "passage", "n_words"), zip(*rows)))
 
-@dataclass(frozen=True)
-class Matching:
-    """When a document holds an item, and how hard to look.
 
-    It does if some stretch of it is within ``edit_rate`` word edits per word of the item. With
-    ``by_line``, each line of an item is looked for on its own too, as the others may have been
-    removed as repeats. Items and lines of fewer than ``min_words`` words occur by chance and are
-    ignored. Unedited ones are always found. With the most edits allowed, the share ``recall`` is
-    found by the aligned window alone.
-
-    ``shard_bytes`` of benchmark text are indexed at once, in some forty times that much memory.
-    Turning off ``skip_hopeless`` embeds every window, at a far higher cost.
-    """
-
-    edit_rate: float = 0.15
-    by_line: bool = True
-    min_words: int = 8
-    recall: float = 0.99
-    shard_bytes: int = 4 << 20
-    skip_hopeless: bool = True
-
-    def __post_init__(self):
-        if not (0 <= self.edit_rate <= 0.5 and 0 < self.recall < 1 and self.min_words >= 1):
-            raise ValueError(f"Unusable settings: {self}")
-
-    def max_edits(self, length: int) -> int:
-        """The edit bound for so many words."""
-        return int(self.edit_rate * length + 1e-9)
-
-
-class _Multimap:
-    """Integer values by 64-bit keys, looked up an array at a time."""
-
-    def __init__(self, keys: Sequence[np.ndarray], values: Sequence[np.ndarray]):
-        pairs = np.stack([np.concatenate(keys).view(np.int64), np.concatenate(values)])
-        pairs = pairs[:, np.lexsort(pairs[::-1])]
-        self._keys, self._values = pairs[:, arrays.run_offsets(*pairs)[:-1]].copy(order="C")
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every entry under one of ``keys``, the index of that key and the value."""
-        firsts = np.searchsorted(self._keys, keys.view(np.int64))
-        ends = np.searchsorted(self._keys, keys.view(np.int64), side="right")
-        asked, found = arrays.ranges(firsts, ends - firsts)
-        return asked, self._values[found]
-
-
-class BenchmarkIndex:
-    """The keys of some items, each given as its sources and its folded words."""
-
-    def __init__(self, items: Sequence[tuple[list[Source], bytes]], matching: Matching):
-        self._items, self._matching = items, matching
-        words = Words([text for _, text in items])
-        hashes, self._item_words = words.hashes(), words.counts
-        grams = arrays.over_windows(hashes, _GRAM, arrays.hash_pairs)
-
-        parts = -(-words.counts // _LONGEST_WINDOW)
-        self._item_of, nth = arrays.ranges(0, parts)
-        total, parts = words.counts[self._item_of], parts[self._item_of]
-        self._offset_of = total * nth // parts
-        lengths = total * (nth + 1) // parts - self._offset_of
-        firsts = words.offsets[self._item_of] + self._offset_of
-
-        self._walks: dict[int, cgk.SampledWalks] = {}
-        keyed, gram_lengths = [], []
-        for length in np.unique(lengths).tolist():
-            repetitions = cgk.repetitions_for(length, matching.max_edits(length), matching.recall)
-            walks = self._walks[length] = cgk.SampledWalks.draw(length, range(repetitions))
-            own = np.flatnonzero(lengths == length)
-            places = firsts[own, None] + np.arange(length)
-            keyed.append((walks.keys(hashes[places]).ravel(), np.repeat(own, repetitions)))
-            own_grams = grams[places[:, : 1 - _GRAM]].ravel()
-            gram_lengths.append((own_grams, np.full(len(own_grams), length)))
-        self._parts_by_key = _Multimap(*zip(*keyed))
-        self._lengths_by_gram = _Multimap(*zip(*gram_lengths))
-        self._gram_filter = np.zeros(1 << _GRAM_FILTER_BITS, bool)
-        self._gram_filter[grams >> 64 - _GRAM_FILTER_BITS] = True
-
-    def _window_starts(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each window length, the words at which a match of that length could start."""
-        grams = arrays.over_windows(hashes, _GRAM, arrays.hash_pairs)
-        known = np.flatnonzero(self._gram_filter[(grams >> 64 - _GRAM_FILTER_BITS).view(np.int64)])
-        asked, lengths = self._lengths_by_gram.find(grams[known])
-        for length in self._walks:
-            edits = self._matching.max_edits(length)
-            needed, reach = length - _GRAM + 1 - _GRAM * edits, length - _GRAM + edits
-            if needed < 1 or not self._matching.skip_hopeless:
-                yield length, np.arange(len(hashes))
-                continue
-            hits = known[asked[lengths == length]]
-            lowest = np.maximum(hits[needed - 1 :] - reach, 0)
-            highest = hits[: len(lowest)]
-            lowest, highest = lowest[lowest <= highest], highest[lowest <= highest]
-            lowest[1:] = np.maximum(lowest[1:], highest[:-1] + 1)
-            yield length, arrays.ranges(lowest, highest - lowest + 1)[1]
-
-    def _candidates(self, words: Words) -> np.ndarray:
-        """Sorted rows of a text, an item, and the word at which that item would begin."""
-        hashes = words.hashes()
-        found = [np.empty((0, 3), np.int64)]
-        for length, all_starts in self._window_starts(hashes):
-            for first in range(0, len(all_starts), _WINDOWS_AT_ONCE):
-                starts = all_starts[first : first + _WINDOWS_AT_ONCE]
-                texts = np.searchsorted(words.offsets, starts, side="right") - 1
-                places = starts[:, None] + np.arange(length)
-                inside = places < words.offsets[texts + 1, None]
-                windows = np.where(inside, hashes.take(places, mode="clip"), cgk.PADDING)
-                keys = self._walks[length].keys(windows)
-                asked, part = self._parts_by_key.find(keys.ravel())
-                window = asked // keys.shape[1]
-                begins = starts[window] - self._offset_of[part]
-                rows = np.stack([texts[window], self._item_of[part], begins], axis=1)
-                found.append(np.unique(rows, axis=0))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def _least_edits(self, words: Words, text: int, item: int, begins: np.ndarray) -> int:
-        """The exact edit distance of an item to a text, around the words where it may begin."""
-        wanted = self._items[item][1].split()
-        length = edits = len(wanted)
-        for near in np.split(begins, np.flatnonzero(np.diff(begins) > 3 * length) + 1):
-            low = max(near[0] - length, words.offsets[text])
-            high = min(near[-1] + 2 * length, words.offsets[text + 1])
-            edits = min(edits, distance_within(wanted, words.between(low, high).split()))
-        return edits
-
-    def matches(self, texts: pa.Array) -> list[list[tuple[int | None, bool, int]]]:
-        """For each text, the best match of each item that it holds: whole first, then closest."""
-        words = Words([folded(text) for text in texts.to_pylist()])
-        candidates = self._candidates(words)
+def _broadcast_matches(
+    docs: DataFrame, items: DataFrame, text_col: str, matching: Matching
+) -> DataFrame:
+    sources = defaultdict(list)
+    for columns in _passages(items.toArrow(), matching):
+        for item_id, is_line, passage, n_words in zip(*columns.values()):
+            sources[passage].append((item_id, is_line, n_words < matching.telling_words))
+    if not sources:
+        return docs.select(F.struct("*").alias("doc"), F.array().cast(_MATCHES).alias("matches"))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((PassageIndex([*sources], matching), [*sources.values()]))
+
+    def best_matches(texts: pa.Array) -> list[list[tuple]]:
+        index, origins = shared.value
         found = [defaultdict(list) for _ in range(len(texts))]
-        for first, end in pairwise(arrays.run_offsets(candidates[:, 0], candidates[:, 1])):
-            text, item, _ = candidates[first]
-            edits = self._least_edits(words, text, item, candidates[first:end, 2])
-            if edits <= self._matching.max_edits(self._item_words[item]):
-                for item_id, partial in self._items[item][0]:
-                    found[text][item_id].append((partial, edits))
+        for text, passage, edits in index.matches(_folded_words(texts)):
+            for item_id, is_line, weak in origins[passage]:
+                found[text][item_id].append((is_line, edits, weak))
         return [[(item_id, *min(ways)) for item_id, ways in own.items()] for own in found]
 
+    matches = array_function(spark, best_matches, _MATCHES)(utf8(text_col))
+    return docs.select(F.struct("*").alias("doc"), matches.alias("matches"))
 
-def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkIndex]:
-    """One index per shard of the benchmark that has usable items."""
-    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = -(-size // matching.shard_bytes)
-    for shard in range(shards):
-        sources = defaultdict(list)
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        for item_id, text in own.collect():
-            lines = text.split(b"\n") if matching.by_line else []
-            for nth, passage in enumerate([text, *lines]):
-                if len(words := folded(bytes(passage)).split()) >= matching.min_words:
-                    sources[b" ".join(words)].append((item_id, nth > 0))
-        if sources:
-            yield BenchmarkIndex([(sources[text], text) for text in sorted(sources)], matching)
-
-
-def _matches_in(spark: SparkSession, index: BenchmarkIndex, text: Column) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-    find = array_function(spark, lambda texts: shared.value.matches(texts), _MATCHES)
-    return find(utf8(text))
-
-
-def _with_matches(
-    docs: DataFrame, benchmark: DataFrame, text_col: str, matching: Matching
+
+def _scanner(passages: DataFrame, matching: Matching) -> WindowScanner:
+    """Fill the filter in Spark. Only its cells and the lengths of the windows are collected."""
+    bits = leak_search.filter_bits(passages.agg(F.sum("n_words")).first()[0] or 0)
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for length, _, rows in Parts(batch["passage"].to_pylist()).by_length():
+            cells, flags = leak_search.filter_entries(rows, matching, bits)
+            yield {"length": np.full(len(cells), length), "cell": cells, "flags": flags}
+
+    listed = map_batches(passages, entries, "length long, cell long, flags long")
+    lengths = sorted(row.length for row in listed.select("length").distinct().collect())
+    cells = listed.groupBy("cell").agg(F.bit_or("flags")).toArrow()
+    scanner = WindowScanner(lengths, bits, matching)
+    scanner.admit(*(column.to_numpy() for column in cells.columns))
+    return scanner
+
+
+def _key_lists(keys: np.ndarray) -> pa.ListArray:
+    return arrays.as_lists(keys.ravel().view(np.int64), np.arange(len(keys) + 1) * keys.shape[1])
+
+
+def _passage_keys(batch: pa.RecordBatch, scanner: Broadcast) -> Iterator[Columns]:
+    parts = Parts(batch["passage"].to_pylist())
+    for length, own, rows in parts.by_length():
+        yield {
+            "digest": batch["digest"].take(parts.passage[own]),
+            "offset": parts.offset[own],
+            "keys": _key_lists(scanner.value.walks[length].keys(rows)),
+        }
+
+
+def _window_keys(batch: pa.RecordBatch, scanner: Broadcast) -> Iterator[Columns]:
+    for texts, starts, keys in scanner.value.windows(_folded_words(batch["text"])):
+        rows = {name: batch[name].take(texts) for name in ROW}
+        yield {**rows, "start": starts, "keys": _key_lists(keys)}
+
+
+def _suspicions(
+    texts: DataFrame, passages: DataFrame, matching: Matching, store: Store
 ) -> DataFrame:
-    """The columns of ``docs`` in the struct ``doc``, and the ``matches`` of each."""
-    rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_MATCHES).alias("matches"))
-    for nth, index in enumerate(_indexes(benchmark, matching)):
-        more = _matches_in(docs.sparkSession, index, F.col("doc")[text_col])
-        # Writing out each pass keeps a task from holding more than one index.
-        rows = (stored(rows) if nth else rows).withColumn("matches", F.concat("matches", more))
-    return rows
+    """Per document with a candidate: each such passage, and the words at which it may begin."""
+    with broadcast(texts.sparkSession, _scanner(passages, matching)) as scanner:
+        sides = (
+            (texts, _window_keys, f"{ROW_SCHEMA}, start long, keys array<long>"),
+            (passages, _passage_keys, "digest binary, offset long, keys array<long>"),
+        )
+        windows, parts = (
+            map_batches(rows, partial(kernel, scanner=scanner), schema)
+            .withColumn("key", F.explode("keys"))
+            .drop("keys")
+            for rows, kernel, schema in sides
+        )
+        return store(
+            windows.join(parts.hint("merge"), "key")
+            .groupBy(*ROW, "digest")
+            .agg(F.expr("sort_array(collect_set(start - offset)) AS begins"))
+            .join(passages, "digest")
+            .groupBy(*ROW)
+            .agg(F.expr("collect_list(struct(digest, passage, begins)) AS suspicions"))
+        )
+
+
+def _verify(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
+    words, suspicions = _folded_words(batch["text"]), batch["suspicions"].flatten()
+    texts = batch["suspicions"].value_parent_indices()
+    edits = [
+        leak_search.verified_edits(words, text, own["passage"], np.array(own["begins"]), matching)
+        for text, own in zip(texts.to_pylist(), suspicions.to_pylist())
+    ]
+    rows = {name: batch[name].take(texts) for name in ROW}
+    yield {**rows, "digest": suspicions.field("digest"), "edits": edits}
+
+
+def _joined_matches(
+    docs: DataFrame, items: DataFrame, id_col: str, text_col: str, matching: Matching
+) -> DataFrame:
+    """The tables that meet the corpus are stored, so Spark broadcasts them if they are small."""
+    texts = corpus.keyed_texts(docs, id_col, text_col)
+    with work_tables(docs.sparkSession) as store:
+        listed = map_batches(items, partial(_passages, matching=matching), _PASSAGES)
+        sources = store(listed.withColumn("digest", F.unhex(F.sha2("passage", 256))))
+        passages = store(sources.select("digest", "passage", "n_words").distinct())
+        suspects = texts.join(_suspicions(texts, passages, matching, store), ROW)
+        verify = partial(_verify, matching=matching)
+        way = F.expr(f"struct(partial, edits, n_words < {matching.telling_words} AS weak)")
+        matches = stored(
+            map_batches(suspects, verify, f"{ROW_SCHEMA}, digest binary, edits int")
+            .where("edits IS NOT NULL")
+            .join(sources, "digest")
+            .groupBy(*ROW, "item_id")
+            .agg(F.min(way).alias("best"))
+            .groupBy(*ROW)
+            .agg(F.expr("collect_list(struct(item_id, best.*)) AS matches"))
+        )
+    keyed = docs.select(*corpus.row_key(id_col, text_col), F.struct("*").alias("doc"))
+    return keyed.join(matches, ROW, "left").selectExpr("doc", "ifnull(matches, array()) AS matches")
+
+
+def _judged(
+    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, matching: Matching
+) -> DataFrame:
+    """The columns of ``docs`` in the struct ``doc``, the ``matches`` of each, and the verdict."""
+    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
+    if (items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) <= matching.broadcast_bytes:
+        found = _broadcast_matches(docs, items, text_col, matching)
+    else:
+        found = _joined_matches(docs, items, id_col, text_col, matching)
+    return found.withColumn("contaminated", F.expr("array_contains(matches.weak, false)"))
 
 
 def find_benchmark_items(
@@ -224,22 +186,27 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Look in every whole text for the items of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Gives one row per input row: its ID, ``contaminated``, and as ``matches`` the sorted items, each
-    with its ``edits`` and marked as ``partial`` if only one of its lines matches. Equal items are
-    all listed. A null or empty text holds nothing, a null or empty item is ignored, and with an
-    empty benchmark every document is clean. Rows are independent, so IDs may be null or repeated.
-    Other columns are ignored, and an empty table gives no rows.
+    Gives one row per input row: its ID, ``contaminated``, and as ``matches`` the sorted items. Each
+    has its ``edits``, and is marked as ``partial`` if only one of its lines matches, or as ``weak``
+    if it is too short to prove anything. Any match but a weak one contaminates. Equal items are all
+    listed.
+
+    Texts and items may have any length. A null or empty text holds nothing, an item without a word
+    is ignored, and with an empty benchmark every document is clean. Rows are independent, so IDs
+    may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
-    return _with_matches(docs.select(id_col, text_col), benchmark, text_col, matching).select(
-        F.col("doc")[id_col].alias(id_col),
-        (F.size("matches") > 0).alias("contaminated"),
-        F.sort_array(F.array_distinct("matches")).alias("matches"),
+    return _judged(docs.select(id_col, text_col), benchmark, id_col, text_col, matching).select(
+        F.col("doc")[id_col].alias(id_col), "contaminated", F.sort_array("matches").alias("matches")
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    matching: Matching = Matching(),
+    id_col: str = "doc_id",
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_benchmark_items`` finds nothing, with all columns."""
-    found = _with_matches(docs, benchmark, text_col, matching)
-    return found.where(F.size("matches") == 0).select("doc.*")
+    """The rows of ``docs`` that ``find_benchmark_items`` finds clean, with all their columns."""
+    judged = _judged(docs, benchmark, id_col, text_col, matching)
+    return judged.where("NOT contaminated").select("doc.*")

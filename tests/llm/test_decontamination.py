@@ -2,15 +2,12 @@
 
 from random import Random
 
-import pyarrow as pa
 import pytest
 
-from playtally.llm.decontamination import (
-    BenchmarkIndex,
-    Matching,
-    drop_contaminated,
-    find_benchmark_items,
-)
+from playtally.llm.decontamination import drop_contaminated, find_benchmark_items
+from playtally.llm.leak_search import Matching, PassageIndex
+from playtally.llm.queries import read_table
+from playtally.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.samples import LONG_TEXT, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -24,9 +21,11 @@ def benchmark(spark, rows):
 
 
 def matches(items, texts, **settings):
-    listed = [([(number, False)], " ".join(item).encode()) for number, item in enumerate(items)]
-    index = BenchmarkIndex(listed, Matching(**settings))
-    return index.matches(pa.array([" ".join(text).encode() for text in texts]))
+    index = PassageIndex([" ".join(item).encode() for item in items], Matching(**settings))
+    found = [[] for _ in texts]
+    for text, item, edits in index.matches(Words([" ".join(text).encode() for text in texts])):
+        found[text].append((item, edits))
+    return found
 
 
 def planted(random, item, edits):
@@ -42,25 +41,51 @@ def test_recall_at_the_edit_bound(length):
     assert sum(bool(own) for own in found) >= 0.98 * len(items)
 
 
-@pytest.mark.parametrize("skip_hopeless", [True, False])
-def test_matches_and_distances_equal_brute_force(skip_hopeless):
+@pytest.fixture(scope="module")
+def haystack():
+    """Items, texts, and for each text the items within the bound by brute force."""
     random = Random(8)
     items = [prose(random, length, 12) for length in (8, 9, 14, 14, 20, 33, 70)]
     texts = [planted(random, item, edits) for item in items for edits in (0, 1, 2, 4, 7)]
     texts += [prose(random, 200, 12), items[2] + items[3], items[5][:16], items[5][16:]]
+    items += [items[6][10 : 10 + length] for length in (1, 2, 3, 5, 7)]
     expected = [
         [
-            (number, False, edits)
+            (number, edits)
             for number, item in enumerate(items)
             if (edits := brute_force.distance(item, text, anywhere=True)) <= 0.15 * len(item)
+            if len(item) >= 8 or not edits
         ]
         for text in texts
     ]
+    return items, texts, expected
+
+
+@pytest.mark.parametrize("skip_hopeless", [True, False])
+def test_matches_and_distances_equal_brute_force(haystack, skip_hopeless):
+    items, texts, expected = haystack
     assert matches(items, texts, recall=0.9999, skip_hopeless=skip_hopeless) == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [60, 10**6])
-def test_odd_rows_and_items(spark, shard_bytes):
+def test_joined_matches_equal_brute_force(spark, haystack):
+    items, texts, expected = haystack
+    listed = benchmark(spark, list(enumerate(map(" ".join, items))))
+    matching = Matching(recall=0.9999, broadcast_bytes=0)
+    found = find_benchmark_items(documents(spark, map(" ".join, texts)), listed, matching=matching)
+    rows = sorted(found.collect())
+    assert [[(match.item_id, match.edits) for match in row.matches] for row in rows] == expected
+
+
+def test_a_joined_benchmark_gives_the_same_matches_and_no_copy_of_the_corpus(spark, medium_dir):
+    docs, items = read_table(spark, medium_dir), read_table(spark, medium_dir, "benchmark")
+    joined = find_benchmark_items(docs, items, matching=Matching(broadcast_bytes=100))
+    assert_rows(joined, find_benchmark_items(docs, items))
+    written = set(joined.inputFiles()) - set(docs.inputFiles())
+    assert spark.read.parquet(*written).columns == ["row_id", "row_hash", "matches"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [60, 10**6])
+def test_odd_rows_and_items(spark, broadcast_bytes):
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION.lower()), (3, None), (4, ""), (5, "w1 w2")]
     items += [(None, "今天的天气比昨天好多了")]
     rows = [
@@ -72,14 +97,14 @@ def test_odd_rows_and_items(spark, shard_bytes):
         (5, QUESTION[:40]),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    matching = Matching(shard_bytes=shard_bytes)
+    matching = Matching(broadcast_bytes=broadcast_bytes)
     assert_rows(
         find_benchmark_items(docs, benchmark(spark, items), matching=matching),
         [
-            (None, True, [(1, False, 0), (2, False, 0)]),
-            *[(1, True, [(1, False, 1), (2, False, 1)])] * 2,
+            (None, True, [(1, False, 0, False), (2, False, 0, False)]),
+            *[(1, True, [(1, False, 1, False), (2, False, 1, False)])] * 2,
             *((doc_id, False, []) for doc_id in (2, 3, 5)),
-            (4, True, [(None, False, 0)]),
+            (4, True, [(None, False, 0, False), (5, False, 0, True)]),
         ],
     )
 
@@ -89,10 +114,20 @@ def test_one_long_line_of_an_item_is_a_partial_match(spark):
     docs = documents(spark, [item, QUESTION, "Lies die Aufgabe genau."])
     assert_rows(
         find_benchmark_items(docs, benchmark(spark, [(1, item)])),
-        [(0, True, [(1, False, 0)]), (1, True, [(1, True, 0)]), (2, False, [])],
+        [(0, True, [(1, False, 0, False)]), (1, True, [(1, True, 0, False)]), (2, False, [])],
+    )
+
+
+def test_short_items_match_verbatim_and_the_shortest_prove_nothing(spark):
+    items = benchmark(spark, [(1, "Who wrote the Blue Book?"), (2, "book")])
+    docs = documents(spark, ["Tell me who wrote the blue book.", "Who wrote the red book?"])
+    assert_rows(
+        find_benchmark_items(docs, items).select("doc_id", "contaminated", "matches.weak"),
+        [(0, True, [False, True]), (1, False, [True])],
     )
 
 
-def test_an_empty_benchmark_drops_nothing(spark):
-    docs = documents(spark, [QUESTION, None])
-    assert_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
+@pytest.mark.parametrize("items", [[], [(1, "?!")]])
+def test_an_empty_benchmark_drops_nothing(spark, items):
+    docs, matching = documents(spark, [QUESTION, None]), Matching(broadcast_bytes=0)
+    assert_rows(drop_contaminated(docs, benchmark(spark, items), matching=matching), docs)
