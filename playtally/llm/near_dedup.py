@@ -8,8 +8,12 @@ rules it out, compared exactly. A bucket is never expanded into all its pairs:
    copies of any size in linear work.
 2. Buckets whose other members still lie in several components are finished in tiles of bounded
    size, which compare only across components and give back only spanning links.
+3. Texts made from one template share many bands without being alike. But similar sets have a common
+   shingle among the rarest few of each (Xiao et al., "Efficient similarity joins for near duplicate
+   detection", WWW 2008). So a node looks for the partners that share a band with it either in its
+   bands or among the holders of its rarest shingles, whichever are fewer.
 
-So every pair that shares a bucket is either examined or already connected.
+So every pair that shares a band is examined, already connected, or provably too far apart.
 """
 
 from collections.abc import Iterator
@@ -27,7 +31,7 @@ from playtally.llm import arrays, corpus, hyperminhash
 from playtally.llm.corpus import ROW, ROW_SCHEMA, ROW_TYPE, with_facts, with_repeated_key
 from playtally.llm.exact_dedup import sha256
 from playtally.llm.words import Words
-from playtally.llm.workers import Columns, map_batches, map_groups
+from playtally.llm.workers import Columns, array_function, map_batches, map_groups
 from playtally.operators.graph import connected_components, merge_components
 from playtally.scratch import Store, stored, work_tables
 
@@ -38,6 +42,7 @@ _STANDARD_ERRORS = 5
 _SHINGLES_PER_WEIGHT = 2000
 
 _ANY_BAND = -1
+_MEMBER = ("node", "component", "weight")
 
 
 @dataclass(frozen=True)
@@ -75,10 +80,14 @@ def _shingle_sets(
     return sets
 
 
+def _hashed_sets(texts: list[bytes], similarity: Similarity) -> list[np.ndarray]:
+    words = Words(texts)
+    return _shingle_sets(words, words.hashes(), similarity.shingle_words, arrays.hash_pairs)
+
+
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
     texts = [text.lower() for text in batch["text"].to_pylist()]
-    words = Words(texts)
-    sets = _shingle_sets(words, words.hashes(), similarity.shingle_words, arrays.hash_pairs)
+    sets = _hashed_sets(texts, similarity)
     sizes = np.array([len(shingles) for shingles in sets])
     registers = hyperminhash.sketch(np.concatenate(sets), sizes)
     width = hyperminhash.band_width(similarity.threshold, similarity.miss_rate)
@@ -95,7 +104,8 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
 def _estimate(batch: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
     """For each left member of a tile, the right ``partners`` that its sketch does not rule out.
 
-    A pair that shares several bands is left to the first. Members in no pair are dropped.
+    A pair needs a shared band, and in a band's tile that has to be its first. Members in no pair
+    are dropped.
     """
     rows = batch.num_rows
     registers = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint16).reshape(rows, -1)
@@ -112,8 +122,9 @@ def _estimate(batch: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
         for row in first + np.flatnonzero(left[first:end]):
             others = rights[component[rights] != component[row]]
             others = others[~(right[row] & left[others] & (handle[others] < handle[row]))]
-            if band[row] != _ANY_BAND:
-                others = others[(bands[others] == bands[row]).argmax(axis=1) == band[row]]
+            shared = bands[others] == bands[row]
+            is_due = (band[row] == _ANY_BAND) | (shared.argmax(axis=1) == band[row])
+            others = others[shared.any(axis=1) & is_due]
             if len(others):
                 estimate, buckets = hyperminhash.estimate_jaccard(
                     registers[row], sizes[row], registers[others], sizes[others]
@@ -207,27 +218,96 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("low", "node")).drop("low")
 
 
-def _remaining_tiles(
-    members: DataFrame, components: DataFrame, block_size: int, store: Store
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components and a node that ``seeks`` there.
+
+    Each gets its bucket's ``size``, and a ``roster`` that buckets with the same members share.
+    """
+    component = F.xxhash64("component")
+    buckets = corpus.per_key(
+        members,
+        "bucket",
+        F.sum("weight").alias("size"),
+        F.bit_xor(F.xxhash64("node", "seeks")).alias("roster"),
+        (F.bool_or("seeks") & (F.min(component) != F.max(component))).alias("contested"),
+    )
+    return members.join(buckets.where("contested").drop("contested"), "bucket")
+
+
+def _rare_shingles(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Nodes, given with their texts, as members of a bucket for each of their rarest shingles.
+
+    Shingles are ordered by how many nodes have them. The first one that two similar sets share has
+    all their other common ones behind it. That is at least the share ``threshold`` of either set,
+    and more of the smaller one, which therefore ``seeks`` in fewer buckets than it is found in.
+    """
+
+    def shingles_of(texts: pa.Array) -> list[np.ndarray]:
+        sets = _hashed_sets([text.lower() for text in texts.to_pylist()], similarity)
+        return [own.view(np.int64) for own in sets]
+
+    listed = array_function(nodes.sparkSession, shingles_of, "array<long>")("text")
+    nodes = store(nodes.withColumns({"handle": F.xxhash64("node"), "own": listed}).drop("text"))
+    held = nodes.selectExpr("handle", "xxhash64(component) AS component", "explode(own) AS bucket")
+    shared = corpus.per_key(
+        held, "bucket", F.expr("if(min(component) = max(component), NULL, count(*)) AS holders")
+    )
+    commonest_first = (
+        held.join(shared.where("holders IS NOT NULL").hint("merge"), "bucket")
+        .groupBy("handle")
+        .agg(F.expr("sort_array(collect_list(struct(holders, bucket)), false).bucket AS ordered"))
+    )
+    above, below = Fraction(str(similarity.threshold)).as_integer_ratio()
+    behind, size = (F.col(name).cast("decimal(19)") for name in ("behind", "n_shingles"))
+    return (
+        commonest_first.join(nodes.drop("own"), "handle")
+        .select("*", F.posexplode("ordered").alias("behind", "bucket"))
+        .where((behind + 1) * below >= size * above)
+        .withColumn("seeks", (behind + 1) * (above + below) >= size * (2 * above))
+        .select(*_MEMBER, "bucket", "seeks")
+    )
+
+
+def _searches(
+    rest: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """Tiles that cover every pair of a bucket which the pivots left unconnected.
+    """The buckets that the pivots left open and those of rare shingles. Nodes seek in one kind."""
+    by_band = store(_contested(rest.withColumn("seeks", F.lit(True))).drop("roster"))
+    nodes = by_band.select(*_MEMBER).distinct()
+    texts = nodes.join(candidates.select("node", "n_shingles", "text"), "node")
+    by_shingle = _contested(store(_rare_shingles(texts, similarity, store))).selectExpr(
+        *_MEMBER, "roster AS bucket", "seeks", "size", f"{_ANY_BAND} AS band"
+    )
+    is_band = F.col("band") != _ANY_BAND
+    saving = F.when(is_band, F.col("size")).when(F.col("seeks"), -F.col("size"))
+    prefers_bands = F.sum(saving).over(Window.partitionBy("node")) <= 0
+    both = by_band.unionByName(by_shingle).repartition("node").distinct()
+    return store(both.withColumn("seeks", F.col("seeks") & (is_band == prefers_bands)).drop("size"))
 
-    The bucket's heaviest component forms blocks of its own, and these never meet each other.
+
+def _remaining_tiles(searches: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which every node that seeks in a bucket meets its members of other components.
+
+    The heaviest component need not meet itself, nor need the members that do not seek. The larger
+    of the two forms inner blocks, which never meet each other.
     """
-    rest = store(_with_component(members.where("node != pivot").drop("pivot"), components))
+    components = searches.groupBy("bucket", F.xxhash64("component").alias("component")).agg(
+        F.expr("sum(weight) AS weight"), F.expr("sum(if(seeks, 0, weight)) AS idle")
+    )
+    spared = "greatest(max(weight), sum(idle))"
     open_buckets = corpus.per_key(
-        rest.groupBy("bucket", "component").agg(F.sum("weight").alias("weight")),
+        components,
         "bucket",
-        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        F.ceil(F.max("weight") / block_size).alias("inner_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("outer_blocks"),
+        F.expr("if(max(weight) > sum(idle), max(struct(weight, component)).component, NULL) core"),
+        F.expr(f"ceil({spared} / {block_size}) AS inner_blocks"),
+        F.expr(f"ceil((sum(weight) - {spared}) / {block_size}) AS outer_blocks"),
     ).where("outer_blocks > 0")
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    inside, draw = F.col("component") == F.col("heaviest"), F.xxhash64("node")
+    inside, draw = F.expr("ifnull(xxhash64(component) = core, NOT seeks)"), F.xxhash64("node")
     block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     blocks_to_meet = F.when(inside, outer).otherwise(outer + inner)
     return (
-        rest.join(open_buckets, "bucket")
+        searches.join(open_buckets, "bucket")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .selectExpr(
@@ -272,7 +352,9 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity)
         candidates = store(_candidates(docs, members, id_col, text_col, similarity))
 
         stars = connected_components(_links(_pivot_tiles(members), candidates, similarity))
-        tiles = _remaining_tiles(members, stars, similarity.block_size, store)
+        rest = store(_with_component(members.where("node != pivot").drop("pivot"), stars))
+        searches = _searches(rest, candidates, similarity, store)
+        tiles = _remaining_tiles(searches, similarity.block_size)
         components = merge_components(stars, _links(tiles, candidates, similarity))
 
         labels = _with_component(nodes.select("digest", "node"), components)
@@ -293,6 +375,7 @@ def near_duplicate_groups(
     per input row: its ID, ``n_shingles``, ``component_id`` (the least ID in its group) and ``kept``
     (it has that ID).
 
+    A text of any length is compared whole, and has to fit in memory a few dozen times over.
     Repeated rows get the same result. A row without an ID is kept only if no row of its group has
     one. Other columns are ignored, and an empty table gives no rows.
     """

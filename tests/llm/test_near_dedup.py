@@ -1,11 +1,12 @@
 """HyperMinHash estimates against true similarities, and groups against comparing all pairs."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from playtally.llm import hyperminhash
+from playtally.llm import hyperminhash, near_dedup
 from playtally.llm.arrays import random_words
 from playtally.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
@@ -59,6 +60,35 @@ def test_groups_equal_those_of_all_pairs(spark, threshold, block_size):
     assert_rows(found, brute_force.components(rows, threshold))
 
 
+def templated(count):
+    """Texts of 170 shared and 30 own words. Every tenth has a near copy."""
+    random = Random(9)
+    template, own = prose(random, 170), [prose(random, 30, 10**6) for _ in range(count)]
+    own += [[*words[:-1], "changed"] for words in own[::10]]
+    return [" ".join(template + words) for words in own]
+
+
+def test_templated_texts_of_all_sizes_get_the_groups_of_all_pairs(spark):
+    texts = templated(150)
+    texts += [text.rsplit(" ", 10 + n % 9)[0] + f" end{n}" for n, text in enumerate(texts[:40])]
+    similarity = Similarity(0.85, block_size=16)
+    found = near_duplicate_groups(documents(spark, texts), similarity=similarity)
+    assert_rows(found, brute_force.components(list(enumerate(texts)), "0.85"))
+
+
+def test_a_shared_template_causes_no_quadratic_work(spark):
+    texts, sizes, real_links = templated(4000), [], near_dedup._links
+
+    def counted_links(tiles, *others):
+        sizes.append(tiles.count())
+        return real_links(tiles, *others)
+
+    with patch.object(near_dedup, "_links", counted_links):
+        assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 4000
+    with_pivots, remaining = sizes
+    assert with_pivots < 20 * len(texts) and remaining < len(texts)
+
+
 ODD_ROWS = [
     (None, "two words"),
     *[(1, "Two\n WORDS")] * 2,
