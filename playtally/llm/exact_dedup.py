@@ -76,10 +76,10 @@ def exact_duplicate_groups(
     ``kept``, and the ``digest`` of its lower-cased text. Groups do not depend on the strength of
     ``digest``. A group is spread over up to ``salts`` tasks.
 
-    A null text counts as empty, and empty texts form a group like any other. Repeated rows all
-    count towards the size, and every row that has the group's ``keep_id`` is marked as kept. A row
-    without an ID is kept only if no row of its group has one. Other columns are ignored, and an
-    empty table gives no rows.
+    A text of any length is compared whole. A null text counts as empty, and empty texts form a
+    group like any other. Repeated rows all count towards the size, and every row that has the
+    group's ``keep_id`` is marked as kept. A row without an ID is kept only if no row of its group
+    has one. Other columns are ignored, and an empty table gives no rows.
     """
     # Keys that cannot be null add no filters, so all readers below share one shuffle of the texts.
     local = map_batches(

@@ -207,8 +207,9 @@ def remove_repeated_spans(
     ``kmer`` and ``group_size`` change only the cost: shorter k-mers make fewer edges but more
     idle comparisons, and a path with over ``group_size`` occurrences is spread over tasks.
 
-    A null text has no words, and a text shorter than a window stays. IDs may be null or repeated.
-    Other columns are ignored, and an empty table gives no rows.
+    A null text has no words, and a text shorter than a window stays. A long text is read whole, and
+    has to fit in memory a few dozen times over. IDs may be null or repeated. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 1 <= kmer <= window:
         raise ValueError("kmer must lie between 1 and window")

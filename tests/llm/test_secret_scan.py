@@ -8,8 +8,9 @@ from random import Random
 
 import pytest
 
-from playtally.llm.secret_model import fit_randomness_model, labelled_tokens
+from playtally.llm.secret_model import ALPHABET, fit_randomness_model, labelled_tokens
 from playtally.llm.secret_scan import SecretScanner, find_secrets
+from tests.llm import brute_force
 from tests.llm.samples import LONG_TEXT, documents, with_clashing_columns
 from tests.support import assert_rows
 
@@ -39,6 +40,28 @@ def test_patterns(scanner, text, spans):
     assert scanner.scan(text) == spans
 
 
+def test_patterns_equal_a_scan_by_hand(spark, scanner):
+    random = Random(13)
+    pieces = ["Token", "api_key", "PASSWD", "secret=", "AKIA", "7QX4Z92B", "0f3c9a17"]
+    pieces += "==:  '\"é😀."
+    texts = ["".join(random.choices(pieces, k=300)) for _ in range(200)]
+    expected = list(map(brute_force.secret_spans, texts))
+    assert {kind for spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}
+    found = sorted(find_secrets(documents(spark, texts), scanner).collect())
+    assert [[span for span in row.spans if span.kind != "random"] for row in found] == expected
+
+
+def test_scores_equal_the_likelihood_ratio_by_hand(spark):
+    random = Random(14)
+    keys = ["".join(random.choices(ALPHABET[1:], k=20)) for _ in range(30)]
+    rows = [*((word, False) for word in PROSE.split()), *((key, True) for key in keys[:25])]
+    model = fit_randomness_model(spark.createDataFrame(rows, "token string, is_random boolean"))
+    for token in (*UNSEEN, *keys[20:]):
+        samples = keys[:25], PROSE.split()
+        bits = [brute_force.markov_bits(token, own, len(ALPHABET)) for own in samples]
+        assert model.score(token) == pytest.approx(bits[0] - bits[1], abs=1e-3)
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
