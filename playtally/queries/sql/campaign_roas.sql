@@ -14,7 +14,7 @@ WITH facts AS (
 ), day_returns AS (
     SELECT campaign, n,
         if(sum(cost_micros) > 0, coalesce(sum(earned), 0) / (sum(cost_micros) / 1e6), NULL) AS ratio
-    FROM (SELECT *, unnest(range(age, (SELECT last_day FROM export_window) - dated)) AS n FROM facts)
+    FROM (SELECT *, unnest(range(age, (SELECT last_day FROM export_window) - dated)) n FROM facts)
     GROUP BY campaign, n
 ), by_day AS (
     SELECT campaign, max(ratio) FILTER (n = 1) AS roas_d1, max(ratio) FILTER (n = 3) AS roas_d3,

@@ -62,7 +62,7 @@ def stream_unanswered_requests(
     same_key = " AND ".join(f"request.{key} = response.{key}" for key in _KEYS)
     in_reach = f"closed >= sent AND closed <= sent + INTERVAL {seconds} SECONDS"
     unanswered = (
-        requests.join(responses.alias("response"), F.expr(f"{same_key} AND {in_reach}"), "left_outer")
+        requests.join(responses.alias("response"), F.expr(f"{same_key} AND {in_reach}"), "left")
         .where(f"(last >= ts OR next <= ts + {wait}L) IS NOT TRUE")
         .selectExpr("request.user_id", "request.ad_type", "ts AS request_ts", "shard")
     )
