@@ -3,6 +3,9 @@
 A later run sees more shards, and so a window at least as wide. An event that one run accepts is
 therefore accepted by all later ones, and the same holds for an install record. Both are filed
 under the first run that accepts them, and running aggregates give the state at every later run.
+
+Devices and installs keep a row only for each run at which they change. They are counted per
+campaign and interval of runs before any row is repeated for the runs in between.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,13 +17,21 @@ from pyspark.sql import functions as F
 
 from playtally.functions.days import DAY, day_literal, shard_name, time_slice
 from playtally.functions.once import with_computed
+from playtally.functions.text import stripped
 from playtally.operators import devices
 from playtally.operators.installs import InstallPeriod, install_claims
-from playtally.operators.players import merge_identities
-from playtally.operators.shapes import by_day
+from playtally.operators.shapes import by_day, stacked
 from playtally.operators.window import ExportWindow
 from playtally.scratch import checkpointed
 
+# What a device adds to its install. Unlike maxima, sums can be taken back when it changes its ID.
+_SHARES = {
+    "devices": "1L",
+    "played": "bigint(playtime_seconds > 0)",
+    "unplayed": "bigint(playtime_seconds = 0)",
+    "claims": "main_quest_claims",
+}
+
 
 def past_windows(events: DataFrame, run_dates: Sequence[date]) -> dict[date, ExportWindow]:
     """For each run date, the window of the shards up to that date."""
@@ -49,19 +60,18 @@ def _from_first_run(accepted_by: Sequence[Column]) -> Column:
     return F.coalesce(*(F.when(condition, run) for run, condition in enumerate(accepted_by)))
 
 
-def _on_every_run(rows: DataFrame, key: str, merged: Mapping[str, Column], runs: int) -> DataFrame:
-    """From one row per ``key`` and first ``run``, one per key and run with all that is known."""
+def _intervals(rows: DataFrame, key: str, merged: Mapping[str, Column], runs: int) -> DataFrame:
+    """From one row per ``key`` and ``run`` with news, all that is known ``until`` the next."""
     so_far = Window.partitionBy(key).orderBy("run")
     running = (aggregate.over(so_far).alias(name) for name, aggregate in merged.items())
-    until = F.lead("run", default=runs).over(so_far).alias("until")
-    return (
-        rows.select(key, "run", until, *running)
-        .withColumn("run", F.expr("explode(sequence(run, until - 1))"))
-        .drop("until")
-    )
+    until = F.lead("run", default=runs).over(so_far)
+    return rows.select(key, "run", until.alias("until"), *running)
 
 
-def _players(states: DataFrame, windows: Mapping[date, ExportWindow], hours: int) -> DataFrame:
+def device_changes(
+    states: DataFrame, windows: Mapping[date, ExportWindow], hours: int = devices.INACTIVITY_HOURS
+) -> DataFrame:
+    """What each device adds to or takes from an ``af_id`` at a ``run``, also in ``active``."""
     accepted_by = [
         (F.col("shard") <= shard_name(run_date)) & window.trusts_time()
         for run_date, window in windows.items()
@@ -79,20 +89,27 @@ def _players(states: DataFrame, windows: Mapping[date, ExportWindow], hours: int
 
     known = arrivals.where("user_id IS NOT NULL")
     merged = devices.state_aggregates(known.drop("user_id", "run").columns)
-    rollup = devices.device_rollup(_on_every_run(known, "user_id", merged, len(windows)), ["run"])
-    summaries = devices.device_summaries(rollup, F.lit(latest)[F.col("run")], hours, ["run"])
-    return merge_identities(summaries, "run")
+    span = ["run", "until"]
+    rollup = devices.device_rollup(_intervals(known, "user_id", merged, len(windows)), span)
+    summaries = devices.device_summaries(rollup, F.lit(latest[-1]), hours, span)
 
+    def is_active(now: Column) -> Column:
+        return ~devices.is_inactive(F.col("last_activity_ts"), now, hours)
 
-def _installs(records: DataFrame, periods: Sequence[InstallPeriod]) -> DataFrame:
-    claims = (
-        install_claims(records, periods[-1])
-        .withColumn("install_date", F.col("claim.install_date"))
-        .groupBy("af_id", _from_first_run([p.holds_install() for p in periods]).alias("run"))
-        .agg(F.max("claim").alias("claim"))
+    lapse = F.least(F.greatest(F.size(F.filter(F.lit(latest), is_active)), "run"), "until")
+    shares = (F.expr(f"sign * {share} AS {name}") for name, share in _SHARES.items())
+    return (
+        summaries.withColumn("lapse", lapse)
+        .selectExpr("*", "stack(3, run, 1, 1, lapse, 0, -1, until, -1, 0) AS (due, sign, active)")
+        .where(F.col("due") < len(windows))
+        .select(stripped("af_id").alias("af_id"), F.col("due").alias("run"), "active", *shares)
     )
-    winners = _on_every_run(claims, "af_id", {"claim": F.max("claim")}, len(periods))
-    return winners.select("run", "af_id", "claim.campaign")
+
+
+def _install_changes(records: DataFrame, periods: Sequence[InstallPeriod]) -> DataFrame:
+    claims = install_claims(records, periods[-1]).select("*", "claim.install_date")
+    run = _from_first_run([period.holds_install() for period in periods])
+    return claims.select("af_id", run.alias("run"), "claim")
 
 
 def churn_history(
@@ -107,16 +124,29 @@ def churn_history(
     ``states`` are ``dated_states``, ``records`` the install reports, and ``windows`` those of
     ``past_windows`` for one or more ascending run dates.
     """
-    installs = _installs(records, [InstallPeriod(start, run_date) for run_date in windows])
-    run_date = F.array(*map(day_literal, windows))[F.col("run")].alias("run_date")
+    claims = _install_changes(records, [InstallPeriod(start, run_date) for run_date in windows])
+    merged = {"claim": F.max("claim")} | {name: F.sum(name) for name in ("active", *_SHARES)}
+    changes = (
+        stacked([claims, device_changes(states, windows, hours)])
+        .groupBy("af_id", "run")
+        .agg(*(aggregate.alias(name) for name, aggregate in merged.items()))
+    )
+    counts = {
+        "installs": "true",
+        "matched": "devices > 0",
+        "inactive": "devices > 0 AND active = 0",
+        "zero_playtime": "active = 0 AND played = 0 AND unplayed > 0",
+    }
+    dates = F.slice(F.array(*map(day_literal, windows)), F.expr("run + 1"), F.expr("until - run"))
     return (
-        installs.join(_players(states, windows, hours), ["run", "af_id"], "left")
-        .groupBy(run_date, "campaign")
+        _intervals(changes, "af_id", merged, len(windows))
+        .where("claim IS NOT NULL")
+        .groupBy("claim.campaign", "run", "until")
         .agg(
-            F.expr("count(*) AS installs"),
-            F.expr("count(inactive) AS matched"),
-            F.expr("count_if(inactive) AS inactive"),
-            F.expr("count_if(inactive AND playtime_seconds = 0) AS zero_playtime"),
-            F.expr("zeroifnull(max(main_quest_claims)) AS max_claims"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+            F.expr("zeroifnull(max(claims)) AS max_claims"),
         )
+        .withColumn("run_date", F.explode(dates))
+        .groupBy("run_date", "campaign")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.max("max_claims").alias("max_claims"))
     )

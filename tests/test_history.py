@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 
+from playtally.operators.history import dated_states, device_changes, past_windows
 from playtally.operators.installs import InstallPeriod
 from playtally.plans.history import HISTORY, backfill_churn_history
 from playtally.plans.inputs import GameData
 from playtally.queries.folder import open_folder
 from playtally.sources.store import TableStore
-from tests.builders import day, event, install, shard, write_file, write_folder
+from tests.builders import day, event, frame, install, shard, write_file, write_folder
 from tests.support import assert_rows
 
 
@@ -56,6 +57,14 @@ def test_a_fast_clock_and_a_restated_install_count_from_their_own_day(spark, tmp
     )
 
 
+def test_an_idle_device_costs_no_more_rows_with_more_run_dates(spark):
+    events = frame(spark, [event("x", af_id="a"), *(event("x", None, on) for on in range(60))])
+    for runs in (6, 60):
+        windows = past_windows(events, list(map(day, range(runs))))
+        changes = device_changes(dated_states(events, windows[day(runs - 1)]), windows)
+        assert_rows(changes.select("run", "devices", "active"), [(0, 1, 1), (4, 0, -1)])
+
+
 def test_a_stopped_backfill_resumes_and_a_rerun_replaces_only_its_dates(spark, tmp_path):
     folder, output = write_folder(tmp_path, paid_installs=[install("a")]), str(tmp_path / "out")
     real_commit = TableStore.commit
