@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.session import fixed_partitions
 from playtally.sources.store import TableStore
 
-_REVISION = "revision"
+_REVISION, _BUCKET = "revision", "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,49 @@ class DeltaTable:
         """The merged table, or only some of its partitions."""
         return self.merge(store.read(self.name, partitions)).drop(_REVISION)
 
-    def lookup(self, store: TableStore, keys: DataFrame) -> DataFrame:
+    def lookup(
+        self, store: TableStore, keys: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The merged rows that match a row of ``keys``. The others are scanned, but not merged."""
-        matching = store.read(self.name).join(keys, keys.columns, "left_semi")
+        matching = store.read(self.name, partitions).join(keys, keys.columns, "left_semi")
         return self.merge(matching).drop(_REVISION)
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A ``DeltaTable`` partitioned by a hash of ``key``, so a lookup opens only its keys' buckets.
+
+    Like a stream's own state, a store keeps the number of shuffle partitions that it starts with.
+    """
+
+    name: str
+    key: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def _bucketed(self, store: TableStore, rows: DataFrame) -> DataFrame:
+        buckets = store.notes.setdefault("buckets", fixed_partitions(store.spark))
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("string"))
+
+    def _deltas(self, store: TableStore) -> DeltaTable:
+        def merge(rows: DataFrame) -> DataFrame:
+            return self._bucketed(store, self.merge(rows.drop(_BUCKET)))
+
+        return DeltaTable(self.name, merge, _BUCKET)
+
+    def add(self, store: TableStore, delta: DataFrame) -> None:
+        """Write ``delta``. The caller commits it."""
+        self._deltas(store).add(store, self._bucketed(store, delta))
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The merged table."""
+        return self._deltas(store).read(store).drop(_BUCKET)
+
+    def lookup(self, store: TableStore, keys: DataFrame) -> DataFrame:
+        """The merged rows with a ``key`` in ``keys``, which is read twice."""
+        (buckets,) = self._bucketed(store, keys).agg(F.collect_set(_BUCKET)).first()
+        return self._deltas(store).lookup(store, keys.select(self.key), buckets).drop(_BUCKET)
+
+
 def as_revision(rows: DataFrame, store: TableStore) -> DataFrame:
     """Mark rows as newer than all in ``store``, for a table that merges by ``latest_revision``."""
     return rows.withColumn(_REVISION, F.lit(store.version).cast("long"))

@@ -2,6 +2,7 @@
 
 What has to be remembered can be merged in any order, so stored tables are all the state there is.
 A batch adds its own summary to them, and writes new results only for the devices that it concerns.
+It opens only the buckets of those devices, and the deadlines of the days that it moves across.
 
 Like their batch counterparts, both jobs ignore events outside the window and installs outside the
 period. A file is read only once, so they refuse to resume with other bounds: let both reach as far
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import events as ev
-from playtally.functions.days import HOUR, time_slice
+from playtally.functions.days import DAY, HOUR, time_slice
 from playtally.functions.text import stripped
 from playtally.operators import devices
 from playtally.operators.installs import InstallPeriod, install_claims, winning_claims
 from playtally.operators.shapes import stacked
 from playtally.operators.skew import salted_join
 from playtally.operators.window import ExportWindow
-from playtally.sources.deltas import DeltaTable, as_revision, latest_revision
+from playtally.sources.deltas import BucketedTable, DeltaTable, as_revision, latest_revision
 from playtally.sources.installs import pulled_records
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import held, keep_current
@@ -38,12 +39,17 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("user_id").agg(F.max("latest_id").alias("latest_id"))
 
 
-STATUS = DeltaTable("status", latest_revision("user_id"))
-ATTRIBUTION = DeltaTable("attribution", latest_revision("user_id"))
+STATUS = BucketedTable("status", "user_id", latest_revision("user_id"))
+ATTRIBUTION = BucketedTable("attribution", "user_id", latest_revision("user_id"))
 
-_PERIODS = DeltaTable("periods", _merge_periods)
-_SIGHTINGS = DeltaTable("sightings", _merge_sightings)
-_CLAIMS = DeltaTable("claims", winning_claims)
+_PERIODS = BucketedTable("periods", "user_id", _merge_periods)
+_DEADLINES = DeltaTable("deadlines", lambda rows: rows.distinct(), partition_by="due_day")
+_SIGHTINGS = BucketedTable("sightings", "user_id", _merge_sightings)
+_HOLDERS = BucketedTable("holders", "af_id", lambda rows: rows.distinct())
+_CLAIMS = BucketedTable("claims", "af_id", winning_claims)
+
+# State that was stored without buckets cannot be resumed.
+_LAYOUT = {"layout": "buckets"}
 
 
 def _device_status(periods: DataFrame, latest: Column, hours: int) -> DataFrame:
@@ -61,6 +67,14 @@ def _device_status(periods: DataFrame, latest: Column, hours: int) -> DataFrame:
     )
 
 
+def _falling_due(store: TableStore, since: int, until: int) -> DataFrame:
+    """The devices that had a deadline from ``since`` to just before ``until``."""
+    filed = store.folder_counts(_DEADLINES.name)
+    days = [day for day in filed if since // DAY <= int(day) <= until // DAY]
+    deadlines = store.read(_DEADLINES.name, days)
+    return deadlines.where(F.col("due").between(since, until - 1)).select("user_id")
+
+
 def stream_device_inactivity(
     events: DataFrame,
     window: ExportWindow,
@@ -83,8 +97,8 @@ def stream_device_inactivity(
         F.col("event_timestamp").alias("last_event"),
     )
 
-    def silent_at(time: int | None) -> Column:
-        return devices.is_inactive(F.col("last_activity_ts"), F.lit(time), hours)
+    deadline = f"last_activity_ts + {hours * HOUR}L"
+    filing = F.expr(f"{deadline} AS due"), time_slice(deadline, DAY).cast("string").alias("due_day")
 
     def update(batch: DataFrame, store: TableStore) -> None:
         with held(_merge_periods(batch)) as periods:
@@ -93,22 +107,23 @@ def stream_device_inactivity(
             _PERIODS.add(store, periods)
             concerned = periods.select("user_id")
             if before not in (None, latest):
-                due = store.read(STATUS.name).where(silent_at(latest) & ~silent_at(before))
-                concerned = concerned.union(due.select("user_id"))
+                concerned = concerned.union(_falling_due(store, before, latest))
             with held(concerned.distinct()) as revisited:
                 status = _device_status(_PERIODS.lookup(store, revisited), F.lit(latest), hours)
-                STATUS.add(store, as_revision(status, store))
+                with held(status):
+                    STATUS.add(store, as_revision(status, store))
+                    _DEADLINES.add(store, status.where("NOT inactive").select("user_id", *filing))
             store.notes["latest_event"] = latest
 
     settings = {"inactivity_hours": hours, "event_window": window.label}
-    return keep_current(moments, "append", update, output, every, **settings)
+    return keep_current(moments, "append", update, output, every, **settings, **_LAYOUT)
 
 
 def _revise_attribution(store: TableStore, sighted: DataFrame, claimed: DataFrame) -> None:
     """Match the ``sighted`` devices anew, and all devices of the ``claimed`` installs."""
     af_id = stripped("latest_id.value").alias("af_id")
-    holders = store.read(_SIGHTINGS.name).select("user_id", af_id)
-    restated = holders.join(claimed.select("af_id"), "af_id", "left_semi").select("user_id")
+    _HOLDERS.add(store, sighted.select(af_id, "user_id").where("af_id IS NOT NULL"))
+    restated = _HOLDERS.lookup(store, claimed).select("user_id")
     with (
         held(restated.union(sighted.select("user_id")).distinct()) as concerned,
         held(_SIGHTINGS.lookup(store, concerned).select("user_id", af_id)) as known,
@@ -160,4 +175,4 @@ def stream_late_attribution(
             _revise_attribution(store, sighted, claimed)
 
     settings = {"event_window": window.label, "install_period": period.label}
-    return keep_current(both, "append", update, output, every, **settings)
+    return keep_current(both, "append", update, output, every, **settings, **_LAYOUT)

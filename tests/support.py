@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.queries.folder import TABLES, table_location
-from playtally.sources.deltas import DeltaTable
 from playtally.sources.store import TableStore
 from playtally.streaming.runner import arriving_events, arriving_pulls
 from tests.builders import write_file
@@ -64,8 +63,9 @@ def assert_matches_sql(
 
 def last_written(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The rows that the latest commit under ``root`` wrote to a Parquet table."""
-    (folder,) = Path(root).glob(f"v{TableStore(spark, root).version:08d}-*/{table}")
-    return spark.read.parquet(str(folder))
+    store = TableStore(spark, root)
+    (folder,) = Path(root).glob(f"v{store.version:08d}-*/{table}")
+    return spark.read.schema(store.read(table).schema).parquet(str(folder))
 
 
 @contextmanager
@@ -106,4 +106,4 @@ class Inbox:
 
     def stored(self, table):
         store = TableStore(self.spark, self.output)
-        return table.read(store) if isinstance(table, DeltaTable) else store.read(table)
+        return store.read(table) if isinstance(table, str) else table.read(store)

@@ -195,6 +195,30 @@ def test_one_row_after_a_large_batch_writes_one_row(spark, inbox, tmp_path, job)
     assert max(last_written(spark, inbox.output, table).count() for table in tables) == 1
 
 
+@pytest.mark.parametrize("table", [devices.STATUS, devices.ATTRIBUTION], ids=lambda own: own.name)
+def test_a_one_row_batch_opens_only_its_own_bucket(spark, inbox, tmp_path, table):
+    users = [f"u{number}" for number in range(100)]
+    stored = open_folder(spark, write_folder(tmp_path / "in", paid_installs=map(install, users)))
+
+    def run():
+        if table is devices.STATUS:
+            await_all(devices.stream_device_inactivity(inbox.events, WINDOW, inbox.output))
+        else:
+            sources = inbox.events, inbox.pulls, stored.install_records
+            await_all(devices.stream_late_attribution(*sources, WINDOW, PERIOD, inbox.output))
+
+    inbox.deliver(*(event("x", user, af_id=user) for user in users))
+    run()
+    own = TableStore(spark, inbox.output).read(table.name).where("user_id = 'u7'").first()
+    for folder in Path(inbox.output).glob("v*/*/*=*"):
+        if folder.name != f"key_bucket={own.key_bucket}":
+            # Made-up garbage that would fail any read of this folder.
+            (folder / "bad.parquet").write_text("not Parquet")
+    inbox.deliver(event("x", "u7", on=1))
+    run()
+    assert_rows(last_written(spark, inbox.output, table.name).select("user_id"), [("u7",)])
+
+
 def test_dedup_opens_only_the_days_in_its_batch(inbox):
     inbox.deliver(event("x"), event("x", on=1))
     await_all(dedup.stream_event_dedup(inbox.events, inbox.output))
