@@ -4,7 +4,7 @@ Each run commits its tables together with the record of what they contain, so a
 can simply be repeated. The state holds device IDs and must not be published.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,8 @@ def update_device_rollup(delivery: DataFrame, window: ExportWindow, state: str)
 
     ``window`` bounds the plausible clocks. It may grow from run to run, but not shrink. A shard
     outside it is left for a later delivery. An event whose clock lies outside it waits in
-    ``PENDING``, and is merged by the first run whose window holds it.
+    ``PENDING``, and is merged by the first run whose window holds it. The next compaction drops it
+    there.
     """
     store = TableStore(delivery.sparkSession, state)
     before = ExportWindow.from_label(store.notes.get("event_window"))
@@ -80,7 +81,8 @@ def update_device_rollup(delivery: DataFrame, window: ExportWindow, state: str)
         if before and window != before:
             events = fresh.unionByName(PENDING.read(store).where(~before.holds_clock()))
         DEVICES.add(store, devices.device_states(devices.flatten_events(events, window)))
-        PENDING.add(store, fresh.where(~window.holds_clock()))
+        waiting = replace(PENDING, merge=lambda rows: rows.where(~window.holds_clock()))
+        waiting.add(store, waiting.merge(fresh))
         store.commit(shards=sorted([*merged, *new_shards]), event_window=window.label)
     return devices.device_rollup(DEVICES.read(store))
 

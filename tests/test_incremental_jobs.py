@@ -1,5 +1,7 @@
 """Landing shards and keeping tables current, across repeats and stops."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,14 @@ def test_the_churn_report_can_come_from_stored_tables_alone(spark, messy_dir, tm
     from_log = refresh_churn(data, str(tmp_path / "b"))
     for table in from_log.names:
         assert_rows(from_tables.read(table), from_log.read(table))
+
+
+def test_compaction_drops_the_pending_events_that_were_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "PENDING", replace(incremental.PENDING, max_deltas=1))
+    ahead = frame(spark, [event("x", "a", seconds=5 * 86_400), event("x", "b", seconds=1e7)])
+    for last in (1, 9):
+        window = ExportWindow(day(0), day(last))
+        rollup = incremental.update_device_rollup(ahead, window, str(tmp_path))
+    assert_rows(rollup.select("user_id", "events"), [("a", 1)])
+    pending = incremental.PENDING.read(TableStore(spark, str(tmp_path)))
+    assert_rows(pending.select("user_pseudo_id"), [("b",)])
