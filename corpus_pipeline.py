@@ -20,13 +20,17 @@ from playtally.session import start_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the languages in ``lang``.
 
-    A document needs no label of its own to stay.
+    A document needs no label of its own to stay. A long text is judged as a whole, not by its
+    start.
     """
     return language_id.drop_unidentified(docs, language_id.fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen earlier, drop the documents that lose all, and update ``n_chars``."""
+    """Remove lines seen earlier, drop the documents that lose all, and update ``n_chars``.
+
+    Null and empty texts stay, and lines of any length are compared whole.
+    """
     cleaned = line_dedup.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -34,17 +38,23 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents or repeated rows, keep one row with the least ID."""
+    """Of each group of similar documents or repeated rows, keep one row with the least ID.
+
+    Null and empty texts are similar to nothing, and texts of any length are compared whole.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark; null texts hold none."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none, and a text of any length is searched to its end.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token IDs and their decoded text; a null text counts as empty."""
+    """Each document's token IDs and their decoded text, however long; null counts as empty."""
     return bpe.encode_and_decode(docs, tokenizer_file(TOKENIZER))
 
 
