@@ -277,7 +277,7 @@ def _trailing_comments(containers: list[_Part], body: list[_Part]) -> set[_Part]
     return set(_slots(part for part in suspects if part.start() > end))
 
 
-def _reclaim(containers: list[_Part], is_own_text: Callable[[_Part], bool], last: int) -> None:
+def _reclaim(containers: list[_Part], is_own_text: Callable[[_Part], bool], last: float) -> None:
     """Take back the parts that only a doubtful name sets apart from the article.
 
     Such a part belongs to it if it stands between its start and its ``last`` block, and has text of
@@ -302,7 +302,7 @@ def _content(containers: list[_Part]) -> list[_Part]:
     body = [slot for slot in slots if slot.parent.tag not in _TITLES and is_own_text(slot)]
     comments = _trailing_comments(containers, body)
     last = _last_position(slot for slot in body if slot not in comments)
-    _reclaim(containers, is_own_text, last)
+    _reclaim(containers, is_own_text, last if body else inf)
     return [
         slot
         for slot in _slots(containers)

@@ -15,7 +15,7 @@ into characters, which then play the part of its words.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,16 @@ from playtally.scratch import Store, stored, work_tables
 # In a line shorter than this, such as "Chapter 2", one character makes all the difference.
 MIN_BYTES = 16
 
-# A byte that UTF-8 never uses keeps a character from being equal to a word.
-_CHARACTER = b"\xff"
-
 _KEYS_AT_ONCE = 250_000
 _WORD = r"[^\x20\x09-\x0D]"
 
 
+@cache
+def _as_word(character: str) -> bytes:
+    """The first byte, which UTF-8 never uses, keeps a character from being equal to a real word."""
+    return b"\xff" + character.encode().strip()
+
+
 def _units(line: bytes, min_words: int) -> list[bytes]:
     """What an edit changes in this line: a word, a character, or nothing if it is very short."""
     words = line.split()
@@ -48,7 +51,7 @@ def _units(line: bytes, min_words: int) -> list[bytes]:
         return words
     if len(spaced := b" ".join(words)) < MIN_BYTES:
         return []
-    return [_CHARACTER + own.encode().strip() for own in spaced.decode(errors="replace")]
+    return list(map(_as_word, spaced.decode(errors="replace")))
 
 
 def _length_class(length: int) -> int:

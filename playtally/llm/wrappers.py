@@ -161,7 +161,8 @@ def _regrouped(patterns: list[Pattern], models: list[Pattern]) -> list[Pattern]:
                 result.append(pattern)
                 run = result[-len(keys) :] if pattern.key == keys[-1] else []
                 if [part.key for part in run] == keys:
-                    result[-len(keys) :] = [Pattern(GROUP, model.key, children=run)]
+                    pages = max(part.pages for part in run)
+                    result[-len(keys) :] = [Pattern(GROUP, model.key, pages=pages, children=run)]
             patterns = result
     return patterns
 
@@ -275,12 +276,17 @@ def _fold_groups(siblings: list[Pattern]) -> list[Pattern]:
 
 
 def _sign(page: Pattern) -> None:
-    """Make the page the witness of its slots. Copies may differ in links and named surroundings."""
-    texts = (own.checksum for own in page.walk(surroundings=False) if own.chars > own.link_chars)
-    slots = [own for own in page.walk() if own.label == SLOT]
-    witnesses = frozenset([sum(texts) or sum(slot.checksum for slot in slots)])
-    for pattern in (page, *slots):
-        pattern.witnesses = witnesses
+    """Make the page the witness of its slots.
+
+    Copies are known by their headlines and text; they may differ in links and named surroundings.
+    """
+    parts = list(page.walk())
+    headlines = (slot for own in parts if own.label[:2] in ("h1", "h2") for slot in own.children)
+    texts = (own for own in page.walk(surroundings=False) if own.chars > own.link_chars)
+    page.witnesses = frozenset([sum(own.checksum or 0 for own in [*headlines, *texts] or parts)])
+    for own in parts:
+        if own.label == SLOT:
+            own.witnesses = page.witnesses
 
 
 def page_pattern(stream: Iterable[Token]) -> Pattern:

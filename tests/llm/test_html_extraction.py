@@ -240,6 +240,14 @@ def test_within_an_article_evidence_counts_for_more_than_a_doubtful_name(inner):
     assert_site(f"<nav>{{other}}</nav><article><h1>{{own}}</h1><p>{{own}}</p>{inner}<p>{{own}}")
 
 
+def test_a_doubtful_name_cannot_empty_an_article():
+    assert_site("<article><h1>{own}</h1><div class=side-by-side><p>{own}<p>{own}</div></article>")
+
+
+def test_pages_inside_a_form_are_still_distinct():
+    assert_site("<form><div><h1>{own}</h1><p>{own}<div>Like us</div></div></form><div>Legal</div>")
+
+
 @pytest.mark.parametrize("depth", [64, 5000])
 def test_surroundings_are_told_apart_at_any_depth(depth):
     page = "<nav>{other}</nav><article><p>{own}<div>Like us</div></article><footer>{other}</footer>"
