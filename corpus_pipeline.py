@@ -14,7 +14,7 @@ from playtally.llm import bpe, decontamination, language_id, line_dedup, near_de
 from playtally.llm.byte_level import tokenizer_file
 from playtally.llm.queries import TOKENIZER, read_table
 from playtally.scratch import stored, work_tables
-from playtally.session import start_session
+from playtally.session import in_session, start_session, with_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document needs no label of its own to stay. A long text is judged as a whole, not by its
     start.
     """
+    docs = with_small_batches(docs)
     return language_id.drop_unidentified(docs, language_id.fit_language_model(docs))
 
 
@@ -31,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay, and lines of any length are compared whole.
     """
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(with_small_batches(docs))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -42,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null and empty texts are similar to nothing, and texts of any length are compared whole.
     """
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(with_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +51,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts hold none, and a text of any length is searched to its end.
     """
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(with_small_batches(docs), benchmark)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token IDs and their decoded text, however long; null counts as empty."""
-    return bpe.encode_and_decode(docs, tokenizer_file(TOKENIZER))
+    return bpe.encode_and_decode(with_small_batches(docs), tokenizer_file(TOKENIZER))
 
 
 STAGES = [
@@ -75,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         docs = stored(last_filter(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return in_session(last(spark, docs, sf_dir), spark)
 
 
 def main() -> None:

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# No result depends on these; they make plans quicker to build and keep state off the heap.
+# Spark holds each batch for Python several times over, outside the heap.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+# No result depends on these; they make plans quicker to build and keep memory in bounds.
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _DEFAULT_SETTINGS = {
+    _BATCH_BYTES: _SMALL_BATCH,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -70,6 +74,16 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, passed to Python a little at a time unless their session sets a batch size.
+
+    That session is left as it is. Those of ``start_session`` need no other.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None):
+        return rows
+    return in_session(rows, isolated_session(rows.sparkSession, {_BATCH_BYTES: _SMALL_BATCH}))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so small ones do not leave the cluster idle.
 

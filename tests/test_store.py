@@ -10,7 +10,7 @@ import pytest
 from playtally.errors import PlaytallyError, UnfitToPublish, UnreadableManifest
 from playtally.operators.shapes import add_up
 from playtally.scratch import shared_folder, stored, work_tables
-from playtally.session import in_session, isolated_session
+from playtally.session import in_session, isolated_session, with_small_batches
 from playtally.sources import files
 from playtally.sources.deltas import DeltaTable
 from playtally.sources.reports import publish
@@ -107,3 +107,10 @@ def test_an_isolated_session_keeps_its_settings_to_itself(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert in_session(spark.range(5), other).sparkSession is other
     assert spark.catalog.listTables("global_temp", "handover*") == []
+
+
+def test_small_batches_leave_the_callers_session_alone(spark):
+    setting, plain = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    assert with_small_batches(plain.range(3)).sparkSession.conf.get(setting, None)
+    assert plain.conf.get(setting, None) is None
+    assert with_small_batches(rows := spark.range(3)) is rows
