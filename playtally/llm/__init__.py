@@ -10,6 +10,9 @@
 ``html_extraction``  the main text of pages, by wrappers inferred per host
 ``bpe``              byte-level BPE encoding and decoding
 ``token_counts``     word-piece counts, by a longest-match automaton
+``merge_replay``     byte-level BPE from a rank file, by replaying its merges over a corpus
+``lexical_search``   the best documents for some items, by an Aho-Corasick scan
+``prefix_trie``      the shared openings of conversations, by adaptive radix trees
 
 The rest of ``playtally`` does not depend on this package.
 """
