@@ -113,22 +113,27 @@ def append_verdicts(
     stream = stacked([rows.select(F.struct("*").alias(name)) for name, rows in parts.items()])
 
     def update(batch: DataFrame, store: TableStore) -> None:
+        newest, latest = store.notes.get("newest_shard", ""), store.notes.get("latest_event")
+        is_late = F.col("clock.shard") < newest
         with held(batch):
-            found, aside, spans = (batch.dropna(subset=name).select(f"{name}.*") for name in parts)
-            newest, latest = store.notes.get("newest_shard", ""), store.notes.get("latest_event")
-            late = spans.where(F.col("shard") < newest).groupBy("shard")
-            newest, latest = spans.agg(
-                F.greatest(F.max("shard"), F.lit(newest)), F.greatest(F.max("last"), F.lit(latest))
+            newest, latest, *sizes = batch.agg(
+                F.greatest(F.max("clock.shard"), F.lit(newest)),
+                F.greatest(F.max("clock.last"), F.lit(latest)),
+                F.count("verdict"),
+                F.count("untimely"),
+                F.count_if(is_late),
             ).first()
+            found = batch.where("verdict IS NOT NULL").select("verdict.*")
+            late = batch.where(is_late).groupBy("clock.shard")
             added = {
                 table: found.where(F.col(due) < F.lit(latest)) if due else found,
-                SET_ASIDE: aside,
-                LATE_SHARDS: late.agg(F.sum("events").alias("events")),
+                SET_ASIDE: batch.where("untimely IS NOT NULL").select("untimely.*"),
+                LATE_SHARDS: late.agg(F.sum("clock.events").alias("events")),
             }
-            for name, rows in added.items():
-                if name not in store or not rows.isEmpty():
+            for (name, rows), size in zip(added.items(), sizes):
+                if size or name not in store:
                     store.append(name, rows.hint("rebalance"))
-            store.notes.update(newest_shard=newest, latest_event=latest)
+        store.notes.update(newest_shard=newest, latest_event=latest)
 
     stream = in_session(stream, isolated_session(events.sparkSession, _FOLLOW_THE_HORIZON))
     return keep_current(stream, "append", update, output, every, **settings)
