@@ -15,8 +15,7 @@ They are read several times, so store them first, and without floods of equal ro
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,9 @@ _MATCHES_AT_ONCE = 1 << 24
 # A pass also counts longer candidates on speculation, as long as there are only this many.
 _SPECULATIVE = 20_000
 
+# Each range leaves two rows, however large it is. So many tasks add those up.
+_LANES = 16
+
 _STRETCH = "sequence string, ts long, contained binary, nodes array<long>, counts array<long>"
 
 
@@ -117,13 +119,17 @@ def _scan_range(batches: Iterable[pa.RecordBatch], trie: PatternTrie, alphabet:
     return ends
 
 
-def _stitch(stretches: pa.Table, trie: PatternTrie) -> np.ndarray:
-    """The tally of one sequence that touches the end of a range, and all that it carries."""
-    bits = (np.frombuffer(own.as_py(), np.uint8) for own in stretches.sort_by("ts")["contained"])
-    contained = reduce(trie.joined, (np.unpackbits(own, count=trie.size) > 0 for own in bits))
-    tally = contained.astype(np.int64)
-    nodes, counts = (stretches[name].combine_chunks().flatten() for name in ("nodes", "counts"))
-    np.add.at(tally, nodes.to_numpy(), counts.to_numpy())
+def _stitch(batches: Iterable[pa.RecordBatch], trie: PatternTrie) -> np.ndarray:
+    """Add up the sequences that sorted stretches form, and all the tallies that they carry."""
+    tally = np.zeros(trie.size, np.int64)
+    stretches = (stretch for batch in batches for stretch in batch.to_struct_array())
+    for _, own in groupby(stretches, lambda stretch: stretch["sequence"].as_py()):
+        contained = np.arange(trie.size) == 0
+        for stretch in own:
+            bits = np.frombuffer(stretch["contained"].as_py(), np.uint8)
+            contained = trie.joined(contained, np.unpackbits(bits, count=trie.size) > 0)
+            tally[stretch["nodes"].values.to_numpy()] += stretch["counts"].values.to_numpy()
+        tally += contained
     return tally
 
 
@@ -160,15 +166,16 @@ class SortedSequences:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(_scan_range(batches, trie.value, alphabet), fields)
 
-        def stitch(stretches: pa.Table) -> pa.Table:
-            counts = _stitch(stretches, trie.value)[trie.value.wanted]
+        def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = _stitch(batches, trie.value)[trie.value.wanted]
             seen = np.flatnonzero(counts)
-            return pa.table({"index": first + seen, "support": counts[seen]})
+            yield pa.record_batch({"index": first + seen, "support": counts[seen]})
 
         return (
             self.moments.mapInArrow(scan, _STRETCH)
-            .groupBy("sequence")
-            .applyInArrow(stitch, "index long, support long")
+            .repartition(F.pmod(F.xxhash64("sequence"), F.lit(_LANES)))
+            .sortWithinPartitions("sequence", "ts")
+            .mapInArrow(stitch, "index long, support long")
             .groupBy("index")
             .agg(F.sum("support").alias("support"))
         )
