@@ -10,7 +10,7 @@ it contains. Every part of a candidate is counted too, so the sets of two neighb
 give the set of both.
 
 ``steps`` are tables of a ``sequence``, which is a number or text, a time ``ts`` and an ``item``.
-They are read several times, so store them first, and without floods of equal rows.
+They are read several times, so store them first.
 """
 
 from collections import defaultdict
@@ -142,12 +142,13 @@ class SortedSequences:
     def __init__(self, steps: DataFrame, items: Sequence[str], patterns_at_once: int = 200_000):
         self._alphabet, self._patterns_at_once = len(items), patterns_at_once
         code = F.array_position(F.lit(list(items)).cast("array<string>"), F.col("item")) - 1
+        # The ranges are cut last, since an aggregate is free to deal its rows out anew.
         moments = (
             steps.select(F.col("sequence").cast("string"), "ts", code.cast("int").alias("code"))
             .where("code >= 0")
-            .repartitionByRange(fixed_partitions(steps.sparkSession), "sequence", "ts")
             .groupBy("sequence", "ts")
             .agg(F.collect_set("code").alias("codes"))
+            .repartitionByRange(fixed_partitions(steps.sparkSession), "sequence", "ts")
             .sortWithinPartitions("sequence", "ts")
         )
         self.moments = checkpointed(moments)
