@@ -10,7 +10,7 @@ from playtally.functions import events as ev
 from playtally.models.sequence_mining import frequent_patterns
 from playtally.operators import devices
 from playtally.operators.sequences import session_steps
-from playtally.scratch import work_tables
+from playtally.scratch import checkpointed, work_tables
 from playtally.session import run_together
 
 
@@ -69,3 +69,53 @@ def exit_sequences(
         exit_share.alias("exit_share"),
         (exit_share / F.try_divide("background_support", F.lit(all_sessions))).alias("lift"),
     )
+
+
+def _beside_parts(patterns: DataFrame) -> DataFrame:
+    """Each pattern with the counts of every ``part`` that lacks one of its events.
+
+    The parts of a frequent pattern are frequent, so only the empty one has no row. All sessions
+    contain it, and a pattern's own share and lift tell how many those are.
+    """
+    shortened = "transform(pattern, (left_out, gap) -> filter(pattern, (item, nth) -> nth != gap))"
+    parts = patterns.selectExpr("pattern part", "exits part_exits", "sessions part_sessions")
+    totals = {"part_exits": "exits / exit_share", "part_sessions": "sessions * lift / exit_share"}
+    return (
+        patterns.withColumn("part", F.explode(F.array_distinct(F.expr(shortened))))
+        .join(parts, "part", "left")
+        .withColumns({name: F.expr(f"ifnull({name}, round({n}))") for name, n in totals.items()})
+    )
+
+
+def exit_signals(patterns: DataFrame, false_alarm: float = 0.05) -> DataFrame:
+    """Tell the ``exit_sequences`` that warn of an exit from those that only contain a warning.
+
+    A pattern inherits the lift of any telling event in it, so thousands look alarming. Here its
+    ``exit_rate``, the exits among its sessions, is held against that of each pattern that is one
+    event shorter (Webb, "Discovering significant patterns", Machine Learning 2007). ``part_rate``
+    is the highest of those, and ``z`` the least lead in standard errors; 0 where the two cannot
+    differ. A ``signal`` leads by so much that chance would give any signal at all with a
+    probability of at most about ``false_alarm``, if sessions were independent of each other.
+
+    A pattern is ``closed`` unless a longer one is in the very same exits. Every pattern keeps its
+    row. ``patterns`` has to be the whole result, not a selection from it.
+    """
+    if not 0 < false_alarm < 1:
+        raise ValueError("false_alarm must lie between 0 and 1")
+    patterns = checkpointed(patterns)
+    pairs = _beside_parts(patterns).withColumn("rate", F.expr("part_exits / part_sessions"))
+    undrawn = "try_divide(part_sessions - sessions, part_sessions - 1)"
+    lead = f"try_divide(exits - sessions * rate, sqrt(sessions * rate * (1 - rate) * {undrawn}))"
+    tested = pairs.groupBy("pattern", "exits", "sessions").agg(
+        F.expr("exits / sessions AS exit_rate"),
+        F.expr("max(rate) AS part_rate"),
+        F.expr(f"min(zeroifnull({lead})) AS z"),
+    )
+    # A normal variable exceeds z with a probability below exp(-z * z / 2).
+    needed = F.sqrt(2 * F.ln(patterns.agg(F.count("*")).scalar() / false_alarm))
+    absorbed = pairs.where("exits = part_exits").selectExpr("part AS pattern", "false AS closed")
+    return (
+        tested.withColumn("signal", F.col("z") >= needed)
+        .join(absorbed.distinct(), "pattern", "left")
+        .fillna({"closed": True})
+    )

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from math import sqrt
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playtally.models.exits import exit_sequences
+from playtally.models.exits import exit_sequences, exit_signals
 from playtally.models.sequence_mining import PatternTrie, SortedSequences, frequent_patterns
 from playtally.operators.devices import flatten_events
 from playtally.operators.window import ExportWindow
@@ -94,3 +95,39 @@ def test_only_the_last_session_of_an_inactive_device_is_an_exit(spark):
     ]
     found = exit_sequences(flatten_events(frame(spark, rows), WINDOW), min_share=0.5, min_exits=1)
     assert_rows(found, [(["level_lose"], 3, 4, 0.75, 1.125), (["level_lose"] * 2, 2, 3, 0.5, 1.0)])
+
+
+def signals_of(spark, counts, all_exits, all_sessions):
+    rows = [
+        (list(pattern), exits, n, exits / all_exits, exits / all_exits / (n / all_sessions))
+        for pattern, (exits, n) in counts.items()
+    ]
+    schema = "pattern array<string>, exits long, sessions long, exit_share double, lift double"
+    found = exit_signals(spark.createDataFrame(rows, schema)).collect()
+    return {"".join(row.pattern): row for row in found}
+
+
+def test_a_pattern_is_held_against_its_strongest_part(spark):
+    counts = {"a": (60, 100), "b": (20, 200), "ab": (20, 40), "aa": (60, 100)}
+    found = signals_of(spark, counts, 100, 1000)
+    z_of_a, z_of_ab = 50 / sqrt(9 * 900 / 999), -4 / sqrt(9.6 * 60 / 99)
+    assert found["a"][3:] == pytest.approx((0.6, 0.1, z_of_a, True, False))
+    assert found["b"][3:] == pytest.approx((0.1, 0.1, 0.0, False, False))
+    assert found["ab"][3:] == pytest.approx((0.5, 0.6, z_of_ab, False, True))
+    assert found["aa"][3:] == pytest.approx((0.6, 0.6, 0.0, False, True))
+
+
+def test_of_all_patterns_with_a_high_lift_only_the_planted_one_and_its_parts_are_signals(spark):
+    random = Random(3)
+    played = ["".join(random.choices("abcde", k=5)) for _ in range(6000)]
+    exits, sessions = Counter(), Counter()
+    for items in played:
+        held = {"".join(pick) for size in range(6) for pick in combinations(items, size)}
+        sessions.update(held)
+        exits.update(held if random.random() < (0.7 if "ab" in held else 0.1) else ())
+    counts = {pattern: (n, sessions[pattern]) for pattern, n in exits.items() if n >= 20}
+    totals = counts.pop("")
+    found = signals_of(spark, counts, *totals)
+    assert found.keys() == counts.keys()
+    assert sum(row.exit_rate > 0.5 for row in found.values()) > 50
+    assert {pattern for pattern, row in found.items() if row.signal} == {"a", "b", "ab"}
