@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.models import exits, survival
+from playtally.models import exits, hazards, survival
 from playtally.operators import funnels
 from playtally.queries.folder import open_folder
 
@@ -12,6 +12,11 @@ def exit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return exits.exit_sequences(open_folder(spark, data_dir).flat)
 
 
+def exit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of those sequences foretell an exit better than any shorter part of them does."""
+    return exits.exit_signals(exit_sequences(spark, data_dir))
+
+
 def time_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's survival curve with its interval, tested against all other players."""
     subjects = survival.player_durations(open_folder(spark, data_dir).players)
@@ -23,6 +28,13 @@ def campaign_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.lifetimes(time_to_churn(spark, data_dir), "campaign")
 
 
+def churn_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each trait of the install day changes the rate of leaving, with the others held equal."""
+    data = open_folder(spark, data_dir)
+    subjects = hazards.install_day_subjects(data.players, data.install_days)
+    return hazards.hazard_ratios(subjects, hazards.TRAITS)
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that lead to a level, a win, a reward and a purchase in 24 hours."""
     return funnels.ordered_funnel(open_folder(spark, data_dir).flat, funnels.purchase_steps())
