@@ -3,6 +3,9 @@
 A first open follows its install within seconds, so such devices can be linked by time to the
 installs that no device has claimed. To measure how well that works, a fifth of the known one-to-one
 matches are taken apart and thrown in with them. The model cannot tell those from the others.
+
+With many installs a second, time no longer singles out one of them. It still says how likely each
+campaign is, and those chances add up to the devices that a campaign's reports are missing.
 """
 
 from dataclasses import asdict, dataclass
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 from playtally.errors import PlaytallyError
 from playtally.functions import events as ev
 from playtally.functions.days import SECOND, time_slice
+from playtally.functions.numbers import exact
 from playtally.functions.text import stripped
 from playtally.models.time_linkage import REACH, LinkModel, Timeline
+from playtally.operators.shapes import add_up
 from playtally.scratch import checkpointed
 from playtally.sources.store import TableStore
 
@@ -82,6 +87,34 @@ class Unattributed:
             "user_id", "open_ts", "true_id IS NOT NULL AS held_out", "af_id", "campaign", "score"
         )
 
+    def campaign_chances(self, timeline: Timeline, model: LinkModel) -> DataFrame:
+        """The ``chance`` that a device that opened in a ``second`` came from a ``campaign``."""
+        labelled = self.candidates.selectExpr("second", "campaign AS label")
+        return timeline.label_chances(model, labelled).withColumnRenamed("label", "campaign")
+
+    def campaign_totals(self, chances: DataFrame) -> DataFrame:
+        """Add up ``campaign_chances`` for every campaign that has a candidate.
+
+        ``unclaimed`` counts its installs without a device, and ``recovered`` is the number of
+        devices without an ID that are expected to be its own. As a check, ``held_out_expected`` is
+        the same estimate for the held-out devices, of which it really has ``held_out``.
+        """
+        openings = self.devices.groupBy(time_slice("open_ts", SECOND).alias("second")).agg(
+            F.expr("count_if(true_id IS NULL) AS recovered"),
+            F.expr("count(true_id) AS held_out_expected"),
+        )
+        estimates = ("recovered", "held_out_expected")
+        expected = chances.join(openings, "second").select(
+            "campaign", *(exact(F.col("chance") * F.col(name)).alias(name) for name in estimates)
+        )
+        hidden = self.devices.selectExpr("true_id AS af_id", "1 AS held_out").dropna()
+        counted = self.candidates.join(hidden, "af_id", "left").selectExpr(
+            "campaign", "int(held_out IS NULL) AS unclaimed", "held_out"
+        )
+        measures = ("unclaimed", "recovered", "held_out", "held_out_expected")
+        totals = add_up([counted, expected], ["campaign"], measures)
+        return totals.withColumns({name: F.col(name).cast("double") for name in estimates})
+
     def quality(self, attributed: DataFrame) -> DataFrame:
         """One row on the held-out devices in ``attributed``; a share of nothing is null.
 

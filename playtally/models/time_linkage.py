@@ -14,6 +14,7 @@ null.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ _MESSAGE_ROUNDS, _EM_ROUNDS = 50, 12
 # In judging how busy a block is, the rate of its whole day weighs as much as this many records.
 _PRIOR = 20
 
+_GAP_MATCHES = "gap long, matches double"
+
 
 @dataclass(frozen=True)
 class LinkModel:
@@ -66,6 +69,7 @@ class _Pairs(NamedTuple):
     count: np.ndarray
     score: np.ndarray
     at_home: np.ndarray
+    block: pa.StructScalar
 
 
 def match_probabilities(
@@ -96,7 +100,8 @@ def _scored_pairs(block: pa.StructScalar, odds: np.ndarray) -> _Pairs:
     weight = odds[second[left] - second[right] + reach] / rate
     score = match_probabilities(left, right, weight, lefts[left], rights[right])
     at_home = second[left] // _BLOCK == block["block"].as_py()
-    return _Pairs(second[left], second[right], lefts[left] * 1.0 * rights[right], score, at_home)
+    count = lefts[left] * 1.0 * rights[right]
+    return _Pairs(second[left], second[right], count, score, at_home, block)
 
 
 def _chosen(pairs: _Pairs) -> np.ndarray:
@@ -121,6 +126,24 @@ def _links(pairs: _Pairs) -> dict[str, np.ndarray]:
     return {name: getattr(pairs, name)[chosen] for name in ("left", "right", "score")}
 
 
+def _label_chances(pairs: _Pairs) -> dict[str, np.ndarray | pa.Array]:
+    """Per left second and label, the summed scores of all right records that have the label."""
+    second, label, count = pairs.block["labels"].values.flatten()
+    labels = label.dictionary_encode(null_encoding="encode")
+    offered, row = np.unique(second.to_numpy(), return_inverse=True)
+    records = np.zeros((len(offered), len(labels.dictionary)))
+    records[row, labels.indices.to_numpy()] = count.to_numpy()
+
+    score, right = pairs.score[pairs.at_home], offered.searchsorted(pairs.right[pairs.at_home])
+    seeking, firsts = np.unique(pairs.left[pairs.at_home], return_index=True)
+    chances = np.zeros((len(seeking), len(labels.dictionary)))
+    for own, (first, end) in zip(chances, pairwise([*firsts, len(score)])):
+        own[:] = score[first:end] @ records[right[first:end]]
+    at, code = map(np.ascontiguousarray, np.nonzero(chances))
+    names = labels.dictionary.take(code)
+    return {"second": seeking[at], "label": names, "chance": chances[at, code]}
+
+
 def _smoothed(matches: np.ndarray) -> list[float]:
     """A distribution from matches per gap, level within bins that widen away from a gap of 0."""
     gap = np.arange(len(matches)) - len(matches) // 2 + 0.5
@@ -129,6 +152,21 @@ def _smoothed(matches: np.ndarray) -> list[float]:
     return (density / density.sum()).tolist()
 
 
+def _per_block(
+    blocks: DataFrame, model: LinkModel, summary: Callable[[_Pairs], dict], schema: str
+) -> DataFrame:
+    ship_package(blocks.sparkSession)
+    strangers = (1 - model.left_share) * (1 - model.right_share)
+    odds = np.array(model.gaps) * model.left_share / strangers
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scored = (_scored_pairs(block, odds) for block in batch.to_struct_array())
+            yield from (pa.record_batch(summary(own)) for own in scored if len(own.left))
+
+    return blocks.mapInArrow(apply, schema)
+
+
 class Timeline:
     """The records of both sides by second, laid out for fitting and for linking."""
 
@@ -148,12 +186,9 @@ class Timeline:
                 F.expr("min(right_id) AS right_id"),
             )
         )
-        # A block also sees the rivals of its records' partners, which are up to two reaches away.
-        first, last = (time_slice(f"second + {side * 2 * reach}", _BLOCK) for side in (-1, 1))
         day = Window.partitionBy(time_slice("second", _DAY))
         self._blocks = checkpointed(
-            self._seconds.withColumn("rate", F.sum("rights").over(day) / _DAY)
-            .withColumn("block", F.explode(F.sequence(first, last)))
+            self._in_blocks(self._seconds.withColumn("rate", F.sum("rights").over(day) / _DAY))
             .repartition(fixed_partitions(left.sparkSession), "block")
             .groupBy("block")
             .agg(
@@ -164,20 +199,10 @@ class Timeline:
             .where("array_max(lefts) > 0 AND array_max(rights) > 0")
         )
 
-    def _per_block(
-        self, model: LinkModel, summary: Callable[[_Pairs], dict], schema: str
-    ) -> DataFrame:
-        ship_package(self._blocks.sparkSession)
-        strangers = (1 - model.left_share) * (1 - model.right_share)
-        odds = np.array(model.gaps) * model.left_share / strangers
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scored = (_scored_pairs(block, odds) for block in batch.to_struct_array())
-                if found := [pa.record_batch(summary(own)) for own in scored if len(own.left)]:
-                    yield pa.concat_batches(found)
-
-        return self._blocks.mapInArrow(apply, schema)
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """A block also sees the rivals of its records' partners, up to two reaches away."""
+        first, last = (time_slice(f"second + {side * 2 * self.reach}", _BLOCK) for side in (-1, 1))
+        return rows.withColumn("block", F.explode(F.sequence(first, last)))
 
     def fit(self, known_gaps: DataFrame) -> LinkModel:
         """Learn from the ``gap`` of each known match and from the records themselves.
@@ -189,7 +214,7 @@ class Timeline:
         lefts, rights = (n or 0 for n in self._seconds.groupBy().sum("lefts", "rights").first())
         model = LinkModel(_smoothed(known))
         for _ in range(_EM_ROUNDS):
-            expected = self._per_block(model, _expected_matches, "gap long, matches double")
+            expected = _per_block(self._blocks, model, _expected_matches, _GAP_MATCHES)
             expected, before = self._matches_by_gap(expected), model
             shares = (float(expected.sum() + 1) / (records + 2) for records in (lefts, rights))
             model = LinkModel(_smoothed(known + expected), *(min(share, 0.999) for share in shares))
@@ -211,13 +236,16 @@ class Timeline:
         _, links, correct = np.array(sorted(bins, reverse=True), float).reshape(-1, 3).cumsum(0).T
         return float(np.max(correct / (links + lefts), initial=0))
 
-    def links(self, model: LinkModel) -> DataFrame:
-        """``left_id``, ``right_id`` and ``score`` of every link. No record is in two of them."""
+    def _check_reach(self, model: LinkModel) -> None:
         if model.reach > self.reach:
             raise ValueError(f"The model needs a timeline with a reach of {model.reach} seconds")
+
+    def links(self, model: LinkModel) -> DataFrame:
+        """``left_id``, ``right_id`` and ``score`` of every link. No record is in two of them."""
+        self._check_reach(model)
         # Two neighbouring blocks may have chosen the same right record.
         links = (
-            self._per_block(model, _links, "left long, right long, score double")
+            _per_block(self._blocks, model, _links, "left long, right long, score double")
             .where(F.col("score") >= model.min_score)
             .groupBy("right")
             .agg(F.max(F.struct("score", "left")).alias("best"))
@@ -226,3 +254,18 @@ class Timeline:
         for side in ("left", "right"):
             links = links.join(self._seconds.selectExpr(f"second AS {side}", f"{side}_id"), side)
         return links.select("left_id", "right_id", "score")
+
+    def label_chances(self, model: LinkModel, right: DataFrame) -> DataFrame:
+        """The ``chance`` that a left record of a ``second`` has a partner with a ``label``.
+
+        ``right`` gives the ``second`` and the text ``label`` of every right record. Unlike a link,
+        this needs no choice among the records of one second, so it works however crowded time is.
+        What a second's chances lack of 1 is the chance of having no partner. A block holds one
+        number per second and label.
+        """
+        self._check_reach(model)
+        counts = right.groupBy("second", "label").count()
+        labels = F.collect_list(F.struct("second", "label", "count")).alias("labels")
+        blocks = self._blocks.join(self._in_blocks(counts).groupBy("block").agg(labels), "block")
+        blocks = blocks.repartition(fixed_partitions(right.sparkSession), "block")
+        return _per_block(blocks, model, _label_chances, "second long, label string, chance double")

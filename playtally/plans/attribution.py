@@ -3,12 +3,25 @@
 from dataclasses import replace
 
 from playtally.models.attribution import Unattributed, load_link_model, save_link_model
+from playtally.models.time_linkage import LinkModel, Timeline
 from playtally.operators.installs import timed_installs
 from playtally.plans.inputs import GameData
 from playtally.sources.store import TableStore
 
 LINKS = "inferred_links"
 QUALITY = "held_out_quality"
+CHANCES = "campaign_chances"
+RECOVERED = "recovered_devices"
+
+
+def _prepared(data: GameData, state: str, train: bool) -> tuple[Unattributed, Timeline, LinkModel]:
+    """What is to be linked, and the model that is saved in ``state/model``."""
+    model_location = f"{state}/model"
+    task = Unattributed.split(data.flat, timed_installs(data.install_records, data.period))
+    timeline = task.timeline()
+    if train:
+        save_link_model(data.spark, model_location, timeline.fit(task.known_gaps))
+    return task, timeline, load_link_model(data.spark, model_location)
 
 
 def infer_attribution(
@@ -20,17 +33,26 @@ def infer_attribution(
     published. They come from the model saved in ``state/model``, which is fitted anew unless
     ``train`` is off. A ``min_score`` above the model's own trades recall for precision.
     """
-    spark, model_location = data.spark, f"{state}/model"
-    task = Unattributed.split(data.flat, timed_installs(data.install_records, data.period))
-    timeline = task.timeline()
-    if train:
-        save_link_model(spark, model_location, timeline.fit(task.known_gaps))
-    model = load_link_model(spark, model_location)
+    task, timeline, model = _prepared(data, state, train)
     if min_score is not None:
         model = replace(model, min_score=min_score)
 
-    store = TableStore(spark, state)
+    store = TableStore(data.spark, state)
     store.write({LINKS: task.attributed(timeline.links(model))})
     store.write({QUALITY: task.quality(store.read(LINKS))})
     store.commit(min_score=model.min_score, install_period=data.period.label)
     return store
+
+
+def recover_campaigns(data: GameData, state: str, train: bool = True) -> TableStore:
+    """Replace the tables ``CHANCES`` and ``RECOVERED`` under ``state``.
+
+    This shares out the devices without an ID among the campaigns, also where too many install at
+    once for ``infer_attribution`` to link any. Both jobs use the same saved model.
+    """
+    task, timeline, model = _prepared(data, state, train)
+    store = TableStore(data.spark, state)
+    store.write({CHANCES: task.campaign_chances(timeline, model)})
+    store.write({RECOVERED: task.campaign_totals(store.read(CHANCES))})
+    store.commit(install_period=data.period.label)
+    return store

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators import identity, installs, quality
 from playtally.operators.skew import spread_out
 from playtally.operators.window import logged_days
-from playtally.plans.attribution import LINKS, infer_attribution
+from playtally.plans.attribution import LINKS, RECOVERED, infer_attribution, recover_campaigns
 from playtally.plans.campaigns import refresh_matched_installs
 from playtally.plans.installs import load_installs, merge_pulls
 from playtally.queries.folder import open_folder, read_table
@@ -58,6 +58,12 @@ def inferred_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_attribution(open_folder(spark, data_dir), new_folder(spark, "links")).read(LINKS)
 
 
+def recovered_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices without an ID each campaign probably brought, checked on hidden matches."""
+    data, state = open_folder(spark, data_dir), new_folder(spark, "links")
+    return recover_campaigns(data, state).read(RECOVERED)
+
+
 def install_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """First opens, cohort sizes and reported installs side by side per day."""
     data = open_folder(spark, data_dir)

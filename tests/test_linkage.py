@@ -8,13 +8,20 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.errors import PlaytallyError
 from playtally.functions.days import SECOND, leading_second
 from playtally.models.attribution import Unattributed, load_link_model
 from playtally.models.time_linkage import LinkModel, Timeline, match_probabilities
 from playtally.operators.installs import timed_installs
-from playtally.plans.attribution import LINKS, QUALITY, infer_attribution
+from playtally.plans.attribution import (
+    LINKS,
+    QUALITY,
+    RECOVERED,
+    infer_attribution,
+    recover_campaigns,
+)
 from playtally.queries.folder import open_folder
 from tests.builders import at, day, event, install, write_folder
 from tests.support import assert_rows
@@ -91,6 +98,38 @@ def test_links_cross_blocks_and_a_flooded_second_is_left_alone(spark):
     assert_rows(links.drop("score"), [("a", "x"), ("b", "y")])
 
 
+def test_records_of_one_second_add_up_to_the_chance_of_their_label(spark):
+    left = spark.createDataFrame([("a", 3601), ("alone", 90_000)], RECORDS)
+    labelled = [("w", 3598, "x"), ("x", 3598, "x"), ("y", 3598, None), ("z", None, "z")]
+    right = spark.createDataFrame(labelled, f"{RECORDS}, label string")
+    timeline, model = Timeline(left, right), LinkModel([1 / 21] * 21)
+    assert timeline.links(model).isEmpty()
+    found = {row[:2]: row.chance for row in timeline.label_chances(model, right).collect()}
+    assert found == pytest.approx({(3601, "x"): 2 / 3, (3601, None): 1 / 3}, abs=1e-3)
+
+
+def test_campaigns_are_recovered_where_time_is_too_crowded_for_any_link(spark):
+    # Ten installs a second. Two campaigns take turns in bursts, and a third runs all the time.
+    campaign = "if(id % 10 < 2, 'steady', if(id div 2000 % 3 = 0, 'rare', 'common')) AS campaign"
+    installs = spark.range(12_000).selectExpr("id", campaign, "3000 + id div 10 AS second")
+    opened = installs.where("pmod(xxhash64(id), 2) = 0").withColumn("gap", F.expr("id % 7"))
+    true_id = "if(pmod(hash(id), 2) = 0, string(id), NULL) AS true_id"
+    task = Unattributed(
+        opened.selectExpr("string(id) user_id", f"(second + gap) * {SECOND} open_ts", true_id),
+        installs.selectExpr("string(id) AS af_id", "campaign", "second"),
+        opened.select("gap"),
+    )
+    timeline = task.timeline(reach=20)
+    model = timeline.fit(task.known_gaps)
+    assert timeline.links(model).isEmpty()
+    totals = task.campaign_totals(task.campaign_chances(timeline, model)).collect()
+    devices = dict(opened.groupBy("campaign").count().collect())
+    assert len(totals) == 3 and sum(row.unclaimed + row.held_out for row in totals) == 12_000
+    for row in totals:
+        assert row.held_out_expected == pytest.approx(row.held_out, rel=0.15)
+        assert row.recovered == pytest.approx(devices[row.campaign] - row.held_out, rel=0.15)
+
+
 def test_clock_times_are_read_to_the_second(spark):
     endings = {" 01:02:03": 3723, "T01:02:03.999Z": 3723, " 01:02": 3720}
     endings |= dict.fromkeys(["", "T1", " 24:00:00", " 01:02:60", "  01:02:03"])
@@ -139,11 +178,18 @@ def test_the_job_matches_hidden_installs_and_repeats_itself(spark, medium_dir, t
     strict = infer_attribution(data, state, train=False, min_score=0.95).read(QUALITY).first()
     assert strict.linked < quality.linked and strict.precision >= quality.precision
 
+    totals = recover_campaigns(data, state, train=False).read(RECOVERED).collect()
+    assert sum(row.held_out for row in totals) == len(truth)
+    assert sum(abs(row.held_out_expected - row.held_out) for row in totals) < 0.25 * len(truth)
+
 
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 def test_the_job_copes_with_dirt_and_with_nothing(spark, request, folder, tmp_path):
-    stored = infer_attribution(open_folder(spark, request.getfixturevalue(folder)), str(tmp_path))
+    data = open_folder(spark, request.getfixturevalue(folder))
+    stored = infer_attribution(data, str(tmp_path))
     rows = stored.read(LINKS).collect()
     assert len({row.user_id for row in rows}) == len(rows)
     assert all((row.af_id is None) == (row.score is None) == (row.campaign is None) for row in rows)
     assert stored.read(QUALITY).first().held_out == sum(row.held_out for row in rows)
+    totals = recover_campaigns(data, str(tmp_path), train=False).read(RECOVERED).collect()
+    assert sum(row.recovered + row.held_out_expected for row in totals) <= len(rows)
