@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.errors import PlaytallyError, UnfitToPublish
 from playtally.functions.days import HOUR
 from playtally.functions.events import named
-from playtally.models import exits, survival
+from playtally.models import exits, hazards, survival
 from playtally.operators import funnels
 from playtally.operators.campaigns import CAMPAIGN_DAYS
 from playtally.operators.devices import INACTIVITY_HOURS
@@ -228,10 +228,11 @@ def _economy(spark: SparkSession, args: Namespace) -> None:
 
 @_command("exit-sequences", "events", "inactivity-hours", "min-share", "output")
 def _exit_sequences(spark: SparkSession, args: Namespace) -> None:
-    """Publish the sequences of events that are common in last sessions."""
+    """Publish the sequences of events that are common in last sessions, and test each."""
     flat, hours = _data(spark, args).flat, args.inactivity_hours
-    patterns = exits.exit_sequences(flat, args.min_share, hours=hours)
-    publish(spark, args.output, {"exit_sequences": patterns})
+    patterns = checkpointed(exits.exit_sequences(flat, args.min_share, hours=hours))
+    signals = exits.exit_signals(patterns)
+    publish(spark, args.output, {"exit_sequences": patterns, "exit_signals": signals})
 
 
 @_command("survival", *_CHURN, "horizon")
@@ -243,6 +244,14 @@ def _survival(spark: SparkSession, args: Namespace) -> None:
     publish(spark, args.output, {"time_to_churn": curves, "campaign_lifetimes": summary})
 
 
+@_command("hazards", *_REPORT, "inactivity-hours")
+def _hazards(spark: SparkSession, args: Namespace) -> None:
+    """Publish which traits of the install day go with leaving sooner."""
+    data = _data(spark, args)
+    subjects = hazards.install_day_subjects(data.players, data.install_days)
+    publish(spark, args.output, {"churn_hazards": hazards.hazard_ratios(subjects, hazards.TRAITS)})
+
+
 @_command("funnel", "events", "steps", "within-hours", "output")
 def _funnel(spark: SparkSession, args: Namespace) -> None:
     """Publish how far players get through a sequence of events in a given time."""
@@ -326,6 +335,13 @@ def _infer_attribution(spark: SparkSession, args: Namespace) -> None:
     _emit(stored.read(attribution.QUALITY))
 
 
+@_command("recover-campaigns", "events", *_INSTALLS, "state", "keep-model")
+def _recover_campaigns(spark: SparkSession, args: Namespace) -> None:
+    """Share out the devices without an attribution ID among the campaigns, and print the totals."""
+    stored = attribution.recover_campaigns(_data(spark, args), args.state, not args.keep_model)
+    _emit(stored.read(attribution.RECOVERED))
+
+
 @_command("update-audiences", *_SHARDS, *_INSTALLS, "install-table", "state")
 def _update_audiences(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered shards to the stored sets of users per day and campaign."""

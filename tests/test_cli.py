@@ -49,8 +49,10 @@ def run(spark, tmp_path):
         (f"economy {STATE} --output {{out}}/report", "balances"),
         ("exit-sequences --events {events} --min-share 0.5 --output {out}", "exit_sequences"),
         (f"survival {REPORT} --horizon 7", "campaign_lifetimes"),
+        (f"hazards {REPORT}", "churn_hazards"),
         ("funnel --events {events} --steps first_open spend --output {out}", "ordered_funnel"),
         (f"infer-attribution {STATE} {INSTALLS} --min-score 0.9", "inferred_links"),
+        (f"recover-campaigns {STATE} {INSTALLS}", "recovered_devices"),
         (f"match-installs {STATE} {INSTALLS}", "matched_installs"),
         (f"land-shards {STATE}", "quarantine"),
         (f"update-daily {STATE} --first-shard 20260701", "daily"),
