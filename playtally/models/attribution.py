@@ -33,7 +33,8 @@ class Unattributed:
 
     ``devices``     ``user_id``, ``open_ts`` and ``true_id``, which only held-out devices have
     ``candidates``  ``af_id``, ``campaign`` and ``second`` of the installs without a visible device
-    ``known_gaps``  the seconds from install to first open in the matches that are not held out
+    ``known_gaps``  the seconds from install to first open in the matches that are not held out,
+                    null if the install has no clock time
     """
 
     devices: DataFrame
@@ -67,10 +68,11 @@ class Unattributed:
         )
         without_id = devices.where("af_id IS NULL AND open_ts IS NOT NULL")
         hidden = matches.where("held_out").select(devices.columns)
+        known = matches.where("NOT held_out AND open_ts IS NOT NULL")
         return cls(
             without_id.union(hidden).withColumnRenamed("af_id", "true_id"),
             matches.where("held_out OR devices IS NULL").select(installs.columns),
-            matches.where("NOT held_out").select((open_second - F.col("second")).alias("gap")),
+            known.select((open_second - F.col("second")).alias("gap")),
         )
 
     def timeline(self, reach: int = REACH) -> Timeline:
@@ -92,20 +94,26 @@ class Unattributed:
         labelled = self.candidates.selectExpr("second", "campaign AS label")
         return timeline.label_chances(model, labelled).withColumnRenamed("label", "campaign")
 
-    def campaign_totals(self, chances: DataFrame) -> DataFrame:
+    def campaign_totals(self, chances: DataFrame, reach: int = REACH) -> DataFrame:
         """Add up ``campaign_chances`` for every campaign that has a candidate.
 
         ``unclaimed`` counts its installs without a device, and ``recovered`` is the number of
         devices without an ID that are expected to be its own. As a check, ``held_out_expected`` is
         the same estimate for the held-out devices, of which it really has ``held_out``.
+
+        The model sees only installs within ``reach`` seconds. Both estimates are scaled up for the
+        others, as far as the known matches have them, on the assumption that campaigns are alike
+        in this.
         """
+        scale = self.known_gaps.selectExpr(f"(count(*) + 1) / (count_if(abs(gap) <= {reach}) + 1)")
+        share = F.col("chance") * scale.scalar()
         openings = self.devices.groupBy(time_slice("open_ts", SECOND).alias("second")).agg(
             F.expr("count_if(true_id IS NULL) AS recovered"),
             F.expr("count(true_id) AS held_out_expected"),
         )
         estimates = ("recovered", "held_out_expected")
         expected = chances.join(openings, "second").select(
-            "campaign", *(exact(F.col("chance") * F.col(name)).alias(name) for name in estimates)
+            "campaign", *(exact(share * F.col(name)).alias(name) for name in estimates)
         )
         hidden = self.devices.selectExpr("true_id AS af_id", "1 AS held_out").dropna()
         counted = self.candidates.join(hidden, "af_id", "left").selectExpr(

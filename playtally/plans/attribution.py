@@ -53,6 +53,6 @@ def recover_campaigns(data: GameData, state: str, train: bool = True) -> TableSt
     task, timeline, model = _prepared(data, state, train)
     store = TableStore(data.spark, state)
     store.write({CHANCES: task.campaign_chances(timeline, model)})
-    store.write({RECOVERED: task.campaign_totals(store.read(CHANCES))})
+    store.write({RECOVERED: task.campaign_totals(store.read(CHANCES), model.reach)})
     store.commit(install_period=data.period.label)
     return store

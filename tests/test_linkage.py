@@ -16,6 +16,7 @@ from playtally.models.attribution import Unattributed, load_link_model
 from playtally.models.time_linkage import LinkModel, Timeline, match_probabilities
 from playtally.operators.installs import timed_installs
 from playtally.plans.attribution import (
+    CHANCES,
     LINKS,
     QUALITY,
     RECOVERED,
@@ -180,6 +181,7 @@ def test_the_job_matches_hidden_installs_and_repeats_itself(spark, medium_dir, t
 
     totals = recover_campaigns(data, state, train=False).read(RECOVERED).collect()
     assert sum(row.held_out for row in totals) == len(truth)
+    assert sum(row.held_out_expected for row in totals) == pytest.approx(len(truth), rel=0.1)
     assert sum(abs(row.held_out_expected - row.held_out) for row in totals) < 0.25 * len(truth)
 
 
@@ -191,5 +193,8 @@ def test_the_job_copes_with_dirt_and_with_nothing(spark, request, folder, tmp_pa
     assert len({row.user_id for row in rows}) == len(rows)
     assert all((row.af_id is None) == (row.score is None) == (row.campaign is None) for row in rows)
     assert stored.read(QUALITY).first().held_out == sum(row.held_out for row in rows)
-    totals = recover_campaigns(data, str(tmp_path), train=False).read(RECOVERED).collect()
-    assert sum(row.recovered + row.held_out_expected for row in totals) <= len(rows)
+    stored = recover_campaigns(data, str(tmp_path), train=False)
+    seconds = stored.read(CHANCES).groupBy("second").sum("chance").collect()
+    assert all(0 < total < 1 for _, total in seconds)
+    totals = stored.read(RECOVERED).collect()
+    assert sum(row.held_out for row in totals) == sum(row.held_out for row in rows)
