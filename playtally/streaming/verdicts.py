@@ -39,6 +39,8 @@ _END_SHARD, _END_TIME = "end", 25 * _CYCLE
 _FOLLOW_THE_HORIZON = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 _GROUPS_AT_ONCE = 500_000
 
+CHECKSUM_FILES = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+
 
 def is_timely() -> Column:
     """Whether an event's clock shows its shard's day or one of the few days before. Never null."""
@@ -107,6 +109,10 @@ def append_verdicts(
 
     A verdict with a ``due`` column needs a timely event later than that, even at the end. All three
     tables are committed together.
+
+    The state gets no separate checksum files unless the session sets ``CHECKSUM_FILES``. Spark
+    starts four threads per partition for them, which outlive the query, so a few starts in one
+    application can exhaust an executor. The checksums within compressed state files remain.
     """
     clock = _clock(events, output, margin_seconds).select("shard", "last", "events")
     parts = {"verdict": verdicts, "untimely": untimely, "clock": clock}
@@ -135,7 +141,9 @@ def append_verdicts(
                     store.append(name, rows.hint("rebalance"))
         store.notes.update(newest_shard=newest, latest_event=latest)
 
-    stream = in_session(stream, isolated_session(events.sparkSession, _FOLLOW_THE_HORIZON))
+    spark = events.sparkSession
+    checksums = {CHECKSUM_FILES: spark.conf.get(CHECKSUM_FILES, "false")}
+    stream = in_session(stream, isolated_session(spark, _FOLLOW_THE_HORIZON | checksums))
     return keep_current(stream, "append", update, output, every, **settings)
 
 

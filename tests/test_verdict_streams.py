@@ -1,6 +1,7 @@
 """Lapse alerts and unanswered requests are written once, in time, and leave little state."""
 
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,9 +11,15 @@ from playtally.sources.store import TableStore
 from playtally.streaming.lapses import ALERTS, stream_lapse_alerts
 from playtally.streaming.runner import await_all
 from playtally.streaming.unanswered import UNANSWERED, stream_unanswered_requests
-from playtally.streaming.verdicts import LATE_SHARDS, SET_ASIDE, local_spans, run_to_end
+from playtally.streaming.verdicts import (
+    CHECKSUM_FILES,
+    LATE_SHARDS,
+    SET_ASIDE,
+    local_spans,
+    run_to_end,
+)
 from tests.builders import at, event, shard
-from tests.support import Inbox, assert_rows, stopped_before_commit
+from tests.support import Inbox, assert_rows, stopped_before_commit, temporary_setting
 
 TICK = 1e-6
 
@@ -39,6 +46,10 @@ def state_rows(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
 
+def state_threads(spark):
+    return spark._jvm.Thread.getAllStackTraces().keySet().toString().count("CheckpointFileManager")
+
+
 def test_each_lapse_raises_one_final_alert_across_failures(spark, inbox):
     start = partial(stream_lapse_alerts, inbox.events, inbox.output)
     inbox.deliver(
@@ -116,6 +127,17 @@ def test_requests_are_settled_and_forgotten_as_the_horizon_passes(spark, inbox):
     assert inbox.stored(LATE_SHARDS).isEmpty()
 
 
+def test_state_leaves_no_threads_behind_unless_the_session_asks_for_checksum_files(spark, inbox):
+    before = state_threads(spark)
+    inbox.deliver(beat("a", 0))
+    await_all(stream_lapse_alerts(inbox.events, f"{inbox.output}/plain"))
+    assert state_threads(spark) <= before and not any(Path(inbox.output).rglob("[0-9]*.crc"))
+
+    with temporary_setting(spark, CHECKSUM_FILES, "true"):
+        await_all(stream_lapse_alerts(inbox.events, f"{inbox.output}/checked"))
+    assert any(Path(inbox.output).rglob("[0-9]*.crc"))
+
+
 def test_a_flood_shrinks_to_one_span_per_task(spark):
     flood = spark.range(90_000, numPartitions=3).selectExpr("'clone' AS user_id", "id AS ts")
     expected = [("clone", first, first + 29_999, 30_000) for first in (0, 30_000, 60_000)]
