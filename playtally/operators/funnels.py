@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from playtally.functions import events as ev
 from playtally.functions.days import DAY, SECOND, time_slice, utc_day
 from playtally.operators.devices import is_quest_claim
-from playtally.operators.skew import TIME_SLICE
+from playtally.operators.skew import TIME_SLICE, salted_join
+from playtally.scratch import stored
+
+_NO_LIMIT = 2**63 - 1
 
 
 def purchase_steps() -> list[Column]:
@@ -104,3 +107,50 @@ def ordered_funnel(flat: DataFrame, steps: Sequence[Column], within: int = DAY)
     )
     days = devices.groupBy("d").agg(F.array(*figures).alias("steps"))
     return days.select("d", F.inline("steps"))
+
+
+def stopped_entries(flat: DataFrame, steps: Sequence[Column], within: int = DAY) -> DataFrame:
+    """The entries that stop short: ``user_id``, ``entered``, the missed ``step`` and a ``reason``.
+
+    The reason is the first that holds:
+
+    - ``late``: the device took the step after the time limit;
+    - ``pending``: no device has an event after the limit, so the entry may still go on;
+    - ``stayed``: the device was seen after the limit, but never took the step;
+    - ``left``: it was not seen after the limit.
+
+    Rows without a device are ignored, and repeated rows change nothing.
+    """
+    if within < 0:
+        raise ValueError("A funnel needs a time limit that is not negative")
+    timely = F.size(F.filter("times", lambda time: time - F.col("times")[0] <= within))
+    entries = funnel_entries(flat, steps, _NO_LIMIT).select(
+        "user_id",
+        F.col("times")[0].alias("entered"),
+        (timely + 1).alias("step"),
+        (F.size("times") > timely).alias("late"),
+    )
+    stopped = stored(entries.where(F.col("step") <= len(steps)))
+    devices = flat.where("user_id IS NOT NULL").groupBy("user_id")
+    seen = stored(devices.agg(F.max("event_timestamp").alias("last_seen")))
+    reason = (
+        F.when(F.col("late"), "late")
+        .when(seen.agg(F.max("last_seen")).scalar() - F.col("entered") <= within, "pending")
+        .when(F.col("last_seen") - F.col("entered") > within, "stayed")
+        .otherwise("left")
+    )
+    joined = salted_join(stopped, seen, "user_id", ["entered"])
+    return joined.select("user_id", "entered", "step", reason.alias("reason"))
+
+
+def funnel_dropoffs(flat: DataFrame, steps: Sequence[Column], within: int = DAY) -> DataFrame:
+    """Per UTC day of entry, missed ``step`` and ``reason``: the ``stopped_entries``.
+
+    A day's ``entries`` at a step add up to what ``ordered_funnel`` loses there, and ``share`` is of
+    that loss. ``users`` are their devices. A reason that does not occur has no row.
+    """
+    keys = ["d", "step", "reason"]
+    stopped = stopped_entries(flat, steps, within).withColumn("d", utc_day("entered"))
+    devices = stopped.groupBy(*keys, "user_id").count()
+    counts = devices.groupBy(*keys).agg(F.expr("sum(count) entries"), F.expr("count(*) users"))
+    return counts.withColumn("share", F.expr("entries / sum(entries) OVER (PARTITION BY d, step)"))

@@ -75,3 +75,39 @@ def test_a_cloned_device_is_shared_among_tasks(spark):
         entries = funnels.funnel_entries(flat, list(map(named, "012")))
         tasks = entries.groupBy(F.spark_partition_id()).agg(F.sum(F.size("times"))).collect()
     assert sum(steps for _, steps in tasks) == 30_000 and max(steps for _, steps in tasks) < 6000
+
+
+def test_each_reason_for_stopping_and_its_edge(spark):
+    logs = {
+        "through": [(0, "a"), (4, "b"), (10, "c")],
+        "late": [(0, "a"), (4, "b"), (11, "c")],
+        "stayed": [(0, "a"), (11, None)],
+        "left": [(0, "a"), (0, "a"), (10, "c")],
+        "just over": [(89, "a")],
+        "pending": [(90, "a"), (100, "b")],
+        None: [(0, "a"), (500, "b")],
+    }
+    flat = spark.createDataFrame([(user, *row) for user in logs for row in logs[user]], FLAT)
+    assert_rows(
+        funnels.stopped_entries(flat, list(map(named, "abc")), 10),
+        [
+            ("late", 0, 3, "late"),
+            ("stayed", 0, 2, "stayed"),
+            ("left", 0, 2, "left"),
+            ("just over", 89, 2, "left"),
+            ("pending", 90, 3, "pending"),
+        ],
+    )
+
+
+def test_dropoffs_add_up_to_what_the_funnel_loses(spark):
+    random, steps = Random(3), list(map(named, "abcd"))
+    rows = [
+        (f"u{random.randrange(40)}", random.randrange(5 * DAY), random.choice("aabbcdx"))
+        for _ in range(600)
+    ]
+    flat = spark.createDataFrame(rows, FLAT)
+    reached = {row[:2]: row.entries for row in funnels.ordered_funnel(flat, steps).collect()}
+    lost = [(d, n, reached[d, n - 1] - entries) for (d, n), entries in reached.items() if n > 1]
+    dropoffs = funnels.funnel_dropoffs(flat, steps).groupBy("d", "step").sum("entries", "share")
+    assert_rows(dropoffs, [(*loss, 1.0) for loss in lost if loss[2]])
