@@ -20,6 +20,7 @@ from playtally.shipping import ship_package
 
 GRAINS = ("d", "d,country", "d,v")
 METRICS = ("users", "revenue")
+_KEYS = ("grain", "country", "v")
 
 # Relative differences below these are ties between totals, and noise from the order of additions.
 _TIE, _NOISE = 1e-9, 1e-13
@@ -97,15 +98,18 @@ def level_segments(
     )
 
 
-def kpi_change_points(cube: DataFrame, penalty_factor: float = 1.0) -> DataFrame:
-    """The ``level_segments`` of users and revenue, overall and in each country and build.
+def kpi_series(cube: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The ``value`` of each ``metric`` in the daily rows of ``engagement.kpi_cube``, and its days.
 
-    ``cube`` is ``engagement.kpi_cube``. The last day is partial and would look like a drop, so it
-    is left out.
+    The last day is partial and would look like a drop, so it is not among those days.
     """
-    keys = ["grain", "country", "v"]
     figures = (F.col(metric).cast("double") for metric in METRICS)
-    daily = checkpointed(cube.where(F.col("grain").isin(*GRAINS)).select(*keys, "d", *figures))
+    daily = checkpointed(cube.where(F.col("grain").isin(*GRAINS)).select(*_KEYS, "d", *figures))
     days = sorted(row.d for row in daily.where("grain = 'd'").select("d").collect())
-    series = daily.unpivot([*keys, "d"], list(METRICS), "metric", "value")
-    return level_segments(series, [*keys, "metric"], days[:-1], penalty_factor)
+    return daily.unpivot([*_KEYS, "d"], list(METRICS), "metric", "value"), days[:-1]
+
+
+def kpi_change_points(cube: DataFrame, penalty_factor: float = 1.0) -> DataFrame:
+    """The ``level_segments`` of the ``kpi_series``, overall and in each country and build."""
+    series, days = kpi_series(cube)
+    return level_segments(series, [*_KEYS, "metric"], days, penalty_factor)
