@@ -9,16 +9,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.errors import PlaytallyError, UnfitToPublish
 from playtally.functions.days import HOUR
 from playtally.functions.events import named
-from playtally.models import exits, hazards, survival
-from playtally.operators import funnels
+from playtally.models import change_drivers, change_points, exits, hazards, survival
+from playtally.operators import frequency, funnels
+from playtally.operators.activity import user_days
 from playtally.operators.campaigns import CAMPAIGN_DAYS
 from playtally.operators.devices import INACTIVITY_HOURS
+from playtally.operators.engagement import kpi_cube
 from playtally.operators.installs import ORGANIC, PAID, InstallPeriod
 from playtally.operators.payloads import validate_payloads
 from playtally.operators.retention import RETENTION_DAYS
@@ -90,6 +92,8 @@ _OPTIONS = {
     "min-share": {"type": float, "default": 0.01, "help": "the share of exits a pattern needs"},
     "steps": {"nargs": "+", "metavar": "EVENT", "help": "by default, from session to purchase"},
     "within-hours": {"type": float, "default": 24, "help": "the time allowed for all steps"},
+    "penalty-factor": {"type": float, "default": 1.0, "help": "higher finds fewer level changes"},
+    "window-days": {"type": int, "default": frequency.WINDOW_DAYS, "help": "the days to count in"},
     "horizon": {"type": int, "default": 14, "help": "the days over which the mean stay is taken"},
     "keep-model": {"action": "store_true", "help": "link with the saved model; do not train"},
     "min-score": {"type": float, "help": "the probability a link needs; by default learned"},
@@ -252,20 +256,49 @@ def _hazards(spark: SparkSession, args: Namespace) -> None:
     publish(spark, args.output, {"churn_hazards": hazards.hazard_ratios(subjects, hazards.TRAITS)})
 
 
+def _funnel_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[Column], int]:
+    steps = list(map(named, args.steps)) if args.steps else funnels.purchase_steps()
+    return _data(spark, args).flat, steps, round(args.within_hours * HOUR)
+
+
 @_command("funnel", "events", "steps", "within-hours", "output")
 def _funnel(spark: SparkSession, args: Namespace) -> None:
     """Publish how far players get through a sequence of events in a given time."""
-    steps = list(map(named, args.steps)) if args.steps else funnels.purchase_steps()
-    days = funnels.ordered_funnel(_data(spark, args).flat, steps, round(args.within_hours * HOUR))
+    days = funnels.ordered_funnel(*_funnel_inputs(spark, args))
     publish(spark, args.output, {"ordered_funnel": days})
 
 
+@_command("funnel-dropoffs", "events", "steps", "within-hours", "output")
+def _funnel_dropoffs(spark: SparkSession, args: Namespace) -> None:
+    """Publish why players miss each step of a sequence of events."""
+    reasons = funnels.funnel_dropoffs(*_funnel_inputs(spark, args))
+    publish(spark, args.output, {"funnel_dropoffs": reasons})
+
+
+@_command("change-points", "events", "penalty-factor", "output")
+def _change_points(spark: SparkSession, args: Namespace) -> None:
+    """Publish when users and revenue changed their level, and which parts lie behind that."""
+    cube = checkpointed(kpi_cube(user_days(_data(spark, args).events, by=["country", "v"])))
+    tables = {
+        "kpi_change_points": change_points.kpi_change_points(cube, args.penalty_factor),
+        "kpi_change_drivers": change_drivers.kpi_change_drivers(cube, args.penalty_factor),
+    }
+    publish(spark, args.output, tables)
+
+
 @_command("audience-overlap", "state", "output")
 def _audience_overlap(spark: SparkSession, args: Namespace) -> None:
     """Publish how many users any two days or campaigns share, from the stored user sets."""
     publish(spark, args.output, {"audience_overlap": audiences.stored_overlap(spark, args.state)})
 
 
+@_command("play-frequency", "state", "window-days", "output")
+def _play_frequency(spark: SparkSession, args: Namespace) -> None:
+    """Publish on how many of the last days users played, from the stored user sets."""
+    days = frequency.play_frequency(audiences.stored_user_sets(spark, args.state), args.window_days)
+    publish(spark, args.output, {"play_frequency": days})
+
+
 @_command("all-reports", *_REPORT, "inactivity-hours", "allow-no-claims")
 def _all_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish all five reports, resuming a run that was stopped."""

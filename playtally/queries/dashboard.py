@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.models import change_points
-from playtally.operators import activity, ads, engagement, levels, purchases, retention
+from playtally.models import change_drivers, change_points
+from playtally.operators import activity, ads, engagement, frequency, levels, purchases, retention
 from playtally.operators.activity import user_days
 from playtally.plans import audiences, economy, figures, kpi
 from playtally.queries.folder import open_folder, read_table
@@ -69,6 +69,11 @@ def kpi_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.kpi_change_points(kpi_cube(spark, data_dir))
 
 
+def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries and builds that lie behind each change in the overall level."""
+    return change_drivers.kpi_change_drivers(kpi_cube(spark, data_dir))
+
+
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users of each day and campaign, and count those that any two of them share."""
     data, state = open_folder(spark, data_dir), new_folder(spark, "audiences")
@@ -76,6 +81,13 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.stored_overlap(spark, state)
 
 
+def play_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users of each day, and count on how many of the last 28 days they played."""
+    data, state = open_folder(spark, data_dir), new_folder(spark, "audiences")
+    audiences.update_user_sets(data.events, data.installs, state)
+    return frequency.play_frequency(audiences.stored_user_sets(spark, state))
+
+
 def currency_economy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the currency report, and return each day's flows, supply and balances."""
     state, output = new_folder(spark, "balances"), new_folder(spark, "economy")

@@ -38,3 +38,8 @@ def churn_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that lead to a level, a win, a reward and a purchase in 24 hours."""
     return funnels.ordered_funnel(open_folder(spark, data_dir).flat, funnels.purchase_steps())
+
+
+def funnel_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why that funnel loses sessions at each step: too late, still open, played on, or left."""
+    return funnels.funnel_dropoffs(open_folder(spark, data_dir).flat, funnels.purchase_steps())

@@ -51,6 +51,8 @@ def run(spark, tmp_path):
         (f"survival {REPORT} --horizon 7", "campaign_lifetimes"),
         (f"hazards {REPORT}", "churn_hazards"),
         ("funnel --events {events} --steps first_open spend --output {out}", "ordered_funnel"),
+        ("funnel-dropoffs --events {events} --within-hours 1 --output {out}", "funnel_dropoffs"),
+        ("change-points --events {events} --penalty-factor 2 --output {out}", "kpi_change_drivers"),
         (f"infer-attribution {STATE} {INSTALLS} --min-score 0.9", "inferred_links"),
         (f"recover-campaigns {STATE} {INSTALLS}", "recovered_devices"),
         (f"match-installs {STATE} {INSTALLS}", "matched_installs"),
