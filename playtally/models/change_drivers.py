@@ -3,6 +3,8 @@
 The largest part usually moves most, so size alone would always name it. A part is a suspect if it
 accounts for much of the shift, and the suspects are taken by how far their share of the whole has
 changed (Bhagwan et al., "Adtributor: Revenue debugging in advertising systems", NSDI 2014).
+Here a part is measured against all movement in its dimension, not against the net shift. Otherwise
+every release would be blamed, only because users move to it from the build before.
 
 All work is on one row per part and day, and each such row serves at most two changes.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from playtally.functions.days import day_literal
 from playtally.models.change_points import kpi_series, level_segments
 
-# The share of a shift that makes a part a suspect, and the share that explains the shift.
+# The share of a dimension's movement that makes a part a suspect, and that which explains a shift.
 MIN_SHARE, ENOUGH_SHARE = 0.1, 0.67
 
 # Decisions are made on this many decimals, so the order of additions does not sway them.
@@ -65,8 +67,9 @@ def change_drivers(
       way and null if the shifts cancel out;
     - ``surprise``, which adds up over a dimension to between 0 (the mix of parts is unchanged) and
       1 (no part is left). Negative means count by their size;
-    - ``is_driver``, for the most surprising parts with ``min_share`` or more, until they hold
-      ``enough_share``. If they never do, the dimension has no driver. Ties go by label.
+    - ``is_driver``, for the most surprising parts that moved with the sum by ``min_share`` or more
+      of the dimension's movement in both directions, until they hold ``enough_share`` of it. If
+      they never do, as when parts just trade places, there is no driver. Ties go by label.
     """
     if not 0 < min_share <= enough_share:
         raise ValueError("min_share must be positive and at most enough_share")
@@ -90,10 +93,15 @@ def change_drivers(
             "mix_before": F.zeroifnull(share(F.abs("mean_before"))),
             "mix_after": F.zeroifnull(share(F.abs("mean_after"))),
         }
-    ).withColumn("surprise", _divergence(F.col("mix_before"), F.col("mix_after")))
+    ).withColumns(
+        {
+            "surprise": _divergence(F.col("mix_before"), F.col("mix_after")),
+            "movement": F.try_divide("shift_share", F.sum(F.abs("shift_share")).over(whole)),
+        }
+    )
 
-    suspect = F.round(F.zeroifnull("shift_share"), _PLACES) >= min_share
-    explained = F.sum(F.when(suspect, F.col("shift_share")))
+    suspect = F.round(F.zeroifnull("movement"), _PLACES) >= min_share
+    explained = F.sum(F.when(suspect, F.col("movement")))
     by_surprise = whole.orderBy(F.round("surprise", _PLACES).desc(), "label")
     by_all, by_earlier = (
         F.round(F.zeroifnull(explained.over(rows)), _PLACES) >= enough_share

@@ -20,20 +20,22 @@ def plain_drivers(means):
         shares[label] = (after - before) / total if total else None
         mix = abs(before) / sizes[0], abs(after) / sizes[1]
         surprises[label] = sum(own * log2(2 * own / sum(mix)) for own in mix if own) / 2
-    drivers = []
+    gross = sum(abs(share or 0) for share in shares.values()) or 1
+    drivers, moved = [], {label: (share or 0) / gross for label, share in shares.items()}
     for label in sorted(means, key=lambda own: (-round(surprises[own], 10), own is not None, own)):
-        if round(shares[label] or 0, 10) >= 0.1 and sum(map(shares.get, drivers)) < 0.67:
+        if round(moved[label], 10) >= 0.1 and sum(map(moved.get, drivers)) < 0.67:
             drivers.append(label)
-    enough = sum(map(shares.get, drivers)) >= 0.67
+    enough = sum(map(moved.get, drivers)) >= 0.67
     for label, pair in means.items():
         yield label, *map(float, pair), shares[label], surprises[label], enough and label in drivers
 
 
-def test_surprise_goes_before_size_and_a_diffuse_shift_has_no_driver(spark):
+def test_surprise_goes_before_size_and_neither_growth_nor_a_release_has_a_driver(spark):
     dimensions = {
         "small part": {"large": (1000, 1020), "small": (10, 90)},
         "diffuse": {str(label): (10, 15) for label in range(20)},
-        "tied": {None: (0, 40), "a": (0, 40), "b": (0, 40), "refunds": (0, -20)},
+        "tied": {**dict.fromkeys([None, "a", "b", "c"], (0, 45)), "refunds": (0, -20)},
+        "release": {"old": (100, 10), "new": (0, 110)},
         "cancelled": {"old": (8, 0), "new": (0, 8)},
     }
     parts = spark.createDataFrame(
@@ -56,7 +58,7 @@ def test_surprise_goes_before_size_and_a_diffuse_shift_has_no_driver(spark):
         for row in plain_drivers(means)
     ]
     named = {row[2:4] for row in expected if row[-1]}
-    assert named == {("small part", "small"), ("tied", None), ("tied", "a")}
+    assert named == {("small part", "small"), ("tied", None), ("tied", "a"), ("tied", "b")}
     assert_rows(change_drivers(parts, segments, ["metric"], [day(0), day(2), day(3)]), expected)
 
 
