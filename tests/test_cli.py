@@ -92,6 +92,13 @@ def test_overlaps_are_published_from_the_stored_sets(spark, run, tmp_path):
     assert TableStore(spark, str(tmp_path / "out/report")).read("audience_overlap").count() == 3
 
 
+def test_frequencies_are_published_from_the_stored_sets(spark, run, tmp_path):
+    assert run(f"update-audiences {STATE} {INSTALLS}") == 0
+    assert run("play-frequency --state {out} --window-days 3 --output {out}/report") == 0
+    published = TableStore(spark, str(tmp_path / "out/report")).read("play_frequency")
+    assert [row.days_active for row in sorted(published.collect())] == [1, 2]
+
+
 def test_an_erasure_fails_until_the_listed_folders_are_gone(run, capsys, tmp_path):
     assert run("land-shards --events {events} --state {out}/log") == 0
     for name in ("paid", "organic"):

@@ -42,6 +42,7 @@ def explain(spark, small_dir, capsys):
         "churn_tiles",
         "device_summaries",
         "folded_version_dau",
+        "funnel_dropoffs",
         "install_csv_parse",
         "install_row_audit",
         "kpi_restatement",
