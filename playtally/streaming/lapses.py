@@ -3,8 +3,13 @@
 A device's state is the number of its alerts, the time that the latest one covers, and its open runs
 of heartbeats. Runs lie more than the inactivity limit apart and are settled as the horizon passes,
 so only a few are open at once. A timer in event time wakes the devices that send nothing more.
+
+A call into Python with state costs milliseconds, far more than following one device. So devices
+share their state and their timer in buckets, and a batch makes at most one call per bucket.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,12 +26,14 @@ from playtally.shipping import ship_package
 from playtally.streaming import verdicts
 
 ALERTS = "alerts"
+BUCKETS = 1024
 
 _ALERT = "user_id string, heartbeat_ts long, due_ts long, lapse_no int"
-_STATE = "lapses int, covered long, firsts array<long>, lasts array<long>"
+_STATE = "devices string"
+_NEW_DEVICE = (0, -(2**63), ())
 
 
-def _runs(spans: Iterable[tuple[int, int]], limit: int) -> list[list[int]]:
+def _runs(spans: Iterable[list[int]], limit: int) -> list[list[int]]:
     """Merge spans of heartbeats that are at most ``limit`` apart."""
     runs = []
     for first, last in sorted(spans):
@@ -37,36 +44,48 @@ def _runs(spans: Iterable[tuple[int, int]], limit: int) -> list[list[int]]:
     return runs
 
 
-def _follow_device(
-    limit: int, key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+def _follow_devices(
+    limit: int, bucket: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    lapses, covered, firsts, lasts = state.getOption or (0, -(2**63), [], [])
-    spans = list(zip(firsts, lasts))
+    devices, arrived = json.loads(*state.getOption or ["{}"]), defaultdict(list)
     for rows in arrivals:
-        spans += zip(rows["first"].tolist(), rows["last"].tolist())
-    runs = _runs((span for span in spans if span[1] > covered), limit)
-
-    horizon, alerts = state.getCurrentWatermarkMs() * 1000 - verdicts.TIME_SHIFT, []
-    while runs and runs[0][1] + limit < horizon:
-        _, heartbeat = runs.pop(0)
-        lapses, covered = lapses + 1, heartbeat + limit
-        alerts.append((*key, heartbeat, covered, lapses))
-
-    state.update((lapses, covered, [first for first, _ in runs], [last for _, last in runs]))
-    if runs:
-        state.setTimeoutTimestamp((runs[0][1] + limit + verdicts.TIME_SHIFT) // 1000)
+        for user, *span in zip(*(rows[name].tolist() for name in ("user_id", "first", "last"))):
+            arrived[user].append(span)
+
+    horizon, alerts, waiting = state.getCurrentWatermarkMs() * 1000 - verdicts.TIME_SHIFT, [], []
+    for user in arrived.keys() | (user for user, (_, _, runs) in devices.items() if runs):
+        lapses, covered, runs = devices.get(user, _NEW_DEVICE)
+        runs = _runs((span for span in (*runs, *arrived[user]) if span[1] > covered), limit)
+        while runs and runs[0][1] + limit < horizon:
+            _, heartbeat = runs.pop(0)
+            lapses, covered = lapses + 1, heartbeat + limit
+            alerts.append((user, heartbeat, covered, lapses))
+        devices[user] = lapses, covered, runs
+        if runs:
+            waiting.append(runs[0][1])
+
+    state.update((json.dumps(devices, separators=(",", ":")),))
+    if waiting:
+        state.setTimeoutTimestamp((min(waiting) + limit + verdicts.TIME_SHIFT) // 1000)
     if alerts:
         yield pd.DataFrame(alerts, columns=["user_id", "heartbeat_ts", "due_ts", "lapse_no"])
 
 
 def stream_lapse_alerts(
-    events: DataFrame, output: str, every: str | None = None, hours: int = INACTIVITY_HOURS
+    events: DataFrame,
+    output: str,
+    every: str | None = None,
+    hours: int = INACTIVITY_HOURS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Append to ``ALERTS`` every timely heartbeat that no other follows within ``hours``.
 
     ``due_ts`` is the end of that time, and ``lapse_no`` counts the device's lapses from 1. An alert
     is written once no timely event can cancel it, and is never changed. Shards have to arrive in
     order; ``verdicts.run_to_end`` settles the lapses that are due but still waiting.
+
+    A bucket is read and written whole, so choose ``buckets`` to leave each with well under 100,000
+    devices. A stream keeps the number that it starts with.
     """
     ship_package(events.sparkSession)
     limit = hours * HOUR
@@ -84,9 +103,10 @@ def stream_lapse_alerts(
     # Without a time of their own, late heartbeats still count unless an alert already covers them.
     alerts = (
         verdicts.with_event_time(spans, "time", F.lit(None).cast("long"))
-        .groupBy("user_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            partial(_follow_device, limit),
+            partial(_follow_devices, limit),
             _ALERT,
             _STATE,
             "append",
@@ -94,6 +114,7 @@ def stream_lapse_alerts(
         )
     )
     untimely = events.where(~verdicts.is_timely())
+    settings = {"inactivity_hours": hours, "buckets": buckets}
     return verdicts.append_verdicts(
-        events, alerts, untimely, ALERTS, output, every, due="due_ts", inactivity_hours=hours
+        events, alerts, untimely, ALERTS, output, every, due="due_ts", **settings
     )
