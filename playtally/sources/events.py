@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.errors import SchemaMismatch
+from playtally.session import in_session, small_split_session
 from playtally.sources import schemas
 from playtally.sources.store import TableStore
 
@@ -20,12 +21,17 @@ def read_events(
 
     ``location`` is Parquet with a ``shard`` column, a tree of ``shard=yyyyMMdd`` folders, or the
     output of ``plans.landing.land_shards``. Shard folders outside the range are never opened.
+
+    Each task gets a small share of the files. Taking a device's latest value and writing by shard
+    both sort all rows of a task, and need no more memory for a larger log this way.
     """
-    store = TableStore(spark, location)
+    reader = small_split_session(spark)
+    store = TableStore(reader, location)
     if LANDED_TABLE in store:
         events = store.read(LANDED_TABLE)
     else:
-        events = spark.read.schema(schemas.EVENTS).parquet(location)
+        events = reader.read.schema(schemas.EVENTS).parquet(location)
+    events = in_session(events, spark)
     if first_shard is not None:
         events = events.where(F.col("shard") >= first_shard)
     if last_shard is not None:
