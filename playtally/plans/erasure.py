@@ -21,8 +21,8 @@ from playtally.functions.events import attribution_id
 from playtally.functions.text import stripped
 from playtally.operators.shapes import add_up, stacked
 from playtally.plans.landing import QUARANTINE
-from playtally.scratch import work_tables
-from playtally.session import run_together
+from playtally.scratch import Store, work_tables
+from playtally.session import run_together, small_split_session
 from playtally.sources.events import LANDED_TABLE
 from playtally.sources.installs import LANDED_REPORT
 from playtally.sources.reports import publish
@@ -35,6 +35,10 @@ _KEYS = ["table_name", "shard"]
 # How Spark spells an empty value in a folder's name.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A mask has a bit for each of 4,096 consecutive rows of a file, and takes at most about 1 KB.
+_BLOCK = ["_file", "_block"]
+_BROADCAST_MASKS = 100_000
+
 
 @dataclass(frozen=True)
 class StoredInputs:
@@ -70,6 +74,32 @@ def _survivors(flagged: DataFrame) -> DataFrame:
     return flagged.where("NOT doomed").drop("doomed")
 
 
+def _with_places(stored: DataFrame) -> DataFrame:
+    """Add where each row lies: its ``_file``, and the ``_block``, ``_word`` and ``_bit`` in it."""
+    return stored.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.row_index DIV 4096 AS _block",
+        "int(_metadata.row_index DIV 64 % 64) AS _word",
+        "shiftleft(1L, int(_metadata.row_index % 64)) AS _bit",
+    )
+
+
+def _masks(doomed: DataFrame) -> DataFrame:
+    """Per block with any of these places, a ``_mask`` that maps its words to their bits."""
+    words = doomed.groupBy(*_BLOCK, "_word").agg(F.bit_or("_bit").alias("_bits"))
+    mask = F.map_from_entries(F.collect_list(F.struct("_word", "_bits")))
+    return words.groupBy(*_BLOCK).agg(mask.alias("_mask"))
+
+
+def _masked(placed: DataFrame, masks: DataFrame) -> DataFrame:
+    """Replace the places by ``doomed``. Rows are shuffled only if the masks are too many."""
+    strategy = "broadcast" if masks.count() <= _BROADCAST_MASKS else "shuffle_hash"
+    joined = placed.join(masks.hint(strategy), _BLOCK, "left")
+    doomed = F.expr("(zeroifnull(try_element_at(_mask, _word)) & _bit) != 0")
+    return joined.withColumn("doomed", doomed).drop(*_BLOCK, "_word", "_bit", "_mask")
+
+
 class _Report:
     """A stored install report, which is replaced as a whole."""
 
@@ -82,45 +112,64 @@ class _Report:
     def flagged(self, rows: DataFrame, subjects: _Subjects) -> DataFrame:
         return _flagged(rows, (stripped("appsflyer_id"), subjects.ids))
 
-    def rewrite(self, subjects: _Subjects, shards: Collection[str | None]) -> None:
+    def counted(self, subjects: _Subjects) -> DataFrame:
+        return self.flagged(self.rows(), subjects).selectExpr("shard", "doomed", "1L AS rows")
+
+    def rewrite(self, subjects: _Subjects, shards: Collection[str | None], keep: Store) -> None:
         kept = _survivors(self.flagged(self.store.read(LANDED_REPORT), subjects))
         self.store.write({LANDED_REPORT: kept})
 
 
 class _Log:
-    """The stored event log together with its quarantine, which are replaced shard by shard."""
+    """The stored event log together with its quarantine, which are replaced shard by shard.
+
+    Whole events never meet the subjects, which may be too many to broadcast. Only their owners and
+    places do, and the events at the doomed places are left out while the files are copied.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.store = TableStore(spark, location)
+        self.store = TableStore(small_split_session(spark), location)
         self._names = [LANDED_TABLE, QUARANTINE] if QUARANTINE in self.store else [LANDED_TABLE]
 
     def rows(self) -> DataFrame:
         return stacked([self.store.read(name) for name in self._names])
 
-    def flagged(self, rows: DataFrame, subjects: _Subjects) -> DataFrame:
+    def owners(self, rows: DataFrame, by: Collection[str], summary: Column) -> DataFrame:
+        return rows.groupBy(*by, "user_pseudo_id", attribution_id().alias("af_id")).agg(summary)
+
+    def flagged(self, owners: DataFrame, subjects: _Subjects) -> DataFrame:
         by_device = F.col("user_pseudo_id"), subjects.devices
-        return _flagged(rows, by_device, (stripped(attribution_id()), subjects.ids))
+        return _flagged(owners, by_device, (stripped("af_id"), subjects.ids))
+
+    def counted(self, subjects: _Subjects) -> DataFrame:
+        owners = self.owners(self.rows(), ["shard"], F.count("*").alias("rows"))
+        return self.flagged(owners, subjects).select("shard", "doomed", "rows")
 
-    def rewrite(self, subjects: _Subjects, shards: Collection[str | None]) -> None:
+    def rewrite(self, subjects: _Subjects, shards: Collection[str | None], keep: Store) -> None:
         spelled = {shard or _EMPTY_PARTITION for shard in shards}
         for name in self._names:
             losing = [own for own in self.store.folder_counts(name) if unquote(own) in spelled]
-            kept = _survivors(self.flagged(self.store.read(name, losing), subjects))
+            placed = _with_places(self.store.read(name, losing))
+            owners = self.owners(placed, [*_BLOCK, "_word"], F.bit_or("_bit").alias("_bit"))
+            masks = keep(_masks(self.flagged(owners, subjects).where("doomed")))
+            kept = _survivors(_masked(placed, masks))
             in_order = kept.sortWithinPartitions("shard", "event_name")
             self.store.append_partitions(name, in_order, "shard", replacing=losing)
 
     def ids_of(self, devices: DataFrame) -> DataFrame:
-        own = self.rows().join(devices, F.expr("user_pseudo_id = subject"), "left_semi")
-        return own.select(stripped(attribution_id()).alias("subject")).dropna().distinct()
+        pairs = self.rows().select("user_pseudo_id", attribution_id().alias("af_id")).distinct()
+        # Catalyst would move a semi join ahead of ``distinct``, and shuffle every event for it.
+        own = pairs.join(devices, F.expr("user_pseudo_id = subject"))
+        return own.select(stripped("af_id").alias("subject")).dropna().distinct()
 
 
 def _census(tables: dict[str, _Report | _Log], subjects: _Subjects) -> DataFrame:
     """Per table and shard, its ``rows`` and how many are ``doomed``."""
     flagged = [
-        table.flagged(table.rows(), subjects).withColumn("table_name", F.lit(name))
+        table.counted(subjects).withColumn("table_name", F.lit(name))
         for name, table in tables.items()
     ]
-    counts = F.count("*").alias("rows"), F.count_if("doomed").alias("doomed")
+    counts = F.sum("rows").alias("rows"), F.expr("sum(if(doomed, rows, 0)) AS doomed")
     return stacked(flagged).groupBy(*_KEYS).agg(*counts)
 
 
@@ -162,7 +211,9 @@ def erase_devices(
         losses = before.where("doomed > 0").groupBy("table_name").agg(F.collect_list("shard"))
         losses = dict(losses.collect())
         if losses:
-            rewrites = [partial(tables[name].rewrite, subjects, losses[name]) for name in losses]
+            rewrites = [
+                partial(tables[name].rewrite, subjects, losses[name], keep) for name in losses
+            ]
             run_together(spark, rewrites)
             after = keep(_census(tables, subjects))
             if not after.where("doomed > 0").isEmpty():

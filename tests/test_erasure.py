@@ -15,7 +15,7 @@ from playtally.sources.events import read_events
 from playtally.sources.installs import read_install_reports
 from playtally.sources.store import TableStore
 from tests.builders import event, frame, install, shard, write_folder
-from tests.support import assert_rows
+from tests.support import assert_rows, temporary_setting
 
 KEPT = [
     *[event("session_start", "stays", af_id="other")] * 2,
@@ -124,3 +124,29 @@ def test_nothing_is_committed_if_the_check_finds_a_row(lake):
         with pytest.raises(PlaytallyError, match="still there"):
             lake.erase(lake.dispose)
     assert len(list(lake.root.glob("*/_manifests/*.json"))) == 3
+
+
+def test_events_are_not_shuffled_even_if_the_subjects_are(spark, lake, tmp_path, capsys):
+    rows = [event("x", "stays" if n % 7 else "gone-device", 5, n) for n in range(9000)]
+    raw = write_folder(tmp_path / "more", app_events=rows)
+    land_shards(spark, f"{raw}/app_events.parquet", lake.inputs.app_events)
+    real_append = TableStore.append_partitions
+
+    def append(store, name, kept, *args, **options):
+        kept.explain()
+        real_append(store, name, kept, *args, **options)
+
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        patch.object(TableStore, "append_partitions", append),
+    ):
+        lake.erase(lake.dispose)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Exchange hashpartitioning" not in plans
+    left = read_events(spark, lake.inputs.app_events, shard(5), shard(5))
+    assert_rows(left, frame(spark, [row for row in rows if row["user_pseudo_id"] == "stays"]))
+
+
+def test_masks_that_are_too_many_to_broadcast_erase_the_same_rows(lake):
+    with patch.object(erasure, "_BROADCAST_MASKS", 0):
+        lake.assert_erased(lake.erase(lake.dispose))
