@@ -17,13 +17,15 @@ class DeltaTable:
     """A table in a ``TableStore`` whose rows ``merge`` combines when it is read.
 
     Once ``max_deltas`` have piled up, the next one is written together with them as one. With
-    ``partition_by``, a text column, that happens for each value on its own.
+    ``partition_by``, a text column, that happens for each value on its own. Deltas whose rows
+    come ``clustered`` by that value are written without a shuffle.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
     partition_by: str | None = None
     max_deltas: int = 16
+    clustered: bool = False
 
     def add(self, store: TableStore, delta: DataFrame) -> None:
         """Write ``delta``. The caller commits it."""
@@ -32,7 +34,8 @@ class DeltaTable:
         if crowded:
             delta = self.merge(store.read(self.name, crowded).unionByName(delta))
         if self.partition_by:
-            delta = delta.hint("rebalance", self.partition_by)
+            if crowded or not self.clustered:
+                delta = delta.hint("rebalance", self.partition_by)
             store.append_partitions(self.name, delta, self.partition_by, replacing=crowded)
         elif crowded:
             store.write({self.name: delta})

@@ -16,16 +16,18 @@ KEPT = "kept"
 INFLATION = "inflation"
 
 # A digest is written only once, so there is nothing to merge but files.
-SEEN = DeltaTable("seen", lambda digests: digests, partition_by="day_key")
+SEEN = DeltaTable("seen", lambda digests: digests, partition_by="day_key", clustered=True)
 
-_MEMORY = ("day_key", "identity")
+_BROADCAST_MARKS = 2_000_000
+
+_MEMORY = ("day_key", "identity", "mark")
 _KEYS = ("event_date", "event_name")
 _MEASURES = ("delivered", "kept", "delivered_revenue", "kept_revenue")
 
 
-def _tally(events: DataFrame, stage: str) -> DataFrame:
+def _tally(events: DataFrame, stage: str, revenue: Column) -> DataFrame:
     return events.groupBy(*_KEYS).agg(
-        F.count("*").alias(stage), F.sum(ev.revenue()).alias(f"{stage}_revenue")
+        F.count("*").alias(stage), F.sum(revenue).alias(f"{stage}_revenue")
     )
 
 
@@ -35,10 +37,18 @@ def _day_key() -> Column:
     return F.when(is_dated, F.col("event_date")).otherwise("undated").alias("day_key")
 
 
-def _first_copies(batch: DataFrame) -> DataFrame:
-    """One row per set of copies, with the memory columns. Most copies go before the shuffle."""
+def _mark(events: DataFrame) -> Column:
+    """A short, cheap hash that copies always share. Other rows may share it too."""
+    return F.xxhash64(*events.drop("shard").columns).alias("mark")
+
+
+def _repeated(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("mark").count().where("count > 1").select("mark")
+
+
+def _first_copies(keyed: DataFrame) -> DataFrame:
+    """One row per set of copies. Most copies go before the shuffle."""
     copy_no = F.row_number().over(Window.partitionBy(*_MEMORY).orderBy("shard"))
-    keyed = batch.select("*", _day_key(), event_identity(batch).alias("identity"))
     return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
@@ -48,6 +58,18 @@ def _unseen(fresh: DataFrame, digests: DataFrame) -> DataFrame:
     return fresh.join(seen, list(_MEMORY), "left").where("seen IS NULL").select(fresh.columns)
 
 
+def _fresh(batch: DataFrame, repeated: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The rows to keep, with the memory columns. Only those with a ``repeated`` mark compete."""
+    strategy = "broadcast" if repeated.count() <= _BROADCAST_MARKS else "shuffle_hash"
+    marked, repeated = batch.select("*", _mark(batch)), repeated.hint(strategy)
+    columns = *batch.columns, _day_key(), event_identity(batch).alias("identity"), "mark"
+    single = marked.join(repeated, "mark", "left_anti").select(*columns)
+    winners = _first_copies(marked.join(repeated, "mark", "left_semi").select(*columns))
+    if seen is not None:
+        winners = _unseen(winners, seen.join(repeated, "mark", "left_semi"))
+    return single.unionByName(winners)
+
+
 def stream_event_dedup(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each event to the table ``KEPT`` once, however far apart its copies arrive.
 
@@ -57,18 +79,26 @@ def stream_event_dedup(events: DataFrame, output: str, every: str | None = None)
     day, so a batch opens only the days that it holds. ``dropDuplicates`` on the stream would
     instead keep a key for every event ever in the state store, and would send all copies of a row
     to one task.
+
+    Most events come only once, so a batch first shuffles just a 64-bit mark of each. An event whose
+    mark occurs nowhere else is written by the task that reads it. The digests decide on the others.
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        fresh = _first_copies(batch)
-        with held(_tally(batch, "delivered")) as delivered:
-            tallies = [delivered]
+        with (
+            held(batch.select(*_KEYS, ev.revenue().alias("revenue"), _mark(batch))) as facts,
+            held(_tally(facts, "delivered", F.col("revenue"))) as delivered,
+        ):
+            tallies, marks, seen = [delivered], facts.select("mark"), None
             if KEPT in store:
                 days = {row.day_key for row in delivered.select(_day_key()).distinct().collect()}
-                fresh = _unseen(fresh, SEEN.read(store, days))
+                seen = SEEN.read(store, days)
+                marks = marks.union(seen.select("mark"))
                 tallies.append(store.read(INFLATION))
-            written = store.append(KEPT, fresh)
+            with held(_repeated(marks)) as repeated:
+                written = store.append(KEPT, _fresh(batch, repeated, seen))
             SEEN.add(store, written.select(*_MEMORY))
-            store.write({INFLATION: add_up([*tallies, _tally(written, "kept")], _KEYS, _MEASURES)})
+            tallies.append(_tally(written, "kept", ev.revenue()))
+            store.write({INFLATION: add_up(tallies, _KEYS, _MEASURES)})
 
-    return keep_current(events, "append", update, output, every)
+    return keep_current(events, "append", update, output, every, layout="marks")
