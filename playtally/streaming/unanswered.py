@@ -1,9 +1,9 @@
 """Ad requests that get no response at all, which a fill rate cannot tell from refusals.
 
-This is an outer interval join of two streams. Time is cut into slices as long as the wait, and the
-slice is part of the key, so a flooding device is shared among tasks. A request is answered exactly
-if the last response in its own slice or the first in the next one is in time. Responses are reduced
-to those two before the join, so each request meets one row however many responses there are.
+Time is cut into slices as long as the wait, and the slice is part of the key, so a flooding device
+is shared among tasks. A request is answered exactly if the last response in its own slice or the
+first in the next one is in time. So a single windowed aggregate holds all that is needed: a slice's
+requests and those two times. A join of two streams would add four state stores to each partition.
 """
 
 from pyspark.sql import DataFrame
@@ -12,25 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import bags
 from playtally.functions import events as ev
-from playtally.functions.days import SECOND, time_slice
+from playtally.functions.days import SECOND
 from playtally.streaming import verdicts
 
 UNANSWERED = "unanswered"
 WAIT_SECONDS = 60
 
-_KEYS = ("user_id", "ad_type", "slice")
 
-
-def _nearest_responses(responses: DataFrame, seconds: int) -> DataFrame:
-    """Per key, once it is final: its ``last`` response, and the ``next`` one of the next slice."""
-    copies = responses.selectExpr("*", "explode(array(0, 1)) AS back").withColumn(
-        "slice", F.expr("slice - back")
-    )
+def _closed_slices(ads: DataFrame, seconds: int) -> DataFrame:
+    """Per final slice: its ``requests``, its ``last`` response, and the ``next`` slice's first."""
+    copies = ads.selectExpr("*", "explode(if(is_request, array(0), array(0, 1))) AS back")
     return (
         verdicts.with_event_time(copies, "time", F.expr(f"ts - back * {seconds * SECOND}L"))
-        .groupBy(*_KEYS, F.window("time", f"{seconds} seconds"))
-        .agg(F.expr("max(if(back = 0, ts, NULL)) last"), F.expr("min(if(back = 1, ts, NULL)) next"))
-        .select(*_KEYS, F.window_time("window").alias("closed"), "last", "next")
+        .groupBy("user_id", "ad_type", F.window("time", f"{seconds} seconds"))
+        .agg(
+            F.expr("collect_list(if(is_request, struct(ts, shard), NULL)) AS requests"),
+            F.expr("max(if(back = 0 AND NOT is_request, ts, NULL)) AS last"),
+            F.expr("min(if(back = 1, ts, NULL)) AS next"),
+        )
     )
 
 
@@ -50,23 +49,18 @@ def stream_unanswered_requests(
     timely = ads.where(verdicts.is_timely()).select(
         F.col("user_pseudo_id").alias("user_id"),
         ad_type.alias("ad_type"),
-        time_slice(f"event_timestamp + {verdicts.TIME_SHIFT}", wait).alias("slice"),
         F.col("event_timestamp").alias("ts"),
         "shard",
-        "event_name",
+        ev.named(ev.AD_REQUEST).alias("is_request"),
     )
-    requests = timely.where(ev.named(ev.AD_REQUEST)).drop("event_name")
-    requests = verdicts.with_event_time(requests, "sent", F.col("ts")).alias("request")
-    responses = _nearest_responses(timely.where(ev.named(ev.AD_RESPONSE)), seconds)
-
-    same_key = " AND ".join(f"request.{key} = response.{key}" for key in _KEYS)
-    in_reach = f"closed >= sent AND closed <= sent + INTERVAL {seconds} SECONDS"
     unanswered = (
-        requests.join(responses.alias("response"), F.expr(f"{same_key} AND {in_reach}"), "left")
+        _closed_slices(timely, seconds)
+        .selectExpr("user_id", "ad_type", "last", "next", "inline(requests)")
         .where(f"(last >= ts OR next <= ts + {wait}L) IS NOT TRUE")
-        .selectExpr("request.user_id", "request.ad_type", "ts AS request_ts", "shard")
+        .selectExpr("user_id", "ad_type", "ts AS request_ts", "shard")
     )
     untimely = ads.where(~verdicts.is_timely())
+    settings = {"wait_seconds": seconds, "layout": "slices"}
     return verdicts.append_verdicts(
-        events, unanswered, untimely, UNANSWERED, output, every, seconds, wait_seconds=seconds
+        events, unanswered, untimely, UNANSWERED, output, every, seconds, **settings
     )
