@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from playtally.plans.landing import land_shards
 from playtally.sources.events import read_events
 from tests.builders import event, write_file
 from tests.support import temporary_setting
@@ -20,3 +21,14 @@ def test_a_task_reads_few_files_and_the_session_stays_as_it_is(spark, tmp_path):
         shares = [row["count"] for row in events.groupBy(F.spark_partition_id()).count().collect()]
         assert events.sparkSession is spark and spark.conf.getAll == settings
     assert sum(shares) == 5 and max(shares) <= 2
+
+
+def test_landing_sorts_a_large_shard_in_several_tasks(spark, tmp_path):
+    # Made-up noise, which makes a file of one event 6 to 12 MB large.
+    noise = random.Random(0).randbytes(6 * 2**20).hex()
+    for number in range(5):
+        write_file(tmp_path / "raw" / f"{number}.parquet", [event("x", params={"trace": noise})])
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        land_shards(spark, str(tmp_path / "raw"), str(tmp_path / "landed"))
+    landed = read_events(spark, str(tmp_path / "landed"))
+    assert landed.count() == 5 and len(landed.inputFiles()) >= 3
