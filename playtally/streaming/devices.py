@@ -119,6 +119,17 @@ def stream_device_inactivity(
     return keep_current(moments, "append", update, output, every, **settings, **_LAYOUT)
 
 
+def _last_of_each_id(batch: DataFrame) -> DataFrame:
+    """The claims of a batch, and of its sightings only the last of each device with each ID.
+
+    The maximum of a number is found by hashing, while that of a struct would sort every event.
+    """
+    last = batch.groupBy("user_id", F.col("latest_id.value").alias("sighted"), "af_id", "claim")
+    return last.agg(F.max("latest_id.at").alias("event_timestamp")).select(
+        "user_id", ev.timed("sighted").alias("latest_id"), "af_id", "claim"
+    )
+
+
 def _revise_attribution(store: TableStore, sighted: DataFrame, claimed: DataFrame) -> None:
     """Match the ``sighted`` devices anew, and all devices of the ``claimed`` installs."""
     af_id = stripped("latest_id.value").alias("af_id")
@@ -161,7 +172,8 @@ def stream_late_attribution(
     def update(batch: DataFrame, store: TableStore) -> None:
         # With two plain keys, Spark 4.1 fails to cache a batch in which one stream brings nothing.
         latest = (
-            batch.groupBy(F.struct("user_id", "af_id").alias("device_or_install"))
+            _last_of_each_id(batch)
+            .groupBy(F.struct("user_id", "af_id").alias("device_or_install"))
             .agg(F.max("latest_id").alias("latest_id"), F.max("claim").alias("claim"))
             .select("device_or_install.*", "latest_id", "claim")
         )

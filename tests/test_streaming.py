@@ -228,3 +228,16 @@ def test_dedup_opens_only_the_days_in_its_batch(inbox):
     inbox.deliver(event("x", on=1), event("y", on=1))
     await_all(dedup.stream_event_dedup(inbox.events, inbox.output))
     assert inbox.stored(dedup.KEPT).count() == 3
+
+
+def test_repeated_sightings_are_reduced_without_a_sort(spark, capsys):
+    batch = spark.range(1000).selectExpr(
+        "'u' AS user_id",
+        "if(id % 3 = 2, NULL, named_struct('at', id, 'value', string(id % 3))) AS latest_id",
+        "string(NULL) AS af_id",
+        "CAST(NULL AS STRUCT<campaign: STRING>) AS claim",
+    )
+    reduced = devices._last_of_each_id(batch)
+    reduced.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_rows(reduced.select("latest_id.*"), [(999, "0"), (997, "1"), (None, None)])
