@@ -12,6 +12,9 @@ from playtally.sources.store import TableStore, replace_table
 QUARANTINE = "quarantine"
 REASONS = ("bad_date", "no_name", "no_timestamp")
 
+# Landing sorts events with both bags, which takes over twice the memory of a report's sort.
+_SPLIT_BYTES = 8 * 2**20
+
 
 def _rejection_reason() -> Column:
     flaws = (
@@ -31,7 +34,8 @@ def land_shards(spark: SparkSession, source: str, target: str) -> TableStore:
     event names can skip most Parquet pages.
     """
     check_event_files(spark, source)
-    events = read_events(spark, source).withColumn("reason", _rejection_reason())
+    raw = read_events(spark, source, split_bytes=_SPLIT_BYTES)
+    events = raw.withColumn("reason", _rejection_reason())
     accepted = events.where("reason IS NULL").drop("reason")
     tables = {
         LANDED_TABLE: accepted.sortWithinPartitions("shard", "event_name"),

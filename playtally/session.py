@@ -13,7 +13,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 # The nested log takes over thirty times its stored size once its rows are decoded.
-_SPLIT_BYTES = 16 * 2**20
+SPLIT_BYTES = 16 * 2**20
 _FILES_PER_SPLIT = 32
 
 # No result depends on these; they make plans quicker to build and keep memory in bounds.
@@ -88,13 +88,13 @@ def with_small_batches(rows: DataFrame) -> DataFrame:
     return in_session(rows, isolated_session(rows.sparkSession, {_BATCH_BYTES: _SMALL_BATCH}))
 
 
-def small_split_session(spark: SparkSession) -> SparkSession:
+def small_split_session(spark: SparkSession, split_bytes: int = SPLIT_BYTES) -> SparkSession:
     """A session like ``spark`` whose file scans give each task few enough rows to sort in memory.
 
     A scan keeps the splits of the session that made it, whichever session runs it. Spark does not
     cut a Parquet row group, so a task gets at least one.
     """
-    split = min(spark._jconf.filesMaxPartitionBytes(), _SPLIT_BYTES)
+    split = min(spark._jconf.filesMaxPartitionBytes(), split_bytes)
     settings = {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.files.openCostInBytes": str(split // _FILES_PER_SPLIT),

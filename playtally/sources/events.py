@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.errors import SchemaMismatch
-from playtally.session import in_session, small_split_session
+from playtally.session import SPLIT_BYTES, in_session, small_split_session
 from playtally.sources import schemas
 from playtally.sources.store import TableStore
 
@@ -16,16 +16,18 @@ def read_events(
     location: str,
     first_shard: str | None = None,
     last_shard: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The event log, optionally only the shards in an inclusive range of names.
 
     ``location`` is Parquet with a ``shard`` column, a tree of ``shard=yyyyMMdd`` folders, or the
     output of ``plans.landing.land_shards``. Shard folders outside the range are never opened.
 
-    Each task gets a small share of the files. Taking a device's latest value and writing by shard
-    both sort all rows of a task, and need no more memory for a larger log this way.
+    Each task gets about ``split_bytes`` of the files at most, or one row group if that is larger.
+    Taking a device's latest value and writing by shard both sort all rows of a task, and need no
+    more memory for a larger log this way.
     """
-    reader = small_split_session(spark)
+    reader = small_split_session(spark, split_bytes)
     store = TableStore(reader, location)
     if LANDED_TABLE in store:
         events = store.read(LANDED_TABLE)

@@ -32,3 +32,17 @@ def test_landing_sorts_a_large_shard_in_several_tasks(spark, tmp_path):
         land_shards(spark, str(tmp_path / "raw"), str(tmp_path / "landed"))
     landed = read_events(spark, str(tmp_path / "landed"))
     assert landed.count() == 5 and len(landed.inputFiles()) >= 3
+
+
+def test_landing_sorts_a_smaller_share_than_a_report_reads(spark, tmp_path):
+    # Made-up noise, which makes a file of one event 3 to 6 MB large.
+    noise = random.Random(0).randbytes(3 * 2**20).hex()
+    for number in range(2):
+        write_file(tmp_path / "raw" / f"{number}.parquet", [event("x", params={"trace": noise})])
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        raw = read_events(spark, str(tmp_path / "raw"))
+        assert raw.select(F.spark_partition_id()).distinct().count() == 1
+        land_shards(spark, str(tmp_path / "raw"), str(tmp_path / "landed"))
+    landed = read_events(spark, str(tmp_path / "landed"))
+    assert len(landed.inputFiles()) == 2
+    assert landed.collect() == raw.collect()
